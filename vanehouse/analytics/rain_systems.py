@@ -1,6 +1,11 @@
-"""Rain systems: rainy days connected across neighbouring locations and consecutive dates."""
+"""Rain systems: rainy days connected across neighbouring locations and consecutive dates.
 
-from pyspark.sql import Column, DataFrame
+The graph is made small before it is searched. Locations in one *patch*, a small grid cell, are all
+neighbours, so a patch's unbroken *spell* of rainy dates is connected and becomes a single node.
+Only neighbours in different patches can then link two nodes.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.analytics.neighbours import NEIGHBOURHOOD_KM, pairs_within, sites
@@ -19,61 +24,54 @@ _PATCH_SIDE = 0.55
 def trace(
     gold_daily: DataFrame, locations: DataFrame, radius_km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
-    """Give each rainy day its system's first day and location, and the system's extent.
-
-    The graph is made small before it is searched. Locations in one *patch*, a small grid cell, are
-    all neighbours, so a patch's unbroken *spell* of rainy dates is connected and becomes one node.
-    """
-
-    def patch_of(spot: Column) -> Column:
-        return cell_of(cartesian_km(spot), F.lit(radius_km * _PATCH_SIDE)).cast("string")
-
-    placed = sites(locations)
-    alone = F.concat(F.lit("alone: "), "location")
-    patch = F.when(F.col("spot").isNull(), alone).otherwise(patch_of(F.col("spot")))
-    rainy = materialize(
+    """Give each rainy day its system's first day and location, and the system's extent."""
+    patch = cell_of(cartesian_km(F.col("spot")), F.lit(radius_km * _PATCH_SIDE)).cast("string")
+    placed = sites(locations).withColumn("patch", patch)
+    rainy = _with_spell(
         gold_daily.where("is_rainy_day")
+        .select(*DAY)
         .join(placed, "location", "left")
-        .select(*DAY, patch.alias("patch"))
+        .withColumn("patch", F.coalesce("patch", F.concat(F.lit("alone: "), "location")))
     )
-    borders = (
-        pairs_within(placed.select("spot").distinct(), radius_km)
-        .select(patch_of(F.col("spot")).alias("patch"), patch_of(F.col("near.spot")).alias("next"))
-        .where(F.col("patch") < F.col("next"))
-        .distinct()
+    links = pairs_within(placed.select("spot", "patch").distinct(), radius_km)
+    components = as_lookup(connected_components(_contacts(rainy, links)))
+    labelled = rainy.join(components, "node", "left").withColumn(
+        "system", F.coalesce("component", "node")
     )
-    spells = _spells(rainy)
-    systems = spells.join(connected_components(_contacts(spells, borders)), "node", "left").select(
-        "patch", _dates().alias("observation_date"), F.coalesce("component", "node").alias("system")
-    )
-    labelled = rainy.join(as_lookup(systems), ["patch", "observation_date"])
-    origin = F.min(F.struct("observation_date", "location"))
-    extents = labelled.groupBy("system").agg(
-        origin["observation_date"].alias("system_start"),
-        origin["location"].alias("system_location"),
-        F.count("*").alias("system_days"),
-        F.count_distinct("location").alias("system_locations"),
+    extents = (
+        labelled.groupBy("system", "location")
+        .agg(F.min("observation_date").alias("first"), F.count("*").alias("days"))
+        .groupBy("system")
+        .agg(
+            F.min("first").alias("system_start"),
+            F.min_by("location", F.struct("first", "location")).alias("system_location"),
+            F.sum("days").alias("system_days"),
+            F.count("*").alias("system_locations"),
+        )
     )
     return labelled.join(as_lookup(extents), "system").select(*DAY, *extents.drop("system").columns)
 
 
-def _dates(margin: int = 0) -> Column:
-    return F.explode(F.sequence(F.date_sub("first", margin), F.date_add("last", margin)))
-
-
-def _spells(rainy: DataFrame) -> DataFrame:
+def _with_spell(rainy: DataFrame) -> DataFrame:
+    rainy = materialize(rainy)
     wet_dates = rainy.select("patch", "observation_date").distinct()
-    return materialize(
+    spells = (
         with_run_number(wet_dates, ["patch"], "observation_date", max_gap=1)
         .groupBy("patch", "run")
-        .agg(F.min("observation_date").alias("first"), F.max("observation_date").alias("last"))
+        .agg(F.sequence(F.min("observation_date"), F.max("observation_date")).alias("dates"))
         .withColumn("node", F.monotonically_increasing_id())
+        .select("patch", F.explode("dates").alias("observation_date"), "node")
     )
+    return rainy.join(as_lookup(spells), ["patch", "observation_date"])
 
 
-def _contacts(spells: DataFrame, borders: DataFrame) -> DataFrame:
-    reaching = spells.join(borders, "patch").select(
-        F.col("next").alias("patch"), _dates(margin=1).alias("date"), F.col("node").alias("one")
+def _contacts(rainy: DataFrame, links: DataFrame) -> DataFrame:
+    wet = rainy.select("spot", F.col("observation_date").alias("date"), "node").distinct()
+    crossings = links.where(F.col("patch") < F.col("near.patch")).select("spot", "near")
+    around = F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1)))
+    return (
+        wet.join(crossings.hint("merge"), "spot")
+        .select("near.spot", around.alias("date"), F.col("node").alias("one"))
+        .join(wet.hint("merge"), ["spot", "date"])
+        .select("one", F.col("node").alias("other"))
     )
-    present = spells.select("patch", _dates().alias("date"), F.col("node").alias("other"))
-    return reaching.join(present.hint("merge"), ["patch", "date"]).select("one", "other")
