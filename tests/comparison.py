@@ -16,7 +16,7 @@ STAMPS = {"silver_processing_timestamp", "gold_processing_timestamp", "load_time
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
