@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.layers.gold import DAY
-from vanehouse.layers.series import HOURLY, HOURS_PER_DAY
+from vanehouse.layers.series import DAY, HOURLY
+from vanehouse.layers.spans import HOURS_PER_DAY
 from vanehouse.operators.grid import cell_of, join_on_cell, with_cells_in_reach
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import latest_per_key
@@ -102,4 +102,5 @@ def _measure(pairs: DataFrame) -> DataFrame:
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
     order = Window.partitionBy("location").orderBy("distance", "analog_date", "analog_location")
-    return pairs.withColumn("nearness", F.row_number().over(order)).where(F.col("nearness") <= count)
+    numbered = pairs.withColumn("nearness", F.row_number().over(order))
+    return numbered.where(F.col("nearness") <= count)

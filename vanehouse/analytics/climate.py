@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact, exact_sum
-from vanehouse.layers.gold import DAY
+from vanehouse.functions.decimals import denoised, exact_sum
+from vanehouse.layers.series import DAY
 from vanehouse.schemas import DOUBLE, record
 
 # The outdoor temperature at which a building needs neither heating nor cooling.
@@ -36,29 +36,27 @@ def anomalies(gold_daily: DataFrame, baseline_days: int = 14, min_days: int = 7)
 
 def degree_days(gold_daily: DataFrame, base: int = DEGREE_DAY_BASE) -> DataFrame:
     """Heating and cooling degree days and precipitation per month, with running totals."""
-    excess = exact(F.col("avg_temperature")) - base
+    excess = F.col("avg_temperature") - base
     months = gold_daily.groupBy(
         "location", F.trunc("observation_date", "month").alias("month_start")
     ).agg(
         F.count("*").alias("days"),
-        F.sum(F.greatest(-excess, F.lit(0))).alias("heating"),
-        F.sum(F.greatest(excess, F.lit(0))).alias("cooling"),
+        exact_sum(F.greatest(-excess, F.lit(0))).alias("heating_degree_days"),
+        exact_sum(F.greatest(excess, F.lit(0))).alias("cooling_degree_days"),
         exact_sum(F.col("total_precipitation")).alias("precipitation"),
     )
     to_date = Window.partitionBy("location").orderBy("month_start")
-    return months.select(
-        "location",
-        "month_start",
-        "days",
-        F.col("heating").cast("double").alias("heating_degree_days"),
-        F.col("cooling").cast("double").alias("cooling_degree_days"),
-        "precipitation",
-        F.sum("heating").over(to_date).cast("double").alias("heating_to_date"),
-        F.sum("cooling").over(to_date).cast("double").alias("cooling_to_date"),
+    return months.withColumns(
+        {
+            "heating_to_date": denoised(F.sum("heating_degree_days").over(to_date)),
+            "cooling_to_date": denoised(F.sum("cooling_degree_days").over(to_date)),
+        }
     )
 
 
-def smooth(gold_daily: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.2) -> DataFrame:
+def smooth(
+    gold_daily: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.2
+) -> DataFrame:
     """Split each location's averages into a level and a trend, by Holt's exponential smoothing.
 
     Each day builds on the result of the day before, which no window function can express. Spark
@@ -70,7 +68,8 @@ def smooth(gold_daily: DataFrame, level_weight: float = 0.5, trend_weight: float
         current, level, trend = None, 0.0, 0.0
         for batch in batches:
             steps = []
-            for location, value in zip(*(batch[it].to_pylist() for it in ("location", "avg_temperature"))):
+            locations, values = batch["location"].to_pylist(), batch["avg_temperature"].to_pylist()
+            for location, value in zip(locations, values):
                 if location != current:
                     current, expected, level, trend = location, None, value, 0.0
                 else:
@@ -78,8 +77,8 @@ def smooth(gold_daily: DataFrame, level_weight: float = 0.5, trend_weight: float
                     level = level_weight * value + (1 - level_weight) * expected
                     trend = trend_weight * (level - previous) + (1 - trend_weight) * trend
                 steps.append((expected, level, trend))
-            for index, name in enumerate(added.names):
-                batch = batch.append_column(name, pa.array([it[index] for it in steps], pa.float64()))
+            for name, column in zip(added.names, zip(*steps)):
+                batch = batch.append_column(name, pa.array(column, pa.float64()))
             yield batch
 
     days = gold_daily.select(*DAY, "avg_temperature")

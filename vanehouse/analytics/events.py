@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from vanehouse.functions.decimals import exact_sum
 from vanehouse.functions.times import hours
 from vanehouse.functions.weather import FREEZING
-from vanehouse.layers.gold import DAY
-from vanehouse.layers.series import HOURLY
+from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.operators.ordering import with_run_number
 from vanehouse.schemas import DATE, DOUBLE, INT, STRING, record
 from vanehouse.sources.tables import Layout, by_month

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vanehouse.functions.times import hours
 from vanehouse.functions.weather import is_valid_temperature
 from vanehouse.layers.series import HOURLY
-from vanehouse.operators.joins import as_lookup
+from vanehouse.layers.spans import reports_at
+from vanehouse.session import materialize
 
 # Names in the IANA time zone database that Java leaves out, each with a name for the same zone.
 _ZONE_SYNONYMS = {
@@ -21,17 +22,17 @@ _ZONE_SYNONYMS = {
 }
 
 
-def fallbacks(silver_hourly: DataFrame, hourly_reports: DataFrame) -> DataFrame:
+def fallbacks(silver_hourly: DataFrame, spans: DataFrame) -> DataFrame:
     """For each hour whose newest temperature is bad, the newest valid one that it displaced."""
     temperature = F.col("temperature_fahrenheit")
-    rejected = as_lookup(
+    rejected = materialize(
         silver_hourly.where(~F.col("is_valid_temperature")).select(
             *HOURLY.keys, temperature.alias("rejected_temperature")
         )
     )
     displaced = (
-        hourly_reports.where(is_valid_temperature(temperature))
-        .join(rejected, HOURLY.keys, "left_semi")
+        reports_at(spans, rejected)
+        .where(is_valid_temperature(temperature))
         .select(*HOURLY.keys, F.struct(*HOURLY.precedence, temperature).alias("report"))
     )
     newest = F.max("report")

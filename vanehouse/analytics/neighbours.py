@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_difference, exact_midpoint
+from vanehouse.functions.decimals import denoised
 from vanehouse.functions.geo import cartesian_km, distance_km, is_on_earth
-from vanehouse.layers.gold import DAY
+from vanehouse.layers.series import DAY
 from vanehouse.operators.grid import cell_of, join_on_cell, with_cells_in_reach
 from vanehouse.operators.histograms import middle_positions, nth_smallest, with_cumulative_counts
 from vanehouse.operators.joins import as_lookup
@@ -30,10 +30,11 @@ def sites(locations: DataFrame) -> DataFrame:
 
 
 def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
-    """Pair rows that have a ``spot`` with each row in reach, itself included, as a struct ``near``."""
+    """Pair rows that have a ``spot`` with each row in reach, even itself, as a struct ``near``."""
     reach = F.lit(float(radius_km))
     coordinates = cartesian_km(F.col("spot"))
-    residents = points.select(F.struct("*").alias("near"), cell_of(coordinates, reach).alias("cell"))
+    cell = cell_of(coordinates, reach)
+    residents = points.select(F.struct("*").alias("near"), cell.alias("cell"))
     return (
         join_on_cell(with_cells_in_reach(points, coordinates, reach, reach), residents)
         .withColumn("distance_km", distance_km(F.col("spot"), F.col("near.spot")))
@@ -91,11 +92,11 @@ def check_highs(
         .groupBy(*spot_day, "neighbours")
         .agg(around(lower).alias("lower"), around(upper).alias("upper"))
     )
-    median = exact_midpoint(without_own(F.col("lower")), without_own(F.col("upper")))
+    median = denoised((without_own(F.col("lower")) + without_own(F.col("upper"))) / 2)
     return (
         days.join(as_lookup(middles), spot_day)
         .select(*DAY, high, "neighbours", median.alias("neighbour_median"))
-        .withColumn("difference", exact_difference(high, F.col("neighbour_median")))
+        .withColumn("difference", denoised(high - F.col("neighbour_median")))
         .withColumn("is_outlier", (F.col("neighbours") >= 2) & (F.abs("difference") > tolerance))
     )
 

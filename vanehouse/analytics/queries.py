@@ -16,7 +16,7 @@ from vanehouse.analytics import (
 from vanehouse.analytics.rain_systems import trace
 from vanehouse.data_folder import DataFolder
 from vanehouse.layers import gold
-from vanehouse.layers.series import HOURLY
+from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.sources.tables import work_table
 
 DAYS_BY_BAND_AND_WEATHER = """
@@ -38,7 +38,7 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's average temperature beside the previous and the next day's."""
     measures = gold.daily_measures(DataFolder(spark, data_dir).silver_hourly)
     return gold.with_trends(measures).select(
-        *gold.DAY,
+        *DAY,
         "day_number",
         "avg_temperature",
         "prev_day_avg_temp",
@@ -90,7 +90,7 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_views(
     spark: SparkSession, data_dir: str, question: str = DAYS_BY_BAND_AND_WEATHER
 ) -> DataFrame:
-    """Query the layers by name in SQL; by default, days per temperature band and kind of weather."""
+    """Query the layers by name in SQL; by default, count days by temperature band and weather."""
     data = DataFolder(spark, data_dir)
     days = data.gold_daily
     views = {
@@ -117,7 +117,7 @@ def iso_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_valid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """For hours whose newest forecast has a bad temperature, the newest valid one."""
     data = DataFolder(spark, data_dir)
-    return hourly_series.fallbacks(data.silver_hourly, data.hourly_reports)
+    return hourly_series.fallbacks(data.silver_hourly, data.spans)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def forecast_lead_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_size_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far hourly temperature forecasts are later revised, by lead time."""
     data = DataFolder(spark, data_dir)
-    return revisions.revision_sizes(data.hourly_reports, data.silver_hourly)
+    return revisions.revision_sizes(data.spans, data.silver_hourly)
 
 
 def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,21 +162,21 @@ def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature forecasts scored against observations, by region and lead time."""
     data = DataFolder(spark, data_dir)
-    pairs = verification.temperature_pairs(data.hourly_reports, data.observed_hours)
+    pairs = verification.temperature_pairs(data.spans, data.observed_hours)
     return verification.temperature_scores(pairs, data.locations)
 
 
 def rain_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stated rain probabilities come true as often as they say, by lead time."""
     data = DataFolder(spark, data_dir)
-    pairs = verification.rain_pairs(data.hourly_reports, data.observed_hours)
+    pairs = verification.rain_pairs(data.spans, data.observed_hours)
     return verification.rain_reliability(pairs)
 
 
 def forecast_known_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the forecast that was on hand a day before it arrived."""
     data = DataFolder(spark, data_dir)
-    return verification.forecast_on_hand(data.readings, data.bronze)
+    return verification.forecast_on_hand(data.readings, data.spans)
 
 
 def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def location_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated temperature distribution of the whole forecast history by region and month."""
     data = DataFolder(spark, data_dir)
-    return regions.temperature_quantiles(data.spread_bronze, data.locations)
+    return regions.temperature_quantiles(data.spans, data.locations)
 
 
 def nearby_locations(spark: SparkSession, data_dir: str) -> DataFrame:

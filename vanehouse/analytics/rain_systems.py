@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.analytics.neighbours import NEIGHBOURHOOD_KM, pairs_within, sites
 from vanehouse.functions.geo import cartesian_km
-from vanehouse.layers.gold import DAY
+from vanehouse.layers.series import DAY
 from vanehouse.operators.components import connected_components
 from vanehouse.operators.grid import cell_of
 from vanehouse.operators.joins import as_lookup

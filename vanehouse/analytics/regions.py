@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_difference, exact_midpoint
+from vanehouse.functions.decimals import denoised
 from vanehouse.functions.weather import is_valid_temperature
 from vanehouse.layers.dimensions import with_region
-from vanehouse.layers.series import HOURLY, reports
+from vanehouse.layers.spans import reports
 from vanehouse.operators.histograms import middle_positions, nth_smallest, with_cumulative_counts
 from vanehouse.operators.joins import as_lookup
 from vanehouse.session import materialize
@@ -48,8 +48,8 @@ def compare_within_region(gold_weekly: DataFrame, locations: DataFrame) -> DataF
     regions = locations.select("location", "region").dropna()
     weeks = materialize(gold_weekly.join(regions, "location").select("location", *peers, value))
     histogram = with_cumulative_counts(weeks.groupBy(*peers, value).count(), peers, value)
-    middle = (nth_smallest(value, position) for position in middle_positions(F.col("total")))
-    medians = histogram.groupBy(*peers).agg(exact_midpoint(*middle).alias("region_median"))
+    lower, upper = (nth_smallest(value, position) for position in middle_positions(F.col("total")))
+    medians = histogram.groupBy(*peers).agg(denoised((lower + upper) / 2).alias("region_median"))
     return weeks.join(as_lookup(histogram.join(medians, peers)), [*peers, value]).select(
         "location",
         "year",
@@ -59,18 +59,20 @@ def compare_within_region(gold_weekly: DataFrame, locations: DataFrame) -> DataF
         F.col("total").alias("peers"),
         (F.col("total") - F.col("at_most") + 1).cast("int").alias("warmth_rank"),
         "region_median",
-        exact_difference(F.col(value), F.col("region_median")).alias("difference"),
+        denoised(F.col(value) - F.col("region_median")).alias("difference"),
     )
 
 
-def temperature_quantiles(bronze: DataFrame, locations: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimate quantiles of all valid forecast temperatures, to a rank error of 1 / ``accuracy``."""
+def temperature_quantiles(
+    spans: DataFrame, locations: DataFrame, accuracy: int = 200
+) -> DataFrame:
+    """Estimate quantiles of all valid forecast temperatures, to 1 / ``accuracy`` in rank."""
     temperature = F.col("temperature_fahrenheit")
     estimates = F.percentile_approx(temperature, list(QUANTILES.values()), accuracy)
     return (
-        reports(with_region(bronze.select("*", "metadata.location"), locations), HOURLY, ["region"])
+        reports(with_region(spans, locations))
         .where(is_valid_temperature(temperature))
-        .groupBy("region", F.trunc(HOURLY.time_column, "month").alias("month_start"))
+        .groupBy("region", F.trunc("observation_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("reports"),
             *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanehouse.layers.gold import DAY
-from vanehouse.layers.series import DAILY, HOURLY
+from vanehouse.layers.series import DAILY, DAY, HOURLY
 from vanehouse.operators.ordering import number_rows, top_rows
 from vanehouse.operators.versions import latest_per_key
 from vanehouse.schemas import CURRENT_BLOCK
@@ -97,7 +96,7 @@ def weekly_report(gold_weekly: DataFrame) -> DataFrame:
 
 
 def current_conditions(bronze: DataFrame, weather_codes: DataFrame) -> DataFrame:
-    """Each location's current block from its newest document that has one, with the code's label."""
+    """Each location's current block from its newest document that has one, with its label."""
     measures = CURRENT_BLOCK.names
     precedence = ["ingestion_timestamp", "load_timestamp", "source_file"]
     blocks = (

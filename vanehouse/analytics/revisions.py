@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_rainy, is_valid_temperature
 from vanehouse.layers.series import DAILY, HOURLY
-from vanehouse.operators.joins import as_lookup
+from vanehouse.layers.spans import reports_at
 from vanehouse.operators.versions import latest_per_key
 
 
@@ -61,7 +61,7 @@ def lead_matrix(daily_reports: DataFrame, max_lead: int = 6) -> DataFrame:
     return daily_reports.where(lead.between(0, max_lead)).groupBy(*DAILY.keys).agg(*highs)
 
 
-def revision_sizes(hourly_reports: DataFrame, silver_hourly: DataFrame) -> DataFrame:
+def revision_sizes(spans: DataFrame, silver_hourly: DataFrame) -> DataFrame:
     """How far valid temperatures ended up from the final valid forecast, by lead time."""
     temperature, report = F.col("temperature_fahrenheit"), F.struct("position", "source_file")
     finals = silver_hourly.where("is_valid_temperature").select(
@@ -69,8 +69,8 @@ def revision_sizes(hourly_reports: DataFrame, silver_hourly: DataFrame) -> DataF
     )
     revision = F.col("final_temperature") - temperature
     return (
-        hourly_reports.where(F.col("lead_days").isNotNull() & is_valid_temperature(temperature))
-        .join(as_lookup(finals), HOURLY.keys)
+        reports_at(spans, finals)
+        .where(F.col("lead_days").isNotNull() & is_valid_temperature(temperature))
         .where(report != F.col("final_report"))
         .groupBy("lead_days")
         .agg(

@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from vanehouse.functions.times import hours
 from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
 from vanehouse.layers.dimensions import with_family, with_region
-from vanehouse.layers.observations import with_observed, with_rain_outcome
-from vanehouse.layers.series import HOURLY, contending_hours
+from vanehouse.layers.observations import rain_outcomes, with_observed
+from vanehouse.layers.series import HOURLY
+from vanehouse.layers.spans import newest, reports_at
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import winners_over_time
 
 
-def temperature_pairs(hourly_reports: DataFrame, observed: DataFrame) -> DataFrame:
+def temperature_pairs(spans: DataFrame, observed: DataFrame) -> DataFrame:
     """The reports with a lead time and a valid temperature, with ``observed_temperature``."""
     usable = F.col("lead_days").isNotNull() & is_valid_temperature(F.col("temperature_fahrenheit"))
-    return with_observed(hourly_reports.where(usable), observed, "observed_temperature")
+    return reports_at(spans, observed.select(*HOURLY.keys, "observed_temperature")).where(usable)
 
 
-def rain_pairs(hourly_reports: DataFrame, observed: DataFrame) -> DataFrame:
+def rain_pairs(spans: DataFrame, observed: DataFrame) -> DataFrame:
     """The reports with a valid rain probability, with whether it ``rained``."""
     usable = is_valid_percent(F.col("precipitation_probability_percent"))
-    return with_rain_outcome(hourly_reports.where(usable), observed)
+    return reports_at(spans, rain_outcomes(observed)).where(usable)
 
 
 def temperature_scores(pairs: DataFrame, locations: DataFrame) -> DataFrame:
@@ -79,20 +80,22 @@ def condition_confusion(
     by_code = with_family(by_code, weather_codes, "weather_code", "forecast_family")
     by_code = with_family(by_code, weather_codes, "observed_code", "observed_family")
     cells = by_code.groupBy("forecast_family", "observed_family").agg(F.sum("count").alias("hours"))
-    shares = {
-        f"share_of_{side}": F.col("hours") / F.sum("hours").over(Window.partitionBy(f"{side}_family"))
-        for side in ("forecast", "observed")
-    }
-    return cells.withColumns(shares)
+    for side in ("forecast", "observed"):
+        total = F.sum("hours").over(Window.partitionBy(f"{side}_family"))
+        cells = cells.withColumn(f"share_of_{side}", F.col("hours") / total)
+    return cells
 
 
-def forecast_on_hand(readings: DataFrame, bronze: DataFrame, notice_hours: int = 24) -> DataFrame:
+def forecast_on_hand(readings: DataFrame, spans: DataFrame, notice_hours: int = 24) -> DataFrame:
     """Give each reading the forecast that silver held ``notice_hours`` before the reading arrived.
 
-    An hour's reports are reduced to the few that silver ever held, each with the time for which it
-    did. A reading then matches one of them, instead of being paired with every report.
+    Only the hours that have a reading are unpacked. Their reports are reduced to the few that
+    silver ever held, each with the time for which it did. A reading then matches one of those,
+    instead of being paired with every report.
     """
-    contenders = contending_hours(bronze, within=["load_timestamp"])
+    hour = F.date_trunc("hour", "observed_at").alias(HOURLY.time_column)
+    read_hours = readings.select("location", hour).distinct()
+    contenders = reports_at(newest(spans, within=["load_timestamp"]), read_hours)
     held = winners_over_time(contenders, HOURLY.keys, HOURLY.precedence, "load_timestamp").select(
         F.col("location").alias("forecast_location"),
         HOURLY.time_column,

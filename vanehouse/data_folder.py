@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vanehouse import schemas
-from vanehouse.layers import gold, observations, series, silver
+from vanehouse.layers import gold, observations, series, silver, spans
 from vanehouse.session import use_utc
 
 
@@ -55,22 +55,14 @@ class DataFolder:
         return self._read("bronze_forecasts", schemas.BRONZE)
 
     @property
-    def spread_bronze(self) -> DataFrame:
-        """Bronze for jobs that visit every hour; shuffled only if its files can't fill the cores."""
-        bronze, cores = self.bronze, self.spark.sparkContext.defaultParallelism
-        if bronze.rdd.getNumPartitions() * 2 > cores:
-            return bronze
-        return bronze.repartition(cores, "source_file")
-
-    @property
-    def hourly_reports(self) -> DataFrame:
-        """Every hourly forecast that was ever loaded."""
-        return series.reports(self.spread_bronze, series.HOURLY)
+    def spans(self) -> DataFrame:
+        """Every hourly forecast that was ever loaded, still packed by day."""
+        return spans.cut(self.bronze)
 
     @property
     def daily_reports(self) -> DataFrame:
         """Every daily forecast that was ever loaded."""
-        return series.reports(self.bronze, series.DAILY)
+        return series.daily_reports(self.bronze)
 
     @property
     def silver_hourly(self) -> DataFrame:

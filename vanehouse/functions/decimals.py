@@ -1,48 +1,41 @@
 """Arithmetic on the decimal value of a measurement instead of its binary approximation.
 
 A mean of doubles that should be exactly 59.95 lands on either side of it, depending on the order
-in which partitions are added. Decimal sums don't, so every run rounds the same way.
+in which partitions are added. So values are counted in whole billionths, which a double adds
+exactly up to a total of nine million. That is several times faster than Spark's decimal type, and
+a nonsense reading beyond the limit costs precision where a decimal would overflow.
 """
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(30, 15)"
-# Nonsense readings from this size up don't fit the decimal and are computed as doubles.
-_TOO_LARGE = 1e15
+_PLACES = 9
+_UNITS = 10.0**_PLACES
 
 
-def exact(value: Column) -> Column:
-    """The value as a decimal; null if it is too large for one."""
-    return value.try_cast(_DECIMAL)
+def denoised(value: Column) -> Column:
+    """The result of a few additions without its binary noise, so that 70.3 - 70.2 is 0.1."""
+    return _if_finite(_in_units(value) / _UNITS, value)
 
 
-def exact_difference(left: Column, right: Column) -> Column:
-    """``left - right`` as a double without binary noise, so that 70.3 - 70.2 is 0.1."""
-    return F.coalesce((exact(left) - exact(right)).cast("double"), left - right)
+def exact_mean(value: Column, places: int = _PLACES) -> Column:
+    """Aggregate: the mean, rounded half away from zero to ``places`` decimals."""
+    mean = F.try_divide(F.sum(_in_units(value)), F.count(value) * 10.0 ** (_PLACES - places))
+    return _if_finite(F.round(mean) / 10**places, F.avg(value))
 
 
-def exact_midpoint(left: Column, right: Column) -> Column:
-    """The double halfway between two values, without binary noise."""
-    return exact_difference(left, -right) / 2
+def exact_sum(value: Column, places: int = _PLACES) -> Column:
+    """Aggregate: the sum, rounded half away from zero to ``places`` decimals."""
+    total = F.sum(_in_units(value)) / 10.0 ** (_PLACES - places)
+    return _if_finite(F.round(total) / 10**places, F.sum(value))
 
 
-def exact_mean(value: Column, places: int | None = None) -> Column:
-    """Aggregate: the mean as a double, rounded half away from zero if ``places`` is given."""
-    return _aggregate(F.avg, value, places)
+def _in_units(value: Column) -> Column:
+    return F.rint(value * _UNITS)
 
 
-def exact_sum(value: Column, places: int | None = None) -> Column:
-    """Aggregate: the sum as a double, rounded half away from zero if ``places`` is given."""
-    return _aggregate(F.sum, value, places)
-
-
-def _aggregate(function: Callable[[Column], Column], value: Column, places: int | None) -> Column:
-    result = function(exact(value))
-    if places is not None:
-        result = F.round(result, places)
-    double = value.cast("double")
-    fits = F.max(F.abs(double)) < _TOO_LARGE
-    return F.when(fits, result.cast("double")).otherwise(function(double))
+def _if_finite(value: Column, otherwise: Column) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(value) < math.inf, value + 0.0).otherwise(otherwise)

@@ -36,7 +36,7 @@ def instant_text(instant: Column) -> Column:
     return F.replace(F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
 
 
-def fetch_date(ingestion_timestamp: Column) -> Column:
+def fetch_date(ingestion_timestamp: Column | str) -> Column:
     """The date with which a document's fetch time starts; null if it starts with no real date."""
     return parse_day(F.substring(ingestion_timestamp, 1, 10)).cast("date")
 

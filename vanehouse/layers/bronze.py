@@ -25,13 +25,16 @@ def loaded_between(
     bronze: DataFrame, after: datetime | None = None, through: datetime | None = None
 ) -> DataFrame:
     """The documents loaded later than ``after`` and no later than ``through``."""
-    # The stored table is partitioned by load_date; naming that column lets Spark skip partitions.
-    day = F.col("load_date") if "load_date" in bronze.columns else F.to_date("load_timestamp")
-    time = F.col("load_timestamp")
+    # Naming the stored table's partition column as well lets Spark skip whole weeks.
+    week = F.col("load_week") if "load_week" in bronze.columns else None
     if after is not None:
-        bronze = bronze.where((time > instant(after)) & (day >= F.to_date(instant(after))))
+        bronze = bronze.where(F.col("load_timestamp") > instant(after))
+        if week is not None:
+            bronze = bronze.where(week >= F.trunc(instant(after), "week"))
     if through is not None:
-        bronze = bronze.where((time <= instant(through)) & (day <= F.to_date(instant(through))))
+        bronze = bronze.where(F.col("load_timestamp") <= instant(through))
+        if week is not None:
+            bronze = bronze.where(week <= F.trunc(instant(through), "week"))
     return bronze
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.decimals import exact_mean, exact_sum
 from vanehouse.functions.weather import is_hot, is_rainy, temperature_band
+from vanehouse.layers.series import DAY
 from vanehouse.schemas import GOLD_DAILY
 
-DAY = ["location", "observation_date"]
-
 
 def daily_measures(hours: DataFrame) -> DataFrame:
-    """Summarise each day of hourly silver. An hour without a valid temperature is left out whole."""
+    """Summarise each day of hourly silver, leaving out the hours without a valid temperature."""
     temperature, humidity = F.col("temperature_fahrenheit"), F.col("humidity_percent")
     return (
         hours.where("is_valid_temperature")

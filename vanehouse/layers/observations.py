@@ -29,7 +29,7 @@ def ranked_reading(*values: str) -> Column:
 def observed_hours(readings: DataFrame) -> DataFrame:
     """One observation per location and hour, from its best reading. Redeliveries count once."""
     reading = ranked_reading("temperature_2m", "precipitation", "weather_code")
-    best = F.col("best")
+    best, inches = F.col("best"), F.col("best.precipitation")
     return (
         usable_readings(readings)
         .select(*HOURLY.keys, reading.alias("reading"))
@@ -40,7 +40,7 @@ def observed_hours(readings: DataFrame) -> DataFrame:
             *HOURLY.keys,
             "best.reading_id",
             best["temperature_2m"].alias("observed_temperature"),
-            F.when(best["precipitation"] >= 0, best["precipitation"]).alias("observed_precipitation"),
+            F.when(inches >= 0, inches).alias("observed_precipitation"),
             best["weather_code"].alias("observed_code"),
             "readings",
         )
@@ -52,8 +52,7 @@ def with_observed(forecasts: DataFrame, observed: DataFrame, measure: str) -> Da
     return forecasts.join(as_lookup(observed.select(*HOURLY.keys, measure)), HOURLY.keys)
 
 
-def with_rain_outcome(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
-    """Pair hourly forecasts with ``rained``, for the hours in which precipitation was measured."""
+def rain_outcomes(observed: DataFrame) -> DataFrame:
+    """Whether it ``rained``, for the location-hours in which precipitation was measured."""
     inches = F.col("observed_precipitation")
-    outcomes = observed.where(inches.isNotNull()).withColumn("rained", inches > 0)
-    return with_observed(forecasts, outcomes, "rained")
+    return observed.where(inches.isNotNull()).select(*HOURLY.keys, (inches > 0).alias("rained"))

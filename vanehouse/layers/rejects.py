@@ -1,0 +1,36 @@
+"""Rejects: the series and positions in bronze that can't become silver rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vanehouse.layers.series import Series, documents
+from vanehouse.layers.spans import with_spans
+
+
+def rejects(bronze: DataFrame, series: Series) -> DataFrame:
+    """One row for a whole series that is unusable (position -1) and one for each bad time.
+
+    Positions run to the end of the longest array, so a value that has no time is rejected too.
+    """
+    lacks_array = F.expr(" OR ".join(f"{name} IS NULL" for name in series.arrays))
+    defect = F.when(F.isnull("location"), "no_location").when(lacks_array, "missing_array")
+    is_sound = F.isnull("defect")
+    # A defective series is given a single position without a time.
+    size = F.when(is_sound, F.greatest(*map(F.array_size, series.arrays))).otherwise(1)
+    checked = (
+        documents(bronze, series)
+        .withColumn("defect", defect)
+        .withColumn("time", F.when(is_sound, F.col("time")))
+    )
+    return (
+        with_spans(checked, series, size)
+        .where("start IS NULL")
+        .select(
+            "source_file",
+            F.lit(series.name).alias("series"),
+            F.when(is_sound, F.col("position")).otherwise(-1).alias("position"),
+            F.coalesce("defect", F.lit("bad_time")).alias("reason"),
+            F.get("time", "position").alias("time_text"),
+            "load_timestamp",
+        )
+    )

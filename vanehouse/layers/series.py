@@ -1,17 +1,15 @@
-"""Flattening a document's parallel arrays into *reports*: one forecast for one hour or day."""
+"""The two series of a document, whose parallel arrays hold *reports*: forecasts for one time."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import fetch_date, parse_day, parse_hour
-from vanehouse.operators.versions import latest_per_key
 
-HOURS_PER_DAY = 24
+# The key of a daily summary, and the unit in which hourly reports are shuffled.
+DAY = ["location", "observation_date"]
 
 
 @dataclass(frozen=True)
@@ -32,15 +30,9 @@ class Series:
         return ["location", self.time_column]
 
     @property
-    def arrays(self) -> dict[str, Column]:
-        """The arrays of a bronze row, by the name of the column that they become."""
-        names = {"time": "time", **self.measures}
-        return {column: F.col(f"raw_data.{self.name}.{field}") for field, column in names.items()}
-
-    @property
-    def is_complete(self) -> Column:
-        """Whether a bronze row has all of the arrays."""
-        return reduce(and_, (array.isNotNull() for array in self.arrays.values()))
+    def arrays(self) -> list[str]:
+        """The names that the arrays have in :func:`documents`."""
+        return ["time", *self.measures.values()]
 
 
 # The newest fetch wins an hour, however late its file was loaded.
@@ -73,91 +65,41 @@ DAILY = Series(
 )
 
 
-def reports(bronze: DataFrame, series: Series, carry: Sequence[str] = ()) -> DataFrame:
-    """Every report of a series, with its lineage, ``lead_days`` and the columns in ``carry``.
-
-    Shorter arrays are padded with nulls. What :func:`rejects` lists gives no report.
-    """
-    return _unpack(_packed(bronze, series, carry), series)
-
-
-def contending_hours(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The hourly reports that may be the newest of their location, hour and ``within`` columns.
-
-    Documents are cut into blocks of 24 positions. Blocks with identical times cover the same hours,
-    so the newest beats the others everywhere and only it is unpacked. That drops six reports in
-    seven, and all copies of a much-fetched location, before a time is parsed or an hour shuffled.
-    Blocks with unusual times match no other block and simply all stay.
-    """
-    starts = F.sequence(F.lit(0), F.array_size("time") - 1, F.lit(HOURS_PER_DAY))
-    slices = {name: F.slice(name, F.col("position") + 1, HOURS_PER_DAY) for name in HOURLY.arrays}
-    blocks = (
-        _packed(bronze, HOURLY)
-        .where(F.array_size("time") > 0)
-        .withColumn("position", F.explode(starts))
-        .withColumns(slices)
-    )
-    return _unpack(latest_per_key(blocks, ["location", *within, "time"], HOURLY.precedence), HOURLY)
-
-
-def rejects(bronze: DataFrame, series: Series) -> DataFrame:
-    """What can't become a report: a whole series (position -1), or a position with a bad time."""
-    defect = F.when(F.col("metadata.location").isNull(), "no_location").when(
-        ~series.is_complete, "missing_array"
-    )
-    time = series.arrays["time"]
-    no_text = F.lit(None).cast("string")
-    absent = F.greatest(*map(F.array_size, series.arrays.values())) - F.array_size(time)
-    padded = F.concat(time, F.array_repeat(no_text, absent))
-    times = F.when(defect.isNull(), padded).otherwise(F.array(no_text))
-    return (
-        bronze.select(
-            "source_file",
-            "load_timestamp",
-            defect.alias("defect"),
-            F.posexplode(times).alias("position", "time_text"),
-        )
-        .where(series.parse_time(F.col("time_text")).isNull())
-        .select(
-            "source_file",
-            F.lit(series.name).alias("series"),
-            F.when(F.col("defect").isNull(), F.col("position")).otherwise(-1).alias("position"),
-            F.coalesce("defect", F.lit("bad_time")).alias("reason"),
-            "time_text",
-            "load_timestamp",
-        )
-    )
-
-
-def _packed(bronze: DataFrame, series: Series, carry: Sequence[str] = ()) -> DataFrame:
-    return bronze.where(F.col("metadata.location").isNotNull() & series.is_complete).select(
+def documents(bronze: DataFrame, series: Series) -> DataFrame:
+    """Each bronze row's lineage and the arrays of one series."""
+    block = f"raw_data.{series.name}"
+    return bronze.selectExpr(
         "source_file",
-        F.lit(0).alias("position"),
         "metadata.location",
         "metadata.ingestion_timestamp",
-        fetch_date(F.col("metadata.ingestion_timestamp")).alias("fetch_date"),
         "load_timestamp",
-        F.to_date("load_timestamp").alias("load_date"),
-        *carry,
-        *(array.alias(name) for name, array in series.arrays.items()),
-    )
+        "to_date(load_timestamp) AS load_date",
+        f"{block}.time",
+        *(f"{block}.{field} AS {column}" for field, column in series.measures.items()),
+    ).withColumn("fetch_date", fetch_date("ingestion_timestamp"))
+
+
+def usable_documents(bronze: DataFrame, series: Series) -> DataFrame:
+    """The :func:`documents` that have a location and all of the series' arrays."""
+    return documents(bronze, series).dropna(subset=["location", *series.arrays])
 
 
-def _unpack(packed: DataFrame, series: Series) -> DataFrame:
-    arrays = list(series.arrays)
-    zipped = F.posexplode(F.arrays_zip(*arrays)).alias("offset", "report")
-    text = F.col("report.time")
-    time = text.try_cast("timestamp")
+def daily_reports(bronze: DataFrame) -> DataFrame:
+    """Every daily report with a real date, with its lineage and ``lead_days``.
+
+    A measure whose array is shorter than the times is null at the positions that it lacks.
+    """
+    date = DAILY.parse_time(F.col("time_text"))
     return (
-        packed.select(*packed.drop(*arrays).columns, zipped)
-        .where(series.parse_time(text).isNotNull())
+        usable_documents(bronze, DAILY)
+        .select("*", F.posexplode("time").alias("position", "time_text"))
         .withColumns(
             {
-                "position": F.col("position") + F.col("offset"),
-                series.time_column: time,
-                **{name: F.col("report")[name] for name in series.measures.values()},
+                DAILY.time_column: date,
+                "lead_days": F.datediff(date, "fetch_date"),
+                **{name: F.get(name, "position") for name in DAILY.measures.values()},
             }
         )
-        .withColumn("lead_days", F.datediff(series.time_column, "fetch_date"))
-        .drop("offset", "report")
+        .dropna(subset=DAILY.time_column)
+        .drop("time", "time_text")
     )

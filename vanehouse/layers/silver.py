@@ -9,23 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
+from vanehouse.layers import spans
 from vanehouse.layers.bronze import loaded_between
-from vanehouse.layers.series import DAILY, HOURLY, contending_hours, reports
+from vanehouse.layers.series import DAILY, daily_reports
 from vanehouse.operators.versions import latest_per_key
 
 
 def latest_hours(bronze: DataFrame) -> DataFrame:
-    """The newest report per location and hour, with quality flags. It wins even if it is invalid.
-
-    Hours are shuffled by location and date, so that daily summaries need no shuffle of their own.
-    """
-    day = ["location", "observation_date"]
-    contenders = (
-        contending_hours(bronze)
-        .withColumn("observation_date", F.to_date(HOURLY.time_column))
-        .repartition(*day)
-    )
-    return latest_per_key(contenders, [*day, HOURLY.time_column], HOURLY.precedence).withColumns(
+    """The newest report per location and hour, with quality flags. It wins even if invalid."""
+    return spans.reports(spans.newest(spans.cut(bronze))).withColumns(
         {
             "is_valid_temperature": is_valid_temperature(F.col("temperature_fahrenheit")),
             "is_valid_humidity": is_valid_percent(F.col("humidity_percent")),
@@ -35,9 +27,9 @@ def latest_hours(bronze: DataFrame) -> DataFrame:
 
 def latest_days(bronze: DataFrame) -> DataFrame:
     """The last loaded report per location and day, unchecked."""
-    return latest_per_key(reports(bronze, DAILY), DAILY.keys, DAILY.precedence)
+    return latest_per_key(daily_reports(bronze), DAILY.keys, DAILY.precedence)
 
 
 def hours_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
-    """Hourly silver as it was known at ``moment``. Bronze only grows, so any past can be rebuilt."""
+    """Hourly silver as known at ``moment``. Bronze only grows, so any past can be rebuilt."""
     return latest_hours(loaded_between(bronze, through=moment))

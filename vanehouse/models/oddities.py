@@ -74,7 +74,8 @@ def flag_unusual(statistics: DataFrame, threshold: float = 6) -> DataFrame:
         name, least_spread = FAULTS[fault]
         median, high = norms[name] or (0, 0)
         spread = max((high - median) / _DEVIATIONS_AT_P95, least_spread)
-        return F.struct(((F.col(name) - median) / spread).alias("score"), F.lit(fault).alias("fault"))
+        score = (F.col(name) - median) / spread
+        return F.struct(score.alias("score"), F.lit(fault).alias("fault"))
 
     worst = F.greatest(*map(finding, FAULTS))
     is_unusual = worst["score"] > threshold

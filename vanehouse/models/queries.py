@@ -24,20 +24,22 @@ def forecast_error_bands(
 ) -> DataFrame:
     """An 80 percent band around temperature forecasts per lead time, and its later coverage."""
     data = DataFolder(spark, data_dir)
-    pairs = temperature_pairs(data.hourly_reports, data.observed_hours)
+    pairs = temperature_pairs(data.spans, data.observed_hours)
     return temperature.error_bands(pairs, split)
 
 
 def rain_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stated rain probability really means, as a mapping that never decreases."""
     data = DataFolder(spark, data_dir)
-    return rain.calibration(rain_pairs(data.hourly_reports, data.observed_hours))
+    return rain.calibration(rain_pairs(data.spans, data.observed_hours))
 
 
-def rain_classifier(spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS) -> DataFrame:
+def rain_classifier(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
+) -> DataFrame:
     """A model of observed rain trained on earlier hours, with its probability for later ones."""
     data = DataFolder(spark, data_dir)
-    return rain.predict_later_hours(rain.examples(data.bronze, data.observed_hours), split)
+    return rain.predict_later_hours(rain.examples(data.spans, data.observed_hours), split)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +49,5 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored against the normal ones, flagging the stuck, spiked and erratic."""
-    documents = DataFolder(spark, data_dir).spread_bronze
+    documents = DataFolder(spark, data_dir).bronze
     return oddities.flag_unusual(oddities.step_statistics(documents))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from vanehouse.analytics.verification import rain_pairs
 from vanehouse.functions.times import instant
 from vanehouse.functions.weather import flag, is_valid_percent
-from vanehouse.layers.series import HOURLY, contending_hours
-from vanehouse.operators.versions import latest_per_key
+from vanehouse.layers.series import HOURLY
+from vanehouse.layers.spans import newest
 from vanehouse.session import materialize
 
 _PERCENT = "precipitation_probability_percent"
@@ -41,11 +41,9 @@ def calibration(pairs: DataFrame) -> DataFrame:
     return regression.fit(points).transform(points).drop("percent")
 
 
-def examples(bronze: DataFrame, observed: DataFrame) -> DataFrame:
+def examples(spans: DataFrame, observed: DataFrame) -> DataFrame:
     """The newest report of each location, hour and lead time, with whether it ``rained``."""
-    contenders = contending_hours(bronze, within=["fetch_date"]).dropna(subset="lead_days")
-    newest = latest_per_key(contenders, [*HOURLY.keys, "lead_days"], HOURLY.precedence)
-    return rain_pairs(newest, observed).select(
+    return rain_pairs(newest(spans.dropna(subset="lead_days"), ["lead_days"]), observed).select(
         *HOURLY.keys, "lead_days", _PERCENT, "humidity_percent", "precipitation_inches", "rained"
     )
 

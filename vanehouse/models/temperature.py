@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_difference
+from vanehouse.functions.decimals import denoised
 from vanehouse.functions.times import instant
 from vanehouse.layers.observations import with_observed
 from vanehouse.layers.series import HOURLY
@@ -53,7 +53,7 @@ def bias_corrections(silver_hourly: DataFrame, observed: DataFrame, split: datet
 def error_bands(pairs: DataFrame, split: datetime, tail_percent: int = 10) -> DataFrame:
     """Per lead time, the exact quantiles of observed minus forecast, and their later coverage."""
     is_training = F.col(HOURLY.time_column) < instant(split)
-    residual = exact_difference(F.col("observed_temperature"), F.col("temperature_fahrenheit"))
+    residual = denoised(F.col("observed_temperature") - F.col("temperature_fahrenheit"))
     histogram = pairs.groupBy("lead_days", residual.alias("residual")).agg(
         F.count_if(is_training).alias("train"), F.count_if(~is_training).alias("test")
     )

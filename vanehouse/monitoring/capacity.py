@@ -43,7 +43,7 @@ def hours_touched(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 
 def busiest_locations(rows: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """The locations with at least about ``min_share`` of the rows, found without a keyed shuffle."""
+    """The locations with at least about ``min_share`` of the rows, without a keyed shuffle."""
     at_most = min(int(1 / min_share) + 1, _COUNTERS)
     return (
         rows.where(F.col("location").isNotNull())

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_valid_temperature
-from vanehouse.layers.gold import DAY
-from vanehouse.layers.series import DAILY, HOURLY, contending_hours, reports
+from vanehouse.layers import spans
+from vanehouse.layers.series import DAILY, DAY, HOURLY, daily_reports
 from vanehouse.operators.versions import winners_over_time
 
 RESTATED_MEASURES = ("avg_temperature", "max_temperature", "total_precipitation")
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days that were ``added``, ``removed`` or ``changed`` between two versions of daily gold."""
+    """The days that were ``added``, ``removed`` or ``changed`` between two versions of gold."""
     before = old.select(*DAY, F.struct(*RESTATED_MEASURES).alias("old"))
     after = new.select(*DAY, F.struct(*RESTATED_MEASURES).alias("new"))
     change = (
@@ -32,7 +32,9 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def rows_supplied(bronze: DataFrame, silver_hourly: DataFrame, silver_daily: DataFrame) -> DataFrame:
+def rows_supplied(
+    bronze: DataFrame, silver_hourly: DataFrame, silver_daily: DataFrame
+) -> DataFrame:
     """How many silver rows each document still supplies. One that supplies none can be archived."""
 
     def supplied(silver: DataFrame, name: str) -> DataFrame:
@@ -52,9 +54,9 @@ def row_counts_by_load(bronze: DataFrame) -> DataFrame:
 
     Each layer is turned into its changes per load date, which are then summed up.
     """
-    documents = bronze.select(F.to_date("load_timestamp").alias("load_date"), F.lit(1).alias("files"))
+    documents = bronze.selectExpr("to_date(load_timestamp) AS load_date", "1 AS files")
     days = (
-        reports(bronze, DAILY)
+        daily_reports(bronze)
         .groupBy(*DAILY.keys)
         .agg(F.min("load_date").alias("load_date"))
         .select("load_date", F.lit(1).alias("days"))
@@ -82,15 +84,13 @@ def _hourly_changes(bronze: DataFrame) -> DataFrame:
     def step(day: str, sign: int) -> Column:
         return F.struct(F.col(day).alias("load_date"), F.lit(sign).alias("sign"))
 
-    contenders = (
-        contending_hours(bronze, within=["load_date"])
-        .withColumn("observation_date", F.to_date(HOURLY.time_column))
-        .repartition(*DAY)
-    )
+    per_load = spans.newest(spans.cut(bronze), within=["load_date"])
+    contenders = spans.reports(per_load.repartition(*DAY))
     held = winners_over_time(contenders, [*DAY, HOURLY.time_column], HOURLY.precedence, "load_date")
     is_valid = is_valid_temperature(F.col("temperature_fahrenheit")).cast("int").alias("is_valid")
+    steps = F.array(step("load_date", 1), step("superseded_at", -1))
     changes = (
-        held.select(*DAY, is_valid, F.inline(F.array(step("load_date", 1), step("superseded_at", -1))))
+        held.select(*DAY, is_valid, F.inline(steps))
         .where(F.col("load_date").isNotNull())
         .groupBy(*DAY, "load_date")
         .agg(F.sum("sign").alias("hours"), F.sum(F.col("sign") * F.col("is_valid")).alias("valid"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_difference
+from vanehouse.functions.decimals import denoised
 from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
-from vanehouse.layers.gold import DAY
+from vanehouse.layers.series import DAY
 from vanehouse.schemas import DATE, DOUBLE, LONG, STRING, record
 from vanehouse.sources.tables import Layout, by_month
 
@@ -62,9 +62,9 @@ def check_expectations(reports: DataFrame, weather_codes: DataFrame) -> DataFram
 def compare_series(gold_daily: DataFrame, silver_daily: DataFrame) -> DataFrame:
     """Set the figures summarised from a day's hours against the service's own daily figures."""
     stated = silver_daily.withColumn("observation_date", F.to_date("forecast_date"))
-    high = exact_difference(F.col("max_temperature"), F.col("max_temperature_fahrenheit"))
-    low = exact_difference(F.col("min_temperature"), F.col("min_temperature_fahrenheit"))
-    rain = exact_difference(F.col("total_precipitation"), F.col("total_precipitation_inches"))
+    high = denoised(F.col("max_temperature") - F.col("max_temperature_fahrenheit"))
+    low = denoised(F.col("min_temperature") - F.col("min_temperature_fahrenheit"))
+    rain = denoised(F.col("total_precipitation") - F.col("total_precipitation_inches"))
     differs = (F.greatest(F.abs(high), F.abs(low)) > TEMPERATURE_TOLERANCE) | (
         F.abs(rain) > PRECIPITATION_TOLERANCE
     )

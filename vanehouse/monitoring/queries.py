@@ -8,6 +8,7 @@ from vanehouse.data_folder import DataFolder
 from vanehouse.layers.bronze import split_at
 from vanehouse.layers.gold import daily_summaries
 from vanehouse.layers.silver import latest_hours
+from vanehouse.layers.spans import reports
 from vanehouse.monitoring import capacity, coverage, fetches, files, history, quality
 from vanehouse.sources import audit_log
 from vanehouse.sources.tables import work_table
@@ -62,7 +63,7 @@ def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the pass rates of five expectations on each day's hourly values."""
     data = DataFolder(spark, data_dir)
     table = work_table(spark, quality.EXPECTATION_RESULTS)
-    table.upsert(quality.check_expectations(data.hourly_reports, data.weather_codes))
+    table.merge(quality.check_expectations(reports(data.spans), data.weather_codes)).upsert()
     return table.rows()
 
 
@@ -95,7 +96,7 @@ def superseded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from stored daily sketches how many location-hours a day's or week's loads touch."""
     table = work_table(spark, capacity.HOUR_SKETCHES)
-    table.upsert(capacity.sketch_hours(DataFolder(spark, data_dir).hourly_reports))
+    table.merge(capacity.sketch_hours(reports(DataFolder(spark, data_dir).spans))).upsert()
     return capacity.hours_touched(table.read())
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.session import materialize, write_through
+from vanehouse.operators.joins import as_lookup
+from vanehouse.session import write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,16 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     via Local Contractions", 2018).
     """
     renamings = []
-    edges = materialize(_without_repeats(edges))
+    edges = write_through(_without_repeats(edges))
     while not edges.isEmpty():
-        names = materialize(_least_neighbours(edges, seed=len(renamings)))
+        names = as_lookup(_least_neighbours(edges, seed=len(renamings)))
         renamings.append(names)
         renamed = _rename(_rename(edges, "one", names), "other", names)
         edges = write_through(_without_repeats(renamed))
 
     labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for names in reversed(renamings):
-        labels = _rename(names, "component", labels)
+        labels = _rename(names, "component", labels).hint("merge")
     return labels
 
 
@@ -50,7 +51,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     names = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
     return (
-        rows.join(names.hint("merge"), column, "left")
+        rows.join(names, column, "left")
         .withColumn(column, F.coalesce("_name", column))
         .select(*rows.columns)
     )

@@ -1,12 +1,10 @@
 """Joining many rows to few, when a single key may hold a large share of the many."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from vanehouse.session import materialize
+from vanehouse.session import materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.vanehouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -20,10 +18,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     the broadcast limit it is broadcast. Beyond it the join is a sort-merge with both sides straight
     from a shuffle, the only shape in which adaptive execution splits a hot key over many tasks.
     """
-    rows = materialize(rows)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
-    return rows.hint("broadcast" if size <= limit else "merge")
+    stored, size = materialize_with(rows, F.sum(_bytes(F.struct("*"), rows.schema)))
+    return stored.hint("broadcast" if (size or 0) <= limit else "merge")
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

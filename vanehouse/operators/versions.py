@@ -13,6 +13,11 @@ def _best_first(keys: Sequence[str], precedence: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in precedence))
 
 
+def better_rows(keys: Sequence[str], precedence: Sequence[str]) -> WindowSpec:
+    """The window of the rows that have the current row's key and outrank it."""
+    return _best_first(keys, precedence).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep each key's winning row, whole.
 
@@ -20,7 +25,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     each task sends at most one row for it.
     """
     place = F.row_number().over(_best_first(keys, precedence))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def winners_over_time(
@@ -31,8 +36,7 @@ def winners_over_time(
     A row wins from its ``arrival`` until the first better row arrives, or for good (null). Callers
     reduce the input to about one row per key and arrival, which bounds the window.
     """
-    better = _best_first(keys, precedence).rowsBetween(Window.unboundedPreceding, -1)
-    superseded_at = F.col("superseded_at")
-    return rows.withColumn("superseded_at", F.min(arrival).over(better)).where(
-        superseded_at.isNull() | (F.col(arrival) < superseded_at)
+    superseded_at = F.min(arrival).over(better_rows(keys, precedence))
+    return rows.withColumn("superseded_at", superseded_at).where(
+        F.isnull("superseded_at") | (F.col(arrival) < F.col("superseded_at"))
     )

@@ -37,8 +37,8 @@ def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> No
 
 def latest_load(warehouse: Warehouse) -> datetime | None:
     """The time of the last load, found in the newest partition alone; None if bronze is empty."""
-    days = warehouse.bronze.partitions()
-    return last_load(warehouse.bronze.read([max(days)])) if days else None
+    weeks = warehouse.bronze.partitions()
+    return last_load(warehouse.bronze.read([max(weeks)])) if weeks else None
 
 
 def next_load_time(warehouse: Warehouse, run_time: datetime | None = None) -> Column:
@@ -53,7 +53,11 @@ def contents(warehouse: Warehouse, new_after: datetime | None) -> DataFrame:
     """Outline every stored document, marking as new those loaded after ``new_after``."""
     is_new = F.lit(True) if new_after is None else F.col("load_timestamp") > instant(new_after)
     return warehouse.bronze.read().select(
-        "source_file", is_new.alias("is_new"), *landing.outline(), "load_timestamp", "bronze_version"
+        "source_file",
+        is_new.alias("is_new"),
+        *landing.outline(),
+        "load_timestamp",
+        "bronze_version",
     )
 
 

@@ -4,9 +4,9 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
+from vanehouse.layers import spans
 from vanehouse.layers.bronze import loaded_between
 from vanehouse.layers.gold import daily_measures, daily_summaries, label_days, weekly_summaries
 from vanehouse.layers.series import HOURLY
@@ -32,28 +32,20 @@ def rebuild(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def revise(warehouse: Warehouse, dates: Collection[str], run_time: datetime | None = None) -> None:
-    """Replace both tables, given that hourly silver has changed on ``dates`` only.
+def revise(warehouse: Warehouse, weeks: Collection[str], run_time: datetime | None = None) -> None:
+    """Replace both tables, given that only the partitions ``weeks`` of hourly silver have changed.
 
     The other days keep their stored measures, so their hours aren't read. Trends run through a
     location's whole history and are worked out afresh, which makes this equal to :func:`rebuild`.
     """
-    revised = daily_measures(warehouse.silver_hourly.read(dates))
-    is_revised = F.col("observation_date").cast("string").isin(list(dates))
+    hourly = warehouse.silver_hourly
+    revised = daily_measures(hourly.read(weeks))
+    is_revised = hourly.layout.partitioning.value().cast("string").isin(list(weeks))
     unchanged = warehouse.gold_daily.read().where(~is_revised).select(*revised.columns)
-    store_daily(warehouse, label_days(unchanged.unionByName(revised)), run_time)
+    store_daily(warehouse, label_days(unchanged.union(revised)), run_time)
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def dates_covered(warehouse: Warehouse, documents: DataFrame) -> set[str]:
-    """The dates for which the documents forecast any hour."""
-    axes = documents.select(HOURLY.arrays["time"].alias("times")).distinct()
-    hours = axes.select(F.explode("times").alias("time")).select(
-        HOURLY.parse_time(F.col("time")).alias(HOURLY.time_column)
-    )
-    return warehouse.silver_hourly.partitions_of(hours.dropna())
-
-
 def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> bool:
     """Bring gold up to the loads that hourly silver has taken in; say whether it was behind."""
     done, due = warehouse.progress(STAGE), warehouse.progress(silver.stage_name(HOURLY))
@@ -63,6 +55,6 @@ def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> bool:
         rebuild(warehouse, run_time)
     else:
         documents = loaded_between(warehouse.bronze.read(), after=done, through=due)
-        revise(warehouse, dates_covered(warehouse, documents), run_time)
+        revise(warehouse, warehouse.silver_hourly.partitions_of(spans.cut(documents)), run_time)
     warehouse.record_progress(STAGE, due)
     return True

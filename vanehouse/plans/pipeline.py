@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from vanehouse.layers.series import DAILY, HOURLY
+from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.plans import bronze, gold, ingestion, silver
 from vanehouse.plans.warehouse import TableNames, Warehouse
 from vanehouse.sources import audit_log, service
@@ -89,7 +89,7 @@ def refresh(
     run_time: datetime | None = None,
     on_stage: StageHook | None = None,
 ) -> None:
-    """Load what is new in ``landed``, a folder or files as rows, and bring every layer up to date."""
+    """Load what is new in ``landed``, a folder or files as rows, and update every layer."""
     run_time = run_time or datetime.now(UTC)
 
     def load() -> None:
@@ -102,10 +102,12 @@ def refresh(
 
 
 def _layer_stages(warehouse: Warehouse, run_time: datetime) -> Stages:
-    stored = warehouse.bronze.read
+    def update(series: Series) -> None:
+        silver.pending(warehouse, series, warehouse.bronze.read(), run_time).commit()
+
     return {
-        silver.stage_name(HOURLY): lambda: silver.catch_up(warehouse, HOURLY, stored(), run_time),
-        silver.stage_name(DAILY): lambda: silver.catch_up(warehouse, DAILY, stored(), run_time),
+        silver.stage_name(HOURLY): lambda: update(HOURLY),
+        silver.stage_name(DAILY): lambda: update(DAILY),
         gold.STAGE: lambda: gold.catch_up(warehouse, run_time),
     }
 

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse.data_folder import DataFolder
-from vanehouse.layers import series
+from vanehouse.layers import spans
 from vanehouse.layers.bronze import split_at
+from vanehouse.layers.rejects import rejects
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.layers.silver import hours_as_of
 from vanehouse.operators.merge import with_actions
 from vanehouse.plans import bronze, gold, ingestion, pipeline, silver
 from vanehouse.plans.warehouse import TableNames, Warehouse
 from vanehouse.schemas import GOLD_DAILY, GOLD_WEEKLY, REJECTS, SILVER_DAILY, SILVER_HOURLY
-from vanehouse.session import materialize, work_folder
+from vanehouse.session import work_folder
 from vanehouse.sources import audit_log, landing
 from vanehouse.sources.tables import Table
 
@@ -67,7 +68,7 @@ def silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_silver(spark: SparkSession, documents: DataFrame, of: Series) -> DataFrame:
     warehouse = new_warehouse(spark)
-    silver.merge_documents(warehouse, of, documents)
+    silver.Update(warehouse, of, documents).apply()
     return warehouse.silver(of).read()
 
 
@@ -105,7 +106,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_failed_run(spark: SparkSession, data_dir: str, stop: str = "silver_daily") -> DataFrame:
-    """Stop a refresh before a stage, run it again, and count each location's rows in every layer."""
+    """Stop a refresh before a stage, run it again, and count each location's rows per layer."""
     data = DataFolder(spark, data_dir)
     warehouse = new_warehouse(spark, data.bronze)
     pipeline.refresh(warehouse)
@@ -141,7 +142,7 @@ def rows_per_location(warehouse: Warehouse) -> DataFrame:
 
 def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly forecast ever loaded, with its lead time: the full revision history."""
-    return DataFolder(spark, data_dir).hourly_reports.select(
+    return spans.reports(DataFolder(spark, data_dir).spans).select(
         "source_file",
         "position",
         *HOURLY.keys,
@@ -156,29 +157,35 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every series and position that can't become a silver row, and return them."""
     documents = DataFolder(spark, data_dir).bronze
     table = new_warehouse(spark).rejects
-    table.insert_new(series.rejects(documents, HOURLY).union(series.rejects(documents, DAILY)))
+    table.merge(rejects(documents, HOURLY).union(rejects(documents, DAILY))).insert_new()
     return table.read().select(*REJECTS.names)
 
 
-def merge_upsert_hourly(spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE) -> DataFrame:
+def merge_upsert_hourly(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
+) -> DataFrame:
     """Upsert the hours loaded since a moment, unconditionally, and label what happened to each."""
     merged = _upsert_since(spark, DataFolder(spark, data_dir).bronze, HOURLY, since)
     return merged.select(*SILVER_HOURLY.names, "action")
 
 
-def merge_upsert_daily(spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE) -> DataFrame:
+def merge_upsert_daily(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
+) -> DataFrame:
     """Upsert the days loaded since a moment, unconditionally, and label what happened to each."""
     merged = _upsert_since(spark, DataFolder(spark, data_dir).bronze, DAILY, since)
     return merged.select(*SILVER_DAILY.names, "action")
 
 
-def _upsert_since(spark: SparkSession, documents: DataFrame, of: Series, since: datetime) -> DataFrame:
+def _upsert_since(
+    spark: SparkSession, documents: DataFrame, of: Series, since: datetime
+) -> DataFrame:
     earlier, later = split_at(documents, since)
     table = new_warehouse(spark).silver(of)
     table.replace(silver.stamped_rows(earlier, of))
-    source = materialize(silver.stamped_rows(later, of))
-    actions = materialize(table.preview(source))
-    table.upsert(source)
+    merge = table.merge(silver.stamped_rows(later, of))
+    actions = merge.actions()
+    merge.upsert()
     return with_actions(table.read(), actions, of.keys)
 
 
@@ -188,12 +195,12 @@ def merge_hourly_guarded(
     """Catch hourly silver up with the loads since its last run; late old forecasts are stale."""
     documents = DataFolder(spark, data_dir).bronze
     warehouse = new_warehouse(spark)
-    table = warehouse.silver_hourly
-    silver.catch_up(warehouse, HOURLY, split_at(documents, since)[0])
-    source = materialize(silver.stamped_rows(silver.pending(warehouse, HOURLY, documents), HOURLY))
-    actions = materialize(table.preview(source, HOURLY.precedence))
-    silver.catch_up(warehouse, HOURLY, documents)
-    return with_actions(table.read(), actions, HOURLY.keys).select(*SILVER_HOURLY.names, "action")
+    silver.pending(warehouse, HOURLY, split_at(documents, since)[0]).commit()
+    update = silver.pending(warehouse, HOURLY, documents)
+    actions = update.actions()
+    update.commit()
+    merged = with_actions(warehouse.silver_hourly.read(), actions, HOURLY.keys)
+    return merged.select(*SILVER_HOURLY.names, "action")
 
 
 def backfill_date_range(
@@ -203,7 +210,7 @@ def backfill_date_range(
     last: date = BACKFILL_LAST,
     built_at: datetime = SNAPSHOT_MOMENT,
 ) -> DataFrame:
-    """Reprocess a range of dates in an hourly table built earlier, leaving the others as they are."""
+    """Reprocess a range of dates in an hourly table built earlier, and leave the others alone."""
     documents = DataFolder(spark, data_dir).bronze
     warehouse = new_warehouse(spark)
     warehouse.silver_hourly.replace(silver.stamped_rows(split_at(documents, built_at)[0], HOURLY))
@@ -212,6 +219,8 @@ def backfill_date_range(
     return warehouse.silver_hourly.read().select(*SILVER_HOURLY.names, is_backfilled)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT_MOMENT) -> DataFrame:
+def snapshot_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT_MOMENT
+) -> DataFrame:
     """Hourly silver as it was known at a past moment."""
     return hours_as_of(DataFolder(spark, data_dir).bronze, moment).select(*SILVER_HOURLY.names)

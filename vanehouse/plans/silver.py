@@ -1,15 +1,18 @@
 """The silver jobs: keep the hourly and the daily table current with bronze."""
 
 from datetime import date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
 from vanehouse.layers.bronze import last_load, loaded_between
-from vanehouse.layers.series import HOURLY, Series, rejects
+from vanehouse.layers.rejects import rejects
+from vanehouse.layers.series import HOURLY, Series
 from vanehouse.layers.silver import latest_days, latest_hours
 from vanehouse.plans.warehouse import Warehouse
+from vanehouse.sources.tables import Merge
 
 
 def stage_name(series: Series) -> str:
@@ -17,54 +20,83 @@ def stage_name(series: Series) -> str:
     return f"silver_{series.name}"
 
 
-def stamped_rows(documents: DataFrame, series: Series, run_time: datetime | None = None) -> DataFrame:
+def stamped_rows(
+    documents: DataFrame, series: Series, run_time: datetime | None = None
+) -> DataFrame:
     """The silver rows of some documents, ready to be stored."""
     latest = latest_hours(documents) if series is HOURLY else latest_days(documents)
     return latest.withColumn("silver_processing_timestamp", instant(run_time))
 
 
-def merge_documents(
-    warehouse: Warehouse, series: Series, documents: DataFrame, run_time: datetime | None = None
-) -> None:
-    """Merge documents into a silver table and set aside what is unusable in them.
+class Update:
+    """Bronze documents on their way into one silver table.
 
     Documents may come in any order and more than once: an hour or a day only ever moves on to a
     report that outranks the stored one.
     """
-    warehouse.rejects.insert_new(rejects(documents, series))
-    rows = stamped_rows(documents, series, run_time)
-    warehouse.silver(series).keep_newest(rows, series.precedence)
 
-
-def pending(warehouse: Warehouse, series: Series, bronze: DataFrame) -> DataFrame:
-    """The documents that were loaded since a silver table last caught up."""
-    return loaded_between(bronze, after=warehouse.progress(stage_name(series)))
-
-
-def catch_up(
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        series: Series,
+        documents: DataFrame,
+        run_time: datetime | None = None,
+    ):
+        self.warehouse = warehouse
+        self.series = series
+        self.documents = documents
+        self.run_time = run_time
+
+    @cached_property
+    def merge(self) -> Merge:
+        """The merge of the documents' rows into the table."""
+        rows = stamped_rows(self.documents, self.series, self.run_time)
+        return self.warehouse.silver(self.series).merge(rows)
+
+    def actions(self) -> DataFrame:
+        """Say for each key whether it is about to be ``inserted``, ``updated`` or is ``stale``."""
+        return self.merge.actions(self.series.precedence)
+
+    def apply(self) -> None:
+        """Set aside what is unusable in the documents and merge the rest."""
+        self.warehouse.rejects.merge(rejects(self.documents, self.series)).insert_new()
+        self.merge.keep_newest(self.series.precedence)
+
+    def commit(self) -> bool:
+        """:meth:`apply` the documents and record the progress. Says whether there were any."""
+        loaded_through = last_load(self.documents)
+        if loaded_through is None:
+            return False
+        self.apply()
+        self.warehouse.record_progress(stage_name(self.series), loaded_through)
+        return True
+
+
+def pending(
     warehouse: Warehouse, series: Series, bronze: DataFrame, run_time: datetime | None = None
-) -> bool:
-    """Merge the :func:`pending` documents, record the progress and say whether there were any."""
-    documents = pending(warehouse, series, bronze)
-    loaded_through = last_load(documents)
-    if loaded_through is None:
-        return False
-    merge_documents(warehouse, series, documents, run_time)
-    warehouse.record_progress(stage_name(series), loaded_through)
-    return True
+) -> Update:
+    """The documents that were loaded since a silver table's last commit."""
+    documents = loaded_between(bronze, after=warehouse.progress(stage_name(series)))
+    return Update(warehouse, series, documents, run_time)
 
 
 def backfill(
-    warehouse: Warehouse, bronze: DataFrame, first: date, last: date, run_time: datetime | None = None
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    first: date,
+    last: date,
+    run_time: datetime | None = None,
 ) -> set[str]:
-    """Rebuild the dates from ``first`` to ``last`` in hourly silver, and return them as text."""
+    """Rebuild the dates from ``first`` to ``last`` in hourly silver, and leave all others alone.
+
+    Returns the partitions that were rewritten, for :func:`vanehouse.plans.gold.revise`.
+    """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
-    dates = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
-    # Well-formed times sort as text, which rules out most documents before they are unpacked.
-    times = HOURLY.arrays["time"]
-    overlaps = (F.array_max(times) >= str(first)) & (F.array_min(times) <= f"{last}T23:59")
-    hours = stamped_rows(bronze.where(overlaps), HOURLY, run_time)
-    in_range = hours.where(F.col("observation_date").between(first, last))
-    warehouse.silver_hourly.replace(in_range, dates)
-    return dates
+    monday = first - timedelta(days=first.weekday())
+    weeks = {str(monday + timedelta(days=days)) for days in range(0, (last - monday).days + 1, 7)}
+    in_range = F.col("observation_date").between(first, last)
+    kept = warehouse.silver_hourly.rows(weeks).where(~in_range)
+    rebuilt = stamped_rows(bronze, HOURLY, run_time).where(in_range).select(*kept.columns)
+    warehouse.silver_hourly.replace(kept.union(rebuilt), weeks)
+    return weeks

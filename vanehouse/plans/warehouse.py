@@ -4,24 +4,24 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vanehouse import schemas
-from vanehouse.functions.times import instant
-from vanehouse.layers.bronze import last_load
+from vanehouse.functions.times import as_utc
 from vanehouse.layers.series import DAILY, HOURLY, Series
-from vanehouse.schemas import INT, STRING, TIMESTAMP, record
+from vanehouse.schemas import DATE, INT, STRING, TIMESTAMP, record
 from vanehouse.session import use_utc
 from vanehouse.sources import folders, landing
-from vanehouse.sources.tables import Layout, Partitioning, Table, by_day, by_month
+from vanehouse.sources.tables import Layout, Table, by_month, by_week
 
 _SILVER_LINEAGE = record(silver_processing_timestamp=TIMESTAMP, source_file=STRING, position=INT)
 
-BRONZE = Layout(schemas.BRONZE, ("source_file",), by_day("load_date", "load_timestamp"))
+# A load adds files of its own to one partition, and Parquet's statistics tell them from the rest.
+BRONZE = Layout(schemas.BRONZE, ("source_file",), by_week("load_week", "load_timestamp"))
+# A day's seven-day forecasts fall into two partitions.
 SILVER_HOURLY = Layout(
-    record(schemas.SILVER_HOURLY, _SILVER_LINEAGE),
+    record(schemas.SILVER_HOURLY, _SILVER_LINEAGE, observation_date=DATE),
     tuple(HOURLY.keys),
-    by_day("observation_date", HOURLY.time_column),
+    by_week("observation_week", "observation_date"),
 )
 SILVER_DAILY = Layout(
     record(schemas.SILVER_DAILY, _SILVER_LINEAGE, ingestion_timestamp=STRING),
@@ -43,11 +43,6 @@ REJECTS = Layout(
     ("source_file", "series", "position"),
     by_month("load_month", "load_timestamp"),
 )
-PROGRESS = Layout(
-    record(stage=STRING, load_timestamp=TIMESTAMP),
-    ("stage",),
-    Partitioning("of_stage", lambda: F.col("stage"), STRING),
-)
 
 
 @dataclass(frozen=True)
@@ -77,7 +72,6 @@ class Warehouse:
         self.gold_weekly = self._layer(names.gold_weekly, GOLD_WEEKLY)
         self.quarantine = Table(spark, f"{root}/quarantined_files", landing.QUARANTINE)
         self.rejects = Table(spark, f"{root}/silver_rejects", REJECTS)
-        self._progress = Table(spark, f"{root}/progress", PROGRESS)
 
     def _layer(self, name: str, layout: Layout) -> Table:
         catalog_name = self.names.namespace and f"{self.names.namespace}.{name}"
@@ -114,13 +108,13 @@ class Warehouse:
 
     def progress(self, stage: str) -> datetime | None:
         """The time of the last bronze load that a stage has taken in; None if it never ran."""
-        if stage not in self._progress.partitions():
-            return None
-        return last_load(self._progress.read([stage]))
+        marks = folders.subfolders(self.spark, f"{self.root}/progress/{stage}")
+        return datetime.fromisoformat(max(marks)) if marks else None
 
     def record_progress(self, stage: str, loaded_through: datetime) -> None:
-        """Note how far a stage has come. Called after its write, so a crash only repeats work."""
-        mark = self.spark.range(1, numPartitions=1).select(
-            F.lit(stage).alias("stage"), instant(loaded_through).alias("load_timestamp")
-        )
-        self._progress.replace(mark, [stage])
+        """Note how far a stage has come. Called after its write, so a crash only repeats work.
+
+        The note is an empty folder named by the time, which can't be left half written.
+        """
+        mark = f"{as_utc(loaded_through):%Y%m%dT%H%M%S.%fZ}"
+        folders.create(self.spark, f"{self.root}/progress/{stage}/{mark}")

@@ -101,7 +101,7 @@ def _is_text_or_null(variant: Column) -> Column:
 def scan(lines: DataFrame, quarantine: Table) -> DataFrame:
     """:func:`parse` every line, add ``is_repeat``, and keep the unreadable ones in quarantine."""
     parsed = materialize(parse(lines))
-    quarantine.insert_new(parsed.where(~F.col("is_readable")).select(*AUDIT_LINES.names))
+    quarantine.merge(parsed.where(~F.col("is_readable"))).insert_new()
     repeated = as_lookup(
         lines.groupBy("log_file", "line_text")
         .agg(F.min("line_no").alias("_first"), F.count("*").alias("_copies"))

@@ -9,7 +9,7 @@ from vanehouse.functions.paths import document_path
 from vanehouse.functions.times import instant_text
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import latest_per_key
-from vanehouse.session import materialize
+from vanehouse.session import materialize, materialize_with
 from vanehouse.sources import files, service
 from vanehouse.sources.tables import Layout, Table, by_month
 
@@ -100,8 +100,10 @@ def parse(landed: DataFrame) -> DataFrame:
 
 def scan(landed: DataFrame, quarantine: Table) -> DataFrame:
     """:func:`parse` the files once, keeping each unreadable version of a file in quarantine."""
-    parsed = materialize(parse(landed))
-    quarantine.insert_new(parsed.where(~F.col("is_readable")).select(*schemas.LANDING_FILES.names))
+    is_unreadable = ~F.col("is_readable")
+    parsed, unreadable = materialize_with(parse(landed), F.count_if(is_unreadable))
+    if unreadable:
+        quarantine.merge(parsed.where(is_unreadable)).insert_new()
     return parsed
 
 

@@ -65,5 +65,5 @@ def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into one bundle per day and total the bundles as they are read back."""
     table = work_table(spark, bundles.BUNDLES)
-    table.insert_new(DataFolder(spark, data_dir).landing_files)
+    table.merge(DataFolder(spark, data_dir).landing_files).insert_new()
     return bundles.inventory(table.read())

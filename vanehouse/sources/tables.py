@@ -15,9 +15,12 @@ from pyspark.sql.types import DataType, StructType
 
 from vanehouse.operators import merge
 from vanehouse.schemas import DATE, record
-from vanehouse.session import cached, work_folder
+from vanehouse.session import materialize, materialize_with, overridden, work_folder
 from vanehouse.sources import folders
 
+# Parquet keeps no statistics for Spark's default timestamp encoding, so no file could be skipped.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -30,6 +33,10 @@ class Partitioning:
     value: Callable[[], Column]
     kind: DataType = DATE
 
+    def values(self) -> Column:
+        """Aggregate: the partitions that the rows fall into, as text."""
+        return F.collect_set(self.value()).cast("array<string>")
+
 
 def by_day(column: str, time: str) -> Partitioning:
     """One partition per date of the column ``time``."""
@@ -76,13 +83,17 @@ class Table:
 
     def create(self) -> None:
         """Create the folder and the catalog entry, unless they exist."""
-        if self.catalog_name:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.layout.stored_schema.toDDL()})"
-                f" USING {self.layout.format} PARTITIONED BY ({self._column}) LOCATION :path",
-                {"name": self.catalog_name, "path": folders.full_path(self.spark, self.path)},
-            )
-        self.append(self._empty())
+        folders.create(self.spark, self.path)
+        if not self.catalog_name:
+            return
+        columns = self.layout.stored_schema.toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {self.layout.format}"
+            f" PARTITIONED BY ({self._column}) LOCATION :path",
+            {"name": self.catalog_name, "path": folders.full_path(self.spark, self.path)},
+        )
+        if self.partitions():
+            self._sync_catalog()
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
@@ -92,8 +103,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that ``rows`` fall into, as text."""
-        values = rows.select(self.layout.partitioning.value()).distinct()
-        return {str(value) for (value,) in values.collect()}
+        return set(rows.agg(self.layout.partitioning.values()).first()[0])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows with their partition column: all, or only those of some partitions."""
@@ -106,57 +116,36 @@ class Table:
         reader = self.spark.read.format(self.layout.format).schema(self.layout.stored_schema)
         return reader.options(basePath=self.path, **self.layout.options).load(paths)
 
-    def rows(self) -> DataFrame:
-        """All stored rows, without the partition column."""
-        return self.read().drop(self._column)
+    def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but without the partition column."""
+        return self.read(partitions).drop(self._column)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at the stored ones."""
-        self._save(self._arrange(rows), "append")
+        self._save(self._arranged(rows), "append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        self._save(self._arranged(rows), "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions."""
         outdated = self.partitions() if partitions is None else self.partitions() & set(partitions)
+        if not outdated:
+            self.overwrite(rows)
+            return
         written = Observation()
-        values = F.collect_set(F.col(self._column).cast("string")).alias("values")
-        self._save(self._arrange(rows).observe(written, values), "overwrite")
+        values = F.collect_set(self._column).cast("array<string>").alias("values")
+        self._save(self._arranged(rows).observe(written, values), "overwrite")
         # A dynamic overwrite skips the partitions for which it has no rows.
         for value in outdated - set(written.get["values"]):
             nothing = self._empty().drop(self._column)
             nothing.write.format(self.layout.format).mode("overwrite").save(self._folder(value))
             self._sync_catalog()
 
-    def insert_new(self, source: DataFrame) -> None:
-        """Add the source rows whose key isn't stored yet. Stored rows never change."""
-        if not self.partitions():
-            self.append(source)
-            return
-        with cached(source):
-            stored = self.read(self.partitions_of(source))
-            self.append(merge.unmatched(source, stored, self.layout.keys))
-
-    def upsert(self, source: DataFrame) -> None:
-        """Replace matched rows and insert the rest. Repeated or null source keys are refused."""
-        with cached(source):
-            merge.require_usable_keys(source, self.layout.keys)
-            self._rewrite(source, partial(merge.upsert, keys=self.layout.keys))
-
-    def keep_newest(self, source: DataFrame, precedence: Sequence[str]) -> None:
-        """Upsert one row per key, but replace a stored row only by one that outranks it."""
-        self.merge(source, partial(merge.keep_newest, keys=self.layout.keys, precedence=precedence))
-
-    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored, source)``, where ``source`` holds one row per key."""
-        if not self.partitions():
-            self._save(self._arrange(source), "overwrite")
-            return
-        with cached(source):
-            self._rewrite(source, combine)
-
-    def preview(self, source: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
-        """Say for each source key whether merging now would insert it, update it or ignore it."""
-        stored = self.read(self.partitions_of(source))
-        return merge.merge_actions(stored, source, self.layout.keys, precedence)
+    def merge(self, source: DataFrame) -> "Merge":
+        """Begin to merge ``source`` into the table. A method of the result says how."""
+        return Merge(self, source.select(*self.layout.schema.names))
 
     @property
     def _column(self) -> str:
@@ -166,29 +155,23 @@ class Table:
         return f"{self.path}/{self._column}={value}"
 
     def _empty(self) -> DataFrame:
-        nulls = (F.lit(None).cast(it.dataType).alias(it.name) for it in self.layout.stored_schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _rewrite(
-        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        columns = self.layout.schema.names
-        stored = self.read(self.partitions_of(source))
-        merged = combine(stored.select(*columns), source.select(*columns))
-        self._save(self._arrange(merged), "overwrite")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+        fields = self.layout.stored_schema
+        nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS `{it.name}`" for it in fields)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        partition = self.layout.partitioning.value().alias(self._column)
         return (
-            rows.select(*self.layout.schema.names, partition)
+            rows.withColumn(self._column, self.layout.partitioning.value())
+            .select(*self.layout.stored_schema.names)
             .hint("rebalance", self._column)
             .sortWithinPartitions(self._column, *self.layout.keys)
         )
 
     def _save(self, arranged: DataFrame, mode: str) -> None:
         writer = arranged.write.format(self.layout.format).mode(mode).partitionBy(self._column)
-        writer.options(partitionOverwriteMode="dynamic", **self.layout.options).save(self.path)
+        with overridden(arranged.sparkSession, _WRITE_SETTINGS):
+            writer.options(partitionOverwriteMode="dynamic", **self.layout.options).save(self.path)
         self._sync_catalog()
 
     def _sync_catalog(self) -> None:
@@ -196,6 +179,57 @@ class Table:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
 
+class Merge:
+    """A source on its way into a table, matched on the table's keys.
+
+    The source is computed only once, however many checks, previews and writes look at it.
+    """
+
+    def __init__(self, table: Table, source: DataFrame):
+        self._table = table
+        self._keys = table.layout.keys
+        self._source = source
+        self._partitions: set[str] | None = None
+
+    def stage(self) -> set[str]:
+        """Compute the source now and return its partitions. The merge touches no others."""
+        if self._partitions is None:
+            aggregate = self._table.layout.partitioning.values()
+            self._source, values = materialize_with(self._source, aggregate)
+            self._partitions = set(values)
+        return self._partitions
+
+    def actions(self, precedence: Sequence[str] = ()) -> DataFrame:
+        """Say for each source key whether merging now would insert it, update it or ignore it."""
+        stored = self._table.rows(self.stage())
+        return materialize(merge.merge_actions(stored, self._source, self._keys, precedence))
+
+    def insert_new(self) -> None:
+        """Add the source rows whose key isn't stored yet. Stored rows never change."""
+        if not self._table.partitions():
+            self._table.append(self._source)
+        elif partitions := self.stage():
+            stored = self._table.rows(partitions)
+            self._table.append(merge.unmatched(self._source, stored, self._keys))
+
+    def upsert(self) -> None:
+        """Replace matched rows and insert the rest. Repeated or null source keys are refused."""
+        self.stage()
+        merge.require_usable_keys(self._source, self._keys)
+        self.combine(partial(merge.upsert, keys=self._keys))
+
+    def keep_newest(self, precedence: Sequence[str]) -> None:
+        """Upsert one row per key, but replace a stored row only by one that outranks it."""
+        self.combine(partial(merge.keep_newest, keys=self._keys, precedence=precedence))
+
+    def combine(self, function: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store ``function(stored, source)``, for a source that holds one row per key."""
+        if not self._table.partitions():
+            self._table.overwrite(self._source)
+        elif partitions := self.stage():
+            self._table.overwrite(function(self._table.rows(partitions), self._source))
+
+
 def work_table(spark: SparkSession, layout: Layout) -> Table:
     """A new, empty table in a work folder."""
     return Table(spark, work_folder(spark, "table"), layout)

@@ -40,4 +40,4 @@ def watch_failures(lines: DataFrame, status: Table, runner: Runner) -> Streaming
         )
         .withColumn("is_failing", F.col("failures") * 2 > F.col("attempts"))
     )
-    return runner.start(counts, status.upsert)
+    return runner.start(counts, lambda changed: status.merge(changed).upsert())

@@ -32,7 +32,7 @@ def bronze_to_silver(
 
     def write(batch: DataFrame) -> None:
         for each in series:
-            silver.merge_documents(warehouse, each, batch)
+            silver.Update(warehouse, each, batch).apply()
 
     return runner.start(documents, write)
 
@@ -46,9 +46,11 @@ def landing_to_gold(landed: DataFrame, warehouse: Warehouse, runner: Runner) ->
     def write(batch: DataFrame) -> None:
         bronze.load_files(warehouse, batch, F.col("modified_at"))
         documents = _stored_documents(warehouse, batch)
-        silver.merge_documents(warehouse, HOURLY, documents)
-        silver.merge_documents(warehouse, DAILY, documents)
-        gold.revise(warehouse, gold.dates_covered(warehouse, documents))
+        hourly = silver.Update(warehouse, HOURLY, documents)
+        weeks = hourly.merge.stage()
+        hourly.apply()
+        silver.Update(warehouse, DAILY, documents).apply()
+        gold.revise(warehouse, weeks)
 
     return runner.start(landed, write)
 

@@ -63,7 +63,7 @@ def summarise_windows(readings: DataFrame, windows: Table, runner: Runner) -> St
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return runner.start(summaries, windows.upsert)
+    return runner.start(summaries, lambda changed: windows.merge(changed).upsert())
 
 
 def watch_heat(
@@ -76,12 +76,12 @@ def watch_heat(
     """
 
     def write(batch: DataFrame) -> None:
-        hot_readings.insert_new(batch.distinct())
+        hot_readings.merge(batch.distinct()).insert_new()
         reopened = as_lookup(_reopened_since(batch, episodes.read()))
-        first_week = min(episodes.partitions_of(reopened.toDF("location", "start_time")), default=None)
-        if first_week is None:
+        reopened_weeks = episodes.partitions_of(reopened.withColumnRenamed("since", "start_time"))
+        if not reopened_weeks:
             return
-        weeks = {week for week in hot_readings.partitions() if week >= first_week}
+        weeks = {week for week in hot_readings.partitions() if week >= min(reopened_weeks)}
         affected = (
             hot_readings.read(weeks)
             .join(reopened, "location")

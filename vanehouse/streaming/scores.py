@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanehouse.layers.gold import DAY
-from vanehouse.layers.observations import ranked_reading, usable_readings
-from vanehouse.layers.series import HOURLY, reports
 from vanehouse.functions.weather import is_valid_temperature
+from vanehouse.layers import spans
+from vanehouse.layers.observations import ranked_reading, usable_readings
+from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from vanehouse.session import materialize
 from vanehouse.sources.tables import Layout, Table, by_week
 from vanehouse.streaming.runner import Runner
 
@@ -29,7 +28,9 @@ BEST_PER_HOUR = Layout(
             position=INT,
             temperature_fahrenheit=DOUBLE,
         ),
-        reading=record(earliness=LONG, received_at=TIMESTAMP, reading_id=LONG, temperature_2m=DOUBLE),
+        reading=record(
+            earliness=LONG, received_at=TIMESTAMP, reading_id=LONG, temperature_2m=DOUBLE
+        ),
     ),
     keys=tuple(HOURLY.keys),
     partitioning=by_week("observation_week", HOURLY.time_column),
@@ -51,19 +52,16 @@ def score_forecasts(
 ) -> StreamingQuery:
     """Keep in ``scores`` each location's daily bias and mean absolute error at one lead time."""
     forecast = F.struct(*HOURLY.precedence, "temperature_fahrenheit")
-    forecasts = (
-        reports(documents, HOURLY)
-        .where(F.col("lead_days") == lead_days)
-        .select(*HOURLY.keys, forecast.alias("forecast"))
-    )
+    at_lead = spans.cut(documents).where(F.col("lead_days") == lead_days)
+    forecasts = spans.reports(at_lead).select(*HOURLY.keys, forecast.alias("forecast"))
     observed = usable_readings(readings).select(
         *HOURLY.keys, ranked_reading("temperature_2m").alias("reading")
     )
 
     def write(batch: DataFrame) -> None:
-        arrived = materialize(_best_per_hour(batch))
-        best.merge(arrived, lambda stored, source: _best_per_hour(stored.union(source)))
-        weeks = best.partitions_of(arrived)
+        merge = best.merge(_best_per_hour(batch))
+        weeks = merge.stage()
+        merge.combine(lambda stored, arrived: _best_per_hour(stored.union(arrived)))
         scores.replace(_daily_scores(best.read(weeks)), weeks)
 
     return runner.start(forecasts.unionByName(observed, allowMissingColumns=True), write)
