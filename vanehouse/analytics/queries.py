@@ -14,7 +14,7 @@ from vanehouse.analytics import (
     verification,
 )
 from vanehouse.analytics.rain_systems import trace
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.layers import gold
 from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.sources.tables import work_table
@@ -36,8 +36,8 @@ DAYS_BY_BAND_AND_WEATHER = """
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's average temperature beside the previous and the next day's."""
-    measures = gold.daily_measures(DataFolder(spark, data_dir).silver_hourly)
-    return gold.with_trends(measures).select(
+    averages = open_folder(spark, data_dir).gold_daily.select(*DAY, "avg_temperature")
+    return gold.with_trends(averages).select(
         *DAY,
         "day_number",
         "avg_temperature",
@@ -49,49 +49,49 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily summaries in date order."""
-    return reports.sorted_summaries(DataFolder(spark, data_dir).gold_daily)
+    return reports.sorted_summaries(open_folder(spark, data_dir).gold_daily)
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest hours in hourly silver."""
-    return reports.latest_observations(DataFolder(spark, data_dir).silver_hourly)
+    return reports.latest_observations(open_folder(spark, data_dir).silver_hourly)
 
 
 def daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's daily forecasts in date order."""
-    return reports.daily_forecasts(DataFolder(spark, data_dir).silver_daily)
+    return reports.daily_forecasts(open_folder(spark, data_dir).silver_daily)
 
 
 def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest days."""
-    return reports.hottest_days(DataFolder(spark, data_dir).gold_daily)
+    return reports.hottest_days(open_folder(spark, data_dir).gold_daily)
 
 
 def biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest day-over-day temperature changes."""
-    return reports.biggest_changes(DataFolder(spark, data_dir).gold_daily)
+    return reports.biggest_changes(open_folder(spark, data_dir).gold_daily)
 
 
 def temperature_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days, ranked by how far the average temperature moved from the day before."""
-    return reports.temperature_swings(DataFolder(spark, data_dir).gold_daily)
+    return reports.temperature_swings(open_folder(spark, data_dir).gold_daily)
 
 
 def rainy_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rainy days, wettest first."""
-    return reports.rainy_days(DataFolder(spark, data_dir).gold_daily)
+    return reports.rainy_days(open_folder(spark, data_dir).gold_daily)
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly summaries in time order."""
-    return reports.weekly_report(DataFolder(spark, data_dir).gold_weekly)
+    return reports.weekly_report(open_folder(spark, data_dir).gold_weekly)
 
 
 def sql_over_views(
     spark: SparkSession, data_dir: str, question: str = DAYS_BY_BAND_AND_WEATHER
 ) -> DataFrame:
     """Query the layers by name in SQL; by default, count days by temperature band and weather."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     days = data.gold_daily
     views = {
         "silver_hourly": data.silver_hourly,
@@ -105,29 +105,29 @@ def sql_over_views(
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest current conditions per location."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return reports.current_conditions(data.bronze, data.weather_codes)
 
 
 def iso_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly summaries over whole ISO weeks, without the split at New Year."""
-    return gold.iso_weekly_summaries(DataFolder(spark, data_dir).gold_daily)
+    return gold.iso_weekly_summaries(open_folder(spark, data_dir).gold_daily)
 
 
 def last_valid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """For hours whose newest forecast has a bad temperature, the newest valid one."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return hourly_series.fallbacks(data.silver_hourly, data.spans)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series, with missing and invalid hours interpolated."""
-    return hourly_series.fill_gaps(DataFolder(spark, data_dir).silver_hourly)
+    return hourly_series.fill_gaps(open_folder(spark, data_dir).silver_hourly)
 
 
 def hours_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local forecast hours of all locations on one clock."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return hourly_series.with_utc_time(data.silver_hourly, data.locations).select(
         *HOURLY.keys, "timezone", "utc_timestamp", "temperature_fahrenheit"
     )
@@ -135,7 +135,7 @@ def hours_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change history of daily silver, as versions with validity intervals."""
-    return revisions.versions(DataFolder(spark, data_dir).daily_reports)
+    return revisions.versions(open_folder(spark, data_dir).daily_reports)
 
 
 def rain_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,43 +145,43 @@ def rain_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_lead_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's forecast high evolved from six days ahead to the day itself."""
-    return revisions.lead_matrix(DataFolder(spark, data_dir).daily_reports)
+    return revisions.lead_matrix(open_folder(spark, data_dir).daily_reports)
 
 
 def revision_size_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far hourly temperature forecasts are later revised, by lead time."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return revisions.revision_sizes(data.spans, data.silver_hourly)
 
 
 def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings cleaned into one observation per location and hour."""
-    return DataFolder(spark, data_dir).observed_hours
+    return open_folder(spark, data_dir).observed_hours
 
 
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature forecasts scored against observations, by region and lead time."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     pairs = verification.temperature_pairs(data.spans, data.observed_hours)
     return verification.temperature_scores(pairs, data.locations)
 
 
 def rain_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stated rain probabilities come true as often as they say, by lead time."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     pairs = verification.rain_pairs(data.spans, data.observed_hours)
     return verification.rain_reliability(pairs)
 
 
 def forecast_known_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the forecast that was on hand a day before it arrived."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return verification.forecast_on_hand(data.readings, data.spans)
 
 
 def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast kind of weather tabulated against the observed kind."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return verification.condition_confusion(
         data.silver_hourly, data.observed_hours, data.weather_codes
     )
@@ -190,71 +190,71 @@ def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one alert per heat wave, wet spell or lasting frost."""
     table = work_table(spark, events.ALERTS)
-    table.replace(events.alerts(DataFolder(spark, data_dir).gold_daily))
+    table.replace(events.alerts(open_folder(spark, data_dir).gold_daily))
     return table.rows()
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet hours grouped into rain events, with their length, total and peak."""
-    return events.rain_events(DataFolder(spark, data_dir).silver_hourly)
+    return events.rain_events(open_folder(spark, data_dir).silver_hourly)
 
 
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's temperature is against the location's previous two weeks."""
-    return climate.anomalies(DataFolder(spark, data_dir).gold_daily)
+    return climate.anomalies(open_folder(spark, data_dir).gold_daily)
 
 
 def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heating and cooling degree days and precipitation per location and month."""
-    return climate.degree_days(DataFolder(spark, data_dir).gold_daily)
+    return climate.degree_days(open_folder(spark, data_dir).gold_daily)
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily temperature smoothed into a level and a trend."""
-    return climate.smooth(DataFolder(spark, data_dir).gold_daily)
+    return climate.smooth(open_folder(spark, data_dir).gold_daily)
 
 
 def region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold by region and month, with subtotals and a grand total."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return regions.dashboard(data.gold_daily, data.locations)
 
 
 def location_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's week ranked within its region and set against the region's median."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return regions.compare_within_region(data.gold_weekly, data.locations)
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated temperature distribution of the whole forecast history by region and month."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return regions.temperature_quantiles(data.spans, data.locations)
 
 
 def nearby_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's neighbours within 50 km, nearest first."""
-    return neighbours.nearby(DataFolder(spark, data_dir).locations)
+    return neighbours.nearby(open_folder(spark, data_dir).locations)
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily highs compared with those of nearby locations, to catch implausible ones."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return neighbours.check_highs(data.gold_daily, data.locations)
 
 
 def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing daily temperatures estimated from nearby locations, as far as neighbours reach."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return neighbours.fill_from_neighbours(data.gold_daily, data.locations)
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of rainy days across nearby locations and consecutive dates."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return trace(data.gold_daily, data.locations)
 
 
 def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each location's latest complete day, the five earlier days with the closest curve."""
-    return analogs.find_analogs(analogs.complete_days(DataFolder(spark, data_dir).silver_hourly))
+    return analogs.find_analogs(analogs.complete_days(open_folder(spark, data_dir).silver_hourly))

@@ -4,9 +4,9 @@ WITH kinds AS (
            unnest([max_temperature, total_precipitation, min_temperature]) AS value
     FROM ${gold_daily}
 ), runs AS (
-    SELECT *, observation_date
-              - (row_number() OVER (PARTITION BY location, kind ORDER BY observation_date))::INT AS run
+    SELECT *, observation_date - (row_number() OVER timeline)::INT AS run
     FROM kinds WHERE applies
+    WINDOW timeline AS (PARTITION BY location, kind ORDER BY observation_date)
 )
 SELECT location, kind, min(observation_date) AS start_date, max(observation_date) AS end_date,
        count(*)::INT AS days, if(kind = 'frost', min(value), max(value)) AS peak

@@ -8,9 +8,12 @@ WITH newest AS (
         ORDER BY ingestion_timestamp DESC, load_timestamp DESC, source_file DESC, position DESC) = 1
 )
 SELECT location, forecast_date,
-       max(high) FILTER (lead_days = 0) AS max_lead_0, max(high) FILTER (lead_days = 1) AS max_lead_1,
-       max(high) FILTER (lead_days = 2) AS max_lead_2, max(high) FILTER (lead_days = 3) AS max_lead_3,
-       max(high) FILTER (lead_days = 4) AS max_lead_4, max(high) FILTER (lead_days = 5) AS max_lead_5,
+       max(high) FILTER (lead_days = 0) AS max_lead_0,
+       max(high) FILTER (lead_days = 1) AS max_lead_1,
+       max(high) FILTER (lead_days = 2) AS max_lead_2,
+       max(high) FILTER (lead_days = 3) AS max_lead_3,
+       max(high) FILTER (lead_days = 4) AS max_lead_4,
+       max(high) FILTER (lead_days = 5) AS max_lead_5,
        max(high) FILTER (lead_days = 6) AS max_lead_6
 FROM newest
 GROUP BY ALL

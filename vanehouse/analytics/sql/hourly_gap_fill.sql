@@ -1,7 +1,8 @@
 WITH anchors AS (
     SELECT location, observation_timestamp, temperature_fahrenheit,
            lead(temperature_fahrenheit) OVER timeline AS next_temperature,
-           date_diff('hour', observation_timestamp, lead(observation_timestamp) OVER timeline) AS span
+           date_diff('hour', observation_timestamp, lead(observation_timestamp) OVER timeline)
+               AS span
     FROM ${silver_hourly}
     WHERE is_valid_temperature AND minute(observation_timestamp) = 0
     WINDOW timeline AS (PARTITION BY location ORDER BY observation_timestamp)

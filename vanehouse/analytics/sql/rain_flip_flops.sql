@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT *, total_precipitation_inches > 0.1 AS rainy,
-           rainy <> lag(rainy) OVER (PARTITION BY location, forecast_date ORDER BY version) AS flipped
+           rainy <> lag(rainy) OVER (PARTITION BY location, forecast_date ORDER BY version)
+               AS flipped
     FROM ${revision_intervals}
     WHERE total_precipitation_inches IS NOT NULL
 )

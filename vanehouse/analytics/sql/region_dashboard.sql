@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT gold.*, coalesce(region, 'unknown') AS area, strftime(observation_date, '%Y-%m') AS period
+    SELECT gold.*, coalesce(region, 'unknown') AS area,
+           strftime(observation_date, '%Y-%m') AS period
     FROM ${gold_daily} AS gold LEFT JOIN locations USING (location)
 )
 SELECT ['region_month', 'region', 'month', 'all'][grouping(area, period) + 1] AS level,

@@ -1,5 +1,6 @@
 WITH revisions AS (
-    SELECT report.lead_days, winner.temperature_fahrenheit - report.temperature_fahrenheit AS revision
+    SELECT report.lead_days,
+           winner.temperature_fahrenheit - report.temperature_fahrenheit AS revision
     FROM ${hourly_reports} AS report
     JOIN ${winning_hourly_reports} AS winner USING (location, observation_timestamp)
     WHERE report.lead_days IS NOT NULL

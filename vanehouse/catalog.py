@@ -25,3 +25,8 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if _is_query(member) and not name.startswith("_")
 }
+
+
+def summary(function: Callable) -> str:
+    """What a function does: the first line of its docstring."""
+    return inspect.getdoc(function).splitlines()[0]

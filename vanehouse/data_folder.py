@@ -1,11 +1,13 @@
-"""A folder of input tables, and the layers that follow from them."""
+"""Where the queries find their data: a folder of input tables, or an installation's home."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vanehouse import schemas
 from vanehouse.layers import gold, observations, series, silver, spans
+from vanehouse.plans.warehouse import Folders, Warehouse
 from vanehouse.session import use_utc
+from vanehouse.sources import audit_log, folders, landing
 
 
 class DataFolder:
@@ -88,3 +90,49 @@ class DataFolder:
     def observed_hours(self) -> DataFrame:
         """The observation per location and hour."""
         return observations.observed_hours(self.readings)
+
+
+class Installation(DataFolder):
+    """The home folder of a running pipeline, whose files, log and layers are read as stored.
+
+    The other tables, such as ``locations.parquet``, lie in the home folder itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.folders = Folders.under(path)
+        self.warehouse = Warehouse(spark, self.folders.warehouse)
+
+    @property
+    def landing_files(self) -> DataFrame:
+        return landing.read_folder(self.spark, self.folders.landing)
+
+    @property
+    def audit_lines(self) -> DataFrame:
+        return audit_log.read_lines(self.spark, self.folders.audit_log)
+
+    @property
+    def bronze(self) -> DataFrame:
+        return self.warehouse.bronze.read()
+
+    @property
+    def silver_hourly(self) -> DataFrame:
+        return self.warehouse.silver_hourly.rows()
+
+    @property
+    def silver_daily(self) -> DataFrame:
+        return self.warehouse.silver_daily.rows()
+
+    @property
+    def gold_daily(self) -> DataFrame:
+        return self.warehouse.gold_daily.rows().select(*schemas.GOLD_DAILY.names)
+
+    @property
+    def gold_weekly(self) -> DataFrame:
+        return self.warehouse.gold_weekly.rows()
+
+
+def open_folder(spark: SparkSession, path: str) -> DataFolder:
+    """Open ``path`` as an :class:`Installation` if it holds a warehouse, else as input tables."""
+    has_warehouse = folders.exists(spark, Folders.under(path).warehouse)
+    return Installation(spark, path) if has_warehouse else DataFolder(spark, path)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse.analytics.verification import rain_pairs, temperature_pairs
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.models import climates, oddities, rain, temperature
 
 TRAINING_ENDS = datetime(2025, 2, 15, tzinfo=UTC)
@@ -15,7 +15,7 @@ def temperature_bias_correction(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """A linear correction of each location's forecast temperature, measured on later hours."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return temperature.bias_corrections(data.silver_hourly, data.observed_hours, split)
 
 
@@ -23,14 +23,14 @@ def forecast_error_bands(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """An 80 percent band around temperature forecasts per lead time, and its later coverage."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     pairs = temperature_pairs(data.spans, data.observed_hours)
     return temperature.error_bands(pairs, split)
 
 
 def rain_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stated rain probability really means, as a mapping that never decreases."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return rain.calibration(rain_pairs(data.spans, data.observed_hours))
 
 
@@ -38,16 +38,16 @@ def rain_classifier(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """A model of observed rain trained on earlier hours, with its probability for later ones."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return rain.predict_later_hours(rain.examples(data.spans, data.observed_hours), split)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations grouped into four kinds of climate."""
-    return climates.cluster(climates.profiles(DataFolder(spark, data_dir).gold_daily))
+    return climates.cluster(climates.profiles(open_folder(spark, data_dir).gold_daily))
 
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored against the normal ones, flagging the stuck, spiked and erratic."""
-    documents = DataFolder(spark, data_dir).bronze
+    documents = open_folder(spark, data_dir).bronze
     return oddities.flag_unusual(oddities.step_statistics(documents))

@@ -9,7 +9,8 @@ WITH points AS (
     SELECT high.stated_percent,
            min((high.wet_so_far - low.wet_so_far + low.wet)
                / (high.pairs_so_far - low.pairs_so_far + low.pairs))
-               OVER (PARTITION BY low.stated_percent ORDER BY high.stated_percent DESC) AS least_mean
+               OVER (PARTITION BY low.stated_percent ORDER BY high.stated_percent DESC)
+               AS least_mean
     FROM points AS low JOIN points AS high ON low.stated_percent <= high.stated_percent
 )
 SELECT stated_percent, pairs, wet / pairs AS observed_frequency,

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.layers.bronze import split_at
 from vanehouse.layers.gold import daily_summaries
 from vanehouse.layers.silver import latest_hours
@@ -18,50 +18,50 @@ LAST_PUBLISHED = datetime(2025, 3, 10, tzinfo=UTC)
 
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts per day by outcome and kind of error."""
-    return fetches.daily_outcomes(audit_log.entries(DataFolder(spark, data_dir).audit_lines))
+    return fetches.daily_outcomes(audit_log.entries(open_folder(spark, data_dir).audit_lines))
 
 
 def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive failed fetches per collector and location, and when each recovered."""
-    return fetches.outages(audit_log.entries(DataFolder(spark, data_dir).audit_lines))
+    return fetches.outages(audit_log.entries(open_folder(spark, data_dir).audit_lines))
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log against the landing folder and bronze: lost, waiting and unlogged files."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return files.reconcile(audit_log.entries(data.audit_lines), data.landing_files, data.bronze)
 
 
 def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files whose content hasn't reached bronze."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return files.not_yet_loaded(data.landing_files, data.bronze)
 
 
 def bronze_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's row count and the lineage of five documents, to verify a load by eye."""
-    return files.lineage_sample(DataFolder(spark, data_dir).bronze)
+    return files.lineage_sample(open_folder(spark, data_dir).bronze)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents loaded again under another path, which the merge on the path can't see."""
-    return files.copies(DataFolder(spark, data_dir).bronze)
+    return files.copies(open_folder(spark, data_dir).bronze)
 
 
 def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days for which bronze has no document of a location."""
-    return coverage.missing_stretches(DataFolder(spark, data_dir).bronze)
+    return coverage.missing_stretches(open_folder(spark, data_dir).bronze)
 
 
 def location_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which locations are fresh, stale or never loaded, and which loaded names aren't listed."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return coverage.freshness(data.bronze, data.locations)
 
 
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the pass rates of five expectations on each day's hourly values."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     table = work_table(spark, quality.EXPECTATION_RESULTS)
     table.merge(quality.check_expectations(reports(data.spans), data.weather_codes)).upsert()
     return table.rows()
@@ -69,7 +69,7 @@ def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hourly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's own daily figures against those summarised from its hours."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return quality.compare_series(data.gold_daily, data.silver_daily)
 
 
@@ -77,29 +77,29 @@ def gold_restatements(
     spark: SparkSession, data_dir: str, since: datetime = LAST_PUBLISHED
 ) -> DataFrame:
     """The daily summaries that the loads since a moment have added, removed or changed."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     published = daily_summaries(latest_hours(split_at(data.bronze, since)[0]))
     return history.restatements(published, data.gold_daily)
 
 
 def layer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows bronze, silver and gold held after each day's load."""
-    return history.row_counts_by_load(DataFolder(spark, data_dir).bronze)
+    return history.row_counts_by_load(open_folder(spark, data_dir).bronze)
 
 
 def superseded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many silver rows each document still supplies, and which could be archived."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return history.rows_supplied(data.bronze, data.silver_hourly, data.silver_daily)
 
 
 def approx_distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from stored daily sketches how many location-hours a day's or week's loads touch."""
     table = work_table(spark, capacity.HOUR_SKETCHES)
-    table.merge(capacity.sketch_hours(reports(DataFolder(spark, data_dir).spans))).upsert()
+    table.merge(capacity.sketch_hours(reports(open_folder(spark, data_dir).spans))).upsert()
     return capacity.hours_touched(table.read())
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that are polled far more often than the rest."""
-    return capacity.busiest_locations(DataFolder(spark, data_dir).readings)
+    return capacity.busiest_locations(open_folder(spark, data_dir).readings)

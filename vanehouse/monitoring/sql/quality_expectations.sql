@@ -8,6 +8,7 @@ WITH checks AS (
     FROM ${hourly_reports} LEFT JOIN weather_codes USING (weather_code)
 )
 SELECT load_date, expectation, count(*) AS checked, count(*) FILTER (passed IS NULL) AS missing,
-       count(*) FILTER (NOT passed) AS out_of_range, count(*) FILTER (passed) / count(*) AS pass_rate
+       count(*) FILTER (NOT passed) AS out_of_range,
+       count(*) FILTER (passed) / count(*) AS pass_rate
 FROM checks
 GROUP BY ALL

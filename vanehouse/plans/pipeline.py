@@ -6,14 +6,13 @@ the remedy is therefore always the same: run the pipeline again.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.plans import bronze, gold, ingestion, silver
-from vanehouse.plans.warehouse import TableNames, Warehouse
+from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.sources import audit_log, service
 from vanehouse.sources.tables import Table
 
@@ -37,20 +36,6 @@ class RunStopped(Exception):
     """A :data:`StageHook` ended the run on purpose."""
 
 
-@dataclass(frozen=True)
-class Folders:
-    """Where an installation keeps its documents, its audit log and its tables."""
-
-    landing: str
-    audit_log: str
-    warehouse: str
-
-    @classmethod
-    def under(cls, home: str) -> "Folders":
-        """The usual three folders inside one home folder."""
-        return cls(f"{home}/landing", f"{home}/audit_log", f"{home}/warehouse")
-
-
 def stop_before(stage: str) -> StageHook:
     """A hook that ends the run when it reaches ``stage``."""
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.layers import spans
 from vanehouse.layers.bronze import split_at
 from vanehouse.layers.rejects import rejects
@@ -16,7 +16,7 @@ from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.layers.silver import hours_as_of
 from vanehouse.operators.merge import with_actions
 from vanehouse.plans import bronze, gold, ingestion, pipeline, silver
-from vanehouse.plans.warehouse import TableNames, Warehouse
+from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.schemas import GOLD_DAILY, GOLD_WEEKLY, REJECTS, SILVER_DAILY, SILVER_HOURLY
 from vanehouse.session import work_folder
 from vanehouse.sources import audit_log, landing
@@ -38,15 +38,15 @@ def new_warehouse(spark: SparkSession, documents: DataFrame | None = None) -> Wa
 
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every response, land the good ones, log all attempts and return the stored log."""
-    folders = pipeline.Folders.under(work_folder(spark, "ingestion"))
+    folders = Folders.under(work_folder(spark, "ingestion"))
     log = Table(spark, folders.audit_log, audit_log.LOG)
-    ingestion.ingest(DataFolder(spark, data_dir).responses, folders.landing, log)
+    ingestion.ingest(open_folder(spark, data_dir).responses, folders.landing, log)
     return log.read().drop("collector", "log_date")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files that bronze doesn't hold yet and outline the table afterwards."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     warehouse, root = new_warehouse(spark, data.bronze), work_folder(spark, "landing")
     landing.restore(data.landing_files, root)
     previous_load = bronze.latest_load(warehouse)
@@ -56,13 +56,13 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest forecast per location and hour, flagged, and return the stored table."""
-    stored = _build_silver(spark, DataFolder(spark, data_dir).bronze, HOURLY)
+    stored = _build_silver(spark, open_folder(spark, data_dir).bronze, HOURLY)
     return stored.select(*SILVER_HOURLY.names, "silver_processing_timestamp")
 
 
 def silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the last loaded forecast per location and day, and return the stored table."""
-    stored = _build_silver(spark, DataFolder(spark, data_dir).bronze, DAILY)
+    stored = _build_silver(spark, open_folder(spark, data_dir).bronze, DAILY)
     return stored.select(*SILVER_DAILY.names, "silver_processing_timestamp")
 
 
@@ -75,22 +75,22 @@ def _build_silver(spark: SparkSession, documents: DataFrame, of: Series) -> Data
 def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each location's days, with trends, bands and flags, and return the stored table."""
     warehouse = new_warehouse(spark)
-    gold.store_daily(warehouse, DataFolder(spark, data_dir).gold_daily)
+    gold.store_daily(warehouse, open_folder(spark, data_dir).gold_daily)
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names, "gold_processing_timestamp")
 
 
 def gold_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the daily summaries up to weeks, and return the stored table."""
     warehouse = new_warehouse(spark)
-    gold.store_weekly(warehouse, DataFolder(spark, data_dir).gold_daily)
+    gold.store_weekly(warehouse, open_folder(spark, data_dir).gold_daily)
     return warehouse.gold_weekly.read().select(*GOLD_WEEKLY.names)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on a new installation, from the responses on, and return daily gold."""
     warehouse = pipeline.run(
-        DataFolder(spark, data_dir).responses,
-        pipeline.Folders.under(work_folder(spark, "installation")),
+        open_folder(spark, data_dir).responses,
+        Folders.under(work_folder(spark, "installation")),
         TableNames(namespace=f"vanehouse_{uuid.uuid4().hex}"),
     )
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names)
@@ -98,7 +98,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the landed files through an existing warehouse, and return daily gold."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     warehouse = new_warehouse(spark, data.bronze)
     pipeline.refresh(warehouse)
     pipeline.refresh(warehouse, data.landing_files)
@@ -107,7 +107,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_failed_run(spark: SparkSession, data_dir: str, stop: str = "silver_daily") -> DataFrame:
     """Stop a refresh before a stage, run it again, and count each location's rows per layer."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     warehouse = new_warehouse(spark, data.bronze)
     pipeline.refresh(warehouse)
     with suppress(pipeline.RunStopped):
@@ -142,7 +142,7 @@ def rows_per_location(warehouse: Warehouse) -> DataFrame:
 
 def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly forecast ever loaded, with its lead time: the full revision history."""
-    return spans.reports(DataFolder(spark, data_dir).spans).select(
+    return spans.reports(open_folder(spark, data_dir).spans).select(
         "source_file",
         "position",
         *HOURLY.keys,
@@ -155,7 +155,7 @@ def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every series and position that can't become a silver row, and return them."""
-    documents = DataFolder(spark, data_dir).bronze
+    documents = open_folder(spark, data_dir).bronze
     table = new_warehouse(spark).rejects
     table.merge(rejects(documents, HOURLY).union(rejects(documents, DAILY))).insert_new()
     return table.read().select(*REJECTS.names)
@@ -165,7 +165,7 @@ def merge_upsert_hourly(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
     """Upsert the hours loaded since a moment, unconditionally, and label what happened to each."""
-    merged = _upsert_since(spark, DataFolder(spark, data_dir).bronze, HOURLY, since)
+    merged = _upsert_since(spark, open_folder(spark, data_dir).bronze, HOURLY, since)
     return merged.select(*SILVER_HOURLY.names, "action")
 
 
@@ -173,7 +173,7 @@ def merge_upsert_daily(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
     """Upsert the days loaded since a moment, unconditionally, and label what happened to each."""
-    merged = _upsert_since(spark, DataFolder(spark, data_dir).bronze, DAILY, since)
+    merged = _upsert_since(spark, open_folder(spark, data_dir).bronze, DAILY, since)
     return merged.select(*SILVER_DAILY.names, "action")
 
 
@@ -193,7 +193,7 @@ def merge_hourly_guarded(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
     """Catch hourly silver up with the loads since its last run; late old forecasts are stale."""
-    documents = DataFolder(spark, data_dir).bronze
+    documents = open_folder(spark, data_dir).bronze
     warehouse = new_warehouse(spark)
     silver.pending(warehouse, HOURLY, split_at(documents, since)[0]).commit()
     update = silver.pending(warehouse, HOURLY, documents)
@@ -211,7 +211,7 @@ def backfill_date_range(
     built_at: datetime = SNAPSHOT_MOMENT,
 ) -> DataFrame:
     """Reprocess a range of dates in an hourly table built earlier, and leave the others alone."""
-    documents = DataFolder(spark, data_dir).bronze
+    documents = open_folder(spark, data_dir).bronze
     warehouse = new_warehouse(spark)
     warehouse.silver_hourly.replace(silver.stamped_rows(split_at(documents, built_at)[0], HOURLY))
     silver.backfill(warehouse, documents, first, last)
@@ -223,4 +223,4 @@ def snapshot_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT_MOMENT
 ) -> DataFrame:
     """Hourly silver as it was known at a past moment."""
-    return hours_as_of(DataFolder(spark, data_dir).bronze, moment).select(*SILVER_HOURLY.names)
+    return hours_as_of(open_folder(spark, data_dir).bronze, moment).select(*SILVER_HOURLY.names)

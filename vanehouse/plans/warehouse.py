@@ -1,4 +1,4 @@
-"""The stored tables of one installation."""
+"""The folders and the stored tables of one installation."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -45,6 +45,20 @@ REJECTS = Layout(
 )
 
 
+@dataclass(frozen=True)
+class Folders:
+    """Where an installation keeps its documents, its audit log and its tables."""
+
+    landing: str
+    audit_log: str
+    warehouse: str
+
+    @classmethod
+    def under(cls, home: str) -> "Folders":
+        """The usual three folders inside one home folder."""
+        return cls(f"{home}/landing", f"{home}/audit_log", f"{home}/warehouse")
+
+
 @dataclass(frozen=True)
 class TableNames:
     """Names of the five layer tables. With a ``namespace`` they are also put in the catalog."""

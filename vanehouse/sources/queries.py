@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.schemas import ANSWER
 from vanehouse.session import work_folder
 from vanehouse.sources import audit_log, bundles, drift, landing, service
@@ -15,34 +15,34 @@ RECORDED_DAY = date(2025, 3, 28)
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day forecast request of every configured location."""
-    locations = DataFolder(spark, data_dir).locations
+    locations = open_folder(spark, data_dir).locations
     return service.forecast_requests(locations).select("location", "url")
 
 
 def fetch_responses(spark: SparkSession, data_dir: str, day: date = RECORDED_DAY) -> DataFrame:
     """Send one request per location, with a day's recorded answers standing in for the service."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     requests = service.with_recorded_answers(build_requests(spark, data_dir), data.responses, day)
     return service.fetch(requests, service.recorded_transport).select("location", *ANSWER.names)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each response of the service, with the reason for a rejection."""
-    judged = service.classify(DataFolder(spark, data_dir).responses)
+    judged = service.classify(open_folder(spark, data_dir).responses)
     return judged.select("attempt_id", "location", "success", "error_message")
 
 
 def write_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the good responses as dated documents and show the folder as it is read back."""
     root = work_folder(spark, "landing")
-    landing.land(DataFolder(spark, data_dir).responses, root)
+    landing.land(open_folder(spark, data_dir).responses, root)
     return landing.envelopes(landing.read_folder(spark, root))
 
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed files with the declared schema and quarantine those that don't fit it."""
     root = work_folder(spark, "landing")
-    landing.restore(DataFolder(spark, data_dir).landing_files, root)
+    landing.restore(open_folder(spark, data_dir).landing_files, root)
     quarantine = work_table(spark, landing.QUARANTINE)
     scanned = landing.scan(landing.read_folder(spark, root, suffix=""), quarantine)
     return scanned.select("file_path", "is_readable", *landing.outline())
@@ -50,13 +50,13 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that occur in the landed files, and whether each field is declared."""
-    return drift.field_census(DataFolder(spark, data_dir).landing_files)
+    return drift.field_census(open_folder(spark, data_dir).landing_files)
 
 
 def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every line of the audit log, marking torn and repeated ones."""
     quarantine = work_table(spark, audit_log.QUARANTINE)
-    scanned = audit_log.scan(DataFolder(spark, data_dir).audit_lines, quarantine)
+    scanned = audit_log.scan(open_folder(spark, data_dir).audit_lines, quarantine)
     return scanned.select(
         "log_file", "line_no", "collector", "is_readable", "is_repeat", *audit_log.ENTRY_COLUMNS
     )
@@ -65,5 +65,5 @@ def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into one bundle per day and total the bundles as they are read back."""
     table = work_table(spark, bundles.BUNDLES)
-    table.merge(DataFolder(spark, data_dir).landing_files).insert_new()
+    table.merge(open_folder(spark, data_dir).landing_files).insert_new()
     return bundles.inventory(table.read())

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT *,
-           regexp_extract(file_path, 'year=(\d{4})/month=(\d\d)/day=(\d\d)', ['y', 'm', 'd']) AS part
+           regexp_extract(file_path, 'year=(\d{4})/month=(\d\d)/day=(\d\d)', ['y', 'm', 'd'])
+               AS part
     FROM landing_files
 )
 SELECT CASE WHEN part.y = '' THEN 'unknown' ELSE concat_ws('-', part.y, part.m, part.d) END

@@ -3,7 +3,8 @@ WITH kinds(fitting, paths) AS (
     VALUES (['OBJECT'], ['metadata', 'raw_data', 'raw_data.current', 'raw_data.hourly',
                          'raw_data.daily']),
            (NULL, ['metadata.ingestion_timestamp', 'metadata.source_api', 'metadata.location',
-                   'metadata.ingestion_version', 'raw_data.hourly.time[]', 'raw_data.daily.time[]']),
+                   'metadata.ingestion_version', 'raw_data.hourly.time[]',
+                   'raw_data.daily.time[]']),
            (['BIGINT', 'UBIGINT'],
             ['raw_data.current.relative_humidity_2m', 'raw_data.current.weather_code',
              'raw_data.hourly.relative_humidity_2m[]', 'raw_data.hourly.weather_code[]',

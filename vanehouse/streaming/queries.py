@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanehouse.data_folder import DataFolder
+from vanehouse.data_folder import open_folder
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.plans import bronze
 from vanehouse.plans.queries import new_warehouse
@@ -16,7 +16,7 @@ from vanehouse.streaming.replay import History, replay
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving files into an existing bronze table, each once, and outline it afterwards."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     warehouse = new_warehouse(spark, data.bronze)
     previous_load = bronze.latest_load(warehouse)
     job = partial(layers.landing_to_bronze, warehouse=warehouse)
@@ -37,7 +37,7 @@ def stream_silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_silver(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
     warehouse = new_warehouse(spark)
     job = partial(layers.bronze_to_silver, warehouse=warehouse, series=[series])
-    replay(job, History(DataFolder(spark, data_dir).bronze, "load_timestamp"))
+    replay(job, History(open_folder(spark, data_dir).bronze, "load_timestamp"))
     return warehouse.silver(series).read()
 
 
@@ -45,7 +45,7 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers continuously, so that the gold tables follow the files as they land."""
     warehouse = new_warehouse(spark)
     job = partial(layers.landing_to_gold, warehouse=warehouse)
-    replay(job, History(DataFolder(spark, data_dir).landing_files, "modified_at"))
+    replay(job, History(open_folder(spark, data_dir).landing_files, "modified_at"))
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names)
 
 
@@ -53,7 +53,7 @@ def stream_ingestion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the audit log as it grows and flag collectors on days when most fetches fail."""
     status = work_table(spark, collectors.COLLECTOR_STATUS)
     job = partial(collectors.watch_failures, status=status)
-    replay(job, History(DataFolder(spark, data_dir).audit_lines, "line_no"))
+    replay(job, History(open_folder(spark, data_dir).audit_lines, "line_no"))
     return status.rows()
 
 
@@ -61,7 +61,7 @@ def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding 24-hour summaries per location from a stream of readings."""
     windows = work_table(spark, readings.WINDOWS)
     job = partial(readings.summarise_windows, windows=windows)
-    replay(job, History(DataFolder(spark, data_dir).readings, "received_at"))
+    replay(job, History(open_folder(spark, data_dir).readings, "received_at"))
     return windows.rows()
 
 
@@ -70,13 +70,13 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     hot_readings = work_table(spark, readings.HOT_READINGS)
     episodes = work_table(spark, readings.HEAT_EPISODES)
     job = partial(readings.watch_heat, hot_readings=hot_readings, episodes=episodes)
-    replay(job, History(DataFolder(spark, data_dir).readings, "received_at"))
+    replay(job, History(open_folder(spark, data_dir).readings, "received_at"))
     return episodes.rows()
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score day-ahead temperature forecasts from a stream of documents and one of readings."""
-    data = DataFolder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     best = work_table(spark, scores.BEST_PER_HOUR)
     daily_scores = work_table(spark, scores.DAILY_SCORES)
     job = partial(scores.score_forecasts, best=best, scores=daily_scores)

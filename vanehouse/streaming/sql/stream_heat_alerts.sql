@@ -4,7 +4,8 @@ WITH hot AS (
     FROM (SELECT DISTINCT * FROM current_readings)
     WHERE location IS NOT NULL AND observed_at IS NOT NULL AND temperature_2m BETWEEN 95 AND 130
 ), episodes AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY location ORDER BY observed_at) AS episode
+    SELECT *,
+           count(*) FILTER (after_gap) OVER (PARTITION BY location ORDER BY observed_at) AS episode
     FROM hot
 )
 SELECT location, min(observed_at) AS start_time, max(observed_at) AS end_time,
