@@ -1,106 +1,147 @@
 """Analog days: earlier days, anywhere, whose 24 temperatures are closest to a given day's.
 
-The search is exact but doesn't compare all pairs. Daily curves are smooth, so their first few
-cosine coefficients hold most of the difference between two of them, and never more than all of it.
-Days are put on grids over those coefficients. A few close days give each target a distance within
-which its analogs must lie, and only the cells within that distance are searched.
+The search uses an inverted file (Jégou, Douze and Schmid, "Product Quantization for Nearest
+Neighbor Search", 2011). A few days are drawn as *pivots*, and every day is filed under its nearest
+pivot. A target is compared with all days under the pivots around it. Distances are exact, but now
+and then a close day lies under a pivot farther off and the next best takes its place.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.layers.spans import HOURS_PER_DAY
-from vanehouse.operators.grid import cell_of, join_on_cell, with_cells_in_reach
-from vanehouse.operators.joins import as_lookup
+from vanehouse.operators.tiles import in_tiles
 from vanehouse.operators.versions import latest_per_key
-from vanehouse.session import materialize
+from vanehouse.schemas import DATE, DOUBLE, LONG, STRING, record
+from vanehouse.session import materialize, materialize_with
 
-_HOURS = range(HOURS_PER_DAY)
-_AXES = [f"coefficient_{order}" for order in range(3)]
-# Grid widths in degrees. Coefficients are shifted so that one cell of the widest holds every day.
-_WIDTHS = [2.0**power for power in range(12)]
-_SHIFT = _WIDTHS[-1] / 2
-_ROUNDING_MARGIN = 1e-6
+# Every task gets all pivots, which at this number take 7 MB.
+MAX_PIVOTS = 2**15
+# The most distances that a task holds at once, and the rows per side of a tile that give as many.
+_MATRIX_CELLS = 2**22
+_TILE_ROWS = math.isqrt(_MATRIX_CELLS)
+_MATCH = record(
+    location=STRING, target_date=DATE, analog_location=STRING, analog_date=DATE, distance=DOUBLE
+)
 
 
 def complete_days(silver_hourly: DataFrame) -> DataFrame:
     """The days with a valid temperature at all 24 full hours, which make up their ``curve``."""
     time = F.col(HOURLY.time_column)
-    by_hour = F.sort_array(F.collect_list(F.struct(time, "temperature_fahrenheit")))
+    at_hour = (f"max(IF(hour = {it}, temperature_fahrenheit, NULL))" for it in range(HOURS_PER_DAY))
     return (
         silver_hourly.where(F.col("is_valid_temperature") & (F.minute(time) == 0))
+        .withColumn("hour", F.hour(time))
         .groupBy(*DAY)
-        .agg(by_hour["temperature_fahrenheit"].alias("curve"))
-        .where(F.array_size("curve") == HOURS_PER_DAY)
+        .agg(F.count("*").alias("hours"), F.expr(f"array({', '.join(at_hour)})").alias("curve"))
+        .where(F.col("hours") == HOURS_PER_DAY)
+        .drop("hours")
     )
 
 
-def find_analogs(days: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` earlier days nearest to each location's latest one, by Euclidean distance."""
-    days = materialize(days.withColumns({axis: _coefficient(n) for n, axis in enumerate(_AXES)}))
-    targets = latest_per_key(days, ["location"], ["observation_date"]).withColumnRenamed(
-        "observation_date", "target_date"
-    )
-    # Copies of one curve tie, and the earliest qualify for every target that any of them does.
-    candidates = _earliest(days, "curve", count)
-
-    targets = materialize(_with_search_radius(targets, days, count))
-    axes, width = [F.col(axis) for axis in _AXES], F.col("width")
-    visitors = with_cells_in_reach(targets, axes, width, F.col("radius") + _ROUNDING_MARGIN)
-    widths = [row.width for row in targets.select(width).distinct().collect()]
-    found = _measure(join_on_cell(visitors, _as_analogs(_on_grids(candidates, widths))))
-    return _nearest(found.where(F.col("distance") <= F.col("radius")), count).select(
-        "location", "target_date", "nearness", "analog_location", "analog_date", "distance"
-    )
-
-
-def _coefficient(order: int) -> Column:
-    wave = [math.cos(math.pi * order * (hour + 0.5) / HOURS_PER_DAY) for hour in _HOURS]
-    terms = (f"{weight / math.hypot(*wave)!r}D * curve[{hour}]" for hour, weight in enumerate(wave))
-    return F.expr(" + ".join(terms)) + _SHIFT
-
-
-def _with_search_radius(targets: DataFrame, days: DataFrame, count: int) -> DataFrame:
-    # A cell's earliest days qualify if any of its days does. The widest grid's single cell thus
-    # gives each target enough of them, or else all of its candidates.
-    samples = _earliest(_on_grids(days, _WIDTHS), "cell", 2 * count)
-    met = _measure(_on_grids(targets, _WIDTHS).join(as_lookup(_as_analogs(samples)), "cell"))
-    distinct = met.select("location", "analog_location", "analog_date", "distance").distinct()
-    radii = _nearest(distinct, count).groupBy("location").agg(F.max("distance").alias("radius"))
-    width = F.pow(2, F.floor(F.log2(F.greatest("radius", F.lit(_WIDTHS[0])))))
-    return targets.join(radii, "location").withColumn("width", width)
-
-
-def _on_grids(days: DataFrame, widths: list[float]) -> DataFrame:
-    return days.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).withColumn(
-        "cell", cell_of([F.col(axis) for axis in _AXES], F.col("width"))
+def find_analogs(days: DataFrame, count: int = 5, probes: int = 12) -> DataFrame:
+    """The ``count`` earlier days nearest to each location's latest one, by Euclidean distance.
+
+    A target searches outward until it has passed ``probes`` pivots that are earlier than itself.
+    More of them find the truly nearest days more often, and take longer.
+    """
+    days, total = materialize_with(days, F.count("*"))
+    pivots = _draw_pivots(days, total)
+    filed = record(days.schema, pivot=LONG)
+    targets = latest_per_key(days, ["location"], ["observation_date"])
+    visitors, residents = in_tiles(
+        materialize(targets.mapInArrow(partial(_probe, pivots, max(probes, count)), filed)),
+        materialize(days.mapInArrow(partial(_file, pivots), filed)),
+        "pivot",
+        _TILE_ROWS,
     )
 
+    def match(tile_targets: pa.Table, tile_days: pa.Table) -> pa.Table:
+        return _best_matches(tile_targets, tile_days, count)
 
-def _earliest(days: DataFrame, key: str, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy("observation_date", "location"))
-    return days.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
-def _as_analogs(days: DataFrame) -> DataFrame:
-    return days.select(
-        "cell",
-        F.col("location").alias("analog_location"),
-        F.col("observation_date").alias("analog_date"),
-        F.col("curve").alias("analog_curve"),
+    order = Window.partitionBy("location").orderBy("distance", "analog_date", "analog_location")
+    return (
+        visitors.groupBy("tile")
+        .cogroup(residents.groupBy("tile"))
+        .applyInArrow(match, _MATCH)
+        .withColumn("nearness", F.row_number().over(order))
+        .where(F.col("nearness") <= count)
+        .select("location", "target_date", "nearness", "analog_location", "analog_date", "distance")
     )
 
 
-def _measure(pairs: DataFrame) -> DataFrame:
-    squares = " + ".join(f"pow(curve[{hour}] - analog_curve[{hour}], 2)" for hour in _HOURS)
-    earlier = pairs.where(F.col("analog_date") < F.col("target_date"))
-    return earlier.withColumn("distance", F.sqrt(F.expr(squares)))
-
-
-def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("location").orderBy("distance", "analog_date", "analog_location")
-    numbered = pairs.withColumn("nearness", F.row_number().over(order))
-    return numbered.where(F.col("nearness") <= count)
+@dataclass(frozen=True)
+class _Days:
+    """The dates and the curves of some days, as arrays."""
+
+    dates: np.ndarray
+    curves: np.ndarray
+
+    @classmethod
+    def of(cls, days: pa.Table | pa.RecordBatch) -> "_Days":
+        days = pa.table(days)
+        temperatures = days["curve"].combine_chunks().flatten().to_numpy()
+        return cls(days["observation_date"].to_numpy(), temperatures.reshape(-1, HOURS_PER_DAY))
+
+    def remoteness(self, others: "_Days") -> np.ndarray:
+        """A row per day that ranks the others by distance: its square, less a term of the row."""
+        return (others.curves**2).sum(axis=1) - 2 * self.curves @ others.curves.T
+
+    def is_after(self, others: "_Days") -> np.ndarray:
+        """A row per day that says which of the others are earlier."""
+        return self.dates[:, np.newaxis] > others.dates
+
+
+def _draw_pivots(days: DataFrame, total: int) -> _Days:
+    # The lottery goes by a hash, so the result doesn't depend on how the days are partitioned. It
+    # lets through a few more days than are needed, which keeps the sort small.
+    wanted = min(2 * math.isqrt(total), MAX_PIVOTS)
+    ticket = F.xxhash64(*DAY) / 2.0**64 + 0.5
+    drawn = days.where(ticket * total < 2 * wanted + 100).orderBy(ticket).limit(wanted)
+    return _Days.of(drawn.toArrow())
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], pivots: _Days) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size = _MATRIX_CELLS // len(pivots.dates)
+        yield from (batch.slice(start, size) for start in range(0, len(batch), size))
+
+
+def _file(pivots: _Days, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for days in _chunks(batches, pivots):
+        nearest = _Days.of(days).remoteness(pivots).argmin(axis=1)
+        yield days.append_column("pivot", pa.array(nearest))
+
+
+def _probe(
+    pivots: _Days, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # Pivots are a fair sample, so counting only the earlier ones makes a target with few candidates
+    # search farther. With too few of them it searches everywhere.
+    for chunk in _chunks(batches, pivots):
+        targets = _Days.of(chunk)
+        remoteness = targets.remoteness(pivots)
+        earlier = np.where(targets.is_after(pivots), remoteness, np.inf)
+        padded = np.pad(earlier, [(0, 0), (0, probes)], constant_values=np.inf)
+        reach = np.partition(padded, probes - 1)[:, [probes - 1]]
+        rows, visited = np.nonzero((remoteness <= reach) | np.isclose(remoteness, reach, 1e-12))
+        yield chunk.take(rows).append_column("pivot", pa.array(visited))
+
+
+def _best_matches(targets: pa.Table, days: pa.Table, count: int) -> pa.Table:
+    ours, theirs = _Days.of(targets), _Days.of(days)
+    remoteness = np.where(ours.is_after(theirs), ours.remoteness(theirs), np.inf)
+    best = np.argpartition(remoteness, min(count, len(days)) - 1)[:, :count]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(remoteness, best, axis=1)))
+    found = best[rows, places]
+    distance = np.linalg.norm(ours.curves[rows] - theirs.curves[found], axis=1)
+    pairs = [*targets.select(DAY).take(rows).columns, *days.select(DAY).take(found).columns]
+    return pa.table([*pairs, distance], _MATCH.names)

@@ -1,9 +1,9 @@
-"""Each location's temperature over weeks and months, from its one gold row per day."""
+"""Each location's weather over weeks and months, from its one gold row per day."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.functions.decimals import denoised, exact_sum
@@ -12,6 +12,12 @@ from vanehouse.schemas import DOUBLE, record
 
 # The outdoor temperature at which a building needs neither heating nor cooling.
 DEGREE_DAY_BASE = 65
+# Each kind of record, with its measure and the direction in which that is more extreme.
+RECORDS = {
+    "warmest": ("max_temperature", 1),
+    "coldest": ("min_temperature", -1),
+    "wettest": ("total_precipitation", 1),
+}
 
 
 def anomalies(gold_daily: DataFrame, baseline_days: int = 14, min_days: int = 7) -> DataFrame:
@@ -54,6 +60,37 @@ def degree_days(gold_daily: DataFrame, base: int = DEGREE_DAY_BASE) -> DataFrame
     )
 
 
+def records(gold_daily: DataFrame, min_history: int = 14) -> DataFrame:
+    """The days that were warmer, colder or wetter than all of at least ``min_history`` before."""
+    before = (
+        Window.partitionBy("location")
+        .orderBy("observation_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def attempt(kind: str) -> Column:
+        measure, direction = RECORDS[kind]
+        value, previous = F.col(measure), F.max(F.col(measure) * direction).over(before) * direction
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            value.alias("value"),
+            previous.alias("previous_record"),
+            ((value - previous) * direction > 0).alias("is_record"),
+        )
+
+    return (
+        gold_daily.select(
+            *DAY,
+            F.count("*").over(before).alias("earlier_days"),
+            F.array(*map(attempt, RECORDS)).alias("attempts"),
+        )
+        .where(F.col("earlier_days") >= min_history)
+        .select(*DAY, F.inline("attempts"), "earlier_days")
+        .where("is_record")
+        .drop("is_record")
+    )
+
+
 def smooth(
     gold_daily: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.2
 ) -> DataFrame:

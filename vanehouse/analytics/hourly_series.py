@@ -1,4 +1,4 @@
-"""Making hourly silver usable as a time series: fallbacks, filled gaps and a common clock."""
+"""Hourly silver as a time series: fallbacks, filled gaps, the daily cycle and a common clock."""
 
 import zoneinfo
 
@@ -76,6 +76,25 @@ def fill_gaps(silver_hourly: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     )
 
 
+def daily_cycle(silver_hourly: DataFrame) -> DataFrame:
+    """Each location's mean valid temperature per month and hour of the day.
+
+    ``departure`` is how far that lies from the mean over the month's hours of the day. Those weigh
+    the same, so an hour that is often missing doesn't tilt it.
+    """
+    means = (
+        silver_hourly.where("is_valid_temperature")
+        .groupBy(
+            "location",
+            F.trunc("observation_date", "month").alias("month_start"),
+            F.hour(HOURLY.time_column).alias("hour_of_day"),
+        )
+        .agg(F.count("*").alias("hours"), F.avg("temperature_fahrenheit").alias("mean_temperature"))
+    )
+    all_day = F.avg("mean_temperature").over(Window.partitionBy("location", "month_start"))
+    return means.withColumn("departure", F.col("mean_temperature") - all_day)
+
+
 def with_utc_time(silver_hourly: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the location's ``timezone`` and the instant, ``utc_timestamp``, of each local label.
 

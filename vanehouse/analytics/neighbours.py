@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from vanehouse.functions.decimals import denoised
 from vanehouse.functions.geo import cartesian_km, distance_km, is_on_earth
 from vanehouse.layers.series import DAY
-from vanehouse.operators.grid import cell_of, join_on_cell, with_cells_in_reach
+from vanehouse.operators.grid import adjacent_pairs
 from vanehouse.operators.histograms import middle_positions, nth_smallest, with_cumulative_counts
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.merge import unmatched
-from vanehouse.session import materialize
+from vanehouse.session import materialize, materialize_with
 
 NEIGHBOURHOOD_KM = 50.0
 
@@ -31,12 +31,8 @@ def sites(locations: DataFrame) -> DataFrame:
 
 def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
     """Pair rows that have a ``spot`` with each row in reach, even itself, as a struct ``near``."""
-    reach = F.lit(float(radius_km))
-    coordinates = cartesian_km(F.col("spot"))
-    cell = cell_of(coordinates, reach)
-    residents = points.select(F.struct("*").alias("near"), cell.alias("cell"))
     return (
-        join_on_cell(with_cells_in_reach(points, coordinates, reach, reach), residents)
+        adjacent_pairs(points, cartesian_km(F.col("spot")), radius_km)
         .withColumn("distance_km", distance_km(F.col("spot"), F.col("near.spot")))
         .where(F.col("distance_km") <= radius_km)
     )
@@ -120,9 +116,9 @@ def fill_from_neighbours(
     )
     waves: list[DataFrame] = []
     for number in count(1):
-        front = materialize(_advance(front, links, waves[-2:]))
+        front, reached = materialize_with(_advance(front, links, waves[-2:]), F.count("*"))
         waves.append(front.withColumn("fill_round", F.lit(number)))
-        if front.isEmpty():
+        if not reached:
             break
     estimates = reduce(DataFrame.union, waves).join(placed.hint("merge"), "spot")
     filled = unmatched(estimates, known, DAY).drop("spot", "names")

@@ -1,4 +1,4 @@
-"""The reports and analyses, each run on a folder of input tables."""
+"""The reports and analyses, each run on an installation or on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from vanehouse.analytics import (
     regions,
     reports,
     revisions,
+    skill,
     verification,
 )
 from vanehouse.analytics.rain_systems import trace
@@ -34,8 +35,14 @@ DAYS_BY_BAND_AND_WEATHER = """
 """
 
 
+# The standard reports.
+
+
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's average temperature beside the previous and the next day's."""
+    """Each day's average temperature beside the previous and the next day's.
+
+    Where days are missing, the neighbours are the closest days that the location has.
+    """
     averages = open_folder(spark, data_dir).gold_daily.select(*DAY, "avg_temperature")
     return gold.with_trends(averages).select(
         *DAY,
@@ -48,27 +55,27 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All daily summaries in date order."""
+    """All daily summaries in date order, numbered so that an export can be read in pages."""
     return reports.sorted_summaries(open_folder(spark, data_dir).gold_daily)
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five latest hours in hourly silver."""
+    """The five latest hours in hourly silver, which show how far ahead the table reaches."""
     return reports.latest_observations(open_folder(spark, data_dir).silver_hourly)
 
 
 def daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's daily forecasts in date order."""
+    """The service's own daily highs, lows and precipitation in date order, as it stated them."""
     return reports.daily_forecasts(open_folder(spark, data_dir).silver_daily)
 
 
 def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three hottest days."""
+    """The three days with the highest valid temperature, over all locations."""
     return reports.hottest_days(open_folder(spark, data_dir).gold_daily)
 
 
 def biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three largest day-over-day temperature changes."""
+    """The three largest rises or falls of the average temperature from one day to the next."""
     return reports.biggest_changes(open_folder(spark, data_dir).gold_daily)
 
 
@@ -78,68 +85,93 @@ def temperature_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rainy_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rainy days, wettest first."""
+    """All days with more than a tenth of an inch of precipitation, wettest first."""
     return reports.rainy_days(open_folder(spark, data_dir).gold_daily)
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly summaries in time order."""
+    """The weekly temperatures and precipitation of all locations in time order."""
     return reports.weekly_report(open_folder(spark, data_dir).gold_weekly)
 
 
+def iso_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly summaries over whole ISO weeks, for comparisons that a cut at New Year would upset."""
+    return gold.iso_weekly_summaries(open_folder(spark, data_dir).gold_daily)
+
+
 def sql_over_views(
     spark: SparkSession, data_dir: str, question: str = DAYS_BY_BAND_AND_WEATHER
 ) -> DataFrame:
-    """Query the layers by name in SQL; by default, count days by temperature band and weather."""
+    """Query the layers by name in SQL; by default, count days by temperature band and weather.
+
+    The question may name both silver tables, both gold tables and ``weather_codes``.
+    """
     data = open_folder(spark, data_dir)
-    days = data.gold_daily
     views = {
         "silver_hourly": data.silver_hourly,
         "silver_daily": data.silver_daily,
-        "gold_daily": days,
-        "gold_weekly": gold.weekly_summaries(days),
+        "gold_daily": data.gold_daily,
+        "gold_weekly": data.gold_weekly,
         "weather_codes": data.weather_codes,
     }
     return reports.ask(spark, question, views)
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest current conditions per location."""
+    """The latest current conditions per location, from a block that no layer flattens."""
     data = open_folder(spark, data_dir)
     return reports.current_conditions(data.bronze, data.weather_codes)
 
 
-def iso_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly summaries over whole ISO weeks, without the split at New Year."""
-    return gold.iso_weekly_summaries(open_folder(spark, data_dir).gold_daily)
+# Hourly silver as a time series.
 
 
 def last_valid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For hours whose newest forecast has a bad temperature, the newest valid one."""
+    """For hours whose newest forecast has a bad temperature, the newest valid one.
+
+    A bad revision takes its hour out of gold. This shows what could stand in for it, if anything.
+    """
     data = open_folder(spark, data_dir)
     return hourly_series.fallbacks(data.silver_hourly, data.spans)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular hourly temperature series, with missing and invalid hours interpolated."""
+    """A regular hourly temperature series, with missing and invalid hours interpolated.
+
+    Filled hours are marked. A gap of more than a day stays open, as a line says little about it.
+    """
     return hourly_series.fill_gaps(open_folder(spark, data_dir).silver_hourly)
 
 
+def daily_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's typical course of temperature through the day, month by month.
+
+    It shapes a daily figure into hours, and a peak at night gives away a wrong time zone.
+    """
+    return hourly_series.daily_cycle(open_folder(spark, data_dir).silver_hourly)
+
+
 def hours_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The local forecast hours of all locations on one clock."""
+    """The local forecast hours of all locations on one clock, to compare them at one instant."""
     data = open_folder(spark, data_dir)
     return hourly_series.with_utc_time(data.silver_hourly, data.locations).select(
         *HOURLY.keys, "timezone", "utc_timestamp", "temperature_fahrenheit"
     )
 
 
+# How forecasts are revised.
+
+
 def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change history of daily silver, as versions with validity intervals."""
+    """The change history of daily silver, as versions with validity intervals.
+
+    A load that repeats a day's figures starts no version. The current one has no ``valid_to``.
+    """
     return revisions.versions(open_folder(spark, data_dir).daily_reports)
 
 
 def rain_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose forecast kept switching between rainy and dry."""
+    """Days whose forecast switched between rainy and dry at least twice, and so upset plans."""
     return revisions.rain_flip_flops(revision_intervals(spark, data_dir))
 
 
@@ -148,74 +180,146 @@ def forecast_lead_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.lead_matrix(open_folder(spark, data_dir).daily_reports)
 
 
+def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and the spread of all highs forecast for a day, beside the latest one.
+
+    The service states no uncertainty for a temperature. Its disagreement with itself stands in.
+    """
+    return revisions.consensus(open_folder(spark, data_dir).daily_reports)
+
+
 def revision_size_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far hourly temperature forecasts are later revised, by lead time."""
+    """How far hourly temperature forecasts are later revised, by lead time.
+
+    It tells how settled a figure in silver is, and needs no observations to do so.
+    """
     data = open_folder(spark, data_dir)
     return revisions.revision_sizes(data.spans, data.silver_hourly)
 
 
+# Forecasts against observations.
+
+
 def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings cleaned into one observation per location and hour."""
+    """The readings cleaned into one observation per location and hour.
+
+    It is the valid reading closest to the full hour, which is the moment that a forecast is for.
+    """
     return open_folder(spark, data_dir).observed_hours
 
 
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature forecasts scored against observations, by region and lead time."""
+    """Temperature forecasts scored against observations, by region and lead time.
+
+    Superseded forecasts count, since they are the long leads. A positive bias means too warm.
+    """
     data = open_folder(spark, data_dir)
     pairs = verification.temperature_pairs(data.spans, data.observed_hours)
     return verification.temperature_scores(pairs, data.locations)
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better temperature forecasts are than assuming no change, by lead time.
+
+    An error alone doesn't say whether a forecast is worth having. This does.
+    """
+    data = open_folder(spark, data_dir)
+    pairs = verification.temperature_pairs(data.spans, data.observed_hours)
+    return skill.against_persistence(pairs, data.observed_hours)
+
+
 def rain_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stated rain probabilities come true as often as they say, by lead time."""
     data = open_folder(spark, data_dir)
-    pairs = verification.rain_pairs(data.spans, data.observed_hours)
-    return verification.rain_reliability(pairs)
+    return verification.rain_reliability(verification.rain_pairs(data.spans, data.observed_hours))
+
+
+def rain_warning_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of rain warnings, to choose the probability to warn from."""
+    data = open_folder(spark, data_dir)
+    return skill.rain_warnings(verification.rain_pairs(data.spans, data.observed_hours))
 
 
 def forecast_known_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the forecast that was on hand a day before it arrived."""
+    """Each reading with the forecast that was on hand a day before it arrived.
+
+    Later loads play no part, so a decision can be tested on what was really known in time.
+    """
     data = open_folder(spark, data_dir)
     return verification.forecast_on_hand(data.readings, data.spans)
 
 
 def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast kind of weather tabulated against the observed kind."""
+    """The forecast kind of weather against the observed kind: what is mistaken for what."""
     data = open_folder(spark, data_dir)
     return verification.condition_confusion(
         data.silver_hourly, data.observed_hours, data.weather_codes
     )
 
 
+# Notable weather, and each location's weather over time.
+
+
 def extreme_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return one alert per heat wave, wet spell or lasting frost."""
+    """Store and return one alert per heat wave, wet spell or lasting frost.
+
+    It takes three days in a row. A rerun replaces the table, so no alert is ever there twice.
+    """
     table = work_table(spark, events.ALERTS)
     table.replace(events.alerts(open_folder(spark, data_dir).gold_daily))
     return table.rows()
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wet hours grouped into rain events, with their length, total and peak."""
+    """Wet hours grouped into rain events, with their length, total and peak.
+
+    Daily totals cut a night's storm in two. An event runs on across midnight and short pauses.
+    """
     return events.rain_events(open_folder(spark, data_dir).silver_hourly)
 
 
+def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that set a location's record high, low or precipitation, with the record beaten."""
+    return climate.records(open_folder(spark, data_dir).gold_daily)
+
+
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each day's temperature is against the location's previous two weeks."""
+    """How unusual each day's temperature is against the location's previous two weeks.
+
+    The score is in standard deviations, so it compares across climates. It needs seven days.
+    """
     return climate.anomalies(open_folder(spark, data_dir).gold_daily)
 
 
 def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heating and cooling degree days and precipitation per location and month."""
+    """Heating and cooling degree days and precipitation per location and month.
+
+    Degree days add up how far the daily average lay from 65 °F, and track the demand for energy.
+    """
     return climate.degree_days(open_folder(spark, data_dir).gold_daily)
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's daily temperature smoothed into a level and a trend."""
+    """Each location's daily temperature smoothed into a level and a trend, from past days only."""
     return climate.smooth(open_folder(spark, data_dir).gold_daily)
 
 
+def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each location's latest complete day, five earlier days with a similar curve.
+
+    What followed those days, wherever they were, is a second opinion on what comes next.
+    """
+    return analogs.find_analogs(analogs.complete_days(open_folder(spark, data_dir).silver_hourly))
+
+
+# Regions and neighbours.
+
+
 def region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gold by region and month, with subtotals and a grand total."""
+    """Daily gold by region and month, with subtotals and a grand total.
+
+    ``level`` names a row's grouping, and a column that it doesn't group by holds ``ALL``.
+    """
     data = open_folder(spark, data_dir)
     return regions.dashboard(data.gold_daily, data.locations)
 
@@ -233,28 +337,32 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def nearby_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's neighbours within 50 km, nearest first."""
+    """Each location's neighbours within 50 km, nearest first, for cross-checking forecasts."""
     return neighbours.nearby(open_folder(spark, data_dir).locations)
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily highs compared with those of nearby locations, to catch implausible ones."""
+    """Daily highs compared with those of nearby locations, to catch implausible ones.
+
+    A high is an outlier if it is more than 10 °F off the median of two or more neighbours.
+    """
     data = open_folder(spark, data_dir)
     return neighbours.check_highs(data.gold_daily, data.locations)
 
 
 def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing daily temperatures estimated from nearby locations, as far as neighbours reach."""
+    """Missing daily temperatures estimated from nearby locations, as far as neighbours reach.
+
+    ``fill_round`` counts the hops from a real value: the higher, the weaker the estimate.
+    """
     data = open_folder(spark, data_dir)
     return neighbours.fill_from_neighbours(data.gold_daily, data.locations)
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected groups of rainy days across nearby locations and consecutive dates."""
+    """Connected groups of rainy days across nearby locations and consecutive dates.
+
+    Each rainy day names its system and that system's extent, which tells a front from a shower.
+    """
     data = open_folder(spark, data_dir)
     return trace(data.gold_daily, data.locations)
-
-
-def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each location's latest complete day, the five earlier days with the closest curve."""
-    return analogs.find_analogs(analogs.complete_days(open_folder(spark, data_dir).silver_hourly))

@@ -25,7 +25,7 @@ def trace(
     gold_daily: DataFrame, locations: DataFrame, radius_km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
     """Give each rainy day its system's first day and location, and the system's extent."""
-    patch = cell_of(cartesian_km(F.col("spot")), F.lit(radius_km * _PATCH_SIDE)).cast("string")
+    patch = cell_of(cartesian_km(F.col("spot")), radius_km * _PATCH_SIDE)
     placed = sites(locations).withColumn("patch", patch)
     rainy = _with_spell(
         gold_daily.where("is_rainy_day")

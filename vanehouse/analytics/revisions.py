@@ -80,3 +80,23 @@ def revision_sizes(spans: DataFrame, silver_hourly: DataFrame) -> DataFrame:
             F.max(F.abs(revision)).alias("max_abs_revision"),
         )
     )
+
+
+def consensus(daily_reports: DataFrame) -> DataFrame:
+    """Treat the forecasts of successive days as an ensemble for each day's high.
+
+    Every lead time has one vote, its newest valid high, however many collectors fetched it. A wide
+    ``spread``, the votes' standard deviation, marks a day that the service is unsure about.
+    """
+    high = F.col("max_temperature_fahrenheit")
+    valid = daily_reports.where(F.col("lead_days").isNotNull() & is_valid_temperature(high))
+    return (
+        latest_per_key(valid, [*DAILY.keys, "lead_days"], HOURLY.precedence)
+        .groupBy(*DAILY.keys)
+        .agg(
+            F.count("*").alias("votes"),
+            F.avg(high).alias("mean_high"),
+            F.stddev_samp(high).alias("spread"),
+            F.min_by(high, "lead_days").alias("latest_high"),
+        )
+    )

@@ -9,8 +9,7 @@ from vanehouse.layers.dimensions import with_family, with_region
 from vanehouse.layers.observations import rain_outcomes, with_observed
 from vanehouse.layers.series import HOURLY
 from vanehouse.layers.spans import newest, reports_at
-from vanehouse.operators.joins import as_lookup
-from vanehouse.operators.versions import winners_over_time
+from vanehouse.operators.versions import latest_per_key
 
 
 def temperature_pairs(spans: DataFrame, observed: DataFrame) -> DataFrame:
@@ -89,39 +88,26 @@ def condition_confusion(
 def forecast_on_hand(readings: DataFrame, spans: DataFrame, notice_hours: int = 24) -> DataFrame:
     """Give each reading the forecast that silver held ``notice_hours`` before the reading arrived.
 
-    Only the hours that have a reading are unpacked. Their reports are reduced to the few that
-    silver ever held, each with the time for which it did. A reading then matches one of those,
-    instead of being paired with every report.
+    Each load is first reduced to one report per hour. So a reading meets one report for each load
+    that covered its hour, however many collectors fetch its location.
     """
-    hour = F.date_trunc("hour", "observed_at").alias(HOURLY.time_column)
-    read_hours = readings.select("location", hour).distinct()
-    contenders = reports_at(newest(spans, within=["load_timestamp"]), read_hours)
-    held = winners_over_time(contenders, HOURLY.keys, HOURLY.precedence, "load_timestamp").select(
-        F.col("location").alias("forecast_location"),
-        HOURLY.time_column,
-        "load_timestamp",
-        "superseded_at",
-        "temperature_fahrenheit",
+    asked = readings.select(
+        "reading_id",
+        "location",
+        F.date_trunc("hour", "observed_at").alias(HOURLY.time_column),
+        F.col("temperature_2m").alias("observed_temperature"),
+        (F.col("received_at") - hours(notice_hours)).alias("cutoff"),
+    ).distinct()
+    known = reports_at(newest(spans, within=["load_timestamp"]), asked).where(
+        F.col("load_timestamp") <= F.col("cutoff")
+    )
+    # A reading's own row has no report, ranks lowest, and so is left only if it found none.
+    choices = known.unionByName(asked, allowMissingColumns=True)
+    return latest_per_key(choices, ["reading_id"], HOURLY.precedence).select(
+        "reading_id",
+        "location",
+        "observed_temperature",
+        F.col("temperature_fahrenheit").alias("forecast_temperature"),
         "source_file",
         "lead_days",
     )
-    cutoff = F.col("received_at") - hours(notice_hours)
-    matches = [
-        F.col("location") == F.col("forecast_location"),
-        F.date_trunc("hour", "observed_at") == F.col(HOURLY.time_column),
-        F.col("load_timestamp") <= cutoff,
-        F.col("superseded_at").isNull() | (cutoff < F.col("superseded_at")),
-    ]
-    return (
-        readings.select("reading_id", "location", "observed_at", "received_at", "temperature_2m")
-        .distinct()
-        .join(as_lookup(held), matches, "left")
-        .select(
-            "reading_id",
-            "location",
-            F.col("temperature_2m").alias("observed_temperature"),
-            F.col("temperature_fahrenheit").alias("forecast_temperature"),
-            "source_file",
-            "lead_days",
-        )
-    )

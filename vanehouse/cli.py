@@ -1,86 +1,131 @@
 """The command line: run the pipeline, repair it, and ask it questions."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from vanehouse import catalog, schemas
 from vanehouse.analytics.reports import ask
-from vanehouse.catalog import QUERIES, summary
 from vanehouse.data_folder import Installation
 from vanehouse.plans import gold, ingestion, pipeline, silver
 from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.session import build_session
-from vanehouse.sources import landing, service
+from vanehouse.sources import audit_log, bundles, landing, service
+from vanehouse.sources.tables import Table
 from vanehouse.streaming import layers
 from vanehouse.streaming.runner import Runner
 
 _LOGGER = logging.getLogger(__name__)
 
+Options = argparse.Namespace
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit code, which is 1 if a stage failed."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30} {summary(query)}")
-        return 0
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vanehouse").setLevel(logging.INFO)
     try:
-        options.action(build_session(), options)
+        options.action(options)
+    except argparse.ArgumentTypeError as mistake:
+        parser.error(str(mistake))
     except pipeline.StageFailed:
         _LOGGER.exception("The run failed. Start it again once the cause is fixed.")
         return 1
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(options: Options) -> None:
     """Fetch every location's forecast and take it through all layers."""
-    home, now, url = Installation(spark, options.home), datetime.now(UTC), options.service_url
-    responses = ingestion.collect_responses(home.locations, options.collector, now, url)
-    pipeline.run(responses, home.folders, TableNames(options.namespace), now, url)
+    now, names = datetime.now(UTC), TableNames(options.namespace)
+    folders = Folders.under(options.home)
+    pipeline.run(_responses(options, now), folders, names, now, options.service_url)
+
+
+def _ingest(options: Options) -> None:
+    """Fetch, land and log every location's forecast, and leave the layers to a refresh."""
+    responses, folders = _responses(options, datetime.now(UTC)), Folders.under(options.home)
+    log = Table(responses.sparkSession, folders.audit_log, audit_log.LOG)
+    ingestion.ingest(responses, folders.landing, log, options.service_url)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the files that have landed and bring every layer up to date."""
-    pipeline.refresh(_warehouse(spark, options), Folders.under(options.home).landing)
+def _refresh(options: Options) -> None:
+    """Load the files that have landed and bring the layers up to date."""
+    landed = Folders.under(options.home).landing
+    pipeline.refresh(_warehouse(options), landed, only=options.only, full=options.full)
 
 
-def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+def _follow(options: Options) -> None:
     """Stream the files through all layers as they land."""
-    landed = landing.stream_folder(spark, Folders.under(options.home).landing)
+    warehouse = _warehouse(options)
+    landed = landing.stream_folder(warehouse.spark, Folders.under(options.home).landing)
     runner = Runner(f"{options.home}/stream_checkpoint", options.interval)
-    layers.landing_to_gold(landed, _warehouse(spark, options), runner).awaitTermination()
+    layers.landing_to_gold(landed, warehouse, runner).awaitTermination()
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(options: Options) -> None:
     """Rebuild a range of dates in hourly silver from bronze, and gold with it."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     weeks = silver.backfill(warehouse, warehouse.bronze.read(), options.first, options.last)
     gold.revise(warehouse, weeks)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compact(options: Options) -> None:
+    """Copy the landed files into daily bundles and show what each bundle holds."""
+    table = Table(build_session(), f"{options.home}/bundles", bundles.BUNDLES)
+    bundles.compact_folder(table, Folders.under(options.home).landing)
+    _deliver(bundles.inventory(table.read()).orderBy("fetch_day"), options)
+
+
+def _sql(options: Options) -> None:
     """Answer a question in Spark SQL, with the five layers available by name."""
-    _deliver(ask(spark, options.question, _warehouse(spark, options).views()), options)
+    home = Installation(build_session(), options.home)
+    _deliver(ask(home.spark, options.question, home.warehouse.views()), options)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(options: Options) -> None:
     """Run a named query on an installation or on a folder of input tables."""
-    _deliver(QUERIES[options.name](spark, options.folder), options)
+    query = catalog.QUERIES[options.name]
+    try:
+        arguments = catalog.parse_arguments(query, options.parameters)
+    except ValueError as mistake:
+        raise argparse.ArgumentTypeError(mistake) from mistake
+    _deliver(query(build_session(), options.folder, **arguments), options)
+
+
+def _list(options: Options) -> None:
+    """List the named queries, or describe one of them."""
+    if options.name is None:
+        for name, query in catalog.QUERIES.items():
+            print(f"{name:30} {catalog.summary(query)}")
+        return
+    query = catalog.QUERIES[options.name]
+    print(inspect.getdoc(query))
+    for name, parameter in catalog.parameters(query).items():
+        print(f"  {name}={parameter.default}")
+
+
+def _responses(options: Options, now: datetime) -> DataFrame:
+    spark = build_session()
+    if options.responses:
+        return spark.read.schema(schemas.RESPONSES).parquet(options.responses)
+    locations = Installation(spark, options.home).locations
+    return ingestion.collect_responses(locations, options.collector, now, options.service_url)
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(options: Options) -> Warehouse:
     root = Folders.under(options.home).warehouse
-    warehouse = Warehouse(spark, root, TableNames(options.namespace))
+    warehouse = Warehouse(build_session(), root, TableNames(options.namespace))
     warehouse.create()
     return warehouse
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -88,33 +133,41 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    home = argparse.ArgumentParser(add_help=False)
+    home, tables, fetching, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     home.add_argument("home", help="the installation's folder")
-    home.add_argument("--namespace", help="also register the layers in this catalog schema")
-    result = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--namespace", help="also register the layers in this catalog schema")
+    fetching.add_argument("--collector", default="default", help="names its landing subfolder")
+    fetching.add_argument("--service-url", default=service.SERVICE_URL)
+    fetching.add_argument("--responses", help="take these recorded responses instead of fetching")
     result.add_argument("--output", help="write all rows as Parquet to this new folder")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="vanehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary(action), parents=parents)
+    def add(
+        name: str, action: Callable[[Options], None], *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        summary = catalog.summary(action)
+        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
         command.set_defaults(action=action)
         return command
 
-    run = add("run", _run, home)
-    run.add_argument("--collector", default="default", help="the name of its landing subfolder")
-    run.add_argument("--service-url", default=service.SERVICE_URL)
-    add("refresh", _refresh, home)
-    follow = add("follow", _follow, home)
+    add("run", _run, home, fetching, tables)
+    add("ingest", _ingest, home, fetching)
+    refresh, stages = add("refresh", _refresh, home, tables), pipeline.REFRESH_STAGES
+    refresh.add_argument("--only", nargs="+", choices=stages, default=stages)
+    refresh.add_argument("--full", action="store_true", help="go through all of bronze again")
+    follow = add("follow", _follow, home, tables)
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
-    backfill = add("backfill", _backfill, home)
+    backfill = add("backfill", _backfill, home, tables)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
+    add("compact", _compact, home, result)
     add("sql", _sql, home, result).add_argument("question")
     query = add("query", _query, result)
-    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("name", choices=catalog.QUERIES, metavar="name")
     query.add_argument("folder")
-    commands.add_parser("list", help="List the named queries.")
+    query.add_argument("parameters", nargs="*", metavar="parameter=value")
+    add("list", _list).add_argument("name", nargs="?", choices=catalog.QUERIES, metavar="name")
     return parser

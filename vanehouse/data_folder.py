@@ -1,10 +1,13 @@
 """Where the queries find their data: a folder of input tables, or an installation's home."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vanehouse import schemas
-from vanehouse.layers import gold, observations, series, silver, spans
+from vanehouse.layers import gold, observations, silver, spans
+from vanehouse.layers.series import DAILY, HOURLY
 from vanehouse.plans.warehouse import Folders, Warehouse
 from vanehouse.session import use_utc
 from vanehouse.sources import audit_log, folders, landing
@@ -21,72 +24,77 @@ class DataFolder:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
         """The configured places."""
         return self._read("locations", schemas.LOCATIONS)
 
-    @property
+    @cached_property
     def weather_codes(self) -> DataFrame:
         """The label and the family of each weather code."""
         return self._read("weather_codes", schemas.WEATHER_CODES)
 
-    @property
+    @cached_property
     def responses(self) -> DataFrame:
         """What the service answered, one row per attempt."""
         return self._read("api_responses", schemas.RESPONSES)
 
-    @property
+    @cached_property
     def landing_files(self) -> DataFrame:
         """The landing folder, one row per file."""
         return self._read("landing_files", schemas.LANDING_FILES)
 
-    @property
+    @cached_property
+    def landing_listing(self) -> DataFrame:
+        """The path and the time of each landed file, without its content."""
+        return self.landing_files.drop("content")
+
+    @cached_property
     def audit_lines(self) -> DataFrame:
         """The audit log, one row per line."""
         return self._read("audit_lines", schemas.AUDIT_LINES)
 
-    @property
+    @cached_property
     def readings(self) -> DataFrame:
         """The polled current conditions."""
         return self._read("current_readings", schemas.READINGS)
 
-    @property
+    @cached_property
     def bronze(self) -> DataFrame:
         """The loaded documents."""
         return self._read("bronze_forecasts", schemas.BRONZE)
 
-    @property
+    @cached_property
     def spans(self) -> DataFrame:
         """Every hourly forecast that was ever loaded, still packed by day."""
         return spans.cut(self.bronze)
 
-    @property
+    @cached_property
     def daily_reports(self) -> DataFrame:
         """Every daily forecast that was ever loaded."""
-        return series.daily_reports(self.bronze)
+        return spans.daily_reports(self.bronze)
 
-    @property
+    @cached_property
     def silver_hourly(self) -> DataFrame:
         """The newest forecast per location and hour."""
-        return silver.latest_hours(self.bronze)
+        return silver.latest(self.bronze, HOURLY)
 
-    @property
+    @cached_property
     def silver_daily(self) -> DataFrame:
         """The last loaded forecast per location and day."""
-        return silver.latest_days(self.bronze)
+        return silver.latest(self.bronze, DAILY)
 
-    @property
+    @cached_property
     def gold_daily(self) -> DataFrame:
         """The summary per location and day."""
         return gold.daily_summaries(self.silver_hourly)
 
-    @property
+    @cached_property
     def gold_weekly(self) -> DataFrame:
         """The summary per location and week."""
         return gold.weekly_summaries(self.gold_daily)
 
-    @property
+    @cached_property
     def observed_hours(self) -> DataFrame:
         """The observation per location and hour."""
         return observations.observed_hours(self.readings)
@@ -103,31 +111,35 @@ class Installation(DataFolder):
         self.folders = Folders.under(path)
         self.warehouse = Warehouse(spark, self.folders.warehouse)
 
-    @property
+    @cached_property
     def landing_files(self) -> DataFrame:
         return landing.read_folder(self.spark, self.folders.landing)
 
-    @property
+    @cached_property
+    def landing_listing(self) -> DataFrame:
+        return landing.list_folder(self.spark, self.folders.landing)
+
+    @cached_property
     def audit_lines(self) -> DataFrame:
         return audit_log.read_lines(self.spark, self.folders.audit_log)
 
-    @property
+    @cached_property
     def bronze(self) -> DataFrame:
         return self.warehouse.bronze.read()
 
-    @property
+    @cached_property
     def silver_hourly(self) -> DataFrame:
         return self.warehouse.silver_hourly.rows()
 
-    @property
+    @cached_property
     def silver_daily(self) -> DataFrame:
         return self.warehouse.silver_daily.rows()
 
-    @property
+    @cached_property
     def gold_daily(self) -> DataFrame:
         return self.warehouse.gold_daily.rows().select(*schemas.GOLD_DAILY.names)
 
-    @property
+    @cached_property
     def gold_weekly(self) -> DataFrame:
         return self.warehouse.gold_weekly.rows()
 

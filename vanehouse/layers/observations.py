@@ -32,10 +32,8 @@ def observed_hours(readings: DataFrame) -> DataFrame:
     best, inches = F.col("best"), F.col("best.precipitation")
     return (
         usable_readings(readings)
-        .select(*HOURLY.keys, reading.alias("reading"))
-        .distinct()
         .groupBy(*HOURLY.keys)
-        .agg(F.max("reading").alias("best"), F.count("*").alias("readings"))
+        .agg(F.max(reading).alias("best"), F.count_distinct("reading_id").alias("readings"))
         .select(
             *HOURLY.keys,
             "best.reading_id",

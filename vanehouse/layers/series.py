@@ -29,11 +29,6 @@ class Series:
         """The columns that say what a report is about."""
         return ["location", self.time_column]
 
-    @property
-    def arrays(self) -> list[str]:
-        """The names that the arrays have in :func:`documents`."""
-        return ["time", *self.measures.values()]
-
 
 # The newest fetch wins an hour, however late its file was loaded.
 HOURLY = Series(
@@ -66,8 +61,15 @@ DAILY = Series(
 
 
 def documents(bronze: DataFrame, series: Series) -> DataFrame:
-    """Each bronze row's lineage and the arrays of one series."""
-    block = f"raw_data.{series.name}"
+    """Each bronze row's lineage, the arrays of one series, and the ``size`` of the longest.
+
+    A series that lacks a location or an array is unusable as a whole. It names that ``defect`` and
+    counts as a single position without a time.
+    """
+    block, arrays = f"raw_data.{series.name}", ["time", *series.measures.values()]
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ["location", *arrays])
+    longest = f"greatest({', '.join(f'array_size({name})' for name in arrays)})"
+    defect = "IF(location IS NULL, 'no_location', 'missing_array')"
     return bronze.selectExpr(
         "source_file",
         "metadata.location",
@@ -76,30 +78,11 @@ def documents(bronze: DataFrame, series: Series) -> DataFrame:
         "to_date(load_timestamp) AS load_date",
         f"{block}.time",
         *(f"{block}.{field} AS {column}" for field, column in series.measures.items()),
-    ).withColumn("fetch_date", fetch_date("ingestion_timestamp"))
-
-
-def usable_documents(bronze: DataFrame, series: Series) -> DataFrame:
-    """The :func:`documents` that have a location and all of the series' arrays."""
-    return documents(bronze, series).dropna(subset=["location", *series.arrays])
-
-
-def daily_reports(bronze: DataFrame) -> DataFrame:
-    """Every daily report with a real date, with its lineage and ``lead_days``.
-
-    A measure whose array is shorter than the times is null at the positions that it lacks.
-    """
-    date = DAILY.parse_time(F.col("time_text"))
-    return (
-        usable_documents(bronze, DAILY)
-        .select("*", F.posexplode("time").alias("position", "time_text"))
-        .withColumns(
-            {
-                DAILY.time_column: date,
-                "lead_days": F.datediff(date, "fetch_date"),
-                **{name: F.get(name, "position") for name in DAILY.measures.values()},
-            }
-        )
-        .dropna(subset=DAILY.time_column)
-        .drop("time", "time_text")
+    ).withColumns(
+        {
+            "fetch_date": fetch_date("ingestion_timestamp"),
+            "defect": F.expr(f"IF({is_complete}, NULL, {defect})"),
+            "size": F.expr(f"IF({is_complete}, {longest}, 1)"),
+            "time": F.expr(f"IF({is_complete}, time, NULL)"),
+        }
     )

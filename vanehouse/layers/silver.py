@@ -11,25 +11,42 @@ from pyspark.sql import functions as F
 from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
 from vanehouse.layers import spans
 from vanehouse.layers.bronze import loaded_between
-from vanehouse.layers.series import DAILY, daily_reports
-from vanehouse.operators.versions import latest_per_key
+from vanehouse.layers.series import DAILY, HOURLY, Series
 
 
-def latest_hours(bronze: DataFrame) -> DataFrame:
-    """The newest report per location and hour, with quality flags. It wins even if invalid."""
-    return spans.reports(spans.newest(spans.cut(bronze))).withColumns(
-        {
-            "is_valid_temperature": is_valid_temperature(F.col("temperature_fahrenheit")),
-            "is_valid_humidity": is_valid_percent(F.col("humidity_percent")),
-        }
-    )
+def latest(bronze: DataFrame, series: Series) -> DataFrame:
+    """The winning report per location and time. It wins whole, even with null or invalid values.
 
-
-def latest_days(bronze: DataFrame) -> DataFrame:
-    """The last loaded report per location and day, unchecked."""
-    return latest_per_key(daily_reports(bronze), DAILY.keys, DAILY.precedence)
+    Hours get quality flags, which drop no row. Days aren't checked.
+    """
+    return winners(spans.best_of_equals(spans.cut(bronze, series), series), series)
 
 
 def hours_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
     """Hourly silver as known at ``moment``. Bronze only grows, so any past can be rebuilt."""
-    return latest_hours(loaded_between(bronze, through=moment))
+    return latest(loaded_between(bronze, through=moment), HOURLY)
+
+
+def rejects(bronze: DataFrame, series: Series) -> DataFrame:
+    """The series and positions in bronze that can't become silver rows, each with the reason."""
+    return spans.rejected(spans.cut_all(bronze, series), series)
+
+
+def sift(bronze: DataFrame, series: Series) -> DataFrame:
+    """The best spans and the rejected ones, for a job that wants both from one pass over bronze."""
+    # Giving each reject a group of its own carries it through the choice of the best.
+    own_group = F.when(F.isnull("start"), F.struct("source_file", "position"))
+    everything = spans.cut_all(bronze, series).withColumn("reject", own_group)
+    return spans.best_of_equals(everything, series, within=["reject"]).drop("reject")
+
+
+def winners(best_spans: DataFrame, series: Series) -> DataFrame:
+    """Unpack the best usable spans into silver rows."""
+    if series is DAILY:
+        return spans.reports(best_spans, DAILY)
+    return spans.reports(spans.mark_overlaps(best_spans)).withColumns(
+        {
+            "is_valid_temperature": is_valid_temperature(F.col("temperature_fahrenheit")),
+            "is_valid_humidity": is_valid_percent(F.col("humidity_percent")),
+        }
+    )

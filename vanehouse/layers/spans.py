@@ -1,120 +1,156 @@
-"""Hourly reports, kept packed for as long as possible.
+"""Reports, kept packed for as long as possible.
 
-Nearly every document lists the 24 hours of one day after another. Such a day is handled as one row,
-a *span*, whose measures are short arrays: one time is parsed instead of 24, and joins and the
-choice of the newest forecast move 24 times fewer rows. A position that isn't part of a regular day
-is a span of length one, so odd documents are slower but give the same results.
+Nearly every hourly series lists the 24 hours of one day after another. Such a day is handled as one
+row, a *span*, whose measures are short arrays: one time is parsed instead of 24, and joins and the
+choice of the newest forecast move 24 times fewer rows. Any other position, and each of a daily
+series, is a span of length one, so odd documents are slower but give the same results.
 
 :func:`cut` makes spans, :func:`newest` thins them out, and :func:`reports` or :func:`reports_at`
-turns them into one row per hour.
+turns them into one row per report.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.layers.series import DAY, HOURLY, Series, usable_documents
+from vanehouse.layers.series import DAILY, DAY, HOURLY, Series, documents
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import better_rows, latest_per_key
 
 HOURS_PER_DAY = 24
 _SECONDS_PER_HOUR = 3600
-# The times of a regular day, joined by spaces, with "@" standing for its date.
-_REGULAR_DAY = " ".join(f"@T{hour:02}:00" for hour in range(HOURS_PER_DAY))
 # A set of a day's full hours is a number in which bit h stands for h o'clock.
 _ALL_HOURS = 2**HOURS_PER_DAY - 1
 
+# Whether the 24 times from index ``block`` on are the full hours of one date. Both sides are joined
+# into one text, the right-hand one by putting that date before each of the clock times.
+_CLOCK = " |".join(f"T{hour:02}:00" for hour in range(HOURS_PER_DAY))
+_IS_WHOLE_DAY = f"""
+    block + {HOURS_PER_DAY} <= array_size(time)
+    AND array_join(slice(time, block + 1, {HOURS_PER_DAY}), ' ', '?')
+        = concat_ws(left(get(time, block), 10), split('|{_CLOCK}', '[|]'))
+"""
+
 
-def with_spans(documents: DataFrame, series: Series, size: Column) -> DataFrame:
-    """Repeat each document for every span of its first ``size`` positions.
+def cut_all(bronze: DataFrame, series: Series) -> DataFrame:
+    """Every position of every document, packed into spans, with lineage and ``lead_days``.
 
-    Adds the span's first ``position``, its ``length`` and its ``start``, null for a bad time.
+    A span has a first ``position``, a ``length`` and a ``start``. One that can't become a report
+    has no start, and says why in ``defect`` or shows its bad ``time_text``.
     """
-    block = f"slice(time, block + 1, {HOURS_PER_DAY})"
-    is_regular = series.parse_time(F.get("time", "block")).isNotNull() & F.expr(
-        f"array_size({block}) = {HOURS_PER_DAY} AND array_join({block}, ' ', '?')"
-        f" = replace('{_REGULAR_DAY}', '@', substring(get(time, block), 1, 10))"
-    )
+    blocks = f"explode(sequence(0, size - 1, {HOURS_PER_DAY})) AS block"
+    midnight = F.when(F.expr(_IS_WHOLE_DAY), series.parse_time(F.get("time", "block")))
+    length = f"IF(midnight IS NULL, 1, {HOURS_PER_DAY})"
+    firsts = f"explode(sequence(block, least(block + {HOURS_PER_DAY}, size) - 1, {length}))"
     return (
-        documents.withColumn("size", size)
+        documents(bronze, series)
         .where("size > 0")
-        .withColumn("block", F.expr(f"explode(sequence(0, size - 1, {HOURS_PER_DAY}))"))
-        .withColumn("length", F.when(is_regular, HOURS_PER_DAY).otherwise(1))
-        .withColumn(
+        .selectExpr("*", blocks)
+        .withColumn("midnight", midnight)
+        .selectExpr("*", f"{length} AS length", f"{firsts} AS position")
+        .withColumn("start", F.coalesce("midnight", series.parse_time(F.get("time", "position"))))
+        .selectExpr(
+            "source_file",
+            "location",
+            "ingestion_timestamp",
+            "load_timestamp",
+            "load_date",
             "position",
-            F.expr(f"explode(sequence(block, least(block + {HOURS_PER_DAY}, size) - 1, length))"),
+            "length",
+            "start",
+            "to_date(start) AS observation_date",
+            "datediff(start, fetch_date) AS lead_days",
+            "0 AS beaten",
+            *(f"slice({it}, position + 1, length) AS {it}" for it in series.measures.values()),
+            "defect",
+            "IF(start IS NULL, get(time, position), NULL) AS time_text",
         )
-        .withColumn("start", series.parse_time(F.get("time", "position")))
-        .drop("size", "block")
     )
 
 
-def cut(bronze: DataFrame) -> DataFrame:
-    """The hourly spans of all documents, with their lineage and ``lead_days``.
+def usable(spans: DataFrame) -> DataFrame:
+    """The spans that hold reports: all but the :func:`rejected` ones."""
+    return spans.where("start IS NOT NULL").drop("defect", "time_text")
+
+
+def rejected(spans: DataFrame, series: Series) -> DataFrame:
+    """One row for a whole series that is unusable (position -1) and one for each bad time.
 
-    What :func:`vanehouse.layers.rejects.rejects` lists is left out.
+    Positions run to the end of the longest array, so a value that has no time is rejected too.
     """
-    slices = {it: F.expr(f"slice({it}, position + 1, length)") for it in HOURLY.measures.values()}
-    return (
-        with_spans(usable_documents(bronze, HOURLY), HOURLY, F.array_size("time"))
-        .where("start IS NOT NULL")
-        .withColumns(
-            {
-                "observation_date": F.to_date("start"),
-                "lead_days": F.datediff("start", "fetch_date"),
-                "beaten": F.lit(0),
-                **slices,
-            }
-        )
-        .drop("time")
+    return spans.where("start IS NULL").selectExpr(
+        "source_file",
+        f"'{series.name}' AS series",
+        "IF(defect IS NULL, position, -1) AS position",
+        "coalesce(defect, 'bad_time') AS reason",
+        "time_text",
+        "load_timestamp",
     )
 
 
-def newest(spans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Keep only the newest report per location, time and value of the ``within`` columns.
+def cut(bronze: DataFrame, series: Series = HOURLY) -> DataFrame:
+    """The usable spans of all documents."""
+    return usable(cut_all(bronze, series))
 
-    Of spans that cover the same hours only the best is kept, on both sides of the shuffle. A day
-    is left with at most one whole span and one single span per time, however often its location
-    was fetched. Each of those notes in ``beaten`` the hours at which a better one overlaps it.
+
+def best_of_equals(spans: DataFrame, series: Series, within: Sequence[str] = ()) -> DataFrame:
+    """Of spans that cover exactly the same times and agree in ``within``, keep only the best.
+
+    That happens on both sides of the shuffle. A day is left with at most one whole span and one
+    single span per time, however often its location was fetched.
+    """
+    return latest_per_key(spans, [*DAY, "start", "length", *within], series.precedence)
+
+
+def mark_overlaps(spans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Note in ``beaten`` the hours at which a better one of the :func:`best_of_equals` overlaps.
 
     The result is partitioned by location and date, so daily summaries need no further shuffle.
     """
-    day = [*DAY, *within]
     hours = F.expr(
         f"CASE WHEN length > 1 THEN {_ALL_HOURS}"
         " WHEN minute(start) = 0 THEN shiftleft(1, hour(start)) ELSE 0 END"
     )
-    taken = F.bit_or(hours).over(better_rows(day, HOURLY.precedence))
-    return (
-        latest_per_key(spans, [*day, "start", "length"], HOURLY.precedence)
-        .withColumn("beaten", taken.bitwiseAND(hours))
-        .withColumn("beaten", F.expr("shiftright(coalesce(beaten, 0), hour(start))"))
+    taken = F.bit_or(hours).over(better_rows([*DAY, *within], HOURLY.precedence))
+    return spans.withColumn("beaten", taken.bitwiseAND(hours)).withColumn(
+        "beaten", F.expr("shiftright(coalesce(beaten, 0), hour(start))")
     )
 
 
-def reports(spans: DataFrame) -> DataFrame:
-    """One row per hour of the spans. A measure whose array ended early is null."""
+def newest(spans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep only the newest hourly report per location, time and value of the ``within`` columns."""
+    return mark_overlaps(best_of_equals(spans, HOURLY, within), within)
+
+
+def reports(spans: DataFrame, series: Series = HOURLY) -> DataFrame:
+    """One row per report of the spans. A measure whose array ended early is null."""
     time = F.expr(f"timestamp_seconds(unix_seconds(start) + offset * {_SECONDS_PER_HOUR})")
-    hours = spans.withColumn("offset", F.expr("explode(sequence(0, length - 1))"))
-    return _unpacked(hours.withColumn(HOURLY.time_column, time))
+    offsets = spans.selectExpr("*", "explode(sequence(0, length - 1)) AS offset")
+    return _unpacked(offsets.withColumn(series.time_column, time), series)
+
+
+def daily_reports(bronze: DataFrame) -> DataFrame:
+    """Every daily report of every document, with its lineage and ``lead_days``."""
+    return reports(cut(bronze, DAILY), DAILY)
 
 
 def reports_at(spans: DataFrame, hours: DataFrame) -> DataFrame:
-    """Join :func:`reports` with ``hours`` on location and time, without unpacking other hours."""
+    """Join hourly :func:`reports` with ``hours`` on location and time, unpacking no others."""
     wanted = as_lookup(hours.withColumn("observation_date", F.to_date(HOURLY.time_column)))
     seconds = f"(unix_seconds({HOURLY.time_column}) - unix_seconds(start))"
-    return _unpacked(
+    offsets = (
         spans.join(wanted, DAY)
         .withColumn("offset", F.expr(f"int({seconds} div {_SECONDS_PER_HOUR})"))
         .where(f"{seconds} % {_SECONDS_PER_HOUR} = 0 AND offset >= 0 AND offset < length")
     )
+    return _unpacked(offsets, HOURLY)
 
 
-def _unpacked(hours: DataFrame) -> DataFrame:
-    measures = {name: F.get(name, "offset") for name in HOURLY.measures.values()}
+def _unpacked(offsets: DataFrame, series: Series) -> DataFrame:
+    measures = {name: F.expr(f"get({name}, offset)") for name in series.measures.values()}
     return (
-        hours.where("(shiftright(beaten, offset) & 1) = 0")
+        offsets.where("(shiftright(beaten, offset) & 1) = 0")
         .withColumns({"position": F.expr("position + offset"), **measures})
         .drop("start", "length", "offset", "beaten")
     )

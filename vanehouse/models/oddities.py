@@ -13,7 +13,7 @@ from vanehouse.session import materialize
 # Each kind of fault, with the statistic that it raises and the least spread to assume for that
 # statistic, so that a very uniform history doesn't make every small deviation an alarm.
 FAULTS = {
-    "stuck": ("longest_flat_hours", 1.0),
+    "stuck": ("flat_hours", 1.0),
     "spiked": ("largest_step", 0.5),
     "erratic": ("mean_step", 0.2),
 }
@@ -23,40 +23,31 @@ _DEVIATIONS_AT_P95 = 1.645
 
 
 def step_statistics(bronze: DataFrame) -> DataFrame:
-    """Describe the steps between neighbouring valid temperatures of every document with enough."""
-    valid = F.transform(
-        "raw_data.hourly.temperature_2m", lambda it: F.when(is_valid_temperature(it), it)
-    )
-    following = F.slice("valid", 2, F.array_size("valid"))
-    steps = F.zip_with("valid", following, lambda one, other: F.abs(other - one))
-    start = _tally(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0), F.lit(0))
-    return (
-        bronze.select("source_file", "metadata.location", valid.alias("valid"))
-        .select("source_file", "location", F.inline(F.array(F.aggregate(steps, start, _add_step))))
-        .where(F.col("steps") >= MIN_STEPS)
-        .select(
-            "source_file",
-            "location",
-            (F.col("longest_flat") + 1).alias("longest_flat_hours"),
-            F.col("largest").alias("largest_step"),
-            (F.col("total") / F.col("steps")).alias("mean_step"),
-        )
-    )
+    """Describe the steps between neighbouring valid temperatures of every document with enough.
 
+    An hour is flat if it equals both of its neighbours. A document's hours are unpacked and summed
+    up within one task, so only a row per document is shuffled.
+    """
 
-def _tally(*values: Column) -> Column:
-    names = ("steps", "total", "largest", "flat", "longest_flat")
-    return F.struct(*(value.alias(name) for name, value in zip(names, values)))
-
+    def temperature(shift: int) -> Column:
+        value = F.get("temperatures", F.col("pos") + shift)
+        return F.when(is_valid_temperature(value), value)
 
-def _add_step(tally: Column, step: Column) -> Column:
-    flat = F.when(step == 0, tally["flat"] + 1).otherwise(0)
-    return _tally(
-        tally["steps"] + step.isNotNull().cast("int"),
-        tally["total"] + F.coalesce(step, F.lit(0.0)),
-        F.greatest(tally["largest"], step),
-        flat,
-        F.greatest(tally["longest_flat"], flat),
+    step = F.col("step")
+    temperatures = F.col("raw_data.hourly.temperature_2m").alias("temperatures")
+    return (
+        bronze.select("source_file", "metadata.location", temperatures)
+        .select("*", F.posexplode("temperatures"))
+        .withColumn("step", F.abs(temperature(0) - temperature(-1)))
+        .groupBy("source_file", "location")
+        .agg(
+            F.count(step).alias("steps"),
+            F.count_if((step == 0) & (temperature(0) == temperature(1))).alias("flat_hours"),
+            F.max(step).alias("largest_step"),
+            F.avg(step).alias("mean_step"),
+        )
+        .where(F.col("steps") >= MIN_STEPS)
+        .drop("steps")
     )
 
 

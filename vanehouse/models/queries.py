@@ -14,7 +14,10 @@ TRAINING_ENDS = datetime(2025, 2, 15, tzinfo=UTC)
 def temperature_bias_correction(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """A linear correction of each location's forecast temperature, measured on later hours."""
+    """A linear correction of each location's forecast temperature, measured on later hours.
+
+    The correction is worth applying where ``corrected_rmse`` is below ``raw_rmse``.
+    """
     data = open_folder(spark, data_dir)
     return temperature.bias_corrections(data.silver_hourly, data.observed_hours, split)
 
@@ -22,7 +25,10 @@ def temperature_bias_correction(
 def forecast_error_bands(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """An 80 percent band around temperature forecasts per lead time, and its later coverage."""
+    """An 80 percent band around temperature forecasts per lead time, and its later coverage.
+
+    Adding the two offsets to a forecast gives its band. A coverage far from 0.8 calls for a refit.
+    """
     data = open_folder(spark, data_dir)
     pairs = temperature_pairs(data.spans, data.observed_hours)
     return temperature.error_bands(pairs, split)
@@ -37,17 +43,23 @@ def rain_probability_calibration(spark: SparkSession, data_dir: str) -> DataFram
 def rain_classifier(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """A model of observed rain trained on earlier hours, with its probability for later ones."""
+    """A model of observed rain trained on earlier hours, with its probability for later ones.
+
+    It improves on the stated probability by also weighing lead time, humidity and expected amount.
+    """
     data = open_folder(spark, data_dir)
     return rain.predict_later_hours(rain.examples(data.spans, data.observed_hours), split)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations grouped into four kinds of climate."""
+    """Locations grouped into four kinds of climate, by warmth, daily range and humidity."""
     return climates.cluster(climates.profiles(open_folder(spark, data_dir).gold_daily))
 
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored against the normal ones, flagging the stuck, spiked and erratic."""
+    """Every document scored against the normal ones, flagging the stuck, spiked and erratic.
+
+    Such documents pass the range checks and so reach gold unnoticed.
+    """
     documents = open_folder(spark, data_dir).bronze
     return oddities.flag_unusual(oddities.step_statistics(documents))

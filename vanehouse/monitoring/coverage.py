@@ -1,9 +1,13 @@
-"""Whether every location's documents keep reaching bronze."""
+"""Whether every location's documents keep reaching the layers, in time and under its own name."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.functions.times import fetch_date
+from vanehouse.functions.times import fetch_date, parse_instant
+from vanehouse.operators.histograms import nth_smallest, with_cumulative_counts
+from vanehouse.plans.warehouse import Warehouse
 
 
 def missing_stretches(bronze: DataFrame) -> DataFrame:
@@ -49,3 +53,68 @@ def freshness(bronze: DataFrame, locations: DataFrame, max_age_days: int = 1) ->
         .withColumn("status", status)
         .drop("is_listed")
     )
+
+
+def load_delays(bronze: DataFrame, late_from_hours: int = 24) -> DataFrame:
+    """How many whole hours each day's documents had waited between their fetch and their load.
+
+    Documents without a readable fetch time are left out. The quantiles are exact.
+    """
+    fetched_at = parse_instant(F.col("metadata.ingestion_timestamp"))
+    waited = F.timestamp_diff("HOUR", fetched_at, "load_timestamp").alias("waited")
+    histogram = bronze.groupBy(F.to_date("load_timestamp").alias("load_date"), waited).count()
+    late = F.when(F.col("waited") >= late_from_hours, F.col("count")).otherwise(0)
+    return (
+        with_cumulative_counts(histogram.dropna(), ["load_date"], "waited")
+        .groupBy("load_date")
+        .agg(
+            F.sum("count").alias("documents"),
+            F.sum(late).alias("late_documents"),
+            nth_smallest("waited", F.col("total") / 2).alias("median_hours"),
+            nth_smallest("waited", F.col("total") * 95 / 100).alias("p95_hours"),
+            F.max("waited").alias("max_hours"),
+        )
+    )
+
+
+def unlisted_names(bronze: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """The names in documents and readings that aren't configured, and what each probably means.
+
+    That is the configured name which differs only in case or in the spaces around it.
+    """
+    spelling = F.lower(F.trim("location")).alias("spelling")
+    configured = locations.groupBy(spelling).agg(F.min("location").alias("probably_means"))
+    is_document = F.col("is_document")
+    return (
+        bronze.select("metadata.location", F.lit(True).alias("is_document"))
+        .union(readings.select("location", F.lit(False)))
+        .dropna()
+        .groupBy("location")
+        .agg(F.count_if(is_document).alias("documents"), F.count_if(~is_document).alias("readings"))
+        .join(locations, "location", "left_anti")
+        .select("*", spelling)
+        .join(configured, "spelling", "left")
+        .select("location", "probably_means", "documents", "readings")
+    )
+
+
+def rows_per_location(warehouse: Warehouse) -> DataFrame:
+    """Each location's number of rows in the five layers, and its newest fetch in hourly silver."""
+    hours = warehouse.silver_hourly.read()
+    layers = {
+        "bronze_rows": warehouse.bronze.read().select("metadata.location"),
+        "silver_hourly_rows": hours.select("location", "ingestion_timestamp"),
+        "silver_daily_rows": warehouse.silver_daily.read().select("location"),
+        "gold_daily_rows": warehouse.gold_daily.read().select("location"),
+        "gold_weekly_rows": warehouse.gold_weekly.read().select("location"),
+    }
+    tagged = (rows.withColumn("layer", F.lit(name)) for name, rows in layers.items())
+    return (
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+        .where(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(
+            *(F.count_if(F.col("layer") == name).alias(name) for name in layers),
+            F.max("ingestion_timestamp").alias("newest_ingestion"),
+        )
+    )

@@ -32,6 +32,23 @@ def daily_outcomes(entries: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("attempts") / day_total)
 
 
+def missed_days(entries: DataFrame) -> DataFrame:
+    """The days on which a location was asked for and no collector got an answer."""
+    last = F.struct("logged_at", "log_file", "line_no")
+    return (
+        entries.dropna(subset="location")
+        .groupBy("location", F.to_date("logged_at").alias("log_date"))
+        .agg(
+            F.bool_or("success").alias("is_covered"),
+            F.count("*").alias("attempts"),
+            F.max("logged_at").alias("last_attempt_at"),
+            F.max_by("error_message", last).alias("last_error"),
+        )
+        .where(~F.col("is_covered"))
+        .drop("is_covered")
+    )
+
+
 def outages(entries: DataFrame, min_failures: int = 2) -> DataFrame:
     """Find each collector's runs of failed fetches for a location, and the success that ended them.
 

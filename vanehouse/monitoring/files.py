@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.operators.joins import as_lookup
+from vanehouse.operators.joins import as_lookup, measured
+from vanehouse.session import materialize
+
+# In JSON, a string to pass over, or the number -0.0, which equals 0.0 but isn't written like it.
+_MINUS_ZERO = r'("(?:[^"\\]++|\\.)*+")|-(0\.0)(?!\d)'
 
 
 def not_yet_loaded(landed: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -61,23 +65,31 @@ def lineage_sample(bronze: DataFrame, count: int = 5) -> DataFrame:
 def copies(bronze: DataFrame) -> DataFrame:
     """Documents that equal an earlier one in every value, each with that original.
 
-    A hash finds the few candidates, so payloads are shuffled only for them; whole contents then
-    decide. A large group of copies is reduced before the shuffle and joined to one row.
+    Contents are compared by their SHA-256 digest, so payloads are read once and never shuffled. A
+    large group of copies is reduced before the shuffle and joined to one row.
     """
-    documents = bronze.dropna(subset=["metadata", "raw_data"]).select(
-        "source_file",
-        "load_timestamp",
-        F.xxhash64("metadata", "raw_data").alias("digest"),
-        F.struct("metadata", "raw_data").alias("content"),
+    content = F.regexp_replace(F.to_json(F.struct("metadata", "raw_data")), _MINUS_ZERO, "$1$2")
+    documents = materialize(
+        _possible_copies(bronze)
+        .dropna(subset=["metadata", "raw_data"])
+        .select("source_file", "load_timestamp", F.sha2(content, 256).alias("digest"))
     )
-    shared = documents.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    candidates = documents.join(as_lookup(shared), "digest", "left_semi")
-    originals = candidates.groupBy("digest", "content").agg(
-        F.min_by("source_file", F.struct("load_timestamp", "source_file")).alias("original_file"),
-        F.count("*").alias("group_size"),
+    first = F.min_by("source_file", F.struct("load_timestamp", "source_file"))
+    originals = (
+        documents.groupBy("digest")
+        .agg(first.alias("original_file"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
     )
     return (
-        candidates.join(as_lookup(originals), ["digest", "content"])
+        documents.join(as_lookup(originals), "digest")
         .where(F.col("source_file") != F.col("original_file"))
         .select("source_file", "load_timestamp", "original_file", "group_size")
     )
+
+
+def _possible_copies(bronze: DataFrame) -> DataFrame:
+    # A digest is dear, and only documents that share their metadata can be equal. Ruling out the
+    # others is worth a broadcast, but not a shuffle of the payloads.
+    labelled = bronze.withColumn("label", F.xxhash64("metadata"))
+    shared, is_small = measured(labelled.groupBy("label").count().where("count > 1").drop("count"))
+    return labelled.join(F.broadcast(shared), "label", "left_semi") if is_small else bronze

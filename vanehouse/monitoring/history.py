@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_valid_temperature
 from vanehouse.layers import spans
-from vanehouse.layers.series import DAILY, DAY, HOURLY, daily_reports
+from vanehouse.layers.series import DAILY, DAY, HOURLY
 from vanehouse.operators.versions import winners_over_time
 
 RESTATED_MEASURES = ("avg_temperature", "max_temperature", "total_precipitation")
@@ -56,7 +56,7 @@ def row_counts_by_load(bronze: DataFrame) -> DataFrame:
     """
     documents = bronze.selectExpr("to_date(load_timestamp) AS load_date", "1 AS files")
     days = (
-        daily_reports(bronze)
+        spans.daily_reports(bronze)
         .groupBy(*DAILY.keys)
         .agg(F.min("load_date").alias("load_date"))
         .select("load_date", F.lit(1).alias("days"))

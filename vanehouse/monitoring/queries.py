@@ -1,4 +1,4 @@
-"""The monitoring jobs, each run on a folder of input tables."""
+"""The monitoring jobs, each run on an installation or on a folder of input tables."""
 
 from datetime import UTC, datetime
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vanehouse.data_folder import open_folder
 from vanehouse.layers.bronze import split_at
 from vanehouse.layers.gold import daily_summaries
-from vanehouse.layers.silver import latest_hours
+from vanehouse.layers.series import HOURLY
+from vanehouse.layers.silver import latest
 from vanehouse.layers.spans import reports
 from vanehouse.monitoring import capacity, coverage, fetches, files, history, quality
 from vanehouse.sources import audit_log
@@ -17,25 +18,45 @@ LAST_PUBLISHED = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempts per day by outcome and kind of error."""
+    """Attempts per day by outcome and kind of error.
+
+    The kind tells whose problem it is: the network's, the service's or the storage's.
+    """
     return fetches.daily_outcomes(audit_log.entries(open_folder(spark, data_dir).audit_lines))
 
 
 def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive failed fetches per collector and location, and when each recovered."""
+    """Runs of consecutive failed fetches per collector and location, and when each recovered.
+
+    A single failure is no outage. One without ``recovered_at`` is still going on.
+    """
     return fetches.outages(audit_log.entries(open_folder(spark, data_dir).audit_lines))
 
 
+def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations and days for which every attempt of every collector failed.
+
+    A forecast can't be fetched afterwards, so today's rows are the list to retry before midnight.
+    """
+    return fetches.missed_days(audit_log.entries(open_folder(spark, data_dir).audit_lines))
+
+
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit log against the landing folder and bronze: lost, waiting and unlogged files."""
+    """The audit log against the landing folder and bronze: lost, waiting and unlogged files.
+
+    There is a row per path that any of the three knows. One that only the log knows is lost.
+    """
     data = open_folder(spark, data_dir)
-    return files.reconcile(audit_log.entries(data.audit_lines), data.landing_files, data.bronze)
+    return files.reconcile(audit_log.entries(data.audit_lines), data.landing_listing, data.bronze)
 
 
 def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files whose content hasn't reached bronze."""
+    """Landed files whose content hasn't reached bronze.
+
+    The next load tries the ``new`` ones. It skips the ``relanded`` ones, whose path it knows.
+    """
     data = open_folder(spark, data_dir)
-    return files.not_yet_loaded(data.landing_files, data.bronze)
+    return files.not_yet_loaded(data.landing_listing, data.bronze)
 
 
 def bronze_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,31 +65,64 @@ def bronze_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents loaded again under another path, which the merge on the path can't see."""
+    """Documents loaded again under another path, which the merge on the path can't see.
+
+    Each copy names the document that was loaded first. Copies don't harm silver, but they count
+    again in every statistic over the revision history.
+    """
     return files.copies(open_folder(spark, data_dir).bronze)
 
 
 def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days for which bronze has no document of a location."""
+    """The stretches of days for which bronze has no document of a location.
+
+    During a gap silver holds older forecasts, and after six days it holds none.
+    """
     return coverage.missing_stretches(open_folder(spark, data_dir).bronze)
 
 
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's documents waited between their fetch and their load.
+
+    A late file overwrites newer days in daily silver and makes a merge rewrite older partitions.
+    """
+    return coverage.load_delays(open_folder(spark, data_dir).bronze)
+
+
 def location_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which locations are fresh, stale or never loaded, and which loaded names aren't listed."""
+    """Which locations are fresh, stale or never loaded, and which loaded names aren't listed.
+
+    A location is stale once it is more than a day behind the table's last load.
+    """
     data = open_folder(spark, data_dir)
     return coverage.freshness(data.bronze, data.locations)
 
 
+def misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted names in documents and readings, each with the configured name that it resembles.
+
+    Names match as exact text, so a variant splits a location's history until its sender is fixed.
+    """
+    data = open_folder(spark, data_dir)
+    return coverage.unlisted_names(data.bronze, data.readings, data.locations)
+
+
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the pass rates of five expectations on each day's hourly values."""
+    """Store and return the pass rates of five expectations on each day's hourly values.
+
+    Superseded reports count too, so a bad load stays visible after later ones have covered it.
+    """
     data = open_folder(spark, data_dir)
     table = work_table(spark, quality.EXPECTATION_RESULTS)
-    table.merge(quality.check_expectations(reports(data.spans), data.weather_codes)).upsert()
+    table.replace(quality.check_expectations(reports(data.spans), data.weather_codes))
     return table.rows()
 
 
 def daily_hourly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's own daily figures against those summarised from its hours."""
+    """The service's own daily figures against those summarised from its hours.
+
+    They differ where hours were invalid, or where the two tables took different documents.
+    """
     data = open_folder(spark, data_dir)
     return quality.compare_series(data.gold_daily, data.silver_daily)
 
@@ -76,30 +130,42 @@ def daily_hourly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_restatements(
     spark: SparkSession, data_dir: str, since: datetime = LAST_PUBLISHED
 ) -> DataFrame:
-    """The daily summaries that the loads since a moment have added, removed or changed."""
+    """The daily summaries that the loads since a moment have added, removed or changed.
+
+    Old and new values stand side by side, for those who have already used the old ones.
+    """
     data = open_folder(spark, data_dir)
-    published = daily_summaries(latest_hours(split_at(data.bronze, since)[0]))
-    return history.restatements(published, data.gold_daily)
+    known_then, _ = split_at(data.bronze, since)
+    return history.restatements(daily_summaries(latest(known_then, HOURLY)), data.gold_daily)
 
 
 def layer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows bronze, silver and gold held after each day's load."""
+    """How many rows bronze, silver and gold held after each day's load.
+
+    A location that is fetched daily adds 24 hours and one day per load; anything else stands out.
+    """
     return history.row_counts_by_load(open_folder(spark, data_dir).bronze)
 
 
 def superseded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many silver rows each document still supplies, and which could be archived."""
+    """How many silver rows each document still supplies, and which could be archived.
+
+    Silver would be the same without the superseded ones. Snapshots of the past would not.
+    """
     data = open_folder(spark, data_dir)
     return history.rows_supplied(data.bronze, data.silver_hourly, data.silver_daily)
 
 
 def approx_distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from stored daily sketches how many location-hours a day's or week's loads touch."""
+    """Estimate from stored daily sketches how many location-hours a day's or week's loads touch.
+
+    That is the size of the source of a daily or a weekly silver merge.
+    """
     table = work_table(spark, capacity.HOUR_SKETCHES)
-    table.merge(capacity.sketch_hours(reports(open_folder(spark, data_dir).spans))).upsert()
+    table.replace(capacity.sketch_hours(reports(open_folder(spark, data_dir).spans)))
     return capacity.hours_touched(table.read())
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations that are polled far more often than the rest."""
+    """The locations that are polled far more often than the rest: the hot keys of any join."""
     return capacity.busiest_locations(open_folder(spark, data_dir).readings)

@@ -5,54 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.operators.joins import as_lookup
+from vanehouse.operators.tiles import in_tiles
 
-SHARD_SIZE = 256
+TILE_ROWS = 512
 
 
-def _index(coordinate: Column, width: Column) -> Column:
-    return F.floor(coordinate / width)
+def cell_of(coordinates: Sequence[Column], width: float) -> Column:
+    """The name of the cell that holds a point, in the grid of cubes of the given width."""
+    return F.concat_ws(" ", *(F.floor(coordinate / width) for coordinate in coordinates))
 
 
-def _cell(width: Column, indexes: Sequence[Column]) -> Column:
-    named = (index.alias(f"axis_{axis}") for axis, index in enumerate(indexes))
-    return F.struct(width.alias("width"), *named)
-
-
-def cell_of(coordinates: Sequence[Column], width: Column) -> Column:
-    """The cell that holds a point, in the grid of cubes of the given width."""
-    return _cell(width, [_index(coordinate, width) for coordinate in coordinates])
-
-
-def with_cells_in_reach(
-    points: DataFrame, coordinates: Sequence[Column], width: Column, reach: Column
-) -> DataFrame:
-    """Repeat each point for every ``cell`` that could hold another point within ``reach``."""
-    indexes = [f"_index_{axis}" for axis in range(len(coordinates))]
-    for index, coordinate in zip(indexes, coordinates):
-        span = F.sequence(_index(coordinate - reach, width), _index(coordinate + reach, width))
-        points = points.withColumn(index, F.explode(span))
-    return points.withColumn("cell", _cell(width, [F.col(it) for it in indexes])).drop(*indexes)
-
-
-def join_on_cell(
-    visitors: DataFrame, residents: DataFrame, shard_size: int = SHARD_SIZE
+def adjacent_pairs(
+    points: DataFrame, coordinates: Sequence[Column], width: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Pair each visitor with the residents of its ``cell``.
+    """Pair each point with those in its own and the adjoining cells, as a struct ``near``.
 
-    A crowded cell is salted: its residents are dealt into shards of about ``shard_size`` and its
-    visitors call on every shard, so that the cell's work spreads over the cluster.
+    Among them are all points within ``width`` of it, and the point itself.
     """
-    crowded = as_lookup(
-        residents.groupBy("cell")
-        .agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
-        .where(F.col("_shards") > 1)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
-    home = F.pmod(F.xxhash64(*residents.columns), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    residents = residents.join(crowded, "cell", "left").withColumn("_shard", home)
-    visitors = visitors.join(crowded, "cell", "left").withColumn("_shard", every_shard)
-    return visitors.join(residents.hint("merge"), ["cell", "_shard"]).drop(
-        "cell", "_shard", "_shards"
+    residents = points.select(
+        F.struct("*").alias("near"), cell_of(coordinates, width).alias("cell")
     )
+    visitors = points
+    indexes = [f"_index_{axis}" for axis in range(len(coordinates))]
+    for index, coordinate in zip(indexes, coordinates):
+        own = F.floor(coordinate / width)
+        visitors = visitors.withColumn(index, F.explode(F.sequence(own - 1, own + 1)))
+    visitors = visitors.select(*points.columns, F.concat_ws(" ", *indexes).alias("cell"))
+    visitors, residents = in_tiles(visitors, residents, "cell", tile_rows)
+    return visitors.join(residents.hint("merge"), "tile").drop("tile")

@@ -18,9 +18,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     the broadcast limit it is broadcast. Beyond it the join is a sort-merge with both sides straight
     from a shuffle, the only shape in which adaptive execution splits a hot key over many tasks.
     """
+    stored, is_small = measured(rows)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the rows, and say whether their size in bytes is within the broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     stored, size = materialize_with(rows, F.sum(_bytes(F.struct("*"), rows.schema)))
-    return stored.hint("broadcast" if (size or 0) <= limit else "merge")
+    return stored, (size or 0) <= limit
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

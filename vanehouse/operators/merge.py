@@ -73,4 +73,4 @@ def merge_actions(
 
 def with_actions(merged: DataFrame, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label merged rows with their :func:`merge_actions`; the others were ``untouched``."""
-    return merged.join(actions.hint("merge"), list(keys), "left").fillna({"action": "untouched"})
+    return merged.join(actions, list(keys), "left").fillna({"action": "untouched"})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
 from vanehouse.layers.bronze import last_load, with_lineage
+from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.merge import unmatched
 from vanehouse.plans.warehouse import Warehouse
 from vanehouse.sources import files, landing
@@ -23,7 +24,8 @@ def load_folder(
     warehouse: Warehouse, root: str, run_time: datetime | None = None, suffix: str = landing.SUFFIX
 ) -> int:
     """Load the new files of a landing folder, opening no others. Returns bronze's row count."""
-    unseen = _unseen(warehouse, landing.list_folder(warehouse.spark, root, suffix))
+    listed = landing.list_folder(warehouse.spark, root, suffix)
+    unseen = unmatched(listed, _loaded_paths(warehouse), ["file_path"])
     _store(warehouse, files.read_files(unseen, root), next_load_time(warehouse, run_time))
     rows = warehouse.bronze.read().count()
     _LOGGER.info("Bronze holds %d documents", rows)
@@ -31,8 +33,15 @@ def load_folder(
 
 
 def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:
-    """Load the new ones among landing files that are given as rows."""
-    _store(warehouse, _unseen(warehouse, landed), load_time)
+    """Load the new ones among landing files that are given as rows.
+
+    Their paths are looked up first, so a small batch shuffles neither its contents nor bronze.
+    """
+    if warehouse.bronze.partitions():
+        paths = as_lookup(landed.select("file_path"))
+        known = as_lookup(_loaded_paths(warehouse).join(paths, "file_path", "left_semi"))
+        landed = landed.join(known, "file_path", "left_anti")
+    _store(warehouse, landed, load_time)
 
 
 def latest_load(warehouse: Warehouse) -> datetime | None:
@@ -61,9 +70,8 @@ def contents(warehouse: Warehouse, new_after: datetime | None) -> DataFrame:
     )
 
 
-def _unseen(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    loaded = warehouse.bronze.read().withColumnRenamed("source_file", "file_path")
-    return unmatched(landed, loaded, ["file_path"])
+def _loaded_paths(warehouse: Warehouse) -> DataFrame:
+    return warehouse.bronze.read().select(F.col("source_file").alias("file_path"))
 
 
 def _store(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from vanehouse.functions.times import instant
-from vanehouse.layers import spans
 from vanehouse.layers.bronze import loaded_between
 from vanehouse.layers.gold import daily_measures, daily_summaries, label_days, weekly_summaries
 from vanehouse.layers.series import HOURLY
@@ -46,15 +45,19 @@ def revise(warehouse: Warehouse, weeks: Collection[str], run_time: datetime | No
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> bool:
-    """Bring gold up to the loads that hourly silver has taken in; say whether it was behind."""
-    done, due = warehouse.progress(STAGE), warehouse.progress(silver.stage_name(HOURLY))
+def catch_up(warehouse: Warehouse, run_time: datetime | None = None, full: bool = False) -> bool:
+    """Bring gold up to the loads that hourly silver has taken in; say whether it was behind.
+
+    Only the weeks in which those loads won an hour are summarised again, or with ``full`` all.
+    """
+    done = None if full else warehouse.progress(STAGE)
+    due = warehouse.progress(silver.stage_name(HOURLY))
     if due is None or done == due:
         return False
-    if done is None:
-        rebuild(warehouse, run_time)
-    else:
-        documents = loaded_between(warehouse.bronze.read(), after=done, through=due)
-        revise(warehouse, warehouse.silver_hourly.partitions_of(spans.cut(documents)), run_time)
-    warehouse.record_progress(STAGE, due)
+    hourly = warehouse.silver_hourly
+    with warehouse.advancing(STAGE, due):
+        if done is None:
+            rebuild(warehouse, run_time)
+        else:
+            revise(warehouse, hourly.partitions_of(loaded_between(hourly.read(), done)), run_time)
     return True

@@ -5,7 +5,7 @@ the remedy is therefore always the same: run the pipeline again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from vanehouse.sources.tables import Table
 
 _LOGGER = logging.getLogger(__name__)
 
+REFRESH_STAGES = ("bronze", silver.stage_name(HOURLY), silver.stage_name(DAILY), gold.STAGE)
+
 Stages = dict[str, Callable[[], object]]
 StageHook = Callable[[str], None]
 """Told each stage's name just before it starts. By raising, it stops the run there."""
@@ -73,8 +75,14 @@ def refresh(
     landed: str | DataFrame | None = None,
     run_time: datetime | None = None,
     on_stage: StageHook | None = None,
+    only: Collection[str] = REFRESH_STAGES,
+    full: bool = False,
 ) -> None:
-    """Load what is new in ``landed``, a folder or files as rows, and update every layer."""
+    """Load what is new in ``landed``, a folder or files as rows, and update every layer.
+
+    A scheduler that gives each stage a task of its own names it in ``only``. With ``full``, silver
+    and gold go through all of bronze again instead of just the new loads.
+    """
     run_time = run_time or datetime.now(UTC)
 
     def load() -> None:
@@ -83,17 +91,18 @@ def refresh(
         elif landed is not None:
             bronze.load_files(warehouse, landed, bronze.next_load_time(warehouse, run_time))
 
-    _run_stages({"bronze": load} | _layer_stages(warehouse, run_time), on_stage)
+    stages = {"bronze": load} | _layer_stages(warehouse, run_time, full)
+    _run_stages({name: stage for name, stage in stages.items() if name in only}, on_stage)
 
 
-def _layer_stages(warehouse: Warehouse, run_time: datetime) -> Stages:
+def _layer_stages(warehouse: Warehouse, run_time: datetime, full: bool = False) -> Stages:
     def update(series: Series) -> None:
-        silver.pending(warehouse, series, warehouse.bronze.read(), run_time).commit()
+        silver.catch_up(warehouse, series, warehouse.bronze.read(), run_time, full)
 
     return {
         silver.stage_name(HOURLY): lambda: update(HOURLY),
         silver.stage_name(DAILY): lambda: update(DAILY),
-        gold.STAGE: lambda: gold.catch_up(warehouse, run_time),
+        gold.STAGE: lambda: gold.catch_up(warehouse, run_time, full),
     }
 
 

@@ -1,22 +1,25 @@
-"""The batch jobs, each run on a folder of input tables and into a warehouse of its own."""
+"""The batch jobs, each run on a folder of input tables and into a warehouse of its own.
+
+None of them changes the folder that it reads. They are the way to try a job, or a different date,
+before :mod:`vanehouse.cli` runs the same code on an installation.
+"""
 
 import uuid
 from contextlib import suppress
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse.data_folder import open_folder
 from vanehouse.layers import spans
-from vanehouse.layers.bronze import split_at
-from vanehouse.layers.rejects import rejects
+from vanehouse.layers.bronze import last_load, split_at
 from vanehouse.layers.series import DAILY, HOURLY, Series
-from vanehouse.layers.silver import hours_as_of
+from vanehouse.layers.silver import hours_as_of, latest, rejects
+from vanehouse.monitoring.coverage import rows_per_location
 from vanehouse.operators.merge import with_actions
 from vanehouse.plans import bronze, gold, ingestion, pipeline, silver
-from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
+from vanehouse.plans.warehouse import Folders, TableNames, Warehouse, work_warehouse
 from vanehouse.schemas import GOLD_DAILY, GOLD_WEEKLY, REJECTS, SILVER_DAILY, SILVER_HOURLY
 from vanehouse.session import work_folder
 from vanehouse.sources import audit_log, landing
@@ -28,16 +31,11 @@ BACKFILL_FIRST = date(2025, 1, 25)
 BACKFILL_LAST = date(2025, 2, 3)
 
 
-def new_warehouse(spark: SparkSession, documents: DataFrame | None = None) -> Warehouse:
-    """A warehouse in a fresh work folder, with bronze holding ``documents`` if they are given."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    if documents is not None:
-        warehouse.bronze.append(documents)
-    return warehouse
-
-
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every response, land the good ones, log all attempts and return the stored log."""
+    """Check every response, land the good ones, log all attempts and return the stored log.
+
+    The log has a row per attempt: a success names its document and a failure gives its reason.
+    """
     folders = Folders.under(work_folder(spark, "ingestion"))
     log = Table(spark, folders.audit_log, audit_log.LOG)
     ingestion.ingest(open_folder(spark, data_dir).responses, folders.landing, log)
@@ -45,9 +43,12 @@ def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files that bronze doesn't hold yet and outline the table afterwards."""
+    """Load the landed files that bronze doesn't hold yet and outline the table afterwards.
+
+    There is a row per stored document, and ``is_new`` marks those of this load.
+    """
     data = open_folder(spark, data_dir)
-    warehouse, root = new_warehouse(spark, data.bronze), work_folder(spark, "landing")
+    warehouse, root = work_warehouse(spark, data.bronze), work_folder(spark, "landing")
     landing.restore(data.landing_files, root)
     previous_load = bronze.latest_load(warehouse)
     bronze.load_folder(warehouse, root, suffix="")
@@ -55,39 +56,54 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest forecast per location and hour, flagged, and return the stored table."""
-    stored = _build_silver(spark, open_folder(spark, data_dir).bronze, HOURLY)
+    """Upsert the newest forecast per location and hour, flagged, and return the stored table.
+
+    Each hour is forecast on up to seven days. The latest fetch is the best informed, so it wins.
+    """
+    stored = _build_silver(spark, data_dir, HOURLY)
     return stored.select(*SILVER_HOURLY.names, "silver_processing_timestamp")
 
 
 def silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the last loaded forecast per location and day, and return the stored table."""
-    stored = _build_silver(spark, open_folder(spark, data_dir).bronze, DAILY)
+    """Upsert the last loaded forecast per location and day, and return the stored table.
+
+    These are the service's own daily figures. Unlike an hour, a day goes to the latest load.
+    """
+    stored = _build_silver(spark, data_dir, DAILY)
     return stored.select(*SILVER_DAILY.names, "silver_processing_timestamp")
 
 
-def _build_silver(spark: SparkSession, documents: DataFrame, of: Series) -> DataFrame:
-    warehouse = new_warehouse(spark)
-    silver.Update(warehouse, of, documents).apply()
-    return warehouse.silver(of).read()
+def _build_silver(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
+    warehouse = work_warehouse(spark)
+    silver.Update(warehouse, series, open_folder(spark, data_dir).bronze).apply()
+    return warehouse.silver(series).read()
 
 
 def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each location's days, with trends, bands and flags, and return the stored table."""
-    warehouse = new_warehouse(spark)
+    """Summarise each location's days, with trends, bands and flags, and return the stored table.
+
+    Only hours with a valid temperature count, so a day without any has no row.
+    """
+    warehouse = work_warehouse(spark)
     gold.store_daily(warehouse, open_folder(spark, data_dir).gold_daily)
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names, "gold_processing_timestamp")
 
 
 def gold_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the daily summaries up to weeks, and return the stored table."""
-    warehouse = new_warehouse(spark)
+    """Roll the daily summaries up to weeks, and return the stored table.
+
+    Weeks start on Monday and are cut at New Year, so that they add up to calendar years.
+    """
+    warehouse = work_warehouse(spark)
     gold.store_weekly(warehouse, open_folder(spark, data_dir).gold_daily)
     return warehouse.gold_weekly.read().select(*GOLD_WEEKLY.names)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage on a new installation, from the responses on, and return daily gold."""
+    """Run every stage on a new installation, from the responses on, and return daily gold.
+
+    The run creates its folders, its catalog schema and its tables as it goes.
+    """
     warehouse = pipeline.run(
         open_folder(spark, data_dir).responses,
         Folders.under(work_folder(spark, "installation")),
@@ -97,18 +113,24 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the landed files through an existing warehouse, and return daily gold."""
+    """Carry the landed files through an existing warehouse, and return daily gold.
+
+    The refresh reads only the new documents, yet leaves what a rebuild from scratch would.
+    """
     data = open_folder(spark, data_dir)
-    warehouse = new_warehouse(spark, data.bronze)
+    warehouse = work_warehouse(spark, data.bronze)
     pipeline.refresh(warehouse)
     pipeline.refresh(warehouse, data.landing_files)
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names)
 
 
 def resume_failed_run(spark: SparkSession, data_dir: str, stop: str = "silver_daily") -> DataFrame:
-    """Stop a refresh before a stage, run it again, and count each location's rows per layer."""
+    """Stop a refresh before a stage, run it again, and count each location's rows per layer.
+
+    This is a recovery drill: wherever the run stops, the counts must be those of an unbroken one.
+    """
     data = open_folder(spark, data_dir)
-    warehouse = new_warehouse(spark, data.bronze)
+    warehouse = work_warehouse(spark, data.bronze)
     pipeline.refresh(warehouse)
     with suppress(pipeline.RunStopped):
         pipeline.refresh(warehouse, data.landing_files, on_stage=pipeline.stop_before(stop))
@@ -117,31 +139,11 @@ def resume_failed_run(spark: SparkSession, data_dir: str, stop: str = "silver_da
     return rows_per_location(reopened)
 
 
-def rows_per_location(warehouse: Warehouse) -> DataFrame:
-    """Each location's number of rows in the five layers, and its newest fetch in hourly silver."""
-    layers = {
-        "bronze_rows": warehouse.bronze.read().select("metadata.location"),
-        "silver_hourly_rows": warehouse.silver_hourly.read().select(
-            "location", "ingestion_timestamp"
-        ),
-        "silver_daily_rows": warehouse.silver_daily.read().select("location"),
-        "gold_daily_rows": warehouse.gold_daily.read().select("location"),
-        "gold_weekly_rows": warehouse.gold_weekly.read().select("location"),
-    }
-    tagged = (rows.withColumn("layer", F.lit(name)) for name, rows in layers.items())
-    return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-        .where(F.col("location").isNotNull())
-        .groupBy("location")
-        .agg(
-            *(F.count_if(F.col("layer") == name).alias(name) for name in layers),
-            F.max("ingestion_timestamp").alias("newest_ingestion"),
-        )
-    )
-
-
 def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hourly forecast ever loaded, with its lead time: the full revision history."""
+    """Every hourly forecast ever loaded, with its lead time: the full revision history.
+
+    There is a row per document and position. ``lead_days`` runs from the fetch date to the hour's.
+    """
     return spans.reports(open_folder(spark, data_dir).spans).select(
         "source_file",
         "position",
@@ -154,9 +156,12 @@ def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every series and position that can't become a silver row, and return them."""
+    """Quarantine every series and position that can't become a silver row, and return them.
+
+    With the reports they account for all of bronze, so nothing is lost without a trace.
+    """
     documents = open_folder(spark, data_dir).bronze
-    table = new_warehouse(spark).rejects
+    table = work_warehouse(spark).rejects
     table.merge(rejects(documents, HOURLY).union(rejects(documents, DAILY))).insert_new()
     return table.read().select(*REJECTS.names)
 
@@ -164,41 +169,50 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert_hourly(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
-    """Upsert the hours loaded since a moment, unconditionally, and label what happened to each."""
-    merged = _upsert_since(spark, open_folder(spark, data_dir).bronze, HOURLY, since)
-    return merged.select(*SILVER_HOURLY.names, "action")
+    """Upsert the hours loaded since a moment, unconditionally, and label what happened to each.
+
+    The batch wins even with an older fetch, which suits a deliberate correction. Each stored hour
+    comes back as ``inserted``, ``updated`` or ``untouched``.
+    """
+    return _upsert_since(spark, data_dir, HOURLY, since).select(*SILVER_HOURLY.names, "action")
 
 
 def merge_upsert_daily(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
-    """Upsert the days loaded since a moment, unconditionally, and label what happened to each."""
-    merged = _upsert_since(spark, open_folder(spark, data_dir).bronze, DAILY, since)
-    return merged.select(*SILVER_DAILY.names, "action")
+    """Upsert the days loaded since a moment, unconditionally, and label what happened to each.
 
+    Each stored day comes back as ``inserted``, ``updated`` or ``untouched``.
+    """
+    return _upsert_since(spark, data_dir, DAILY, since).select(*SILVER_DAILY.names, "action")
 
-def _upsert_since(
-    spark: SparkSession, documents: DataFrame, of: Series, since: datetime
-) -> DataFrame:
-    earlier, later = split_at(documents, since)
-    table = new_warehouse(spark).silver(of)
-    table.replace(silver.stamped_rows(earlier, of))
-    merge = table.merge(silver.stamped_rows(later, of))
+
+def _upsert_since(spark: SparkSession, data_dir: str, series: Series, since: datetime) -> DataFrame:
+    earlier, later = split_at(open_folder(spark, data_dir).bronze, since)
+    table = work_warehouse(spark).silver(series)
+    table.replace(silver.stamped(latest(earlier, series)))
+    merge = table.merge(silver.stamped(latest(later, series)))
     actions = merge.actions()
     merge.upsert()
-    return with_actions(table.read(), actions, of.keys)
+    return with_actions(table.read(), actions, series.keys)
 
 
 def merge_hourly_guarded(
     spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE
 ) -> DataFrame:
-    """Catch hourly silver up with the loads since its last run; late old forecasts are stale."""
+    """Catch hourly silver up with the loads since its last run; late old forecasts are stale.
+
+    This is the merge of the daily run. An hour that it left alone because the batch had only an
+    older fetch comes back as ``stale``, the others as ``inserted``, ``updated`` or ``untouched``.
+    """
     documents = open_folder(spark, data_dir).bronze
-    warehouse = new_warehouse(spark)
-    silver.pending(warehouse, HOURLY, split_at(documents, since)[0]).commit()
-    update = silver.pending(warehouse, HOURLY, documents)
+    warehouse = work_warehouse(spark)
+    silver.catch_up(warehouse, HOURLY, split_at(documents, since)[0])
+    batch = silver.pending(warehouse, HOURLY, documents)
+    update = silver.Update(warehouse, HOURLY, batch)
     actions = update.actions()
-    update.commit()
+    if loaded_through := last_load(batch):
+        update.commit(loaded_through)
     merged = with_actions(warehouse.silver_hourly.read(), actions, HOURLY.keys)
     return merged.select(*SILVER_HOURLY.names, "action")
 
@@ -210,10 +224,14 @@ def backfill_date_range(
     last: date = BACKFILL_LAST,
     built_at: datetime = SNAPSHOT_MOMENT,
 ) -> DataFrame:
-    """Reprocess a range of dates in an hourly table built earlier, and leave the others alone."""
+    """Reprocess a range of dates in an hourly table built earlier, and leave the others alone.
+
+    The whole table comes back, with ``is_backfilled`` on the hours inside the range.
+    """
     documents = open_folder(spark, data_dir).bronze
-    warehouse = new_warehouse(spark)
-    warehouse.silver_hourly.replace(silver.stamped_rows(split_at(documents, built_at)[0], HOURLY))
+    warehouse = work_warehouse(spark)
+    known_then, _ = split_at(documents, built_at)
+    warehouse.silver_hourly.replace(silver.stamped(latest(known_then, HOURLY)))
     silver.backfill(warehouse, documents, first, last)
     is_backfilled = F.col("observation_date").between(first, last).alias("is_backfilled")
     return warehouse.silver_hourly.read().select(*SILVER_HOURLY.names, is_backfilled)
@@ -222,5 +240,8 @@ def backfill_date_range(
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT_MOMENT
 ) -> DataFrame:
-    """Hourly silver as it was known at a past moment."""
+    """Hourly silver as it was known at a past moment, to explain a figure published back then.
+
+    What was known goes by the load time: a file fetched earlier but loaded later doesn't count.
+    """
     return hours_as_of(open_folder(spark, data_dir).bronze, moment).select(*SILVER_HOURLY.names)

@@ -1,18 +1,17 @@
 """The silver jobs: keep the hourly and the daily table current with bronze."""
 
 from datetime import date, datetime, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
+from vanehouse.layers import spans
 from vanehouse.layers.bronze import last_load, loaded_between
-from vanehouse.layers.rejects import rejects
 from vanehouse.layers.series import HOURLY, Series
-from vanehouse.layers.silver import latest_days, latest_hours
+from vanehouse.layers.silver import latest, sift, winners
 from vanehouse.plans.warehouse import Warehouse
-from vanehouse.sources.tables import Merge
+from vanehouse.session import materialize_with
 
 
 def stage_name(series: Series) -> str:
@@ -20,19 +19,16 @@ def stage_name(series: Series) -> str:
     return f"silver_{series.name}"
 
 
-def stamped_rows(
-    documents: DataFrame, series: Series, run_time: datetime | None = None
-) -> DataFrame:
-    """The silver rows of some documents, ready to be stored."""
-    latest = latest_hours(documents) if series is HOURLY else latest_days(documents)
-    return latest.withColumn("silver_processing_timestamp", instant(run_time))
+def stamped(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Silver rows with the time of the run, ready to be stored."""
+    return rows.withColumn("silver_processing_timestamp", instant(run_time))
 
 
 class Update:
-    """Bronze documents on their way into one silver table.
+    """Bronze documents on their way into one silver table. They are read once, on creation.
 
     Documents may come in any order and more than once: an hour or a day only ever moves on to a
-    report that outranks the stored one.
+    report that outranks the stored one. ``partitions`` are those that the update will touch.
     """
 
     def __init__(
@@ -42,42 +38,51 @@ class Update:
         documents: DataFrame,
         run_time: datetime | None = None,
     ):
-        self.warehouse = warehouse
-        self.series = series
-        self.documents = documents
-        self.run_time = run_time
-
-    @cached_property
-    def merge(self) -> Merge:
-        """The merge of the documents' rows into the table."""
-        rows = stamped_rows(self.documents, self.series, self.run_time)
-        return self.warehouse.silver(self.series).merge(rows)
+        self._warehouse = warehouse
+        self._series = series
+        table = warehouse.silver(series)
+        self._sifted, (partitions, self._reject_count) = materialize_with(
+            sift(documents, series).withColumn(series.time_column, F.col("start")),
+            F.struct(table.layout.partitioning.values(), F.count_if(F.isnull("start"))),
+        )
+        self.partitions = set(partitions)
+        rows = stamped(winners(spans.usable(self._sifted), series), run_time)
+        self._merge = table.merge(rows, self.partitions)
 
     def actions(self) -> DataFrame:
         """Say for each key whether it is about to be ``inserted``, ``updated`` or is ``stale``."""
-        return self.merge.actions(self.series.precedence)
+        return self._merge.actions(self._series.precedence)
 
     def apply(self) -> None:
         """Set aside what is unusable in the documents and merge the rest."""
-        self.warehouse.rejects.merge(rejects(self.documents, self.series)).insert_new()
-        self.merge.keep_newest(self.series.precedence)
-
-    def commit(self) -> bool:
-        """:meth:`apply` the documents and record the progress. Says whether there were any."""
-        loaded_through = last_load(self.documents)
-        if loaded_through is None:
-            return False
-        self.apply()
-        self.warehouse.record_progress(stage_name(self.series), loaded_through)
-        return True
-
-
-def pending(
-    warehouse: Warehouse, series: Series, bronze: DataFrame, run_time: datetime | None = None
-) -> Update:
+        if self._reject_count:
+            self._warehouse.rejects.merge(spans.rejected(self._sifted, self._series)).insert_new()
+        self._merge.keep_newest(self._series.precedence)
+
+    def commit(self, loaded_through: datetime) -> None:
+        """:meth:`apply` the documents and record that the table has all loads up to that time."""
+        with self._warehouse.advancing(stage_name(self._series), loaded_through):
+            self.apply()
+
+
+def pending(warehouse: Warehouse, series: Series, bronze: DataFrame) -> DataFrame:
     """The documents that were loaded since a silver table's last commit."""
-    documents = loaded_between(bronze, after=warehouse.progress(stage_name(series)))
-    return Update(warehouse, series, documents, run_time)
+    return loaded_between(bronze, after=warehouse.progress(stage_name(series)))
+
+
+def catch_up(
+    warehouse: Warehouse,
+    series: Series,
+    bronze: DataFrame,
+    run_time: datetime | None = None,
+    full: bool = False,
+) -> bool:
+    """Merge the :func:`pending` documents, or with ``full`` all, and say whether there were any."""
+    documents = bronze if full else pending(warehouse, series, bronze)
+    loaded_through = last_load(documents)
+    if loaded_through is not None:
+        Update(warehouse, series, documents, run_time).commit(loaded_through)
+    return loaded_through is not None
 
 
 def backfill(
@@ -97,6 +102,6 @@ def backfill(
     weeks = {str(monday + timedelta(days=days)) for days in range(0, (last - monday).days + 1, 7)}
     in_range = F.col("observation_date").between(first, last)
     kept = warehouse.silver_hourly.rows(weeks).where(~in_range)
-    rebuilt = stamped_rows(bronze, HOURLY, run_time).where(in_range).select(*kept.columns)
+    rebuilt = stamped(latest(bronze, HOURLY), run_time).where(in_range).select(*kept.columns)
     warehouse.silver_hourly.replace(kept.union(rebuilt), weeks)
     return weeks

@@ -1,5 +1,7 @@
 """The folders and the stored tables of one installation."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,7 +11,7 @@ from vanehouse import schemas
 from vanehouse.functions.times import as_utc
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.schemas import DATE, INT, STRING, TIMESTAMP, record
-from vanehouse.session import use_utc
+from vanehouse.session import use_utc, work_folder
 from vanehouse.sources import folders, landing
 from vanehouse.sources.tables import Layout, Table, by_month, by_week
 
@@ -121,14 +123,32 @@ class Warehouse:
             table.create()
 
     def progress(self, stage: str) -> datetime | None:
-        """The time of the last bronze load that a stage has taken in; None if it never ran."""
-        marks = folders.subfolders(self.spark, f"{self.root}/progress/{stage}")
-        return datetime.fromisoformat(max(marks)) if marks else None
+        """The time of the last bronze load that a stage has taken in.
 
-    def record_progress(self, stage: str, loaded_through: datetime) -> None:
-        """Note how far a stage has come. Called after its write, so a crash only repeats work.
+        None tells the stage to start from the beginning: either it never ran, or its last write
+        was cut off, perhaps between the swaps of two partitions.
+        """
+        begun, done = (
+            max(folders.subfolders(self.spark, f"{self.root}/progress/{stage}/{it}"), default=None)
+            for it in ("begun", "done")
+        )
+        return datetime.fromisoformat(done) if done and done == begun else None
+
+    @contextmanager
+    def advancing(self, stage: str, loaded_through: datetime) -> Iterator[None]:
+        """Record around a stage's write that it has begun and, if it succeeds, that it is done.
 
-        The note is an empty folder named by the time, which can't be left half written.
+        Each record is an empty folder named by the time, which can't be left half written.
         """
         mark = f"{as_utc(loaded_through):%Y%m%dT%H%M%S.%fZ}"
-        folders.create(self.spark, f"{self.root}/progress/{stage}/{mark}")
+        folders.create(self.spark, f"{self.root}/progress/{stage}/begun/{mark}")
+        yield
+        folders.create(self.spark, f"{self.root}/progress/{stage}/done/{mark}")
+
+
+def work_warehouse(spark: SparkSession, documents: DataFrame | None = None) -> Warehouse:
+    """A warehouse in a new work folder, with bronze holding ``documents`` if they are given."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    if documents is not None:
+        warehouse.bronze.append(documents)
+    return warehouse

@@ -9,13 +9,21 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Only the time zone affects results. The rest is tuning, which a session from elsewhere may lack.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A document holds about a thousand values. Few of them fill the processor's cache, and even a
+    # small file is worth several tasks.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.files.openCostInBytes": "1m",
+    # The stages of a run share much of their generated code, but more than the usual 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Noting the Python call site of every column expression takes longer than planning a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.paths import fetch_day_of
+from vanehouse.operators.merge import unmatched
 from vanehouse.schemas import LANDING_FILES, STRING
-from vanehouse.sources.tables import Layout, Partitioning
+from vanehouse.session import materialize
+from vanehouse.sources import files, landing
+from vanehouse.sources.tables import Layout, Partitioning, Table
 
 # A rewritten file has a new time and is kept beside its earlier content, so nothing is ever lost.
 BUNDLES = Layout(
@@ -17,6 +20,13 @@ BUNDLES = Layout(
 )
 
 
+def compact_folder(table: Table, root: str) -> None:
+    """Add a landing folder's files to the bundles, opening none that they hold already."""
+    listed = materialize(landing.list_folder(table.spark, root))
+    missing = unmatched(listed, table.read(table.partitions_of(listed)), BUNDLES.keys)
+    table.append(files.read_files(missing, root))
+
+
 def inventory(bundled: DataFrame) -> DataFrame:
     """Total each day's bundle, to be checked against the landing folder before that is cleared."""
     return bundled.groupBy("fetch_day").agg(

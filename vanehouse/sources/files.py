@@ -10,8 +10,10 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ from vanehouse.sources.folders import full_path
 
 _LISTED = record(file_path=STRING, modified_at=TIMESTAMP)
 _FILES_PER_BATCH = 256
+# A remote store answers slowly but in parallel.
+_REQUESTS_PER_TASK = 16
 
 # A path segment that is empty, "." or ".." would lead somewhere else, so it is stored behind a "%".
 # A segment that already looks like that gets one more, which keeps the mapping reversible.
@@ -39,6 +43,7 @@ class _Root:
     def __init__(self, uri: str):
         self.filesystem, base = FileSystem.from_uri(uri)
         self.base = base.rstrip("/") + "/"
+        self.is_local = self.filesystem.type_name == "local"
 
     def stored_path(self, file_path: str) -> str:
         return self.base + re.sub(_NEEDS_MARK, "%", file_path)
@@ -53,8 +58,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     Returns ``file_path`` and ``write_error``, which is null for a file that was written. The files
     are written when that result is computed; computing it again writes the same bytes again.
     """
-    spread = _spread(files.select("file_path", F.col("content").cast("binary")))
-    return _visit(spread, root, _write, record(file_path=STRING, write_error=STRING))
+    contents = _spread(files.select("file_path", F.col("content").cast("binary")))
+    return _visit(contents, root, _write, record(file_path=STRING, write_error=STRING))
 
 
 def list_files(spark: SparkSession, root: str, suffix: str, spread_at: Iterable[str]) -> DataFrame:
@@ -102,7 +107,9 @@ def stream_files(spark: SparkSession, root: str, suffix: str, files_per_batch: i
 
 def _spread(rows: DataFrame) -> DataFrame:
     # A path is a few bytes that stand for a slow request, so its size says nothing about the work.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_path")
+    # Going by its hash keeps Spark from reusing a join's shuffle, which it has coalesced by size.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, F.xxhash64("file_path"))
 
 
 def _visit(
@@ -114,9 +121,13 @@ def _visit(
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = _Root(uri)
-        found = (it for batch in batches for row in batch.to_pylist() for it in visit(folder, row))
-        for chunk in batched(found, _FILES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(chunk), schema=arrow_schema)
+        waiting = (row for batch in batches for row in batch.to_pylist())
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for_each = map if folder.is_local else pool.map
+            for chunk in batched(waiting, _FILES_PER_BATCH):
+                found = chain.from_iterable(for_each(lambda it: list(visit(folder, it)), chunk))
+                for files in batched(found, _FILES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(files), schema=arrow_schema)
 
     return rows.mapInArrow(visit_all, schema)
 
@@ -125,7 +136,7 @@ def _write(root: _Root, file: dict) -> Iterator[dict]:
     target = root.stored_path(file["file_path"])
     folder = posixpath.dirname(target)
     # Object stores show a file only once it is complete. On a disk a rename has that effect.
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp" if root.filesystem.type_name == "local" else target
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp" if root.is_local else target
     error = None
     try:
         root.filesystem.create_dir(folder)
@@ -135,6 +146,9 @@ def _write(root: _Root, file: dict) -> Iterator[dict]:
             root.filesystem.move(draft, target)
     except (OSError, ValueError) as failure:
         error = str(failure)
+        if draft != target:
+            with suppress(OSError, ValueError):
+                root.filesystem.delete_file(draft)
     yield {"file_path": file["file_path"], "write_error": error}
 
 

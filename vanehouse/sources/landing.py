@@ -10,7 +10,7 @@ from vanehouse.functions.times import instant_text
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import latest_per_key
 from vanehouse.session import materialize, materialize_with
-from vanehouse.sources import files, service
+from vanehouse.sources import files, folders, service
 from vanehouse.sources.tables import Layout, Table, by_month
 
 INGESTION_VERSION = "1.0"
@@ -82,6 +82,7 @@ def read_folder(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFra
 
 def stream_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
     """Stream the landed files, in the shape of :func:`read_folder`."""
+    folders.create(spark, root)
     return files.stream_files(spark, root, SUFFIX, files_per_batch)
 
 

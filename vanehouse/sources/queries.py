@@ -14,33 +14,48 @@ RECORDED_DAY = date(2025, 3, 28)
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-day forecast request of every configured location."""
+    """The seven-day forecast request of every configured location.
+
+    A location without possible coordinates gets none, since the service could only refuse it.
+    """
     locations = open_folder(spark, data_dir).locations
     return service.forecast_requests(locations).select("location", "url")
 
 
 def fetch_responses(spark: SparkSession, data_dir: str, day: date = RECORDED_DAY) -> DataFrame:
-    """Send one request per location, with a day's recorded answers standing in for the service."""
+    """Send one request per location, with a day's recorded answers standing in for the service.
+
+    Every outcome is a row. A location with nothing recorded fails as if the network were down.
+    """
     data = open_folder(spark, data_dir)
     requests = service.with_recorded_answers(build_requests(spark, data_dir), data.responses, day)
     return service.fetch(requests, service.recorded_transport).select("location", *ANSWER.names)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each response of the service, with the reason for a rejection."""
+    """Accept or reject each response of the service, with the reason for a rejection.
+
+    A response must be one JSON object with a ``current`` key. Its values are checked only later.
+    """
     judged = service.classify(open_folder(spark, data_dir).responses)
     return judged.select("attempt_id", "location", "success", "error_message")
 
 
 def write_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the good responses as dated documents and show the folder as it is read back."""
+    """Land the good responses as dated documents and show the folder as it is read back.
+
+    A collector's last success of the day for a location is its document, with the payload whole.
+    """
     root = work_folder(spark, "landing")
     landing.land(open_folder(spark, data_dir).responses, root)
     return landing.envelopes(landing.read_folder(spark, root))
 
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed files with the declared schema and quarantine those that don't fit it."""
+    """Read the landed files with the declared schema and quarantine those that don't fit it.
+
+    Every file gets a row, with an outline of its document if it is readable.
+    """
     root = work_folder(spark, "landing")
     landing.restore(open_folder(spark, data_dir).landing_files, root)
     quarantine = work_table(spark, landing.QUARANTINE)
@@ -49,12 +64,18 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that occur in the landed files, and whether each field is declared."""
+    """The fields and types that occur in the landed files, and whether each field is declared.
+
+    A new field, or a second type for an old one, is the first sign that the service has changed.
+    """
     return drift.field_census(open_folder(spark, data_dir).landing_files)
 
 
 def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every line of the audit log, marking torn and repeated ones."""
+    """Read every line of the audit log, marking torn and repeated ones.
+
+    The readable lines that aren't repeats are the entries that monitoring counts.
+    """
     quarantine = work_table(spark, audit_log.QUARANTINE)
     scanned = audit_log.scan(open_folder(spark, data_dir).audit_lines, quarantine)
     return scanned.select(
@@ -63,7 +84,10 @@ def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the landed files into one bundle per day and total the bundles as they are read back."""
+    """Pack the landed files into one bundle per day and total the bundles as they are read back.
+
+    Bundles keep every byte, even of corrupt files, and are far cheaper to store and to scan.
+    """
     table = work_table(spark, bundles.BUNDLES)
     table.merge(open_folder(spark, data_dir).landing_files).insert_new()
     return bundles.inventory(table.read())

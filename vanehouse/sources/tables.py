@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from vanehouse.operators import merge
+from vanehouse.operators.joins import as_lookup
 from vanehouse.schemas import DATE, record
-from vanehouse.session import materialize, materialize_with, overridden, work_folder
+from vanehouse.session import materialize_with, overridden, work_folder
 from vanehouse.sources import folders
 
 # Parquet keeps no statistics for Spark's default timestamp encoding, so no file could be skipped.
@@ -143,9 +144,12 @@ class Table:
             nothing.write.format(self.layout.format).mode("overwrite").save(self._folder(value))
             self._sync_catalog()
 
-    def merge(self, source: DataFrame) -> "Merge":
-        """Begin to merge ``source`` into the table. A method of the result says how."""
-        return Merge(self, source.select(*self.layout.schema.names))
+    def merge(self, source: DataFrame, partitions: set[str] | None = None) -> "Merge":
+        """Begin to merge ``source`` into the table. A method of the result says how.
+
+        A caller that has stored the source itself saves a pass by naming its ``partitions``.
+        """
+        return Merge(self, source.select(*self.layout.schema.names), partitions)
 
     @property
     def _column(self) -> str:
@@ -185,11 +189,11 @@ class Merge:
     The source is computed only once, however many checks, previews and writes look at it.
     """
 
-    def __init__(self, table: Table, source: DataFrame):
+    def __init__(self, table: Table, source: DataFrame, partitions: set[str] | None = None):
         self._table = table
         self._keys = table.layout.keys
         self._source = source
-        self._partitions: set[str] | None = None
+        self._partitions = partitions
 
     def stage(self) -> set[str]:
         """Compute the source now and return its partitions. The merge touches no others."""
@@ -202,7 +206,7 @@ class Merge:
     def actions(self, precedence: Sequence[str] = ()) -> DataFrame:
         """Say for each source key whether merging now would insert it, update it or ignore it."""
         stored = self._table.rows(self.stage())
-        return materialize(merge.merge_actions(stored, self._source, self._keys, precedence))
+        return as_lookup(merge.merge_actions(stored, self._source, self._keys, precedence))
 
     def insert_new(self) -> None:
         """Add the source rows whose key isn't stored yet. Stored rows never change."""

@@ -47,10 +47,9 @@ def landing_to_gold(landed: DataFrame, warehouse: Warehouse, runner: Runner) ->
         bronze.load_files(warehouse, batch, F.col("modified_at"))
         documents = _stored_documents(warehouse, batch)
         hourly = silver.Update(warehouse, HOURLY, documents)
-        weeks = hourly.merge.stage()
         hourly.apply()
         silver.Update(warehouse, DAILY, documents).apply()
-        gold.revise(warehouse, weeks)
+        gold.revise(warehouse, hourly.partitions)
 
     return runner.start(landed, write)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanehouse.data_folder import open_folder
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.plans import bronze
-from vanehouse.plans.queries import new_warehouse
+from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.schemas import GOLD_DAILY, SILVER_DAILY, SILVER_HOURLY
 from vanehouse.sources.tables import work_table
 from vanehouse.streaming import collectors, layers, readings, scores
@@ -15,9 +15,12 @@ from vanehouse.streaming.replay import History, replay
 
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load arriving files into an existing bronze table, each once, and outline it afterwards."""
+    """Load arriving files into an existing bronze table, each once, and outline it afterwards.
+
+    Only the load times differ from those of the batch load.
+    """
     data = open_folder(spark, data_dir)
-    warehouse = new_warehouse(spark, data.bronze)
+    warehouse = work_warehouse(spark, data.bronze)
     previous_load = bronze.latest_load(warehouse)
     job = partial(layers.landing_to_bronze, warehouse=warehouse)
     replay(job, History(data.landing_files, "modified_at"))
@@ -25,32 +28,44 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly silver up to date from a stream of bronze documents."""
+    """Keep hourly silver up to date from a stream of bronze documents.
+
+    The table ends as the batch job would build it, in whatever order the documents come.
+    """
     return _stream_silver(spark, data_dir, HOURLY).select(*SILVER_HOURLY.names)
 
 
 def stream_silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily silver up to date from a stream of bronze documents."""
+    """Keep daily silver up to date from a stream of bronze documents.
+
+    A document's stored load time decides, and not when the stream happens to see it.
+    """
     return _stream_silver(spark, data_dir, DAILY).select(*SILVER_DAILY.names)
 
 
 def _stream_silver(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
-    warehouse = new_warehouse(spark)
+    warehouse = work_warehouse(spark)
     job = partial(layers.bronze_to_silver, warehouse=warehouse, series=[series])
     replay(job, History(open_folder(spark, data_dir).bronze, "load_timestamp"))
     return warehouse.silver(series).read()
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all layers continuously, so that the gold tables follow the files as they land."""
-    warehouse = new_warehouse(spark)
+    """Run all layers continuously, so that the gold tables follow the files as they land.
+
+    Returns daily gold. A late day also corrects the numbers and changes of the days after it.
+    """
+    warehouse = work_warehouse(spark)
     job = partial(layers.landing_to_gold, warehouse=warehouse)
     replay(job, History(open_folder(spark, data_dir).landing_files, "modified_at"))
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names)
 
 
 def stream_ingestion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the audit log as it grows and flag collectors on days when most fetches fail."""
+    """Watch the audit log as it grows and flag collectors on days when most fetches fail.
+
+    There is a row per collector and day. Torn lines are skipped and repeated ones count once.
+    """
     status = work_table(spark, collectors.COLLECTOR_STATUS)
     job = partial(collectors.watch_failures, status=status)
     replay(job, History(open_folder(spark, data_dir).audit_lines, "line_no"))
@@ -58,7 +73,10 @@ def stream_ingestion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep sliding 24-hour summaries per location from a stream of readings."""
+    """Keep sliding 24-hour summaries per location from a stream of readings.
+
+    A window starts every six hours. A reading counts once, however late or often it comes.
+    """
     windows = work_table(spark, readings.WINDOWS)
     job = partial(readings.summarise_windows, windows=windows)
     replay(job, History(open_folder(spark, data_dir).readings, "received_at"))
@@ -66,7 +84,10 @@ def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a stream of readings into heat episodes, so that a hot stretch raises one alert."""
+    """Turn a stream of readings into heat episodes, so that a hot stretch raises one alert.
+
+    An episode lasts for as long as readings of 95 °F or more are at most six hours apart.
+    """
     hot_readings = work_table(spark, readings.HOT_READINGS)
     episodes = work_table(spark, readings.HEAT_EPISODES)
     job = partial(readings.watch_heat, hot_readings=hot_readings, episodes=episodes)
@@ -75,7 +96,10 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score day-ahead temperature forecasts from a stream of documents and one of readings."""
+    """Score day-ahead temperature forecasts from a stream of documents and one of readings.
+
+    There is a row per location and day, which is revised when a better report or reading arrives.
+    """
     data = open_folder(spark, data_dir)
     best = work_table(spark, scores.BEST_PER_HOUR)
     daily_scores = work_table(spark, scores.DAILY_SCORES)
