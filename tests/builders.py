@@ -1,4 +1,4 @@
-"""Builders of input rows. All places, forecasts, answers and log lines are made up for the tests."""
+"""Builders of input rows. Places, forecasts, answers and log lines are made up for the tests."""
 
 import json
 from collections.abc import Iterable, Sequence

@@ -1,7 +1,9 @@
-"""Comparing a query's result with its SQL definition."""
+"""Comparing results with SQL definitions, with plain values and with each other."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vanehouse import schemas
 from vanehouse.definitions import definition
+from vanehouse.layers import gold, silver
+from vanehouse.layers.series import DAILY, HOURLY
+from vanehouse.plans.warehouse import Warehouse
+from vanehouse.session import overridden
 
 # Columns that hold the time of the run, which no definition can state.
 STAMPS = {"silver_processing_timestamp", "gold_processing_timestamp", "load_timestamp"}
@@ -72,3 +79,24 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 def at(text: str) -> datetime:
     """A time as :func:`rows` returns it."""
     return datetime.fromisoformat(text)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with nothing cut short."""
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with overridden(frame.sparkSession, in_full), redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def assert_layers_follow_bronze(warehouse: Warehouse) -> None:
+    """Each stored layer must be what a rebuild from the stored layer before it gives."""
+    documents, hours = warehouse.bronze.read(), warehouse.silver_hourly.read()
+    days = warehouse.gold_daily.read()
+    for stored, rebuilt, schema in [
+        (hours, silver.latest(documents, HOURLY), schemas.SILVER_HOURLY),
+        (warehouse.silver_daily.read(), silver.latest(documents, DAILY), schemas.SILVER_DAILY),
+        (days, gold.daily_summaries(hours), schemas.GOLD_DAILY),
+        (warehouse.gold_weekly.read(), gold.weekly_summaries(days), schemas.GOLD_WEEKLY),
+    ]:
+        assert rows(stored, *schema.names) == rows(rebuilt, *schema.names) != []

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import odd_tables
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.session import build_session, overridden
 
@@ -16,11 +17,11 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             # Every job is tiny, so neither large pages nor the optimising compiler pay off.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +38,18 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables in which almost every row is odd."""
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two data sets in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan as for large data: nothing is broadcast and shuffle partitions aren't merged."""
