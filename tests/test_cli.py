@@ -44,6 +44,8 @@ def output(spark, tmp_path_factory):
 def test_a_first_run_makes_the_layers_available_to_sql(spark, home, output):
     assert output("sql", home, "SELECT count(*) AS hours FROM silver_hourly") == [(168,)]
     assert spark.table("forecasts.gold_daily").count() == 7
+    assert output("sql", home, "SELECT location FROM gold_weekly", "--as-of", "2000-01-01") == []
+    assert main(["verify", home]) == 0
 
 
 def test_queries_read_an_installations_own_files_log_and_layers(home, output):

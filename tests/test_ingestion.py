@@ -4,7 +4,9 @@ import io
 import json
 import os
 import urllib.error
+from http.client import HTTPResponse
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -76,6 +78,15 @@ def test_whatever_goes_wrong_over_http_becomes_an_answer(monkeypatch, failure, a
     assert timeouts == [30]
 
 
+def test_an_http_response_is_read_whole(monkeypatch):
+    wire = 'HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n"湖"'.encode()
+    received = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(wire)))
+    received.begin()
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: received)
+    answer = service.send(service.http_transport, {"url": service.SERVICE_URL})
+    assert answer == service.Answer(200, "OK", '"湖"')
+
+
 def test_each_location_is_asked_once_however_often_the_answers_are_used(spark, tmp_path):
     def transport(request, timeout):
         with open(tmp_path / request["location"], "a") as calls:

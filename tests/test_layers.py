@@ -15,9 +15,11 @@ from tests.builders import (
     hours_from,
     reading,
     utc,
+    write_tables,
 )
 from tests.comparison import at, rows
 from vanehouse import schemas
+from vanehouse.data_folder import DataFolder
 from vanehouse.layers import gold, silver, spans
 from vanehouse.layers.observations import observed_hours
 from vanehouse.layers.series import DAILY, HOURLY
@@ -103,14 +105,14 @@ def test_an_old_file_loaded_late_loses_its_hours_and_wins_its_days(spark):
     assert [high for _, high in days] == [10.0] * 7 + [20.0]
 
 
-def test_a_snapshot_goes_by_the_load_time(spark):
-    documents = bronze(
-        spark,
+def test_a_snapshot_goes_by_the_load_time(spark, tmp_path):
+    documents = [
         forecast(DAY, temperature=10.0, loaded="2025-03-05", name="on time"),
         forecast(DAY, temperature=20.0, loaded="2025-03-05T00:00:00.000001", name="too late"),
-    )
-    known = silver.hours_as_of(documents, utc("2025-03-05"))
-    assert set(rows(known, "source_file")) == {("on time",)}
+    ]
+    now = DataFolder(spark, write_tables(tmp_path, bronze_forecasts=documents))
+    assert set(rows(now.as_of(utc("2025-03-05")).gold_daily, "avg_temperature")) == {(10.0,)}
+    assert set(rows(now.gold_daily, "avg_temperature")) == {(20.0,)}
 
 
 def test_single_hours_and_whole_days_compete_hour_by_hour(spark):

@@ -34,6 +34,13 @@ def test_a_row_that_arrives_after_a_better_one_never_wins(spark):
     assert rows(winners, "version", "superseded_at") == [(1, 2), (3, None)]
 
 
+def test_an_as_of_join_takes_the_best_version_so_far_and_not_the_last(spark):
+    known = table(spark, "key int, at int, version int", [(1, 1, 10), (1, 3, 30), (1, 5, 20)])
+    asked = table(spark, "key int, at int", [(1, 0), (1, 2), (1, 3), (1, 9), (2, 9)])
+    joined = versions.with_best_known(asked, known, ["key"], "at", "version")
+    assert [version for *_, version in rows(joined)] == [None, 10, 30, 30, None]
+
+
 def test_an_upsert_takes_the_source_and_a_guarded_one_the_newer(spark):
     target = table(spark, VERSIONED, [("kept", 1, "t"), ("newer", 1, "t"), ("older", 1, "t")])
     source = table(spark, VERSIONED, [("new", 1, "s"), ("newer", 2, None), ("older", None, "s")])

@@ -3,13 +3,16 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from tests.builders import forecast, frame, landed, utc
+from tests import odd_tables
+from tests.builders import dates_from, forecast, frame, landed, utc
 from tests.comparison import assert_layers_follow_bronze, rows
 from vanehouse import schemas
 from vanehouse.layers.series import HOURLY
+from vanehouse.monitoring.integrity import discrepancies
 from vanehouse.plans import bronze, pipeline, silver
 from vanehouse.plans.warehouse import Warehouse
 from vanehouse.sources.tables import Merge
@@ -54,6 +57,16 @@ def test_a_refresh_equals_a_rebuild_and_spares_the_other_weeks(warehouse):
     assert january and january <= data_files(warehouse)
 
 
+def test_odd_documents_in_random_batches_give_the_layers_of_one_load(warehouse):
+    random = Random(8)
+    files = [landed(it) for it in odd_tables.documents_on(dates_from("2025-03-01", 5), random)]
+    random.shuffle(files)
+    for start in range(3):
+        refresh(warehouse, files[start::3] + files[:5])
+    assert warehouse.bronze.read().count() == len(FIRST_FILES) + len(files)
+    assert_layers_follow_bronze(warehouse)
+
+
 def test_a_rerun_writes_nothing_even_if_a_file_was_rewritten(warehouse):
     before = data_files(warehouse)
     refresh(warehouse, [FIRST_FILES[0], landed(forecast("2025-03-03", temperature=77.0))])
@@ -102,9 +115,15 @@ def test_a_write_cut_off_between_two_partitions_is_made_good(warehouse, monkeypa
     assert_layers_follow_bronze(warehouse)
 
 
-def test_a_full_refresh_restores_what_was_lost_unnoticed(warehouse):
+def test_lost_partitions_are_noticed_and_a_full_refresh_restores_them(warehouse):
     shutil.rmtree(f"{warehouse.silver_hourly.path}/observation_week=2025-01-06")
     shutil.rmtree(warehouse.gold_daily.path)
+    assert rows(discrepancies(warehouse)) == [
+        ("gold_daily", 7, 0),
+        ("gold_weekly", 0, 2),
+        ("silver_daily", 0, 0),
+        ("silver_hourly", 168, 0),
+    ]
     pipeline.refresh(warehouse, full=True)
     assert_layers_follow_bronze(warehouse)
 

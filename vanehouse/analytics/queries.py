@@ -107,14 +107,7 @@ def sql_over_views(
     The question may name both silver tables, both gold tables and ``weather_codes``.
     """
     data = open_folder(spark, data_dir)
-    views = {
-        "silver_hourly": data.silver_hourly,
-        "silver_daily": data.silver_daily,
-        "gold_daily": data.gold_daily,
-        "gold_weekly": data.gold_weekly,
-        "weather_codes": data.weather_codes,
-    }
-    return reports.ask(spark, question, views)
+    return reports.ask(spark, question, data.layers() | {"weather_codes": data.weather_codes})
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

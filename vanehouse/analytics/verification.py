@@ -8,8 +8,8 @@ from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
 from vanehouse.layers.dimensions import with_family, with_region
 from vanehouse.layers.observations import rain_outcomes, with_observed
 from vanehouse.layers.series import HOURLY
-from vanehouse.layers.spans import newest, reports_at
-from vanehouse.operators.versions import latest_per_key
+from vanehouse.layers.spans import best_of_equals, reports_at
+from vanehouse.operators.versions import with_best_known
 
 
 def temperature_pairs(spans: DataFrame, observed: DataFrame) -> DataFrame:
@@ -88,26 +88,29 @@ def condition_confusion(
 def forecast_on_hand(readings: DataFrame, spans: DataFrame, notice_hours: int = 24) -> DataFrame:
     """Give each reading the forecast that silver held ``notice_hours`` before the reading arrived.
 
-    Each load is first reduced to one report per hour. So a reading meets one report for each load
-    that covered its hour, however many collectors fetch its location.
+    Each load is first reduced to its best spans, and only the hours with a reading are unpacked.
     """
+    hour = F.date_trunc("hour", "observed_at").alias(HOURLY.time_column)
+    report = F.struct(*HOURLY.precedence, "temperature_fahrenheit", "lead_days")
+    known = reports_at(
+        best_of_equals(spans, HOURLY, within=["load_timestamp"]),
+        readings.select("location", hour).distinct(),
+    ).withColumns({"known_at": F.col("load_timestamp"), "report": report, "salt": F.lit(0)})
+    # Readings that lack a location or a time match nothing, and mustn't pile up in one timeline.
+    is_incomplete = F.isnull("location") | F.isnull("observed_at")
     asked = readings.select(
         "reading_id",
         "location",
-        F.date_trunc("hour", "observed_at").alias(HOURLY.time_column),
+        hour,
         F.col("temperature_2m").alias("observed_temperature"),
-        (F.col("received_at") - hours(notice_hours)).alias("cutoff"),
+        (F.col("received_at") - hours(notice_hours)).alias("known_at"),
+        F.when(is_incomplete, F.col("reading_id")).otherwise(0).alias("salt"),
     ).distinct()
-    known = reports_at(newest(spans, within=["load_timestamp"]), asked).where(
-        F.col("load_timestamp") <= F.col("cutoff")
-    )
-    # A reading's own row has no report, ranks lowest, and so is left only if it found none.
-    choices = known.unionByName(asked, allowMissingColumns=True)
-    return latest_per_key(choices, ["reading_id"], HOURLY.precedence).select(
+    return with_best_known(asked, known, [*HOURLY.keys, "salt"], "known_at", "report").select(
         "reading_id",
         "location",
         "observed_temperature",
-        F.col("temperature_fahrenheit").alias("forecast_temperature"),
-        "source_file",
-        "lead_days",
+        F.col("report.temperature_fahrenheit").alias("forecast_temperature"),
+        "report.source_file",
+        "report.lead_days",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from vanehouse import catalog, schemas
 from vanehouse.analytics.reports import ask
 from vanehouse.data_folder import Installation
+from vanehouse.monitoring import integrity
 from vanehouse.plans import gold, ingestion, pipeline, silver
 from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.session import build_session
@@ -82,10 +83,20 @@ def _compact(options: Options) -> None:
     _deliver(bundles.inventory(table.read()).orderBy("fetch_day"), options)
 
 
+def _verify(options: Options) -> None:
+    """Compare each stored layer with a rebuild from the layer before it."""
+    found = integrity.discrepancies(Installation(build_session(), options.home).warehouse).collect()
+    for layer, missing, unexpected in found:
+        print(f"{layer}: {missing} rows missing, {unexpected} unexpected")
+    if any(missing or unexpected for _, missing, unexpected in found):
+        raise SystemExit("The layers disagree. Run refresh, with --full if that isn't enough.")
+
+
 def _sql(options: Options) -> None:
     """Answer a question in Spark SQL, with the five layers available by name."""
     home = Installation(build_session(), options.home)
-    _deliver(ask(home.spark, options.question, home.warehouse.views()), options)
+    known = home.as_of(options.as_of) if options.as_of else home
+    _deliver(ask(home.spark, options.question, known.layers()), options)
 
 
 def _query(options: Options) -> None:
@@ -164,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     add("compact", _compact, home, result)
-    add("sql", _sql, home, result).add_argument("question")
+    add("verify", _verify, home)
+    sql = add("sql", _sql, home, result)
+    sql.add_argument("question")
+    sql.add_argument("--as-of", type=datetime.fromisoformat, help="count only loads up to then")
     query = add("query", _query, result)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name")
     query.add_argument("folder")

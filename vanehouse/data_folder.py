@@ -1,5 +1,6 @@
 """Where the queries find their data: a folder of input tables, or an installation's home."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from vanehouse import schemas
 from vanehouse.layers import gold, observations, silver, spans
+from vanehouse.layers.bronze import loaded_between
 from vanehouse.layers.series import DAILY, HOURLY
-from vanehouse.plans.warehouse import Folders, Warehouse
+from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.session import use_utc
 from vanehouse.sources import audit_log, folders, landing
 
@@ -99,6 +101,23 @@ class DataFolder:
         """The observation per location and hour."""
         return observations.observed_hours(self.readings)
 
+    def layers(self) -> dict[str, DataFrame]:
+        """The five layers under the names by which SQL knows them."""
+        names = TableNames()
+        return {
+            names.bronze: self.bronze,
+            names.silver_hourly: self.silver_hourly,
+            names.silver_daily: self.silver_daily,
+            names.gold_daily: self.gold_daily,
+            names.gold_weekly: self.gold_weekly,
+        }
+
+    def as_of(self, moment: datetime) -> "DataFolder":
+        """The layers as known at ``moment``. Bronze only grows, so any past can be rebuilt."""
+        past = DataFolder(self.spark, self.path)
+        past.bronze = loaded_between(self.bronze, through=moment)
+        return past
+
 
 class Installation(DataFolder):
     """The home folder of a running pipeline, whose files, log and layers are read as stored.
@@ -137,7 +156,7 @@ class Installation(DataFolder):
 
     @cached_property
     def gold_daily(self) -> DataFrame:
-        return self.warehouse.gold_daily.rows().select(*schemas.GOLD_DAILY.names)
+        return self.warehouse.gold_daily.rows()
 
     @cached_property
     def gold_weekly(self) -> DataFrame:

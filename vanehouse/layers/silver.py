@@ -3,15 +3,12 @@
 Rows keep their report's lineage, which lets a later batch be merged without rereading bronze.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
 from vanehouse.layers import spans
-from vanehouse.layers.bronze import loaded_between
-from vanehouse.layers.series import DAILY, HOURLY, Series
+from vanehouse.layers.series import DAILY, Series
 
 
 def latest(bronze: DataFrame, series: Series) -> DataFrame:
@@ -22,11 +19,6 @@ def latest(bronze: DataFrame, series: Series) -> DataFrame:
     return winners(spans.best_of_equals(spans.cut(bronze, series), series), series)
 
 
-def hours_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
-    """Hourly silver as known at ``moment``. Bronze only grows, so any past can be rebuilt."""
-    return latest(loaded_between(bronze, through=moment), HOURLY)
-
-
 def rejects(bronze: DataFrame, series: Series) -> DataFrame:
     """The series and positions in bronze that can't become silver rows, each with the reason."""
     return spans.rejected(spans.cut_all(bronze, series), series)

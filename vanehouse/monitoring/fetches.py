@@ -53,7 +53,7 @@ def outages(entries: DataFrame, min_failures: int = 2) -> DataFrame:
     """Find each collector's runs of failed fetches for a location, and the success that ended them.
 
     The entries between two successes have the same number of successes before them. That number
-    is counted day by day, so a collector stuck in a retry loop doesn't end up in one task.
+    is counted minute by minute, so a collector stuck in a retry loop doesn't end up in one task.
     """
     feed = ["collector", "location"]
     order = ["logged_at", "log_file", "line_no"]
@@ -62,7 +62,7 @@ def outages(entries: DataFrame, min_failures: int = 2) -> DataFrame:
         entries.where(F.col("location").isNotNull()).drop("file_path"),
         feed,
         order,
-        period=F.to_date(logged_at),
+        period=F.date_trunc("minute", logged_at),
         value=success.cast("int"),
         name="run",
     )
@@ -77,7 +77,7 @@ def outages(entries: DataFrame, min_failures: int = 2) -> DataFrame:
         runs.where(F.col("failures") >= min_failures),
         feed,
         ["run"],
-        period=F.to_date("first_failed_at"),
+        period=F.date_trunc("minute", "first_failed_at"),
         value=F.lit(1),
         name="earlier",
     )

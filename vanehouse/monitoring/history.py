@@ -82,21 +82,35 @@ def row_counts_by_load(bronze: DataFrame) -> DataFrame:
 
 def _hourly_changes(bronze: DataFrame) -> DataFrame:
     def step(day: str, sign: int) -> Column:
-        return F.struct(F.col(day).alias("load_date"), F.lit(sign).alias("sign"))
+        return F.struct(F.col(day).alias("load_date"), (sign * F.col("weight")).alias("change"))
 
-    per_load = spans.newest(spans.cut(bronze), within=["load_date"])
-    contenders = spans.reports(per_load.repartition(*DAY))
-    held = winners_over_time(contenders, [*DAY, HOURLY.time_column], HOURLY.precedence, "load_date")
+    hour = [*DAY, HOURLY.time_column]
+    held = winners_over_time(_contenders(bronze), hour, HOURLY.precedence, "load_date")
     is_valid = is_valid_temperature(F.col("temperature_fahrenheit")).cast("int").alias("is_valid")
-    steps = F.array(step("load_date", 1), step("superseded_at", -1))
+    steps, change = F.array(step("load_date", 1), step("superseded_at", -1)), F.col("change")
     changes = (
         held.select(*DAY, is_valid, F.inline(steps))
         .where(F.col("load_date").isNotNull())
         .groupBy(*DAY, "load_date")
-        .agg(F.sum("sign").alias("hours"), F.sum(F.col("sign") * F.col("is_valid")).alias("valid"))
+        .agg(F.sum(change).alias("hours"), F.sum(change * F.col("is_valid")).alias("valid"))
     )
     # A day is in gold for as long as it has a valid hour.
     valid_after = F.sum("valid").over(Window.partitionBy(*DAY).orderBy("load_date"))
     valid_before = valid_after - F.col("valid")
     summaries = (valid_after > 0).cast("int") - (valid_before > 0).cast("int")
     return changes.select("load_date", "hours", summaries.alias("summaries"))
+
+
+def _contenders(bronze: DataFrame) -> DataFrame:
+    """Each load date's reports, where one may stand for ``weight`` hours.
+
+    If a day only ever comes whole, its hours win and lose together. One report then stands for
+    all 24, with a valid temperature if any of them has one.
+    """
+    per_load = spans.best_of_equals(spans.cut(bronze), HOURLY, within=["load_date"])
+    weighted = per_load.withColumn("weight", F.min("length").over(Window.partitionBy(*DAY)))
+    shortened = {
+        "length": (F.col("length") / F.col("weight")).cast("int"),
+        "temperature_fahrenheit": F.filter("temperature_fahrenheit", is_valid_temperature),
+    }
+    return spans.reports(weighted.withColumns(shortened))

@@ -46,7 +46,8 @@ def keep_newest(
     both = target.withColumn("_stored", F.lit(True)).unionByName(
         source.withColumn("_stored", F.lit(False))
     )
-    return latest_per_key(both, keys, [*precedence, "_stored"]).drop("_stored")
+    # A key has at most two rows, so sorting them before the shuffle as well would save nothing.
+    return latest_per_key(both.repartition(*keys), keys, [*precedence, "_stored"]).drop("_stored")
 
 
 def merge_actions(

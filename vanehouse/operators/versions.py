@@ -40,3 +40,25 @@ def winners_over_time(
     return rows.withColumn("superseded_at", superseded_at).where(
         F.isnull("superseded_at") | (F.col(arrival) < F.col("superseded_at"))
     )
+
+
+def with_best_known(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, version: str
+) -> DataFrame:
+    """An as-of join: give each row the greatest ``version`` that its key had by the row's ``time``.
+
+    Both sides have the keys and the time. They are merged into one timeline per key, so the work
+    grows with their sum, where a join on the key would pair each row with each version.
+    """
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(time, F.asc_nulls_first("_is_row"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.withColumn("_is_row", F.lit(True))
+        .unionByName(versions.select(*keys, time, version), allowMissingColumns=True)
+        .withColumn(version, F.max(version).over(so_far))
+        .where("_is_row")
+        .drop("_is_row")
+    )

@@ -15,7 +15,7 @@ from vanehouse.data_folder import open_folder
 from vanehouse.layers import spans
 from vanehouse.layers.bronze import last_load, split_at
 from vanehouse.layers.series import DAILY, HOURLY, Series
-from vanehouse.layers.silver import hours_as_of, latest, rejects
+from vanehouse.layers.silver import latest, rejects
 from vanehouse.monitoring.coverage import rows_per_location
 from vanehouse.operators.merge import with_actions
 from vanehouse.plans import bronze, gold, ingestion, pipeline, silver
@@ -244,4 +244,4 @@ def snapshot_as_of(
 
     What was known goes by the load time: a file fetched earlier but loaded later doesn't count.
     """
-    return hours_as_of(open_folder(spark, data_dir).bronze, moment).select(*SILVER_HOURLY.names)
+    return open_folder(spark, data_dir).as_of(moment).silver_hourly.select(*SILVER_HOURLY.names)

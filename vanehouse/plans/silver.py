@@ -40,24 +40,27 @@ class Update:
     ):
         self._warehouse = warehouse
         self._series = series
-        table = warehouse.silver(series)
-        self._sifted, (partitions, self._reject_count) = materialize_with(
+        table, rejects = warehouse.silver(series), warehouse.rejects
+        sifted, found = materialize_with(
             sift(documents, series).withColumn(series.time_column, F.col("start")),
-            F.struct(table.layout.partitioning.values(), F.count_if(F.isnull("start"))),
+            F.struct(
+                table.layout.partitioning.values().alias("partitions"),
+                rejects.layout.partitioning.values(F.isnull("start")).alias("reject_partitions"),
+            ),
         )
-        self.partitions = set(partitions)
-        rows = stamped(winners(spans.usable(self._sifted), series), run_time)
-        self._merge = table.merge(rows, self.partitions)
+        self.partitions = set(found.partitions)
+        rows = stamped(winners(spans.usable(sifted), series), run_time)
+        self._rows = table.merge(rows, self.partitions)
+        self._rejects = rejects.merge(spans.rejected(sifted, series), set(found.reject_partitions))
 
     def actions(self) -> DataFrame:
         """Say for each key whether it is about to be ``inserted``, ``updated`` or is ``stale``."""
-        return self._merge.actions(self._series.precedence)
+        return self._rows.actions(self._series.precedence)
 
     def apply(self) -> None:
         """Set aside what is unusable in the documents and merge the rest."""
-        if self._reject_count:
-            self._warehouse.rejects.merge(spans.rejected(self._sifted, self._series)).insert_new()
-        self._merge.keep_newest(self._series.precedence)
+        self._rejects.insert_new()
+        self._rows.keep_newest(self._series.precedence)
 
     def commit(self, loaded_through: datetime) -> None:
         """:meth:`apply` the documents and record that the table has all loads up to that time."""

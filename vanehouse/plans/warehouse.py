@@ -93,21 +93,6 @@ class Warehouse:
         catalog_name = self.names.namespace and f"{self.names.namespace}.{name}"
         return Table(self.spark, f"{self.root}/{name}", layout, catalog_name)
 
-    @property
-    def layers(self) -> dict[str, Table]:
-        """The five layer tables by name."""
-        return {
-            self.names.bronze: self.bronze,
-            self.names.silver_hourly: self.silver_hourly,
-            self.names.silver_daily: self.silver_daily,
-            self.names.gold_daily: self.gold_daily,
-            self.names.gold_weekly: self.gold_weekly,
-        }
-
-    def views(self) -> dict[str, DataFrame]:
-        """The current content of the five layer tables by name."""
-        return {name: table.read() for name, table in self.layers.items()}
-
     def silver(self, series: Series) -> Table:
         """The silver table of a series."""
         return self.silver_hourly if series is HOURLY else self.silver_daily
@@ -119,7 +104,8 @@ class Warehouse:
                 "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
                 {"name": self.names.namespace, "path": folders.full_path(self.spark, self.root)},
             )
-        for table in self.layers.values():
+        silver, gold = (self.silver_hourly, self.silver_daily), (self.gold_daily, self.gold_weekly)
+        for table in (self.bronze, *silver, *gold):
             table.create()
 
     def progress(self, stage: str) -> datetime | None:

@@ -102,9 +102,10 @@ def parse(landed: DataFrame) -> DataFrame:
 def scan(landed: DataFrame, quarantine: Table) -> DataFrame:
     """:func:`parse` the files once, keeping each unreadable version of a file in quarantine."""
     is_unreadable = ~F.col("is_readable")
-    parsed, unreadable = materialize_with(parse(landed), F.count_if(is_unreadable))
-    if unreadable:
-        quarantine.merge(parsed.where(is_unreadable)).insert_new()
+    touched = quarantine.layout.partitioning.values(is_unreadable)
+    parsed, partitions = materialize_with(parse(landed), touched)
+    if partitions:
+        quarantine.merge(parsed.where(is_unreadable), set(partitions)).insert_new()
     return parsed
 
 

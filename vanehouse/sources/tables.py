@@ -34,9 +34,9 @@ class Partitioning:
     value: Callable[[], Column]
     kind: DataType = DATE
 
-    def values(self) -> Column:
-        """Aggregate: the partitions that the rows fall into, as text."""
-        return F.collect_set(self.value()).cast("array<string>")
+    def values(self, where: Column | bool = True) -> Column:
+        """Aggregate: the partitions that the rows, or some of them, fall into, as text."""
+        return F.collect_set(F.when(F.lit(where), self.value())).cast("array<string>")
 
 
 def by_day(column: str, time: str) -> Partitioning:

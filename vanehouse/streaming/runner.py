@@ -38,8 +38,10 @@ class Runner:
         spark = rows.sparkSession
         use_utc(spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-        with overridden(spark, defaults):
+        # State can't be coalesced or split later, so it gets as many partitions as there are cores.
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+        with overridden(spark, {name: spark.conf.get(name, it) for name, it in defaults.items()}):
             return (
                 rows.writeStream.outputMode("update")
                 .option("checkpointLocation", self.checkpoint)
