@@ -90,6 +90,16 @@ def test_an_unreadable_file_waits_in_quarantine_and_is_loaded_once_repaired(ware
     assert bronze.load_folder(warehouse, str(root)) == 3
 
 
+def test_a_load_since_a_day_leaves_earlier_folders_for_a_later_load(warehouse, tmp_path):
+    root = tmp_path / "landing"
+    for folder in ["north/year=2025/month=02/day=28", "year=2025/month=03/day=01", "undated"]:
+        (root / folder).mkdir(parents=True)
+        (root / folder / "forecast.json").write_text("{}")
+    recent = [bronze.load_folder(warehouse, str(root), since=date(2025, 3, 1)) for _ in range(2)]
+    assert recent == [4, 4]
+    assert bronze.load_folder(warehouse, str(root)) == 5
+
+
 @pytest.mark.parametrize("stage", ["silver_hourly", "gold"])
 def test_a_stopped_run_is_finished_from_the_stored_tables_alone(spark, warehouse, stage):
     gold_before = data_files(warehouse, "gold_*/*")

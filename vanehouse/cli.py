@@ -57,8 +57,8 @@ def _ingest(options: Options) -> None:
 
 def _refresh(options: Options) -> None:
     """Load the files that have landed and bring the layers up to date."""
-    landed = Folders.under(options.home).landing
-    pipeline.refresh(_warehouse(options), landed, only=options.only, full=options.full)
+    warehouse, landed = _warehouse(options), Folders.under(options.home).landing
+    pipeline.refresh(warehouse, landed, only=options.only, full=options.full, since=options.since)
 
 
 def _follow(options: Options) -> None:
@@ -169,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh, stages = add("refresh", _refresh, home, tables), pipeline.REFRESH_STAGES
     refresh.add_argument("--only", nargs="+", choices=stages, default=stages)
     refresh.add_argument("--full", action="store_true", help="go through all of bronze again")
+    refresh.add_argument("--since", type=date.fromisoformat, help="skip earlier days' folders")
     follow = add("follow", _follow, home, tables)
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     backfill = add("backfill", _backfill, home, tables)

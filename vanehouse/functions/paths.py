@@ -1,9 +1,12 @@
 """Names of landed documents and audit logs, relative to the landing root."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)"
+_UNKNOWN = "unknown"
 
 
 def document_path(collector: Column, location: Column, fetched_at: Column) -> Column:
@@ -31,10 +34,18 @@ def collector_of(path: Column) -> Column:
 def fetch_day_of(path: Column) -> Column:
     """``YYYY-MM-DD`` from the first day folder in a path, or ``unknown`` if it has none."""
     folder = F.regexp_substr(path, F.lit(_DAY_FOLDER))
-    return F.coalesce(F.regexp_replace(folder, _DAY_FOLDER, "$1-$2-$3"), F.lit("unknown"))
+    return F.coalesce(F.regexp_replace(folder, _DAY_FOLDER, "$1-$2-$3"), F.lit(_UNKNOWN))
+
+
+def is_fetched_since(path: Column, day: date | None) -> Column:
+    """Whether a path's fetch day is unknown or no earlier than ``day``, if that is given."""
+    if day is None:
+        return F.lit(True)
+    fetch_day = fetch_day_of(path)
+    return (fetch_day == _UNKNOWN) | (fetch_day >= day.isoformat())
 
 
 def log_month_of(path: Column) -> Column:
     """``YYYYMM`` from the name of an audit log, or ``unknown`` if it holds no date."""
     month = F.regexp_substr(path, F.lit(r"\d{6}(?=\d\d\.jsonl\z)"))
-    return F.coalesce(month, F.lit("unknown"))
+    return F.coalesce(month, F.lit(_UNKNOWN))

@@ -36,9 +36,11 @@ _IS_WHOLE_DAY = f"""
 def cut_all(bronze: DataFrame, series: Series) -> DataFrame:
     """Every position of every document, packed into spans, with lineage and ``lead_days``.
 
-    A span has a first ``position``, a ``length`` and a ``start``. One that can't become a report
-    has no start, and says why in ``defect`` or shows its bad ``time_text``.
+    A span has a first ``position``, a ``length`` and a ``start``. Bit i of ``beaten`` is set once
+    its report i is known to have lost. A span that can't become a report has no start, and says why
+    in ``defect`` or shows its bad ``time_text``.
     """
+    # Positions are taken in blocks of 24. A block is one span if it is a whole day, or else 24.
     blocks = f"explode(sequence(0, size - 1, {HOURS_PER_DAY})) AS block"
     midnight = F.when(F.expr(_IS_WHOLE_DAY), series.parse_time(F.get("time", "block")))
     length = f"IF(midnight IS NULL, 1, {HOURS_PER_DAY})"
@@ -142,7 +144,7 @@ def reports_at(spans: DataFrame, hours: DataFrame) -> DataFrame:
     offsets = (
         spans.join(wanted, DAY)
         .withColumn("offset", F.expr(f"int({seconds} div {_SECONDS_PER_HOUR})"))
-        .where(f"{seconds} % {_SECONDS_PER_HOUR} = 0 AND offset >= 0 AND offset < length")
+        .where(f"offset * {_SECONDS_PER_HOUR}L = {seconds} AND offset >= 0 AND offset < length")
     )
     return _unpacked(offsets, HOURLY)
 

@@ -5,15 +5,17 @@ goes to quarantine and doesn't count as loaded, so a repaired version still gets
 """
 
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vanehouse.functions.paths import is_fetched_since
 from vanehouse.functions.times import instant
 from vanehouse.layers.bronze import last_load, with_lineage
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.merge import unmatched
+from vanehouse.operators.versions import latest_per_key
 from vanehouse.plans.warehouse import Warehouse
 from vanehouse.sources import files, landing
 
@@ -21,11 +23,20 @@ _LOGGER = logging.getLogger(__name__)
 
 
 def load_folder(
-    warehouse: Warehouse, root: str, run_time: datetime | None = None, suffix: str = landing.SUFFIX
+    warehouse: Warehouse,
+    root: str,
+    run_time: datetime | None = None,
+    suffix: str = landing.SUFFIX,
+    since: date | None = None,
 ) -> int:
-    """Load the new files of a landing folder, opening no others. Returns bronze's row count."""
-    listed = landing.list_folder(warehouse.spark, root, suffix)
-    unseen = unmatched(listed, _loaded_paths(warehouse), ["file_path"])
+    """Load the new files of a landing folder, opening no others. Returns bronze's row count.
+
+    ``since`` limits the search to the folders of that day and later ones, which keeps a daily load
+    from growing with the history. A file that comes later still waits for a load without it.
+    """
+    listed = landing.list_folder(warehouse.spark, root, suffix, since)
+    loaded = _loaded_paths(warehouse).where(is_fetched_since(F.col("file_path"), since))
+    unseen = unmatched(listed, loaded, ["file_path"])
     _store(warehouse, files.read_files(unseen, root), next_load_time(warehouse, run_time))
     rows = warehouse.bronze.read().count()
     _LOGGER.info("Bronze holds %d documents", rows)
@@ -33,15 +44,15 @@ def load_folder(
 
 
 def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:
-    """Load the new ones among landing files that are given as rows.
+    """Load the new ones among landing files that are given as rows, from a stream or a bundle.
 
-    Their paths are looked up first, so a small batch shuffles neither its contents nor bronze.
+    Of several rows with one path, the last modified counts.
     """
-    if warehouse.bronze.partitions():
-        paths = as_lookup(landed.select("file_path"))
-        known = as_lookup(_loaded_paths(warehouse).join(paths, "file_path", "left_semi"))
-        landed = landed.join(known, "file_path", "left_anti")
-    _store(warehouse, landed, load_time)
+    # Looking the batch's paths up first spares a small batch the shuffle of all of bronze's.
+    paths = as_lookup(landed.select("file_path"))
+    known = _loaded_paths(warehouse).join(paths, "file_path", "left_semi")
+    newest = latest_per_key(landed, ["file_path"], ["modified_at"])
+    _store(warehouse, unmatched(newest, known, ["file_path"]), load_time)
 
 
 def latest_load(warehouse: Warehouse) -> datetime | None:

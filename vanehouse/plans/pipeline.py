@@ -5,8 +5,9 @@ the remedy is therefore always the same: run the pipeline again.
 """
 
 import logging
+import time
 from collections.abc import Callable, Collection
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -74,20 +75,23 @@ def refresh(
     warehouse: Warehouse,
     landed: str | DataFrame | None = None,
     run_time: datetime | None = None,
+    *,
     on_stage: StageHook | None = None,
     only: Collection[str] = REFRESH_STAGES,
     full: bool = False,
+    since: date | None = None,
 ) -> None:
     """Load what is new in ``landed``, a folder or files as rows, and update every layer.
 
     A scheduler that gives each stage a task of its own names it in ``only``. With ``full``, silver
-    and gold go through all of bronze again instead of just the new loads.
+    and gold go through all of bronze again instead of just the new loads. ``since`` limits the
+    search of a folder, as in :func:`vanehouse.plans.bronze.load_folder`.
     """
     run_time = run_time or datetime.now(UTC)
 
     def load() -> None:
         if isinstance(landed, str):
-            bronze.load_folder(warehouse, landed, run_time)
+            bronze.load_folder(warehouse, landed, run_time, since=since)
         elif landed is not None:
             bronze.load_files(warehouse, landed, bronze.next_load_time(warehouse, run_time))
 
@@ -112,7 +116,9 @@ def _run_stages(stages: Stages, on_stage: StageHook | None) -> None:
         if on_stage:
             on_stage(name)
         _LOGGER.info("Starting stage %s", name)
+        started = time.monotonic()
         try:
             stages[name]()
         except Exception as failure:
             raise StageFailed(name, skipped=names[index + 1 :]) from failure
+        _LOGGER.info("Finished stage %s in %.1f s", name, time.monotonic() - started)

@@ -1,5 +1,6 @@
 """The silver jobs: keep the hourly and the daily table current with bronze."""
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from vanehouse.layers.silver import latest, sift, winners
 from vanehouse.plans.warehouse import Warehouse
 from vanehouse.session import materialize_with
 
+_LOGGER = logging.getLogger(__name__)
+
 
 def stage_name(series: Series) -> str:
     """The name under which a silver table's job runs and records its progress."""
@@ -59,6 +62,7 @@ class Update:
 
     def apply(self) -> None:
         """Set aside what is unusable in the documents and merge the rest."""
+        _LOGGER.info("Merging into %d %s partitions", len(self.partitions), self._series.name)
         self._rejects.insert_new()
         self._rows.keep_newest(self._series.precedence)
 

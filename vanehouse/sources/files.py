@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,19 +62,23 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return _visit(contents, root, _write, record(file_path=STRING, write_error=STRING))
 
 
-def list_files(spark: SparkSession, root: str, suffix: str, spread_at: Iterable[str]) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, suffix: str, spread_at: Iterable[str], where: Column
+) -> DataFrame:
     """List ``file_path`` and ``modified_at`` of the files at any depth that end with ``suffix``.
 
     The walk pauses at the folders whose name matches each pattern of ``spread_at`` in turn and
-    deals them out afresh, so that one large subtree doesn't stay with one task.
+    deals them out afresh, so that one large subtree doesn't stay with one task. It enters them, and
+    lists a file, only if the condition ``where`` holds for their ``file_path``.
     """
     entries = spark.range(1, numPartitions=1).select(
         F.lit(None).cast("string").alias("file_path"), F.lit(True).alias("is_folder")
     )
     schema = record(_LISTED, is_folder=BOOLEAN)
     for pattern in spread_at:
-        entries = _spread(_visit(entries, root, partial(_walk, suffix, pattern), schema))
-    return _visit(entries, root, partial(_walk, suffix, None), _LISTED)
+        found = _visit(entries, root, partial(_walk, suffix, pattern), schema)
+        entries = _spread(found.where(where))
+    return _visit(entries, root, partial(_walk, suffix, None), _LISTED).where(where)
 
 
 def read_files(listed: DataFrame, root: str) -> DataFrame:

@@ -1,18 +1,23 @@
 """The landing folder: one JSON document per collector, location and day."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse import schemas
 from vanehouse.functions.json_text import parse_object
-from vanehouse.functions.paths import document_path
+from vanehouse.functions.paths import document_path, is_fetched_since
 from vanehouse.functions.times import instant_text
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import latest_per_key
-from vanehouse.session import materialize, materialize_with
+from vanehouse.session import materialize_with
 from vanehouse.sources import files, folders, service
 from vanehouse.sources.tables import Layout, Table, by_month
 
+_LOGGER = logging.getLogger(__name__)
+
 INGESTION_VERSION = "1.0"
 SUFFIX = ".json"
 
@@ -28,9 +33,11 @@ def land(responses: DataFrame, root: str, service_url: str = service.SERVICE_URL
     the attempts that led to it count as failed.
     """
     path = document_path(F.col("collector"), F.col("location"), F.col("requested_at"))
-    attempts = materialize(
-        service.classify(responses).withColumn("file_path", F.when(F.col("success"), path))
+    attempts, (total, good) = materialize_with(
+        service.classify(responses).withColumn("file_path", F.when(F.col("success"), path)),
+        F.struct(F.count("*"), F.count_if("success")),
     )
+    _LOGGER.info("%d of %d responses are good", good, total)
     last = latest_per_key(attempts.where("success"), ["file_path"], ["requested_at", "attempt_id"])
     written = files.write_files(last.withColumn("content", _envelope(service_url)), root)
     unsaved = as_lookup(written.where(F.col("write_error").isNotNull()))
@@ -70,9 +77,15 @@ def restore(landed: DataFrame, root: str) -> None:
         raise OSError(f"{count} files could not be restored, for example: {example}")
 
 
-def list_folder(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
-    """List the landed files, sharing the work out by collector and then by day."""
-    return files.list_files(spark, root, suffix, spread_at=(".*", "day=.*"))
+def list_folder(
+    spark: SparkSession, root: str, suffix: str = SUFFIX, since: date | None = None
+) -> DataFrame:
+    """List the landed files, sharing the work out by collector and then by day.
+
+    With ``since``, the folders of earlier days aren't entered.
+    """
+    is_wanted = is_fetched_since(F.col("file_path"), since)
+    return files.list_files(spark, root, suffix, spread_at=(".*", "day=.*"), where=is_wanted)
 
 
 def read_folder(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
@@ -103,8 +116,11 @@ def scan(landed: DataFrame, quarantine: Table) -> DataFrame:
     """:func:`parse` the files once, keeping each unreadable version of a file in quarantine."""
     is_unreadable = ~F.col("is_readable")
     touched = quarantine.layout.partitioning.values(is_unreadable)
-    parsed, partitions = materialize_with(parse(landed), touched)
-    if partitions:
+    parsed, (total, unreadable, partitions) = materialize_with(
+        parse(landed), F.struct(F.count("*"), F.count_if(is_unreadable), touched)
+    )
+    _LOGGER.info("Read %d files, of which %d are unreadable", total, unreadable)
+    if unreadable:
         quarantine.merge(parsed.where(is_unreadable), set(partitions)).insert_new()
     return parsed
 
