@@ -138,6 +138,12 @@ def test_lost_partitions_are_noticed_and_a_full_refresh_restores_them(warehouse)
     assert_layers_follow_bronze(warehouse)
 
 
+def test_a_full_refresh_applies_a_changed_rule_to_stored_hours(warehouse, monkeypatch):
+    monkeypatch.setattr("vanehouse.functions.weather.TEMPERATURE_RANGE", (20, 130))
+    pipeline.refresh(warehouse, full=True)
+    assert set(rows(warehouse.gold_weekly.read(), "weekly_avg_temperature")) == {(30.0,)}
+
+
 def test_a_backfill_changes_its_dates_and_not_the_rest_of_their_weeks(warehouse):
     refresh(warehouse, LATER_FILES, only=["bronze"])
     silver.backfill(warehouse, warehouse.bronze.read(), date(2025, 3, 2), date(2025, 3, 8))

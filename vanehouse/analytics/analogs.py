@@ -53,13 +53,14 @@ def find_analogs(days: DataFrame, count: int = 5, probes: int = 12) -> DataFrame
     A target searches outward until it has passed ``probes`` pivots that are earlier than itself.
     More of them find the truly nearest days more often, and take longer.
     """
-    days, total = materialize_with(days, F.count("*"))
-    pivots = _draw_pivots(days, total)
+    days = materialize(days)
+    candidates, total = materialize_with(_without_spare_copies(days, count), F.count("*"))
+    pivots = _draw_pivots(candidates, total)
     filed = record(days.schema, pivot=LONG)
     targets = latest_per_key(days, ["location"], ["observation_date"])
     visitors, residents = in_tiles(
         materialize(targets.mapInArrow(partial(_probe, pivots, max(probes, count)), filed)),
-        materialize(days.mapInArrow(partial(_file, pivots), filed)),
+        materialize(candidates.mapInArrow(partial(_file, pivots), filed)),
         "pivot",
         _TILE_ROWS,
     )
@@ -78,6 +79,17 @@ def find_analogs(days: DataFrame, count: int = 5, probes: int = 12) -> DataFrame
     )
 
 
+def _without_spare_copies(days: DataFrame, count: int) -> DataFrame:
+    # Copies of one curve tie, and the earliest qualify for every target that any of them does.
+    copies = Window.partitionBy("fingerprint").orderBy("observation_date", "location")
+    return (
+        days.withColumn("fingerprint", F.xxhash64("curve"))
+        .withColumn("place", F.row_number().over(copies))
+        .where(F.col("place") <= count)
+        .select(*days.columns)
+    )
+
+
 @dataclass(frozen=True)
 class _Days:
     """The dates and the curves of some days, as arrays."""

@@ -41,13 +41,14 @@ def keep_newest(
 ) -> DataFrame:
     """Upsert, but replace a target row only by one that outranks it.
 
-    The outcome doesn't depend on the order in which sources are merged, or on how often.
+    The outcome doesn't depend on the order in which sources are merged, or on how often. It is
+    sorted by the keys, so the one shuffle of the merge also serves the write.
     """
     both = target.withColumn("_stored", F.lit(True)).unionByName(
         source.withColumn("_stored", F.lit(False))
     )
-    # A key has at most two rows, so sorting them before the shuffle as well would save nothing.
-    return latest_per_key(both.repartition(*keys), keys, [*precedence, "_stored"]).drop("_stored")
+    in_order = both.repartitionByRange(*keys)
+    return latest_per_key(in_order, keys, [*precedence, "_stored"]).drop("_stored")
 
 
 def merge_actions(

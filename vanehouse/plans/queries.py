@@ -61,7 +61,7 @@ def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     Each hour is forecast on up to seven days. The latest fetch is the best informed, so it wins.
     """
     stored = _build_silver(spark, data_dir, HOURLY)
-    return stored.select(*SILVER_HOURLY.names, "silver_processing_timestamp")
+    return stored.select(*SILVER_HOURLY.names, silver.STAMP)
 
 
 def silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def silver_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the service's own daily figures. Unlike an hour, a day goes to the latest load.
     """
     stored = _build_silver(spark, data_dir, DAILY)
-    return stored.select(*SILVER_DAILY.names, "silver_processing_timestamp")
+    return stored.select(*SILVER_DAILY.names, silver.STAMP)
 
 
 def _build_silver(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:

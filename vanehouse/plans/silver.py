@@ -16,6 +16,8 @@ from vanehouse.session import materialize_with
 
 _LOGGER = logging.getLogger(__name__)
 
+STAMP = "silver_processing_timestamp"
+
 
 def stage_name(series: Series) -> str:
     """The name under which a silver table's job runs and records its progress."""
@@ -24,14 +26,15 @@ def stage_name(series: Series) -> str:
 
 def stamped(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Silver rows with the time of the run, ready to be stored."""
-    return rows.withColumn("silver_processing_timestamp", instant(run_time))
+    return rows.withColumn(STAMP, instant(run_time))
 
 
 class Update:
     """Bronze documents on their way into one silver table. They are read once, on creation.
 
     Documents may come in any order and more than once: an hour or a day only ever moves on to a
-    report that outranks the stored one. ``partitions`` are those that the update will touch.
+    report that outranks the stored one. With ``restate``, a report also replaces its own stored
+    row, which applies changed rules to it. ``partitions`` are those that the update will touch.
     """
 
     def __init__(
@@ -40,9 +43,11 @@ class Update:
         series: Series,
         documents: DataFrame,
         run_time: datetime | None = None,
+        restate: bool = False,
     ):
         self._warehouse = warehouse
         self._series = series
+        self._precedence = (*series.precedence, STAMP) if restate else series.precedence
         table, rejects = warehouse.silver(series), warehouse.rejects
         sifted, found = materialize_with(
             sift(documents, series).withColumn(series.time_column, F.col("start")),
@@ -52,19 +57,20 @@ class Update:
             ),
         )
         self.partitions = set(found.partitions)
-        rows = stamped(winners(spans.usable(sifted), series), run_time)
-        self._rows = table.merge(rows, self.partitions)
+        # Reports are put in date order for the write while they are still packed.
+        by_date = spans.usable(sifted).repartitionByRange("observation_date", "location")
+        self._rows = table.merge(stamped(winners(by_date, series), run_time), self.partitions)
         self._rejects = rejects.merge(spans.rejected(sifted, series), set(found.reject_partitions))
 
     def actions(self) -> DataFrame:
         """Say for each key whether it is about to be ``inserted``, ``updated`` or is ``stale``."""
-        return self._rows.actions(self._series.precedence)
+        return self._rows.actions(self._precedence)
 
     def apply(self) -> None:
         """Set aside what is unusable in the documents and merge the rest."""
         _LOGGER.info("Merging into %d %s partitions", len(self.partitions), self._series.name)
         self._rejects.insert_new()
-        self._rows.keep_newest(self._series.precedence)
+        self._rows.keep_newest(self._precedence)
 
     def commit(self, loaded_through: datetime) -> None:
         """:meth:`apply` the documents and record that the table has all loads up to that time."""
@@ -88,7 +94,7 @@ def catch_up(
     documents = bronze if full else pending(warehouse, series, bronze)
     loaded_through = last_load(documents)
     if loaded_through is not None:
-        Update(warehouse, series, documents, run_time).commit(loaded_through)
+        Update(warehouse, series, documents, run_time, restate=full).commit(loaded_through)
     return loaded_through is not None
 
 

@@ -34,6 +34,10 @@ class Partitioning:
     value: Callable[[], Column]
     kind: DataType = DATE
 
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition column, which is derived unless they have it."""
+        return rows if self.column in rows.columns else rows.withColumn(self.column, self.value())
+
     def values(self, where: Column | bool = True) -> Column:
         """Aggregate: the partitions that the rows, or some of them, fall into, as text."""
         return F.collect_set(F.when(F.lit(where), self.value())).cast("array<string>")
@@ -125,9 +129,12 @@ class Table:
         """Add ``rows`` without looking at the stored ones."""
         self._save(self._arranged(rows), "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
-        self._save(self._arranged(rows), "overwrite")
+    def overwrite(self, rows: DataFrame, is_clustered: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into.
+
+        Rows that are clustered, with a short range of time in each task, are written as they lie.
+        """
+        self._save(self._arranged(rows, is_clustered), "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions."""
@@ -163,14 +170,13 @@ class Table:
         nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS `{it.name}`" for it in fields)
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        rows = self.layout.partitioning.added_to(rows).select(*self.layout.stored_schema.names)
+        if is_clustered:
+            return rows
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        return (
-            rows.withColumn(self._column, self.layout.partitioning.value())
-            .select(*self.layout.stored_schema.names)
-            .hint("rebalance", self._column)
-            .sortWithinPartitions(self._column, *self.layout.keys)
-        )
+        balanced = rows.hint("rebalance", self._column)
+        return balanced.sortWithinPartitions(self._column, *self.layout.keys)
 
     def _save(self, arranged: DataFrame, mode: str) -> None:
         writer = arranged.write.format(self.layout.format).mode(mode).partitionBy(self._column)
@@ -186,7 +192,7 @@ class Table:
 class Merge:
     """A source on its way into a table, matched on the table's keys.
 
-    The source is computed only once, however many checks, previews and writes look at it.
+    A source is staged in the shared folder as soon as more than one step has to look at it.
     """
 
     def __init__(self, table: Table, source: DataFrame, partitions: set[str] | None = None):
@@ -223,8 +229,17 @@ class Merge:
         self.combine(partial(merge.upsert, keys=self._keys))
 
     def keep_newest(self, precedence: Sequence[str]) -> None:
-        """Upsert one row per key, but replace a stored row only by one that outranks it."""
-        self.combine(partial(merge.keep_newest, keys=self._keys, precedence=precedence))
+        """Upsert one row per key, but replace a stored row only by one that outranks it.
+
+        The source should be clustered, because it goes into new partitions without a shuffle.
+        """
+        partitioning = self._table.layout.partitioning
+        contested = self.stage() & self._table.partitions()
+        rows = partitioning.added_to(self._source)
+        if contested:
+            keys = [partitioning.column, *self._keys]
+            rows = merge.keep_newest(self._table.read(contested), rows, keys, precedence)
+        self._table.overwrite(rows, is_clustered=True)
 
     def combine(self, function: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``function(stored, source)``, for a source that holds one row per key."""
