@@ -93,4 +93,4 @@ def test_every_query_is_listed_and_can_be_described(capsys):
 
 def test_every_query_is_in_the_documentation():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(QUERIES)
+    assert re.findall(r"^### (\w+)$", text, re.MULTILINE) == list(QUERIES)

@@ -4,6 +4,7 @@ import io
 import json
 import os
 import urllib.error
+import uuid
 from http.client import HTTPResponse
 from pathlib import Path
 from types import SimpleNamespace
@@ -198,6 +199,13 @@ def test_any_path_and_content_come_back_and_stay_inside_the_root(spark, root, tm
     assert list(tmp_path.iterdir()) == [root]
 
 
+def test_the_draft_of_a_lost_task_is_not_a_landed_file(spark, root):
+    root.mkdir()
+    (root / f".{uuid.uuid4().hex}.tmp").write_text("{")
+    (root / "other.tmp").write_text("{}")
+    assert rows(landing.list_folder(spark, str(root), suffix=""), "file_path") == [("other.tmp",)]
+
+
 def test_reading_stays_spread_out_after_a_join_on_the_path(spark, root):
     names = table(spark, "file_path string, content string", [(f"{n}.json", "") for n in range(50)])
     landing.restore(names, str(root))

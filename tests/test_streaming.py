@@ -11,6 +11,7 @@ from tests.comparison import assert_layers_follow_bronze, at, rows
 from vanehouse import schemas
 from vanehouse.layers.series import HOURLY
 from vanehouse.plans.warehouse import work_warehouse
+from vanehouse.sources import landing
 from vanehouse.sources.tables import work_table
 from vanehouse.streaming import collectors, layers, readings, scores
 from vanehouse.streaming.runner import Runner
@@ -63,6 +64,22 @@ def test_a_file_reaches_bronze_or_quarantine_once(spark, feed_of):
     assert rows(warehouse.quarantine.read(), "file_path") == [(empty["file_path"],)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    warehouse, root = work_warehouse(spark), tmp_path / "landing"
+    runner = Runner(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    stream = layers.landing_to_bronze(landing.stream_folder(spark, str(root)), warehouse, runner)
+    try:
+        for count, location in enumerate(["Alder", "Birch"], start=1):
+            file = landed(forecast(DAY, location, name=f"{location}.json"))
+            landing.restore(frame(spark, schemas.LANDING_FILES, [file]), str(root))
+            # The first wait may be ended by a look at the folder from just before the file came.
+            for _ in range(2):
+                stream.processAllAvailable()
+            assert warehouse.bronze.read().count() == count
+    finally:
+        stream.stop()
+
+
 def test_an_older_report_in_a_later_batch_never_replaces_a_newer_one(spark, feed_of):
     warehouse = work_warehouse(spark)
     job = partial(layers.bronze_to_silver, warehouse=warehouse, series=[HOURLY])

@@ -104,7 +104,7 @@ def sql_over_views(
 ) -> DataFrame:
     """Query the layers by name in SQL; by default, count days by temperature band and weather.
 
-    The question may name both silver tables, both gold tables and ``weather_codes``.
+    The question may name any of the five tables, and ``weather_codes``.
     """
     data = open_folder(spark, data_dir)
     return reports.ask(spark, question, data.layers() | {"weather_codes": data.weather_codes})

@@ -24,7 +24,7 @@ def with_lineage(parsed: DataFrame, load_time: Column) -> DataFrame:
 def loaded_between(
     bronze: DataFrame, after: datetime | None = None, through: datetime | None = None
 ) -> DataFrame:
-    """The documents loaded later than ``after`` and no later than ``through``."""
+    """The documents, or rows made from them, loaded after ``after`` and up to ``through``."""
     # Naming the stored table's partition column as well lets Spark skip whole weeks.
     week = F.col("load_week") if "load_week" in bronze.columns else None
     if after is not None:

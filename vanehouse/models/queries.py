@@ -57,9 +57,10 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored against the normal ones, flagging the stuck, spiked and erratic.
+    """Documents scored against the normal ones, flagging the stuck, spiked and erratic.
 
-    Such documents pass the range checks and so reach gold unnoticed.
+    Such documents pass the range checks and so reach gold unnoticed. One with hardly any valid
+    temperatures can't be judged and has no row.
     """
     documents = open_folder(spark, data_dir).bronze
     return oddities.flag_unusual(oddities.step_statistics(documents))

@@ -1,4 +1,7 @@
-"""Bundles: the many small landing files packed into bulk JSON-lines files, a folder per day."""
+"""Bundles: the many small landing files packed into bulk JSON-lines files, a folder per day.
+
+A file's text comes back exactly. Bytes that aren't valid UTF-8 come back as replacement characters.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from vanehouse.session import materialize
 from vanehouse.sources import files, landing
 from vanehouse.sources.tables import Layout, Partitioning, Table
 
-# A rewritten file has a new time and is kept beside its earlier content, so nothing is ever lost.
+# A rewritten file has a new time and is kept beside its earlier content.
 BUNDLES = Layout(
     LANDING_FILES,
     keys=("file_path", "modified_at"),

@@ -28,8 +28,10 @@ from vanehouse.sources.folders import full_path
 
 _LISTED = record(file_path=STRING, modified_at=TIMESTAMP)
 _FILES_PER_BATCH = 256
-# A remote store answers slowly but in parallel.
+# Shared storage answers slowly but in parallel.
 _REQUESTS_PER_TASK = 16
+# A file that is still being written, or that a lost task left behind.
+_DRAFT_NAME = r"\.[0-9a-f]{32}\.tmp"
 
 # A path segment that is empty, "." or ".." would lead somewhere else, so it is stored behind a "%".
 # A segment that already looks like that gets one more, which keeps the mapping reversible.
@@ -127,9 +129,8 @@ def _visit(
         folder = _Root(uri)
         waiting = (row for batch in batches for row in batch.to_pylist())
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-            for_each = map if folder.is_local else pool.map
             for chunk in batched(waiting, _FILES_PER_BATCH):
-                found = chain.from_iterable(for_each(lambda it: list(visit(folder, it)), chunk))
+                found = chain.from_iterable(pool.map(lambda it: list(visit(folder, it)), chunk))
                 for files in batched(found, _FILES_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(list(files), schema=arrow_schema)
 
@@ -162,15 +163,15 @@ def _walk(suffix: str, pause_at: str | None, root: _Root, entry: dict) -> Iterat
         return
     folder = root.base if entry["file_path"] is None else root.stored_path(entry["file_path"])
     for child in root.filesystem.get_file_info(FileSelector(folder, allow_not_found=True)):
-        is_folder = child.type == FileType.Directory
+        name, is_folder = child.base_name, child.type == FileType.Directory
         found = {
             "file_path": root.file_path(child.path),
             "modified_at": child.mtime,
             "is_folder": is_folder,
         }
-        if is_folder and not (pause_at and re.fullmatch(pause_at, child.base_name)):
+        if is_folder and not (pause_at and re.fullmatch(pause_at, name)):
             yield from _walk(suffix, pause_at, root, found)
-        elif is_folder or child.base_name.endswith(suffix):
+        elif is_folder or (name.endswith(suffix) and not re.fullmatch(_DRAFT_NAME, name)):
             yield found
 
 

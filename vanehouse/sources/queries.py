@@ -86,7 +86,7 @@ def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into one bundle per day and total the bundles as they are read back.
 
-    Bundles keep every byte, even of corrupt files, and are far cheaper to store and to scan.
+    Bundles keep the whole text, even of corrupt files, and are far cheaper to store and to scan.
     """
     table = work_table(spark, bundles.BUNDLES)
     table.merge(open_folder(spark, data_dir).landing_files).insert_new()

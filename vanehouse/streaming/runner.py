@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vanehouse.session import overridden, use_utc
+from vanehouse.session import is_single_machine, overridden, use_utc
 
 # State that no watermark ever expires belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -38,9 +38,10 @@ class Runner:
         spark = rows.sparkSession
         use_utc(spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # State can't be coalesced or split later, so it gets as many partitions as there are cores.
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+        defaults = dict(_STATE_ON_DISK)
+        if is_single_machine(spark):
+            # State is never coalesced, and one machine gains nothing from 200 stores.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with overridden(spark, {name: spark.conf.get(name, it) for name, it in defaults.items()}):
             return (
                 rows.writeStream.outputMode("update")
