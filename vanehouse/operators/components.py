@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.operators.joins import as_lookup
-from vanehouse.session import write_through
+from vanehouse.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmically many passes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
     via Local Contractions", 2018).
     """
-    renamings = []
-    edges = write_through(_without_repeats(edges))
-    while not edges.isEmpty():
-        names = as_lookup(_least_neighbours(edges, seed=len(renamings)))
-        renamings.append(names)
-        renamed = _rename(_rename(edges, "one", names), "other", names)
-        edges = write_through(_without_repeats(renamed))
-
-    labels = renamings.pop() if renamings else edges.toDF("node", "component")
+    spark, renamings = edges.sparkSession, []
+    with Scratch(spark) as scratch:
+        edges = scratch.store(_without_repeats(edges))
+        while not edges.isEmpty():
+            names = as_lookup(_least_neighbours(edges, seed=len(renamings)))
+            renamings.append(names)
+            renamed = _rename(_rename(edges, "one", names), "other", names)
+            edges = scratch.store(_without_repeats(renamed))
+    if not renamings:
+        return spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
+
+    labels = renamings.pop()
     for names in reversed(renamings):
         labels = _rename(names, "component", labels).hint("merge")
     return labels

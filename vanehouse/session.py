@@ -5,10 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vanehouse.sources import folders
+
 # Only the time zone affects results. The rest is tuning, which a session from elsewhere may lack.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +28,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+# Once a step's rows are stored, nothing reads the shuffle files behind them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,12 +88,43 @@ def write_through(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which in a loop of joins grows without bound.
     """
+    return _write_and_read(rows, work_folder(rows.sparkSession, "step"))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder for a job's intermediate results, which is removed when the block ends.
+
+    What the job returns must not depend on it, so the last step is a :func:`write_through`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = work_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        folders.create(self._spark, self._folder)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        filesystem, path = folders.resolve(self._spark, self._folder)
+        filesystem.delete(path, True)
+
+    def folder(self, purpose: str) -> str:
+        """Name an unused folder inside this one."""
+        return f"{self._folder}/{purpose}-{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and keep them until the block ends."""
+        return _write_and_read(rows, self.folder("step"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the earlier ones back after it."""

@@ -4,7 +4,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the folder, and the folder's path in it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(path)
@@ -12,25 +13,25 @@ def _resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
 
 def full_path(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme and authority, spelled as Spark spells the paths of files."""
-    return _resolve(spark, folder)[1].toString()
+    return resolve(spark, folder)[1].toString()
 
 
 def exists(spark: SparkSession, folder: str) -> bool:
     """Whether the folder is there."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     return filesystem.exists(path)
 
 
 def create(spark: SparkSession, folder: str) -> None:
     """Create the folder and those above it, unless they exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.mkdirs(path):
         raise OSError(f"The folder {folder} could not be created")
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``; none if it doesn't exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return [it.getPath().getName() for it in filesystem.listStatus(path) if it.isDirectory()]
