@@ -53,8 +53,9 @@ def annotate(
                 arrays = [_as_arrow(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=wanted)
 
-    holder = _unused_name(rows, "computed")
-    computed = F.arrow_udf(run, schema)(F.struct(*(inputs or [whole_text()])))
+    # The mark keeps Spark from running the function a second time for a filter on its results.
+    function = F.arrow_udf(run, schema).asNondeterministic()
+    holder, computed = _unused_name(rows, "computed"), function(F.struct(*inputs or [whole_text()]))
     return _unpack(rows.withColumn(holder, computed), holder, schema.names)
 
 

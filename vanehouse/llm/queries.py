@@ -10,7 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanehouse.llm import decontamination, exact_dedup, pieces
+from vanehouse.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    passage_dedup,
+    pieces,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -25,6 +32,18 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all but the first occurrence of each group of equal or nearly equal lines."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_lines",
+        _count("removed_lines").alias("n_removed"),
+        F.concat_ws(",", F.col("removed_lines").cast("array<string>")).alias("removed_lines"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word windows of benchmark items."""
     found = decontamination.find_benchmark_passages(
@@ -40,6 +59,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte that lies in a string of 200 bytes found more than once in the corpus."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +87,12 @@ def piece_round_trip(
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    linked = jaccard_join.link_similar_documents(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for the case of A to Z; the largest id stays."""
     decided = exact_dedup.deduplicate(read_table(spark, data_dir, "documents"))
