@@ -99,31 +99,41 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 class Scratch:
-    """A new folder for a job's intermediate results, which is removed when the block ends.
+    """New folders for a job's intermediate results, which are removed when the block ends.
 
-    What the job returns must not depend on it, so the last step is a :func:`write_through`.
+    What the job returns must not depend on them, so the last step is a :func:`write_through`.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = work_folder(spark, "scratch")
+        self._made: list[str] = []
 
     def __enter__(self) -> Self:
-        folders.create(self._spark, self._folder)
         return self
 
     def __exit__(self, *_: object) -> None:
-        filesystem, path = folders.resolve(self._spark, self._folder)
-        filesystem.delete(path, True)
+        self._release(keep=0)
 
     def folder(self, purpose: str) -> str:
-        """Name an unused folder inside this one."""
-        return f"{self._folder}/{purpose}-{uuid.uuid4().hex}"
+        """Name an unused folder that lasts as long as the block."""
+        self._made.append(work_folder(self._spark, purpose))
+        return self._made[-1]
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and keep them until the block ends."""
         return _write_and_read(rows, self.folder("step"))
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """:meth:`store` the rows, and remove everything that was stored before them."""
+        stored = self.store(rows)
+        self._release(keep=1)
+        return stored
+
+    def _release(self, keep: int) -> None:
+        while len(self._made) > keep:
+            filesystem, path = folders.resolve(self._spark, self._made.pop(0))
+            filesystem.delete(path, True)
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
