@@ -4,7 +4,7 @@ Each takes a DataFrame with a bigint ``doc_id`` and a string ``text``, and works
 These rules hold for all of them:
 
 - There is one result row per input row, so an empty table gives an empty result.
-- A null text is an empty text. Bytes that aren't UTF-8 are read as U+FFFD.
+- A null text is an empty text. Where characters count, bytes that aren't UTF-8 are U+FFFD.
 - Ids needn't be unique or filled. A document is identified by its id and its text together.
 - Other columns are passed through, except that a result column replaces one of the same name.
 

@@ -122,7 +122,9 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray
+) -> np.ndarray:
     """The value of each wanted key, by binary search in the sorted ``keys``."""
     if not len(keys):
         return np.full(len(wanted), default, values.dtype)

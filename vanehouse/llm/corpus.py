@@ -21,8 +21,13 @@ SLICE_BYTES = 2**18
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column as the operators read it: never null, and valid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    """A text column as the operators read it: empty where it is null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def valid_text() -> Column:
+    """The text for operators that read characters: bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def annotate(
 
     # The mark keeps Spark from running the function a second time for a filter on its results.
     function = F.arrow_udf(run, schema).asNondeterministic()
-    holder, computed = _unused_name(rows, "computed"), function(F.struct(*inputs or [whole_text()]))
+    holder, computed = _unused_name(rows, "computed"), function(F.struct(*inputs or [valid_text()]))
     return _unpack(rows.withColumn(holder, computed), holder, schema.names)
 
 

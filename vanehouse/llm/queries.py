@@ -14,10 +14,15 @@ from vanehouse.llm import (
     decontamination,
     exact_dedup,
     jaccard_join,
+    language_id,
     line_dedup,
     passage_dedup,
+    personal_data,
     pieces,
+    quality,
+    toxicity,
 )
+from vanehouse.llm.personal_patterns import KINDS
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -32,6 +37,32 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and ``label``, from the named column of the labels that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses and card and phone numbers; the counts are of base spans."""
+    documents = read_table(spark, data_dir, "documents")
+    tagger = personal_data.train(personal_data.bootstrap_examples(documents))
+
+    def count(kind: str) -> Column:
+        return _count(F.filter("base_spans", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def spelled(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return personal_data.find_personal_data(documents, tagger).select(
+        "doc_id",
+        *map(count, KINDS),
+        _list_digest(spelled("base_spans")).alias("base_sha256"),
+        F.concat_ws(",", spelled("spans")).alias("spans"),
+        (_count("spans") - _count("base_spans")).alias("n_added"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all but the first occurrence of each group of equal or nearly equal lines."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -71,6 +102,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by its toxic clauses."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, training_labels(spark, data_dir, "toxic"))
+    return model.score(documents).select(
+        *_verdict("toxicity", toxicity.THRESHOLD), _count("toxic_clauses").alias("n_clauses")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's closest language, with the confidence and whether that is too low."""
+    documents = read_table(spark, data_dir, "documents")
+    identifier = language_id.train(documents.where(~_held_out()))
+    return identifier.identify(documents).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("closest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        (F.col("confidence") < language_id.MIN_CONFIDENCE).alias("rejected"),
+        "cross_entropy",
+    )
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +141,14 @@ def piece_round_trip(
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality from its words, its structure and its recorded size."""
+    size_class = F.floor(F.log2(F.col("n_chars") + 1.0))
+    documents = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
+    model = quality.train(documents, training_labels(spark, data_dir, "quality"), ["size_class"])
+    return model.score(documents).select(*_verdict("quality", quality.THRESHOLD))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
     linked = jaccard_join.link_similar_documents(read_table(spark, data_dir, "documents"))
@@ -100,6 +162,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _verdict(score: str, threshold: float) -> list[Column]:
+    return [
+        F.col("doc_id"),
+        _held_out().alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    ]
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
