@@ -84,13 +84,15 @@ def with_additions(text: str, spans: list[Span], proposed: list[Span]) -> list[S
     taken = bytearray(len(text) if proposed else 0)
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
-    additions = [
-        (kind, start, end)
-        for kind, start, end in proposed
-        if (end - start >= _SHORTEST_SPAN or kind not in KINDS)
-        and 1 not in taken[start:end]
-        and is_valid(kind, text[start:end])
-    ]
+    additions = []
+    for kind, start, end in proposed:
+        value = text[start:end].strip()
+        start = text.index(value, start)
+        end = start + len(value)
+        stands_alone = not any(map(str.isalnum, text[start - 1 : start] + text[end : end + 1]))
+        plausible = stands_alone and len(value) >= _SHORTEST_SPAN and is_valid(kind, value)
+        if value and (plausible or kind not in KINDS) and 1 not in taken[start:end]:
+            additions.append((kind, start, end))
     return in_order(spans + additions)
 
 

@@ -5,6 +5,8 @@ clause. The insults and their strengths are learned from labelled documents, as
 stems, which also covers their other inflections. Scoring shuffles nothing.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,10 +26,10 @@ THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 20_000
 LEXICON_TERMS = 2_000
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _LISTED_STRENGTH = 0.9
-# A term seen only in toxic documents is believed if chance would do that less often than this.
-_COINCIDENCE = 1e-7
+# Beyond so many documents, chance never puts a term in toxic ones alone.
+_RARE_TERM = 64
 _CLEAN_DOCUMENT_COST = 4
 _STOPS, _PAUSES, _QUOTES = ".!?;\n", ",:", '"“”„«»'
 _FIELDS = (
@@ -129,16 +131,18 @@ def train(
         sample = labelled_sample(documents.select("doc_id", "text"), labels, max_documents)
         examples = scratch.store(_distinct_examples(sample))
         n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
-        evidence = _evidence(examples, grammar.VOCABULARY[grammar.INSULT].split(), max_terms)
+        base_rate = (n_toxic + 1) / (n_examples + 10)
+        uses = _term_uses(examples)
+        counts = scratch.store(_term_counts(uses))
+        evidence, flukes = _evidence(uses, counts, max_terms), _expected_flukes(counts, base_rate)
 
-    base_rate = (n_toxic + 1) / (n_examples + 10)
     for it in evidence:
         if it.listed:
-            precision = (len(it.toxic) + 2 * _LISTED_STRENGTH) / (len(it.toxic) + it.clean + 2)
+            precision = (it.hits + 2 * _LISTED_STRENGTH) / (it.hits + it.clean + 2)
             lexicon[it.term] = (grammar.INSULT, max(0.0, (precision - base_rate) / (1 - base_rate)))
-    for it in _convincing(evidence, base_rate):
-        strength = (len(it.toxic) - 1) / (len(it.toxic) + it.clean)
-        lexicon.setdefault(it.term, (grammar.INSULT, strength))
+    for it, belief in _convincing(evidence, flukes):
+        kind, strength = lexicon.get(it.term, (grammar.INSULT, 0.0))
+        lexicon[it.term] = (kind, max(strength, belief * (it.hits - 1) / (it.hits + it.clean)))
     return ToxicityModel(lexicon)
 
 
@@ -157,43 +161,61 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(examples: DataFrame, listed: list[str], max_terms: int) -> list[Row]:
-    """The listed and the most promising terms: their ``toxic`` examples, and how many ``clean``."""
-
+def _term_uses(examples: DataFrame) -> DataFrame:
     def stems(length: int) -> Column:
         long_enough = F.filter("words", lambda word: F.length(word) >= length)
         return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("*")))
 
     terms = F.array_distinct(F.concat("words", *map(stems, _STEM_LENGTHS)))
-    uses = examples.select("toxic", "example", F.explode(terms).alias("term"))
-    gain = F.col("hits") - _CLEAN_DOCUMENT_COST * F.col("clean")
-    promising = (
+    return examples.select("toxic", "example", F.explode(terms).alias("term"))
+
+
+def _term_counts(uses: DataFrame) -> DataFrame:
+    return (
         uses.groupBy("term")
         .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("clean"))
-        .withColumn("listed", F.col("term").isin(listed))
-        .where(F.col("listed") | (gain >= 2))
-        .orderBy(F.desc("listed"), gain.desc(), "term")
-        .limit(len(listed) + max_terms)
-        .collect()
+        .withColumn("stem", F.col("term").endswith("*"))
+        .withColumn("listed", F.col("term").isin(grammar.VOCABULARY[grammar.INSULT].split()))
+        .where("listed OR hits + clean > 1")
     )
-    shown = uses.where(F.col("toxic") & F.col("term").isin([it.term for it in promising]))
+
+
+def _evidence(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[Row]:
+    """The counts of the listed and the most promising terms, with their ``toxic`` examples."""
+    gain = F.col("hits") - _CLEAN_DOCUMENT_COST * F.col("clean")
+    ranked = counts.where(F.col("listed") | (gain >= 2)).orderBy(F.desc("listed"), -gain, "term")
+    promising = ranked.limit(max_terms).collect()
+    shown = uses.where("toxic").join(F.broadcast(ranked.limit(max_terms)), "term")
     seen_in = dict(shown.groupBy("term").agg(F.collect_list("example")).collect())
     return [Row(**it.asDict(), toxic=frozenset(seen_in.get(it.term, ()))) for it in promising]
 
 
-def _convincing(evidence: list[Row], base_rate: float) -> list[Row]:
-    """The terms that can't be coincidence, then those that best explain the other toxic examples."""
-    # Of a word and its stems, the longest stands for all that occur in the same toxic examples.
-    by_length = sorted(evidence, key=lambda it: (len(it.term.rstrip("*")), "*" not in it.term))
-    terms = list({(it.term[: _STEM_LENGTHS[0]], it.toxic): it for it in by_length}.values())
-    chosen = [it for it in terms if not it.clean and base_rate ** len(it.toxic) < _COINCIDENCE]
-    known = [it for it in evidence if it.listed and len(it.toxic) > it.clean]
-    explained = set().union(*(it.toxic for it in known + chosen))
+def _expected_flukes(counts: DataFrame, base_rate: float) -> dict[int, float]:
+    """How many words of each frequency chance alone would confine to toxic examples."""
+    frequencies = counts.where("NOT stem").select((F.col("hits") + F.col("clean")).alias("seen"))
+    rare = frequencies.where(F.col("seen") <= _RARE_TERM).groupBy("seen").count()
+    return {seen: words * base_rate**seen for seen, words in rare.collect()}
+
+
+def _convincing(evidence: list[Row], flukes: dict[int, float]) -> Iterator[tuple[Row, float]]:
+    """Terms to learn, each with the belief that it is no coincidence.
+
+    First come the words of toxic examples alone, where there are many more than chance explains.
+    Then come, greedily, the words and stems that account for most of the other toxic examples.
+    """
+    explained = set().union(*(it.toxic for it in evidence if it.listed and it.hits > it.clean))
+    exclusive = [it for it in evidence if not it.clean and not it.stem and it.hits > 2]
+    observed = Counter(it.hits for it in exclusive)
+    for it in exclusive:
+        belief = 1 - flukes.get(it.hits, 0) / observed[it.hits]
+        if belief > 0.5:
+            explained |= it.toxic
+            yield it, belief
 
     def gain(it: Row) -> int:
         return len(it.toxic - explained) - _CLEAN_DOCUMENT_COST * it.clean
 
-    while terms := [it for it in terms if gain(it) >= 2]:
-        chosen.append(max(terms, key=lambda it: (gain(it), len(it.toxic), len(it.term))))
-        explained |= chosen[-1].toxic
-    return chosen
+    while evidence := [it for it in evidence if gain(it) >= 2]:
+        best = max(evidence, key=lambda it: (gain(it), it.hits, not it.stem, len(it.term)))
+        explained |= best.toxic
+        yield best, 1.0
