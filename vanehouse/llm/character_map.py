@@ -39,7 +39,9 @@ class Normaliser:
     def normalise(self, texts: Packed) -> Alignment:
         """Rewrite UTF-8 texts. All bytes that replace a stretch point to that stretch's start."""
         starts, rewritten = self._rewrite(texts)
+        openings = np.zeros(len(texts), np.int64)
         if self.remove_extra_spaces:
+            openings = _after_leading_spaces(texts, starts, rewritten)
             starts, rewritten = _without_repeated_spaces(texts.owners(starts), starts, rewritten)
         values, sources = rewritten.values, np.repeat(starts, rewritten.lengths)
         space = np.frombuffer(SPACE_MARK if self.escape_spaces else b" ", np.uint8)
@@ -51,9 +53,15 @@ class Normaliser:
         bounds = sources.searchsorted(texts.bounds)
         sources -= np.repeat(texts.bounds[:-1], np.diff(bounds))
         aligned = Alignment(Packed(values, bounds), sources, texts.lengths)
+        gets_dummy = (openings < texts.lengths) & self.add_dummy_space
+        if not self.space_as_suffix:
+            aligned = _with_space(aligned, space, gets_dummy, bounds[:-1], openings)
         if self.remove_extra_spaces:
             aligned = _without_trailing(aligned, space)
-        return self._with_dummy(aligned, space) if self.add_dummy_space else aligned
+        if self.space_as_suffix:
+            ends = aligned.texts.bounds[1:]
+            aligned = _with_space(aligned, space, gets_dummy, ends, aligned.source_ends)
+        return aligned
 
     def _rewrite(self, texts: Packed) -> tuple[np.ndarray, Packed]:
         """Split the texts into rule matches and other characters: their starts and new bytes."""
@@ -81,21 +89,6 @@ class Normaliser:
         pool = np.concatenate([outputs, texts.values])
         return starts[reached], Packed(pool[ranges(begins, ends)], bounds_of(ends - begins))
 
-    def _with_dummy(self, aligned: Alignment, space: np.ndarray) -> Alignment:
-        texts, filled = aligned.texts, aligned.texts.lengths > 0
-        if self.space_as_suffix:
-            places, sources = texts.bounds[1:][filled], aligned.source_ends[filled]
-        else:
-            places = texts.bounds[:-1][filled]
-            sources = aligned.sources[places]
-        places = np.repeat(places, len(space))
-        values = np.insert(texts.values, places, np.tile(space, len(sources)))
-        return Alignment(
-            Packed(values, bounds_of(texts.lengths + filled * len(space))),
-            np.insert(aligned.sources, places, np.repeat(sources, len(space))),
-            aligned.source_ends,
-        )
-
 
 def _longest_rules(
     trie: np.ndarray, texts: Packed, starts: np.ndarray
@@ -118,6 +111,25 @@ def _longest_rules(
     return lengths, rules
 
 
+def _after_leading_spaces(texts: Packed, starts: np.ndarray, rewritten: Packed) -> np.ndarray:
+    is_space = (rewritten.lengths == 1) & rewritten.sums(rewritten.values == _SPACE)
+    others = np.append(starts[~is_space], len(texts.values))
+    return others[others.searchsorted(texts.bounds[:-1])] - texts.bounds[:-1]
+
+
+def _with_space(
+    aligned: Alignment, space: np.ndarray, chosen: np.ndarray, at: np.ndarray, sources: np.ndarray
+) -> Alignment:
+    """Insert a space into the chosen texts, each ``at`` its place and aligned with its source."""
+    texts, places = aligned.texts, np.repeat(at[chosen], len(space))
+    values = np.insert(texts.values, places, np.tile(space, np.count_nonzero(chosen)))
+    return Alignment(
+        Packed(values, bounds_of(texts.lengths + chosen * len(space))),
+        np.insert(aligned.sources, places, np.repeat(sources[chosen], len(space))),
+        aligned.source_ends,
+    )
+
+
 def _without_repeated_spaces(
     owners: np.ndarray, starts: np.ndarray, rewritten: Packed
 ) -> tuple[np.ndarray, Packed]:

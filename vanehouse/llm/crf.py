@@ -7,6 +7,8 @@ import numpy as np
 
 from vanehouse.llm.arrays import Packed
 
+_HOPELESS = -1000.0
+
 
 def gradients(
     scores: np.ndarray, transitions: np.ndarray, truth: np.ndarray
@@ -33,13 +35,14 @@ def gradients(
 def best_paths(scores: np.ndarray, transitions: np.ndarray, texts: Packed) -> np.ndarray:
     """The best tags for whole texts, which begin and end outside; scores go by tag and position.
 
-    Where tag 0 leads by more than any two transitions could make up, the best path must take it.
-    That leaves short open stretches, and Viterbi's algorithm runs along all of them at once.
+    Tags other than 0 can only lie in a stretch over which they could gain on tag 0, given the best
+    transitions. That leaves short open stretches, and Viterbi's algorithm runs along all at once.
     """
-    entering = (transitions - transitions[:, :1]).max(axis=0)
-    leaving = (transitions - transitions[:1]).max(axis=1)
-    rivals = (scores[1:] + (entering + leaving)[1:, None]).max(axis=0, initial=-np.inf)
-    starts, ends = texts.runs(rivals >= scores[0])
+    bonuses = transitions[:, 1:].max(axis=0) - transitions[0, 0]
+    gains = (scores[1:] + bonuses[:, None]).max(axis=0, initial=_HOPELESS) - scores[0]
+    totals = np.append(0.0, np.cumsum(gains, dtype=np.float64))
+    around = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+    starts, ends = texts.runs(around + transitions[:, 0].max() - transitions[0, 0] >= 0)
     longest_first = np.argsort(starts - ends)
     starts, lengths = starts[longest_first], (ends - starts)[longest_first]
     active = (-lengths).searchsorted(-np.arange(lengths.max(initial=0)))

@@ -36,7 +36,7 @@ class FactorisationMachine:
         random = np.random.default_rng(0)
         machine.factors = random.normal(0, 0.01, (size, rank))
         for rate in np.linspace(_LEARNING_RATE, 0, steps, endpoint=False):
-            rows = random.integers(len(labels), size=_BATCH_ROWS)
+            rows = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
             machine._descend(features.take(rows), values.take(rows).values, labels[rows], rate)
         return machine
 

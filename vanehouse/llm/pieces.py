@@ -6,7 +6,7 @@ off, and the pieces' lengths are projected back through the alignment. Nothing i
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from io import BytesIO
 from pathlib import Path
@@ -62,7 +62,7 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
 class PieceModel:
     """A serialised SentencePiece model, which each task loads on first use."""
 
-    serialised: bytes
+    serialised: bytes = field(repr=False)
 
     @cached_property
     def normaliser(self) -> Normaliser:

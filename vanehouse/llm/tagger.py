@@ -20,11 +20,11 @@ Span = tuple[str, int, int]
 """A kind, and the start and excluded end in code points."""
 
 WINDOW, MARGIN = 320, 24
-EMBEDDING, HIDDEN = 7, 16
-TRAINING_STEPS = 400
+EMBEDDING, HIDDEN = 7, 12
+TRAINING_STEPS = 600
 
 _WINDOWS_AT_ONCE = 512
-_CROP, _CROPS_PER_STEP, _LEARNING_RATE = 64, 48, 0.02
+_CROP, _CROPS_PER_STEP, _LEARNING_RATE = 64, 48, 0.04
 _PADDING, _FOREIGN_LETTER, _FOREIGN_SIGN = ord("\n"), 128, 129
 
 
@@ -62,7 +62,8 @@ class Tagger:
         tagger = cls.untrained(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         if not tagger.kinds:
             return tagger
-        texts = code_points(pa.array([text + chr(_PADDING) for text, _ in examples]))
+        padded = [text + chr(_PADDING) * (1 + len(text) % MARGIN) for text, _ in examples]
+        texts = code_points(pa.array(padded))
         symbols, tags = _symbols(texts.values), np.zeros(len(texts.values), np.int64)
         for begin, (_, spans) in zip(texts.bounds, examples):
             for kind, start, end in spans:
