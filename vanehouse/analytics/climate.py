@@ -1,15 +1,12 @@
 """Each location's weather over weeks and months, from its one gold row per day."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import denoised, exact_sum
+from vanehouse.functions.decimals import denoised, denoised_sum
 from vanehouse.layers.series import DAY
-from vanehouse.schemas import DOUBLE, record
 
+_DAYS_PER_STRETCH = 64
 # The outdoor temperature at which a building needs neither heating nor cooling.
 DEGREE_DAY_BASE = 65
 # Each kind of record, with its measure and the direction in which that is more extreme.
@@ -47,9 +44,9 @@ def degree_days(gold_daily: DataFrame, base: int = DEGREE_DAY_BASE) -> DataFrame
         "location", F.trunc("observation_date", "month").alias("month_start")
     ).agg(
         F.count("*").alias("days"),
-        exact_sum(F.greatest(-excess, F.lit(0))).alias("heating_degree_days"),
-        exact_sum(F.greatest(excess, F.lit(0))).alias("cooling_degree_days"),
-        exact_sum(F.col("total_precipitation")).alias("precipitation"),
+        denoised_sum(F.greatest(-excess, F.lit(0))).alias("heating_degree_days"),
+        denoised_sum(F.greatest(excess, F.lit(0))).alias("cooling_degree_days"),
+        denoised_sum(F.col("total_precipitation")).alias("precipitation"),
     )
     to_date = Window.partitionBy("location").orderBy("month_start")
     return months.withColumns(
@@ -96,28 +93,35 @@ def smooth(
 ) -> DataFrame:
     """Split each location's averages into a level and a trend, by Holt's exponential smoothing.
 
-    Each day builds on the result of the day before, which no window function can express. Spark
-    sorts the days, and a task streams through them carrying two numbers.
+    Each day builds on the result of the day before, which no window function can express, so a
+    location's days, which the calendar bounds, are folded as an array. Adding to an array copies
+    it, so the results are gathered in short stretches.
     """
-    added = record(expected_temperature=DOUBLE, level=DOUBLE, trend=DOUBLE)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level, trend = None, 0.0, 0.0
-        for batch in batches:
-            steps = []
-            locations, values = batch["location"].to_pylist(), batch["avg_temperature"].to_pylist()
-            for location, value in zip(locations, values):
-                if location != current:
-                    current, expected, level, trend = location, None, value, 0.0
-                else:
-                    expected, previous = level + trend, level
-                    level = level_weight * value + (1 - level_weight) * expected
-                    trend = trend_weight * (level - previous) + (1 - trend_weight) * trend
-                steps.append((expected, level, trend))
-            for name, column in zip(added.names, zip(*steps)):
-                batch = batch.append_column(name, pa.array(column, pa.float64()))
-            yield batch
-
-    days = gold_daily.select(*DAY, "avg_temperature")
-    ordered = days.repartition("location").sortWithinPartitions(*DAY)
-    return ordered.mapInArrow(follow, record(days.schema, added))
+
+    def state(day: Column, expected: Column, level: Column, trend: Column) -> Column:
+        fields = {"expected_temperature": expected, "level": level, "trend": trend}
+        fields = {name: day[name] for name in ("observation_date", "avg_temperature")} | fields
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def opening(day: Column) -> Column:
+        return state(day, F.lit(None).cast("double"), day["avg_temperature"], F.lit(0.0))
+
+    def following(before: Column, day: Column) -> Column:
+        expected = before["level"] + before["trend"]
+        level = level_weight * day["avg_temperature"] + (1 - level_weight) * expected
+        trend = trend_weight * (level - before["level"]) + (1 - trend_weight) * before["trend"]
+        return state(day, expected, level, trend)
+
+    def extended(states: Column, day: Column) -> Column:
+        return F.concat(states, F.array(following(F.element_at(states, -1), day)))
+
+    days, start = F.col("days"), F.col("start")
+    in_order = F.sort_array(F.collect_list(F.struct("observation_date", "avg_temperature")))
+    first = F.aggregate(F.slice(days, 2, start), opening(days[0]), following)
+    stretch = F.aggregate(F.slice(days, start + 2, _DAYS_PER_STRETCH - 1), F.array(first), extended)
+    return (
+        gold_daily.groupBy("location")
+        .agg(in_order.alias("days"))
+        .withColumn("start", F.explode(F.expr(f"sequence(0, size(days) - 1, {_DAYS_PER_STRETCH})")))
+        .select("location", F.inline(stretch))
+    )

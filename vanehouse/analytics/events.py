@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_sum
+from vanehouse.functions.decimals import denoised_sum
 from vanehouse.functions.times import hours
 from vanehouse.functions.weather import FREEZING
 from vanehouse.layers.series import DAY, HOURLY
@@ -55,7 +55,7 @@ def rain_events(silver_hourly: DataFrame, max_gap_hours: int = 3) -> DataFrame:
             F.min(time).alias("start_time"),
             F.max(time).alias("end_time"),
             F.count("*").alias("wet_hours"),
-            exact_sum(inches).alias("total_inches"),
+            denoised_sum(inches).alias("total_inches"),
             F.max(inches).alias("peak_inches"),
             F.min_by(time, F.struct(-inches, time)).alias("peak_time"),
         )

@@ -1,9 +1,10 @@
 """Arithmetic on the decimal value of a measurement instead of its binary approximation.
 
 A mean of doubles that should be exactly 59.95 lands on either side of it, depending on the order
-in which partitions are added. So values are counted in whole billionths, which a double adds
-exactly up to a total of nine million. That is several times faster than Spark's decimal type, and
-a nonsense reading beyond the limit costs precision where a decimal would overflow.
+in which partitions are added. So values are counted in whole units, which a double adds exactly, and
+several times faster than Spark's decimal type. Published figures also sum, as decimals, the rare
+values that aren't a whole number of units. A nonsense reading beyond what even a decimal holds
+costs precision but doesn't overflow.
 """
 
 import math
@@ -11,8 +12,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLACES = 9
-_UNITS = 10.0**_PLACES
+_UNITS = 1e9
+_DECIMAL = "decimal(37, 18)"
 
 
 def denoised(value: Column) -> Column:
@@ -20,16 +21,38 @@ def denoised(value: Column) -> Column:
     return _if_finite(_in_units(value) / _UNITS, value)
 
 
-def exact_mean(value: Column, places: int = _PLACES) -> Column:
-    """Aggregate: the mean, rounded half away from zero to ``places`` decimals."""
-    mean = F.try_divide(F.sum(_in_units(value)), F.count(value) * 10.0 ** (_PLACES - places))
-    return _if_finite(F.round(mean) / 10**places, F.avg(value))
+def denoised_mean(value: Column) -> Column:
+    """Aggregate: the mean of :func:`denoised` values, to nine decimals."""
+    mean = F.try_divide(F.sum(_in_units(value)), F.count(value))
+    return _if_finite(F.round(mean) / _UNITS, F.avg(value))
 
 
-def exact_sum(value: Column, places: int = _PLACES) -> Column:
-    """Aggregate: the sum, rounded half away from zero to ``places`` decimals."""
-    total = F.sum(_in_units(value)) / 10.0 ** (_PLACES - places)
-    return _if_finite(F.round(total) / 10**places, F.sum(value))
+def denoised_sum(value: Column) -> Column:
+    """Aggregate: the sum of :func:`denoised` values."""
+    return _if_finite(F.sum(_in_units(value)) / _UNITS, F.sum(value))
+
+
+def exact_mean(value: Column, places: int) -> Column:
+    """Aggregate: the mean of the decimal values, rounded half away from zero."""
+    return _rounded(F.try_divide(_decimal_sum(value), F.count(value)), F.avg(value), places)
+
+
+def exact_sum(value: Column, places: int) -> Column:
+    """Aggregate: the sum of the decimal values, rounded half away from zero."""
+    return _rounded(_decimal_sum(value), F.sum(value), places)
+
+
+def _decimal_sum(value: Column) -> Column:
+    value = value.cast("double")
+    thousandths = F.rint(value * 1000)
+    is_plain = (thousandths / 1000 == value) & (F.abs(value) < 1e6)
+    plain = F.sum(F.when(is_plain, thousandths).otherwise(0)).try_cast("decimal(16, 0)") / 1000
+    others = F.try_sum(F.when(~is_plain, value.try_cast(_DECIMAL))).try_cast(_DECIMAL)
+    return F.when(F.sum(F.abs(value)) < 9e18, plain + F.coalesce(others, F.lit(0)))
+
+
+def _rounded(exact: Column, approximate: Column, places: int) -> Column:
+    return F.coalesce(F.round(exact, places).cast("double"), F.round(approximate, places))
 
 
 def _in_units(value: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.decimals import exact_mean
+from vanehouse.functions.decimals import denoised_mean
 from vanehouse.session import materialize
 
 # Each trait of a climate, with the daily measure whose mean it is.
@@ -19,7 +19,7 @@ _SEEDS = range(20)
 
 def profiles(gold_daily: DataFrame, min_days: int = 14) -> DataFrame:
     """The traits of each location with enough days and some humidity."""
-    means = (exact_mean(F.col(measure)).alias(trait) for trait, measure in TRAITS.items())
+    means = (denoised_mean(F.col(measure)).alias(trait) for trait, measure in TRAITS.items())
     return (
         gold_daily.groupBy("location")
         .agg(F.count("*").alias("days"), *means)
