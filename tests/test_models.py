@@ -3,13 +3,14 @@
 import math
 import os
 from datetime import timedelta
+from itertools import batched
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze, document, hourly, hours_from, table, utc
+from tests.builders import bronze, daily, dates_from, document, hourly, hours_from, table, utc
 from tests.comparison import assert_same_rows, rows, run_sql
 from vanehouse.definitions import definition
 from vanehouse.models import climates, oddities, queries, rain
@@ -98,20 +99,40 @@ def test_planted_faults_are_flagged_and_nothing_else_is(spark):
         wave = (level + swing * math.sin(hour * math.pi / 12) for hour in range(168))
         return [round(random.gauss(value, 0.4), 1) for value in wave]
 
-    series = {f"normal {number}": week() for number in range(150)}
-    series |= {name: week() for name in ("stuck", "spiked", "erratic", "gappy")}
-    series["stuck"][50:74] = [series["stuck"][50]] * 24
-    series["spiked"][80] += 25
-    series["erratic"] = [50 + 3.5 * (-1) ** hour for hour in range(168)]
-    series["gappy"][10:40] = [None, -999.0] * 15
-    series |= {"short": [1.0, 99.0], "missing": None}
-    times = hours_from("2025-03-01", 7)
+    def sheet(rain: float = 0.0, **changes: list) -> dict:
+        values, dates = changes.pop("temperature", week()), dates_from("2025-03-01", 7)
+        days = [[it for it in day if it and it > -99] or [None] for day in batched(values, 24)]
+        humidity = changes.pop("humidity", [round(it) for it in week()])
+        return {
+            "hourly": hourly(hours_from("2025-03-01", 7), values, humidity, rain),
+            "daily": daily(dates, [*map(max, days)], [*map(min, days)], 24 * rain),
+        }
+
+    stuck, spiked, gappy, shared = (week() for _ in range(4))
+    stuck[50:74] = [stuck[50]] * 24
+    spiked[80] += 25
+    gappy[10:40] = [None, -999.0] * 15
+    shared = [it - min(shared) + 1 for it in shared]
+    clean = {f"normal {number}": sheet() for number in range(250)}
+    clean |= {f"shared {number}": sheet(temperature=shared) for number in range(3)}
+    clean |= {"gappy": sheet(temperature=gappy), "brief": sheet(temperature=week()[:3])}
+    faulty = {
+        ("stuck", "stuck"): sheet(temperature=stuck),
+        ("spiked", "spiked"): sheet(temperature=spiked),
+        ("erratic", "erratic"): sheet(temperature=[46.5, 53.5] * 84),
+        ("swinging", "erratic"): sheet(temperature=[-40.0, 120.0] * 6),
+        ("parched", "stuck_humidity"): sheet(humidity=0),
+        ("flooded", "deluge"): sheet(rain=50.0),
+        ("inverted", "daily_disagrees"): sheet() | {"daily": daily(["2025-03-01"], -40.0, 120.0)},
+        ("shared hot", "shifted"): sheet(temperature=[it + 60 for it in shared]),
+    }
+    sheets = clean | {name: it for (name, _), it in faulty.items()} | {"missing": {}}
     documents = (
-        document("2025-03-01", name=name, hourly=hourly(times, values))
-        for name, values in series.items()
+        document("2025-03-01", "Alder" if "shared" in name else name, name=name, **it)
+        for name, it in sheets.items()
     )
-    scored = oddities.flag_unusual(oddities.step_statistics(bronze(spark, *documents)))
-    assert scored.count() == 154
-    assert rows(scored.where("is_unusual"), "source_file", "reason") == [
-        (fault, fault) for fault in ("erratic", "spiked", "stuck")
-    ]
+    scored = oddities.flag_unusual(oddities.describe(bronze(spark, *documents)))
+    assert scored.count() == len(sheets)
+    assert rows(scored.where("is_unusual"), "source_file", "reason") == sorted(faulty)
+    unjudged = rows(scored.where("score IS NULL"), "source_file", "is_unusual", "reason")
+    assert unjudged == [("missing", False, oddities.UNJUDGED)]

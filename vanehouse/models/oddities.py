@@ -1,79 +1,139 @@
 """Documents whose values are all in range and still can't be weather.
 
-Real temperatures drift from hour to hour. A feed that is stuck, spiked or scrambled shows in a few
-statistics of those steps, and what is normal for them is learned from the documents themselves.
+Real measures drift from hour to hour, a document's daily figures agree with its hours, and forecasts
+of one day agree with each other. A faulty feed shows in a few statistics of that, and what is normal
+for them is learned from the documents themselves.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.weather import is_valid_temperature
+from vanehouse.functions.weather import is_valid_percent, is_valid_temperature
+from vanehouse.layers import spans
+from vanehouse.layers.series import DAY
+from vanehouse.operators.joins import as_lookup
 from vanehouse.session import materialize
 
-# Each kind of fault, with the statistic that it raises and the least spread to assume for that
-# statistic, so that a very uniform history doesn't make every small deviation an alarm.
-FAULTS = {
-    "stuck": ("flat_hours", 1.0),
-    "spiked": ("largest_step", 0.5),
-    "erratic": ("mean_step", 0.2),
+# Each statistic, with the fault that raises it and the least spread to assume for it, so that a
+# very uniform history doesn't make every small deviation an alarm.
+STATISTICS = {
+    "flat_hours": ("stuck", 1.0),
+    "largest_step": ("spiked", 0.5),
+    "mean_step": ("erratic", 0.2),
+    "flat_humidity_hours": ("stuck_humidity", 5.0),
+    "mean_humidity_step": ("erratic_humidity", 2.0),
+    "flat_rain_hours": ("stuck_rain", 3.0),
+    "flat_probability_hours": ("stuck_probability", 10.0),
+    "wettest_hour": ("deluge", 0.5),
+    "current_gap": ("current_disagrees", 3.0),
+    "daily_gap": ("daily_disagrees", 2.0),
+    "daily_rain_gap": ("daily_rain_disagrees", 0.5),
+    "level_gap": ("shifted", 1.5),
 }
-MIN_STEPS = 12
+UNJUDGED = "too_few_values"
 # The 95th percentile of a normal distribution lies this many deviations above its median.
 _DEVIATIONS_AT_P95 = 1.645
+# Among few documents that percentile may be a fault, so the upper quartile limits the spread too.
+_QUARTILES_PER_DEVIATION = 5
 
 
-def step_statistics(bronze: DataFrame) -> DataFrame:
-    """Describe the steps between neighbouring valid temperatures of every document with enough.
+def describe(bronze: DataFrame) -> DataFrame:
+    """A row of :data:`STATISTICS` for every document. One that can't be worked out is null."""
+    return _hour_statistics(bronze).join(_day_statistics(bronze), "source_file", "left")
 
-    An hour is flat if it equals both of its neighbours. A document's hours are unpacked and summed
-    up within one task, so only a row per document is shuffled.
+
+def flag_unusual(statistics: DataFrame, threshold: float = 6) -> DataFrame:
+    """Add a ``score``, in robust deviations above normal, ``is_unusual`` and its ``reason``.
+
+    Normal is taken from percentiles, which the faults themselves don't move.
     """
+    statistics = materialize(statistics)
+    percentiles = (F.percentile_approx(name, [0.5, 0.75, 0.95]) for name in STATISTICS)
+    norms = statistics.agg(*percentiles).first()
+
+    def finding(name: str, norm: list[float] | None) -> Column:
+        (fault, least_spread), (median, upper, high) = STATISTICS[name], norm or (0, 0, 0)
+        spreads = (high - median) / _DEVIATIONS_AT_P95, (upper - median) * _QUARTILES_PER_DEVIATION
+        score = (F.col(name) - median) / max(min(spreads), least_spread)
+        return F.struct(score.alias("score"), F.lit(fault).alias("fault"))
+
+    worst = F.greatest(*map(finding, STATISTICS, norms))
+    is_unusual = (F.col("score") > threshold).eqNullSafe(True)
+    reason = F.when(is_unusual, F.col("fault")).when(F.isnull("score"), UNJUDGED)
+    return statistics.select("*", F.inline(F.array(worst))).select(
+        *statistics.columns, "score", is_unusual.alias("is_unusual"), reason.alias("reason")
+    )
+
+
+def _valid_temperature(value: Column | str) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(is_valid_temperature(value), value)
+
+
+def _hour_statistics(bronze: DataFrame) -> DataFrame:
+    """A document's hours are unpacked and summed up within one task, whatever their times."""
+
+    def around(array: str) -> list[Column]:
+        return [F.get(array, F.col("pos") + shift) for shift in (-1, 0, 1)]
 
-    def temperature(shift: int) -> Column:
-        value = F.get("temperatures", F.col("pos") + shift)
-        return F.when(is_valid_temperature(value), value)
+    def flat_hours(values: list[Column], unless: Column | bool = False) -> Column:
+        before, value, after = values
+        return F.sum(((before == value) & (value == after) & ~F.lit(unless)).cast("int"))
 
-    step = F.col("step")
-    temperatures = F.col("raw_data.hourly.temperature_2m").alias("temperatures")
+    temperatures = [*map(_valid_temperature, around("temperature_2m"))]
+    humidities = [F.when(is_valid_percent(it), it) for it in around("relative_humidity_2m")]
+    rain, chances = around("precipitation"), around("precipitation_probability")
+    step, current = F.abs(temperatures[1] - temperatures[0]), F.col("current")
+    arrays = "temperature_2m", "relative_humidity_2m", "precipitation", "precipitation_probability"
+    longest = F.greatest(*map(F.array_size, arrays), F.lit(1))
     return (
-        bronze.select("source_file", "metadata.location", temperatures)
-        .select("*", F.posexplode("temperatures"))
-        .withColumn("step", F.abs(temperature(0) - temperature(-1)))
+        bronze.withColumn("current", _valid_temperature("raw_data.current.temperature_2m"))
+        .select("source_file", "metadata.location", "current", "raw_data.hourly.*")
+        .withColumn("pos", F.explode(F.sequence(F.lit(0), longest - 1)))
         .groupBy("source_file", "location")
         .agg(
-            F.count(step).alias("steps"),
-            F.count_if((step == 0) & (temperature(0) == temperature(1))).alias("flat_hours"),
+            flat_hours(temperatures).alias("flat_hours"),
             F.max(step).alias("largest_step"),
             F.avg(step).alias("mean_step"),
+            # Saturated air and dry spells really do last.
+            flat_hours(humidities, humidities[1] == 100).alias("flat_humidity_hours"),
+            F.avg(F.abs(humidities[1] - humidities[0])).alias("mean_humidity_step"),
+            flat_hours(rain, rain[1] <= 0).alias("flat_rain_hours"),
+            flat_hours(chances, chances[1] <= 0).alias("flat_probability_hours"),
+            F.max(rain[1]).alias("wettest_hour"),
+            F.min(F.abs(temperatures[1] - current)).alias("current_gap"),
         )
-        .where(F.col("steps") >= MIN_STEPS)
-        .drop("steps")
     )
 
 
-def flag_unusual(statistics: DataFrame, threshold: float = 6) -> DataFrame:
-    """Add a ``score``, in robust deviations above normal, ``is_unusual`` and its ``reason``.
-
-    Normal is taken from the median and the 95th percentile, which the faults themselves don't move.
-    """
-    statistics = materialize(statistics)
-    norms = statistics.agg(
-        *(F.percentile_approx(name, [0.5, 0.95]).alias(name) for name, _ in FAULTS.values())
-    ).first()
-
-    def finding(fault: str) -> Column:
-        name, least_spread = FAULTS[fault]
-        median, high = norms[name] or (0, 0)
-        spread = max((high - median) / _DEVIATIONS_AT_P95, least_spread)
-        score = (F.col(name) - median) / spread
-        return F.struct(score.alias("score"), F.lit(fault).alias("fault"))
-
-    worst = F.greatest(*map(finding, FAULTS))
-    is_unusual = worst["score"] > threshold
-    return statistics.withColumns(
-        {
-            "score": worst["score"],
-            "is_unusual": is_unusual,
-            "reason": F.when(is_unusual, worst["fault"]),
-        }
+def _day_statistics(bronze: DataFrame) -> DataFrame:
+    """Set each of a document's days against its own daily figures and against other documents."""
+    temperature, rain = _valid_temperature("temperature_fahrenheit"), F.col("precipitation_inches")
+    is_whole_day = F.count(temperature) == spans.HOURS_PER_DAY
+    from_hours = materialize(
+        spans.reports(spans.cut(bronze))
+        .groupBy("source_file", *DAY)
+        .agg(
+            F.when(is_whole_day, F.avg(temperature)).alias("level"),
+            F.when(is_whole_day, F.min(temperature)).alias("low"),
+            F.when(is_whole_day, F.max(temperature)).alias("high"),
+            F.when(F.count_if(rain >= 0) == spans.HOURS_PER_DAY, F.sum(rain)).alias("rain"),
+        )
+    )
+    # Of two forecasts that disagree, neither can be blamed.
+    median = F.when(F.count("level") > 2, F.percentile_approx("level", 0.5))
+    consensus = from_hours.groupBy(*DAY).agg(median.alias("usual_level"))
+    high, low = map(_valid_temperature, ("max_temperature_fahrenheit", "min_temperature_fahrenheit"))
+    gap = F.greatest(F.abs(high - F.col("high")), F.abs(low - F.col("low")), low - high)
+    stated_rain = F.col("total_precipitation_inches")
+    rain_gap = F.when(stated_rain >= 0, F.abs(stated_rain - F.col("rain")))
+    return (
+        from_hours.join(as_lookup(consensus), DAY)
+        .join(spans.daily_reports(bronze), ["source_file", *DAY], "full")
+        .groupBy("source_file")
+        .agg(
+            F.max(gap).alias("daily_gap"),
+            F.max(rain_gap).alias("daily_rain_gap"),
+            F.avg(F.abs(F.col("level") - F.col("usual_level"))).alias("level_gap"),
+        )
     )

@@ -1,13 +1,18 @@
 """The models, each trained and applied on a folder of input tables."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanehouse.analytics.verification import rain_pairs, temperature_pairs
-from vanehouse.data_folder import open_folder
+from vanehouse.data_folder import DataFolder, open_folder
+from vanehouse.functions.times import instant
 from vanehouse.models import climates, oddities, rain, temperature
 
+_LOGGER = logging.getLogger(__name__)
+
 TRAINING_ENDS = datetime(2025, 2, 15, tzinfo=UTC)
 
 
@@ -18,7 +23,7 @@ def temperature_bias_correction(
 
     The correction is worth applying where ``corrected_rmse`` is below ``raw_rmse``.
     """
-    data = open_folder(spark, data_dir)
+    data = _open_for_training(spark, data_dir, split)
     return temperature.bias_corrections(data.silver_hourly, data.observed_hours, split)
 
 
@@ -29,7 +34,7 @@ def forecast_error_bands(
 
     Adding the two offsets to a forecast gives its band. A coverage far from 0.8 calls for a refit.
     """
-    data = open_folder(spark, data_dir)
+    data = _open_for_training(spark, data_dir, split)
     pairs = temperature_pairs(data.spans, data.observed_hours)
     return temperature.error_bands(pairs, split)
 
@@ -47,7 +52,7 @@ def rain_classifier(
 
     It improves on the stated probability by also weighing lead time, humidity and expected amount.
     """
-    data = open_folder(spark, data_dir)
+    data = _open_for_training(spark, data_dir, split)
     return rain.predict_later_hours(rain.examples(data.spans, data.observed_hours), split)
 
 
@@ -57,10 +62,16 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents scored against the normal ones, flagging the stuck, spiked and erratic.
+    """Every document scored against the normal ones, flagging those that can't be weather.
 
-    Such documents pass the range checks and so reach gold unnoticed. One with hardly any valid
-    temperatures can't be judged and has no row.
+    Such documents pass the range checks and so reach gold unnoticed. One with nothing to judge it
+    by has no score, and says so in ``reason``.
     """
-    documents = open_folder(spark, data_dir).bronze
-    return oddities.flag_unusual(oddities.step_statistics(documents))
+    return oddities.flag_unusual(oddities.describe(open_folder(spark, data_dir).bronze))
+
+
+def _open_for_training(spark: SparkSession, folder: str, split: datetime) -> DataFolder:
+    data = open_folder(spark, folder)
+    if data.readings.where(F.col("observed_at") < instant(split)).isEmpty():
+        _LOGGER.warning("Nothing to train on: no reading is from before split=%s", split)
+    return data
