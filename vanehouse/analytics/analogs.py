@@ -4,10 +4,14 @@ The search uses an inverted file (Jégou, Douze and Schmid, "Product Quantizatio
 Neighbor Search", 2011). A few days are drawn as *pivots*, and every day is filed under its nearest
 pivot. A target is compared with all days under the pivots around it. Distances are exact, but now
 and then a close day lies under a pivot farther off and the next best takes its place.
+
+The pivots are a DataFrame, and are themselves filed in *cells* around a few of them. Cells, pivots
+per cell and days per pivot all grow with the cube root of the days. Only the cells' centres go to
+every task, and for a trillion days those take 4 MB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,16 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vanehouse.layers.series import DAY, HOURLY
 from vanehouse.layers.spans import HOURS_PER_DAY
 from vanehouse.operators.tiles import in_tiles
 from vanehouse.operators.versions import latest_per_key
-from vanehouse.schemas import DATE, DOUBLE, LONG, STRING, record
+from vanehouse.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, record
 from vanehouse.session import materialize, materialize_with
 
-# Every task gets all pivots, which at this number take 7 MB.
-MAX_PIVOTS = 2**15
 # The most distances that a task holds at once, and the rows per side of a tile that give as many.
 _MATRIX_CELLS = 2**22
 _TILE_ROWS = math.isqrt(_MATRIX_CELLS)
@@ -50,29 +53,36 @@ def complete_days(silver_hourly: DataFrame) -> DataFrame:
 def find_analogs(days: DataFrame, count: int = 5, probes: int = 12) -> DataFrame:
     """The ``count`` earlier days nearest to each location's latest one, by Euclidean distance.
 
-    A target searches outward until it has passed ``probes`` pivots that are earlier than itself.
-    More of them find the truly nearest days more often, and take longer.
+    A target searches outward until it has passed ``probes`` centres, and in their cells twice as
+    many pivots, that are earlier than itself. More find the truly nearest days more often.
     """
-    days = materialize(days)
+    days, probes = materialize(days), max(probes, count)
     candidates, total = materialize_with(_without_spare_copies(days, count), F.count("*"))
-    pivots = _draw_pivots(candidates, total)
+    centres = _Days.of(_drawn(candidates, 2 * math.cbrt(total) + 20, total).orderBy(DAY).toArrow())
     filed = record(days.schema, pivot=LONG)
+    in_cells = materialize(candidates.mapInArrow(partial(_file, centres), filed))
+    pivots = _drawn(in_cells, math.cbrt(total) ** 2 + 21, total)
+    pivots = materialize(pivots.select("*", F.xxhash64(*DAY)).toDF(*filed.names, "name"))
+
+    ranked = record(filed, closeness=DOUBLE, is_earlier=BOOLEAN)
+    homes = _tile_by_tile(in_cells, pivots, partial(_rank_pivots, 0), ranked)
     targets = latest_per_key(days, ["location"], ["observation_date"])
-    visitors, residents = in_tiles(
-        materialize(targets.mapInArrow(partial(_probe, pivots, max(probes, count)), filed)),
-        materialize(candidates.mapInArrow(partial(_file, pivots), filed)),
-        "pivot",
-        _TILE_ROWS,
+    in_reach = materialize(targets.mapInArrow(partial(_probe, centres, probes), filed))
+    outward = Window.partitionBy("location").orderBy(F.desc("closeness"))
+    passed = F.count_if("is_earlier").over(outward.rowsBetween(Window.unboundedPreceding, -1))
+    visits = (
+        _tile_by_tile(in_reach, pivots, partial(_rank_pivots, 2 * probes), ranked)
+        .withColumn("passed", passed)
+        .where(F.col("passed") < 2 * probes)
+    )
+    visitors, residents = (
+        materialize(rows.select(*filed.names))
+        for rows in (visits, latest_per_key(homes, DAY, ["closeness", "pivot"]))
     )
-
-    def match(tile_targets: pa.Table, tile_days: pa.Table) -> pa.Table:
-        return _best_matches(tile_targets, tile_days, count)
 
     order = Window.partitionBy("location").orderBy("distance", "analog_date", "analog_location")
     return (
-        visitors.groupBy("tile")
-        .cogroup(residents.groupBy("tile"))
-        .applyInArrow(match, _MATCH)
+        _tile_by_tile(visitors, residents, partial(_best_matches, count=count), _MATCH)
         .withColumn("nearness", F.row_number().over(order))
         .where(F.col("nearness") <= count)
         .select("location", "target_date", "nearness", "analog_location", "analog_date", "distance")
@@ -112,13 +122,21 @@ class _Days:
         return self.dates[:, np.newaxis] > others.dates
 
 
-def _draw_pivots(days: DataFrame, total: int) -> _Days:
-    # The lottery goes by a hash, so the result doesn't depend on how the days are partitioned. It
-    # lets through a few more days than are needed, which keeps the sort small.
-    wanted = min(2 * math.isqrt(total), MAX_PIVOTS)
+def _drawn(days: DataFrame, wanted: float, total: int) -> DataFrame:
+    # The lottery goes by a hash, so it doesn't depend on how the days are partitioned, and a larger
+    # draw includes a smaller one. Of equal curves the earliest is taken, so each is nearest itself.
     ticket = F.xxhash64(*DAY) / 2.0**64 + 0.5
-    drawn = days.where(ticket * total < 2 * wanted + 100).orderBy(ticket).limit(wanted)
-    return _Days.of(drawn.toArrow())
+    return _without_spare_copies(days.where(ticket * total < wanted), 1)
+
+
+def _tile_by_tile(
+    left: DataFrame,
+    right: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    left, right = (rows.groupBy("tile") for rows in in_tiles(left, right, "pivot", _TILE_ROWS))
+    return left.cogroup(right).applyInArrow(lambda ours, theirs: compare(ours, theirs), schema)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], pivots: _Days) -> Iterator[pa.RecordBatch]:
@@ -136,18 +154,35 @@ def _file(pivots: _Days, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _probe(
     pivots: _Days, probes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # Pivots are a fair sample, so counting only the earlier ones makes a target with few candidates
-    # search farther. With too few of them it searches everywhere.
     for chunk in _chunks(batches, pivots):
         targets = _Days.of(chunk)
-        remoteness = targets.remoteness(pivots)
-        earlier = np.where(targets.is_after(pivots), remoteness, np.inf)
-        padded = np.pad(earlier, [(0, 0), (0, probes)], constant_values=np.inf)
-        reach = np.partition(padded, probes - 1)[:, [probes - 1]]
-        rows, visited = np.nonzero((remoteness <= reach) | np.isclose(remoteness, reach, 1e-12))
+        rows, visited = _within_reach(targets.remoteness(pivots), targets.is_after(pivots), probes)
         yield chunk.take(rows).append_column("pivot", pa.array(visited))
 
 
+def _within_reach(remoteness: np.ndarray, counts: np.ndarray, probes: int) -> tuple[np.ndarray, ...]:
+    # Pivots are a fair sample, so counting only the earlier ones makes a target with few candidates
+    # search farther. With too few of them it searches everywhere.
+    counted = np.where(counts, remoteness, np.inf)
+    padded = np.pad(counted, [(0, 0), (0, probes)], constant_values=np.inf)
+    return np.nonzero(remoteness <= np.partition(padded, probes - 1)[:, [probes - 1]])
+
+
+def _rank_pivots(probes: int, days: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Pair each day with the pivots within its reach or, without probes, with the nearest."""
+    ours, theirs = _Days.of(days), _Days.of(pivots)
+    is_earlier = ours.is_after(theirs)
+    rows, found = _within_reach(ours.remoteness(theirs), is_earlier | (not probes), probes or 1)
+    closeness = -np.linalg.norm(ours.curves[rows] - theirs.curves[found], axis=1)
+    return (
+        days.drop_columns("tile")
+        .take(rows)
+        .append_column("pivot", pivots["name"].take(found))
+        .append_column("closeness", pa.array(closeness))
+        .append_column("is_earlier", pa.array(is_earlier[rows, found]))
+    )
+
+
 def _best_matches(targets: pa.Table, days: pa.Table, count: int) -> pa.Table:
     ours, theirs = _Days.of(targets), _Days.of(days)
     remoteness = np.where(ours.is_after(theirs), ours.remoteness(theirs), np.inf)
