@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import fetch_date, parse_instant
-from vanehouse.operators.histograms import nth_smallest, with_cumulative_counts
+from vanehouse.operators.histograms import middle_positions, nth_smallest, with_cumulative_counts
 from vanehouse.plans.warehouse import Warehouse
 
 
@@ -56,23 +56,24 @@ def freshness(bronze: DataFrame, locations: DataFrame, max_age_days: int = 1) ->
 
 
 def load_delays(bronze: DataFrame, late_from_hours: int = 24) -> DataFrame:
-    """How many whole hours each day's documents had waited between their fetch and their load.
+    """How many minutes each day's documents had waited between their fetch and their load.
 
-    Documents without a readable fetch time are left out. The quantiles are exact.
+    Documents without a readable fetch time are left out. The quantiles are exact to the second.
     """
     fetched_at = parse_instant(F.col("metadata.ingestion_timestamp"))
-    waited = F.timestamp_diff("HOUR", fetched_at, "load_timestamp").alias("waited")
+    waited = F.timestamp_diff("SECOND", fetched_at, "load_timestamp").alias("waited")
     histogram = bronze.groupBy(F.to_date("load_timestamp").alias("load_date"), waited).count()
-    late = F.when(F.col("waited") >= late_from_hours, F.col("count")).otherwise(0)
+    late = F.when(F.col("waited") >= late_from_hours * 3600, F.col("count")).otherwise(0)
+    middle = (nth_smallest("waited", position) for position in middle_positions(F.col("total")))
     return (
         with_cumulative_counts(histogram.dropna(), ["load_date"], "waited")
         .groupBy("load_date")
         .agg(
             F.sum("count").alias("documents"),
             F.sum(late).alias("late_documents"),
-            nth_smallest("waited", F.col("total") / 2).alias("median_hours"),
-            nth_smallest("waited", F.col("total") * 95 / 100).alias("p95_hours"),
-            F.max("waited").alias("max_hours"),
+            (sum(middle) / 120).alias("median_minutes"),
+            (nth_smallest("waited", F.col("total") * 95 / 100) / 60).alias("p95_minutes"),
+            (F.max("waited") / 60).alias("max_minutes"),
         )
     )
 
