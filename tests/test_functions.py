@@ -88,7 +88,8 @@ def test_an_object_must_fit_its_schema(check):
         '{"size": 2, "other": []}': blank | {"size": 2.0},
         '{"name": 7, "Count": "x"}': blank | {"name": "7"},
         **dict.fromkeys(['{"count": 1.5}', '{"size": "2"}', '{"size": "NaN"}', '{"size": ""}']),
-        **dict.fromkeys(["[{}]", "null", "", "{} trailing"]),
+        **dict.fromkeys(["[{}]", "null", "", "{} trailing", "{},{}", "{},", '{"other": [1']),
+        **dict.fromkeys(["{}]}", '{}],"other":[1', "{'size': 1}", "1", None]),
     }
     check(lambda text: json_text.parse_object(text, schema), "string", expected)
 
@@ -113,6 +114,14 @@ def test_means_and_sums_round_as_decimals_do_in_any_partitioning(spark):
     assert str(found[1][1]) == "0.0"
 
 
+def test_very_fine_and_very_large_values_are_summed_exactly(spark):
+    groups = [[0.1049999999], [1e17, 0.125, -1e17], [0.1, 0.0049, 0.0001], [None], [-0.0001]]
+    values = [(key, value) for key, group in enumerate(groups) for value in group]
+    given = table(spark, "key int, value double", values)
+    totals = given.groupBy("key").agg(decimals.exact_sum(F.col("value"), 2).alias("total"))
+    assert [str(total) for _, total in rows(totals)] == ["0.1", "0.13", "0.11", "None", "0.0"]
+
+
 def test_a_huge_value_does_not_overflow_a_sum(spark):
     given = table(spark, "value double", [(1e300,), (1e300,)])
     assert rows(given.agg(decimals.exact_sum(F.col("value"), 2).alias("total"))) == [(2e300,)]

@@ -2,33 +2,36 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from vanehouse.schemas import STRING, record
+from vanehouse.schemas import BOOLEAN, STRING, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# Spark stops reading after the first value and ignores what follows it. So the text is put first in
+# an array, and only if it is a lone value does that array have this seal as its second element.
+_SEAL = "vanehouse_seal_7c1e"
 
 
-def _parse_as_member(text: Column, member: StructType) -> Column:
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(wrapped, record(member, malformed=STRING), _STRICT)
-
-
-def _is_one_element(text: Column) -> Column:
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+def _parse_sealed(text: Column, member: StructType) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    elements = record(**{_SEAL: ArrayType(record(member, **{_SEAL: BOOLEAN}))})
+    return F.from_json(wrapped, record(elements, malformed=STRING), _STRICT)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strictly valid JSON value.
 
-    Spark stops reading after the first value and ignores what follows it. Only a lone value parses
-    both as the member of an object and as the element of an array, so both are tried.
+    Only a lone value parses both as the member of an object and as the element of an array. Both
+    passes just skip over the text and build nothing.
     """
-    return _is_one_element(text) & _parse_as_member(text, record())["malformed"].isNull()
+    as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    is_strict = F.from_json(as_member, record(malformed=STRING), _STRICT)["malformed"].isNull()
+    return as_element.eqNullSafe(1) & is_strict
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -37,7 +40,10 @@ def parse_object(text: Column, schema: StructType) -> Column:
     The result is a one-row generator, to be selected as a column of its own. That keeps the
     optimizer from repeating the parse in every filter and field access that follows.
     """
-    parsed = F.when(_is_one_element(text), _parse_as_member(text, record(value=schema)))
-    return F.explode(
-        F.transform(F.array(parsed), lambda it: F.when(it["malformed"].isNull(), it["value"]))
-    )
+
+    def lone_object(parsed: Column) -> Column:
+        elements = F.when(parsed["malformed"].isNull(), parsed[_SEAL])
+        is_sealed = (F.array_size(elements) == 2) & F.get(elements, 1)[_SEAL]
+        return F.when(is_sealed, F.get(elements, 0).dropFields(_SEAL))
+
+    return F.explode(F.transform(F.array(_parse_sealed(text, schema)), lone_object))
