@@ -84,6 +84,16 @@ def test_a_failed_stage_gives_exit_code_one(tmp_path, caplog):
     assert "Stage setup failed; skipped: ingestion, bronze" in caplog.text
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("command", ["run", "ingest"])
+def test_a_run_that_lands_nothing_gives_exit_code_one(tmp_path, caplog, command):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "north").write_text("a file where the folder should be")
+    answers = response(1, "2025-03-01T06:00:00"), response(2, "2025-03-01T07:00:00", body="")
+    assert main([command, str(tmp_path), *recorded(tmp_path / "recorded", *answers)]) == 1
+    assert "landed=0, fetch_failed=1, save_failed=1" in caplog.text
+
+
 def test_every_query_is_listed_and_can_be_described(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -217,6 +217,16 @@ def test_reading_stays_spread_out_after_a_join_on_the_path(spark, root):
     assert tasks == spark.sparkContext.defaultParallelism
 
 
+def test_the_number_of_tasks_follows_the_bytes_and_the_files(spark, root, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 2
+    contents = [(f"{n}.json", "x" * 100) for n in range(4 * tasks)]
+    landing.restore(table(spark, "file_path string, content string", contents), str(root))
+    monkeypatch.setattr(files, "BYTES_PER_TASK", 400)
+    assert landing.read_folder(spark, str(root)).rdd.getNumPartitions() == tasks
+    monkeypatch.setattr(files, "FILES_PER_TASK", 2)
+    assert landing.read_folder(spark, str(root)).rdd.getNumPartitions() == 2 * tasks
+
+
 def test_compacting_again_adds_only_what_was_rewritten(spark, root):
     (root / PATH).parent.mkdir(parents=True)
     (root / PATH).write_text('{\n  "name": "湖"\n}', encoding="utf-8")

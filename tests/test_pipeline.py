@@ -13,9 +13,10 @@ from tests.comparison import assert_layers_follow_bronze, rows
 from vanehouse import schemas
 from vanehouse.layers.series import HOURLY
 from vanehouse.monitoring.integrity import discrepancies
-from vanehouse.plans import bronze, pipeline, silver
+from vanehouse.plans import bronze, gold, pipeline, silver, upkeep
 from vanehouse.plans.warehouse import Warehouse
-from vanehouse.sources.tables import Merge
+from vanehouse.sources.drift import undeclared_values
+from vanehouse.sources.tables import Merge, Table
 
 FIRST_FILES = [
     landed(forecast("2025-01-06", temperature=10.0)),
@@ -32,6 +33,15 @@ def refresh(warehouse: Warehouse, files: list[dict], **options) -> None:
     pipeline.refresh(warehouse, frame(warehouse.spark, schemas.LANDING_FILES, files), **options)
 
 
+def documents_after_load(warehouse: Warehouse, root: Path, **options) -> int:
+    bronze.load_folder(warehouse, str(root), **options)
+    return warehouse.bronze.read().count()
+
+
+def die(*_) -> None:
+    raise OSError("the machine was lost")
+
+
 def data_files(warehouse: Warehouse, folders: str = "*/*") -> set[Path]:
     return set(Path(warehouse.root).glob(f"{folders}/*.parquet"))
 
@@ -83,11 +93,11 @@ def test_an_unreadable_file_waits_in_quarantine_and_is_loaded_once_repaired(ware
     root.mkdir()
     # Cut off on purpose for the test.
     (root / "late.json").write_text(content[:50])
-    assert [bronze.load_folder(warehouse, str(root)) for _ in range(2)] == [2, 2]
+    assert [documents_after_load(warehouse, root) for _ in range(2)] == [2, 2]
     kept = rows(warehouse.quarantine.read(), "file_path", "content")
     assert kept == [("late.json", content[:50])]
     (root / "late.json").write_text(content)
-    assert bronze.load_folder(warehouse, str(root)) == 3
+    assert documents_after_load(warehouse, root) == 3
 
 
 def test_a_load_since_a_day_leaves_earlier_folders_for_a_later_load(warehouse, tmp_path):
@@ -95,9 +105,9 @@ def test_a_load_since_a_day_leaves_earlier_folders_for_a_later_load(warehouse, t
     for folder in ["north/year=2025/month=02/day=28", "year=2025/month=03/day=01", "undated"]:
         (root / folder).mkdir(parents=True)
         (root / folder / "forecast.json").write_text("{}")
-    recent = [bronze.load_folder(warehouse, str(root), since=date(2025, 3, 1)) for _ in range(2)]
+    recent = [documents_after_load(warehouse, root, since=date(2025, 3, 1)) for _ in range(2)]
     assert recent == [4, 4]
-    assert bronze.load_folder(warehouse, str(root)) == 5
+    assert documents_after_load(warehouse, root) == 5
 
 
 @pytest.mark.parametrize("stage", ["silver_hourly", "gold"])
@@ -144,6 +154,64 @@ def test_a_full_refresh_applies_a_changed_rule_to_stored_hours(warehouse, monkey
     assert set(rows(warehouse.gold_weekly.read(), "weekly_avg_temperature")) == {(30.0,)}
 
 
+def test_a_full_refresh_that_is_cut_off_is_finished_by_a_plain_one(warehouse, monkeypatch):
+    monkeypatch.setattr("vanehouse.functions.weather.TEMPERATURE_RANGE", (20, 130))
+    with monkeypatch.context() as patch, pytest.raises(pipeline.StageFailed):
+        patch.setattr(Merge, "keep_newest", die)
+        pipeline.refresh(warehouse, full=True)
+    pipeline.refresh(warehouse)
+    assert set(rows(warehouse.gold_weekly.read(), "weekly_avg_temperature")) == {(30.0,)}
+
+
+def test_a_backfill_that_is_cut_off_is_made_good_by_a_refresh(warehouse, monkeypatch):
+    monkeypatch.setattr("vanehouse.functions.weather.TEMPERATURE_RANGE", (20, 130))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(gold, "revise", die)
+        pipeline.backfill(warehouse, date(2025, 1, 1), date(2025, 1, 31))
+    pipeline.refresh(warehouse)
+    assert_layers_follow_bronze(warehouse)
+
+
+def test_archiving_survives_a_failure_and_spares_what_silver_has_not_seen(warehouse, monkeypatch):
+    outdated = landed(forecast("2025-03-03", name="outdated.json") | {"raw_data": {"new": 1}})
+    refresh(warehouse, [outdated])
+    refresh(warehouse, LATER_FILES, only=["bronze"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace", die)
+        upkeep.archive_superseded(warehouse)
+    upkeep.archive_superseded(warehouse)
+    refresh(warehouse, [outdated])
+    archived = rows(warehouse.archive.read(), "source_file", "content")
+    assert archived == [("outdated.json", outdated["content"])]
+    assert warehouse.bronze.read().count() == 5
+    assert_layers_follow_bronze(warehouse)
+
+
+def test_a_retracted_load_leaves_the_layers_as_if_it_had_never_run(warehouse):
+    refresh(warehouse, LATER_FILES[:2], run_time=utc("2025-03-08T23:59:59"))
+    refresh(warehouse, LATER_FILES[2:], run_time=utc("2025-03-09"))
+    for _ in range(2):
+        upkeep.retract_loads(warehouse, date(2025, 3, 5), date(2025, 3, 8))
+        assert (warehouse.bronze.read().count(), warehouse.withdrawn.read().count()) == (3, 2)
+    assert_layers_follow_bronze(warehouse)
+    assert set(rows(warehouse.gold_daily.read(), "avg_temperature")) == {(10.0,), (30.0,), (40.0,)}
+
+
+def test_undeclared_fields_can_be_read_back_from_bronze(warehouse):
+    content = """{
+        "Metadata": {"location": "a\\u00e9\\n"}, "twice": 1, "twice": 1, "none": [{}, [], null],
+        "raw_data": {"daily": {"time": ["2025-03-01", {"odd": true}], "sun": [null, [1.5], "2"]}}
+    }"""
+    refresh(warehouse, [LATER_FILES[0] | {"content": content}], only=["bronze"])
+    assert rows(undeclared_values(warehouse.bronze.read()).drop("source_file")) == [
+        ("Metadata.location", "string", "aé\n", None, None),
+        ("raw_data.daily.sun[1][0]", "number", None, 1.5, None),
+        ("raw_data.daily.sun[2]", "string", "2", None, None),
+        ("raw_data.daily.time[1].odd", "boolean", None, None, True),
+        ("twice", "number", None, 1.0, None),
+    ]
+
+
 def test_a_backfill_changes_its_dates_and_not_the_rest_of_their_weeks(warehouse):
     refresh(warehouse, LATER_FILES, only=["bronze"])
     silver.backfill(warehouse, warehouse.bronze.read(), date(2025, 3, 2), date(2025, 3, 8))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data can't show but large data depends on."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.comparison import plan_of
 from vanehouse.catalog import QUERIES
 from vanehouse.data_folder import DataFolder
 from vanehouse.layers.bronze import loaded_between
+from vanehouse.layers.series import HOURLY
+from vanehouse.plans.silver import latest_between
 from vanehouse.plans.warehouse import work_warehouse
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -57,3 +60,18 @@ def test_new_loads_are_found_without_reading_older_weeks(spark):
     warehouse = work_warehouse(spark, bronze(spark, forecast("2025-01-01"), forecast("2025-03-05")))
     plan = plan_of(loaded_between(warehouse.bronze.read(), after=utc("2025-03-04")))
     assert re.search(r"PartitionFilters: [^]]*load_week#\d+ >= 2025-03-03", plan)
+
+
+def test_a_backfill_skips_files_and_documents_before_it_unpacks_any(spark):
+    warehouse = work_warehouse(spark, bronze(spark, forecast("2025-01-01")))
+    days = latest_between(warehouse.bronze.read(), HOURLY, date(2025, 1, 25), date(2025, 2, 3))
+    *_, before_unpacking = plan_of(days).split("Generate")
+    assert "exists(" in before_unpacking
+    assert "GreaterThanOrEqual(last_hour,2025-01-25)" in before_unpacking
+    assert "content" not in before_unpacking
+
+
+def test_python_sees_one_file_of_each_shape_and_no_day_to_smooth(spark, sample_dir):
+    _, below_python = plan_of(QUERIES["infer_landing_schema"](spark, sample_dir)).split("MapInArrow")
+    assert "partial_count" in below_python
+    assert not re.search("Python|Arrow", plan_of(QUERIES["smoothed_temperature"](spark, sample_dir)))

@@ -1,18 +1,21 @@
 """The streams under awkward deliveries: out of order, repeated, and replayed after a crash."""
 
+import time
 from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import document, forecast, frame, hourly, landed, log_line, reading
 from tests.comparison import assert_layers_follow_bronze, at, rows
 from vanehouse import schemas
 from vanehouse.layers.series import HOURLY
+from vanehouse.plans import bronze, gold, pipeline
 from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.sources import landing
-from vanehouse.sources.tables import work_table
+from vanehouse.sources.tables import Table, work_table
 from vanehouse.streaming import collectors, layers, readings, scores
 from vanehouse.streaming.runner import Runner
 
@@ -45,6 +48,13 @@ class Feed:
             for inbox, schema in self.inboxes.items()
         )
         self.job(*streams, runner=Runner(str(self.checkpoint))).awaitTermination()
+        assert not (self.checkpoint / "state").exists()
+
+
+def files_of(table: Table, partitions: str = "*") -> set[Path]:
+    found = set(Path(table.path).glob(f"*={partitions}/*.parquet"))
+    assert found
+    return found
 
 
 @pytest.fixture
@@ -72,14 +82,62 @@ def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
         for count, location in enumerate(["Alder", "Birch"], start=1):
             file = landed(forecast(DAY, location, name=f"{location}.json"))
             landing.restore(frame(spark, schemas.LANDING_FILES, [file]), str(root))
-            # The first wait may be ended by a look at the folder from just before the file came.
-            for _ in range(2):
-                stream.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while warehouse.bronze.read().count() < count and time.monotonic() < deadline:
+                stream.awaitTermination(0.2)
             assert warehouse.bronze.read().count() == count
     finally:
         stream.stop()
 
 
+def test_a_followed_folder_loses_no_torn_empty_or_oddly_named_file(spark, tmp_path):
+    followed, batched, root = work_warehouse(spark), work_warehouse(spark), tmp_path / "landing"
+    content = landed(forecast(DAY))["content"]
+    # Cut off on purpose for the test, as by a collector that writes in place.
+    unfinished = {"a/torn.json": content[:50], "a/empty.json": "", "_c/.whole.json": content}
+    for files in (unfinished, {}, dict.fromkeys(unfinished, content)):
+        for name, text in files.items():
+            (root / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / name).write_text(text)
+        runner, stream = Runner(str(tmp_path / "progress")), landing.stream_folder(spark, str(root))
+        layers.landing_to_bronze(stream, followed, runner).awaitTermination()
+        bronze.load_folder(batched, str(root))
+        columns = "source_file", "raw_data.hourly.time"
+        assert rows(followed.bronze.read(), *columns) == rows(batched.bronze.read(), *columns)
+    assert followed.bronze.read().count() == 3
+    assert rows(followed.quarantine.read(), "file_path") == [("a/empty.json",), ("a/torn.json",)]
+
+
+def test_a_batch_rewrites_only_the_gold_partitions_that_it_changes(spark, feed_of):
+    warehouse = work_warehouse(spark)
+    feed = feed_of(partial(layers.landing_to_gold, warehouse=warehouse), schemas.LANDING_FILES)
+    feed.deliver([landed(forecast(day)) for day in ("2025-01-06", "2025-03-10", "2025-05-05")])
+    others = [files_of(it, "2025-0[15]-01") for it in (warehouse.gold_daily, warehouse.gold_weekly)]
+    revision = document("2025-03-11T06:00:00", hourly=hourly(["2025-03-12T00:00"], 74.0))
+    feed.deliver([landed(revision), landed(forecast("2025-03-10", "Birch"))])
+    assert_layers_follow_bronze(warehouse)
+    assert others[0] < files_of(warehouse.gold_daily) and others[1] < files_of(warehouse.gold_weekly)
+
+
+@pytest.mark.parametrize("remedy", ["refresh", "restart"])
+def test_a_batch_of_old_files_that_is_cut_off_is_made_good(spark, feed_of, monkeypatch, remedy):
+    def die(*_):
+        raise OSError("the machine was lost")
+
+    warehouse = work_warehouse(spark)
+    feed = feed_of(partial(layers.landing_to_gold, warehouse=warehouse), schemas.LANDING_FILES)
+    feed.deliver([landed(forecast(DAY))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(gold, "amend", die)
+        feed.deliver([landed(forecast("2025-01-01"))])
+    if remedy == "refresh":
+        pipeline.refresh(warehouse)
+    else:
+        feed.deliver([])
+    assert warehouse.gold_daily.read().count() == 14
+    assert_layers_follow_bronze(warehouse)
+
+
 def test_an_older_report_in_a_later_batch_never_replaces_a_newer_one(spark, feed_of):
     warehouse = work_warehouse(spark)
     job = partial(layers.bronze_to_silver, warehouse=warehouse, series=[HOURLY])
@@ -106,7 +164,8 @@ def test_gold_loses_invalidated_days_and_renumbers_after_a_late_one(spark, feed_
 
 def test_a_line_repeated_in_a_later_batch_counts_once(spark, feed_of):
     status = work_table(spark, collectors.COLLECTOR_STATUS)
-    feed = feed_of(partial(collectors.watch_failures, status=status), schemas.AUDIT_LINES)
+    job = partial(collectors.watch_failures, seen=work_table(spark, collectors.SEEN_ENTRIES))
+    feed = feed_of(partial(job, status=status), schemas.AUDIT_LINES)
     feed.deliver([log_line(1, f"{DAY}T06:00:00", "Network connection failed")])
     assert rows(status.read(), "attempts", "is_failing") == [(1, True)]
     repeat = log_line(2, f"{DAY}T06:00:00", "Network connection failed")
@@ -117,11 +176,14 @@ def test_a_line_repeated_in_a_later_batch_counts_once(spark, feed_of):
 
 def test_a_very_late_reading_still_enters_its_four_windows_once(spark, feed_of):
     windows = work_table(spark, readings.WINDOWS)
-    feed = feed_of(partial(readings.summarise_windows, windows=windows), schemas.READINGS)
+    job = partial(readings.summarise_windows, seen=work_table(spark, readings.SEEN_READINGS))
+    feed = feed_of(partial(job, windows=windows), schemas.READINGS)
     first = reading(1, f"{DAY}T06:00", 10.0)
     feed.deliver([first, reading(2, "2026-01-01T00:00", 0.0)])
+    next_year = files_of(windows, "2025-12-29")
     feed.deliver([first, reading(3, f"{DAY}T05:45", 20.0)])
     feed.replay_last_batch()
+    assert next_year < files_of(windows)
     summaries = rows(windows.read(), "window_start", "readings", "avg_temperature")
     assert summaries[0][0] == at("2025-03-01T06:00")
     assert [it[1:] for it in summaries[:5]] == [(1, 20.0), *[(2, 15.0)] * 3, (1, 10.0)]
@@ -143,6 +205,17 @@ def test_a_late_reading_unites_two_episodes_across_a_week_end(spark, feed_of):
     ]
 
 
+def test_a_late_hot_reading_leaves_earlier_and_later_weeks_alone(spark, feed_of):
+    episodes = work_table(spark, readings.HEAT_EPISODES)
+    job = partial(readings.watch_heat, hot_readings=work_table(spark, readings.HOT_READINGS))
+    feed = feed_of(partial(job, episodes=episodes), schemas.READINGS)
+    feed.deliver([reading(month, f"2025-0{month}-15T12:00", 96.0) for month in (1, 3, 5)])
+    others = files_of(episodes, "2025-0[15]-*")
+    feed.deliver([reading(9, "2025-03-15T06:00", 99.0)])
+    assert rows(episodes.read(), "start_time", "readings")[1] == (at("2025-03-15T06:00"), 2)
+    assert episodes.read().count() == 3 and others < files_of(episodes)
+
+
 def test_a_better_report_or_reading_takes_back_an_earlier_score(spark, feed_of):
     scored = work_table(spark, scores.DAILY_SCORES)
     best = work_table(spark, scores.BEST_PER_HOUR)

@@ -1,6 +1,7 @@
 """Stored tables: what a write changes, and what it must leave alone."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests import builders
 from tests.comparison import rows
 from vanehouse.operators.merge import BadMergeKey
 from vanehouse.schemas import DATE, INT, STRING, record
+from vanehouse.sources import folders
 from vanehouse.sources.tables import Layout, Table, by_month
 
 LAYOUT = Layout(record(name=STRING, day=DATE, value=INT), ("name", "day"), by_month("month", "day"))
@@ -68,6 +70,35 @@ def test_a_write_that_fails_leaves_the_earlier_content(table, given):
     assert rows(table.rows()) == STORED
 
 
+@pytest.mark.parametrize("is_fatal", [False, True])
+@pytest.mark.parametrize("failing_rename", range(6))
+def test_a_swap_that_fails_at_any_step_leaves_the_earlier_content(
+    table, given, monkeypatch, failing_rename, is_fatal
+):
+    rename, numbers, before = folders.rename, count(), files_of(table)
+
+    def unreliable(*arguments):
+        number = next(numbers)
+        if number == failing_rename or (is_fatal and number > failing_rename):
+            raise OSError("the storage is gone")
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the storage is gone"):
+        patch.setattr(folders, "rename", unreliable)
+        table.replace(given(("z", FEBRUARY, 8), ("z", MARCH, 9)))
+    assert rows(table.rows()) == STORED
+    table.merge(given(("c", MARCH, 4))).upsert()
+    assert rows(table.rows()) == [*STORED, ("c", MARCH, 4)]
+    assert before < files_of(table)
+
+
+def test_amending_rewrites_only_partitions_with_a_changed_row(table, given):
+    untouched, own = files_of(table, "2025-01-01"), table.rows().where("name = 'a'")
+    table.amend(own, given(STORED[0], ("a", MARCH, None)))
+    assert rows(table.rows()) == [STORED[0], ("a", MARCH, None), STORED[2]]
+    assert files_of(table, "2025-01-01") == untouched
+
+
 def test_replacing_also_empties_the_partitions_without_new_rows(table, given):
     table.replace(given(), partitions={"2025-01-01"})
     assert rows(table.rows()) == STORED[1:]
@@ -84,3 +115,6 @@ def test_the_catalog_follows_every_write(spark, table, given):
     listed.merge(given(("b", FEBRUARY, 0), ("c", MARCH, 4))).upsert()
     listed.create()
     assert rows(spark.sql("SELECT value FROM followed")) == [(0,), (1,), (2,), (4,)]
+    listed.replace(given(("c", MARCH, 5)))
+    listed.append(given(STORED[0]))
+    assert rows(spark.sql("SELECT value FROM followed")) == [(1,), (5,)]

@@ -12,7 +12,7 @@ from vanehouse import catalog, schemas
 from vanehouse.analytics.reports import ask
 from vanehouse.data_folder import Installation
 from vanehouse.monitoring import integrity
-from vanehouse.plans import gold, ingestion, pipeline, silver
+from vanehouse.plans import adopted, ingestion, pipeline, upkeep
 from vanehouse.plans.warehouse import Folders, TableNames, Warehouse
 from vanehouse.session import build_session
 from vanehouse.sources import audit_log, bundles, landing, service
@@ -24,9 +24,11 @@ _LOGGER = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_LAYERS = ("bronze", "silver_hourly", "silver_daily", "gold_daily", "gold_weekly")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out one command and return the exit code, which is 1 if a stage failed."""
+    """Carry out one command and return the exit code: 1 if a stage failed or nothing landed."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -38,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except pipeline.StageFailed:
         _LOGGER.exception("The run failed. Start it again once the cause is fixed.")
         return 1
+    except ingestion.NothingLanded as failure:
+        _LOGGER.error("%s. The audit log has the reasons.", failure)
+        return 1
     return 0
 
 
@@ -45,14 +50,16 @@ def _run(options: Options) -> None:
     """Fetch every location's forecast and take it through all layers."""
     now, names = datetime.now(UTC), TableNames(options.namespace)
     folders = Folders.under(options.home)
-    pipeline.run(_responses(options, now), folders, names, now, options.service_url)
+    report = pipeline.run(_responses(options, now), folders, names, now, options.service_url)
+    report.outcomes.require_success()
 
 
 def _ingest(options: Options) -> None:
     """Fetch, land and log every location's forecast, and leave the layers to a refresh."""
     responses, folders = _responses(options, datetime.now(UTC)), Folders.under(options.home)
     log = Table(responses.sparkSession, folders.audit_log, audit_log.LOG)
-    ingestion.ingest(responses, folders.landing, log, options.service_url)
+    attempts = ingestion.ingest(responses, folders.landing, log, options.service_url)
+    ingestion.Outcomes.of(attempts).require_success()
 
 
 def _refresh(options: Options) -> None:
@@ -71,9 +78,22 @@ def _follow(options: Options) -> None:
 
 def _backfill(options: Options) -> None:
     """Rebuild a range of dates in hourly silver from bronze, and gold with it."""
-    warehouse = _warehouse(options)
-    weeks = silver.backfill(warehouse, warehouse.bronze.read(), options.first, options.last)
-    gold.revise(warehouse, weeks)
+    pipeline.backfill(_warehouse(options), *_dates(options))
+
+
+def _retract(options: Options) -> None:
+    """Undo the loads of a range of dates in all layers."""
+    upkeep.retract_loads(_warehouse(options), *_dates(options))
+
+
+def _archive(options: Options) -> None:
+    """Move the documents that supply no silver row from bronze to the archive."""
+    upkeep.archive_superseded(_warehouse(options))
+
+
+def _refresh_tables(options: Options) -> None:
+    """Refresh layers that another program keeps as catalog tables."""
+    adopted.refresh(build_session(), TableNames(None, *(getattr(options, it) for it in _LAYERS)))
 
 
 def _compact(options: Options) -> None:
@@ -125,8 +145,20 @@ def _responses(options: Options, now: datetime) -> DataFrame:
     spark = build_session()
     if options.responses:
         return spark.read.schema(schemas.RESPONSES).parquet(options.responses)
-    locations = Installation(spark, options.home).locations
-    return ingestion.collect_responses(locations, options.collector, now, options.service_url)
+    return ingestion.collect_responses(
+        Installation(spark, options.home).locations,
+        options.collector,
+        now,
+        options.service_url,
+        settings=dict(options.setting),
+        days=options.forecast_days,
+    )
+
+
+def _dates(options: Options) -> tuple[date, date]:
+    if options.first > options.last:
+        raise argparse.ArgumentTypeError("The first date is after the last")
+    return options.first, options.last
 
 
 def _warehouse(options: Options) -> Warehouse:
@@ -144,11 +176,23 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    home, tables, fetching, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    home, tables, dates, fetching, result = shared
     home.add_argument("home", help="the installation's folder")
     tables.add_argument("--namespace", help="also register the layers in this catalog schema")
+    dates.add_argument("first", type=date.fromisoformat)
+    dates.add_argument("last", type=date.fromisoformat)
     fetching.add_argument("--collector", default="default", help="names its landing subfolder")
     fetching.add_argument("--service-url", default=service.SERVICE_URL)
+    fetching.add_argument("--forecast-days", type=int, default=service.FORECAST_DAYS)
+    fetching.add_argument(
+        "--setting",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="request other variables or units in this run",
+    )
     fetching.add_argument("--responses", help="take these recorded responses instead of fetching")
     result.add_argument("--output", help="write all rows as Parquet to this new folder")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
@@ -172,9 +216,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--since", type=date.fromisoformat, help="skip earlier days' folders")
     follow = add("follow", _follow, home, tables)
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
-    backfill = add("backfill", _backfill, home, tables)
-    backfill.add_argument("first", type=date.fromisoformat)
-    backfill.add_argument("last", type=date.fromisoformat)
+    add("backfill", _backfill, home, dates, tables)
+    add("retract", _retract, home, dates, tables)
+    add("archive", _archive, home, tables)
+    refresh_tables = add("refresh-tables", _refresh_tables)
+    for layer in _LAYERS:
+        refresh_tables.add_argument(layer, help="the table's name in the catalog")
     add("compact", _compact, home, result)
     add("verify", _verify, home)
     sql = add("sql", _sql, home, result)

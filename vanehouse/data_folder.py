@@ -113,11 +113,14 @@ class DataFolder:
         }
 
     def as_of(self, moment: datetime) -> "DataFolder":
-        """The layers as known at ``moment``. Bronze only grows, so any past can be rebuilt."""
+        """The layers as known at ``moment``. No document is lost, so any past can be rebuilt."""
         past = DataFolder(self.spark, self.path)
-        past.bronze = loaded_between(self.bronze, through=moment)
+        past.bronze = loaded_between(self._ever_loaded(), through=moment)
         return past
 
+    def _ever_loaded(self) -> DataFrame:
+        return self.bronze
+
 
 class Installation(DataFolder):
     """The home folder of a running pipeline, whose files, log and layers are read as stored.
@@ -130,6 +133,9 @@ class Installation(DataFolder):
         self.folders = Folders.under(path)
         self.warehouse = Warehouse(spark, self.folders.warehouse)
 
+    def _ever_loaded(self) -> DataFrame:
+        return self.warehouse.documents()
+
     @cached_property
     def landing_files(self) -> DataFrame:
         return landing.read_folder(self.spark, self.folders.landing)

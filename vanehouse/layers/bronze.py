@@ -1,11 +1,12 @@
 """Bronze: every readable document, unchecked, with where it came from and when it was loaded."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
+from vanehouse.layers.series import HOURLY, Series
 
 BRONZE_VERSION = "1.0"
 
@@ -18,6 +19,7 @@ def with_lineage(parsed: DataFrame, load_time: Column) -> DataFrame:
         "raw_data",
         load_time.alias("load_timestamp"),
         F.lit(BRONZE_VERSION).alias("bronze_version"),
+        "content",
     )
 
 
@@ -38,6 +40,17 @@ def loaded_between(
     return bronze
 
 
+def covering(bronze: DataFrame, series: Series, first: date, last: date) -> DataFrame:
+    """The documents whose series has a time on one of the dates from ``first`` to ``last``."""
+    # Usable times sort as text in the order of the calendar, and all of a day's before its "~".
+    earliest, latest = first.isoformat(), f"{last.isoformat()}~"
+    if series is HOURLY and "last_hour" in bronze.columns:
+        overlaps = (F.col("last_hour") >= earliest) & (F.col("first_hour") <= latest)
+        bronze = bronze.where(overlaps | F.col("last_hour").isNull())
+    times = f"raw_data.{series.name}.time"
+    return bronze.where(F.exists(times, lambda time: time.between(earliest, latest)))
+
+
 def split_at(bronze: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The documents loaded before ``moment``, and all the others."""
     just_before = moment - timedelta(microseconds=1)
@@ -46,7 +59,16 @@ def split_at(bronze: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]
 
 def last_load(rows: DataFrame) -> datetime | None:
     """The greatest ``load_timestamp``, or None if there are no rows."""
-    micros = rows.agg(F.unix_micros(F.max("load_timestamp"))).first()[0]
+    return _moment(rows, F.max("load_timestamp"))
+
+
+def first_load(rows: DataFrame) -> datetime | None:
+    """The least ``load_timestamp``, or None if there are no rows."""
+    return _moment(rows, F.min("load_timestamp"))
+
+
+def _moment(rows: DataFrame, aggregate: Column) -> datetime | None:
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
     if micros is None:
         return None
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

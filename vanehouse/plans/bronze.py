@@ -1,26 +1,25 @@
 """The bronze job: load each landed file once.
 
-A path that bronze holds is never read again, even if its file was rewritten. An unreadable file
-goes to quarantine and doesn't count as loaded, so a repaired version still gets in.
+A path in bronze or its archive is never read again, even if its file was rewritten. An unreadable
+file goes to quarantine and doesn't count as loaded, so a repaired version still gets in.
 """
 
-import logging
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.paths import is_fetched_since
+from vanehouse.functions.paths import fetch_day_of
 from vanehouse.functions.times import instant
 from vanehouse.layers.bronze import last_load, with_lineage
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.merge import unmatched
 from vanehouse.operators.versions import latest_per_key
-from vanehouse.plans.warehouse import Warehouse
+from vanehouse.plans.warehouse import GOLD_STAGE, Warehouse
+from vanehouse.session import materialize_with
 from vanehouse.sources import files, landing
 
-_LOGGER = logging.getLogger(__name__)
-
 
 def load_folder(
     warehouse: Warehouse,
@@ -28,31 +27,47 @@ def load_folder(
     run_time: datetime | None = None,
     suffix: str = landing.SUFFIX,
     since: date | None = None,
-) -> int:
-    """Load the new files of a landing folder, opening no others. Returns bronze's row count.
+) -> None:
+    """Load the new files of a landing folder, opening no others.
 
     ``since`` limits the search to the folders of that day and later ones, which keeps a daily load
     from growing with the history. A file that comes later still waits for a load without it.
     """
-    listed = landing.list_folder(warehouse.spark, root, suffix, since)
-    loaded = _loaded_paths(warehouse).where(is_fetched_since(F.col("file_path"), since))
-    unseen = unmatched(listed, loaded, ["file_path"])
-    _store(warehouse, files.read_files(unseen, root), next_load_time(warehouse, run_time))
-    rows = warehouse.bronze.read().count()
-    _LOGGER.info("Bronze holds %d documents", rows)
-    return rows
+    arrived = new_in_folder(warehouse, root, suffix, since)
+    warehouse.bronze.append(documents_of(warehouse, arrived, next_load_time(warehouse, run_time)))
 
 
 def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:
-    """Load the new ones among landing files that are given as rows, from a stream or a bundle.
-
-    Of several rows with one path, the last modified counts.
-    """
+    """Load the new ones among landing files that are given as rows, such as those of a bundle."""
+    warehouse.bronze.append(documents_of(warehouse, new_among(warehouse, landed), load_time))
+
+
+def new_in_folder(
+    warehouse: Warehouse, root: str, suffix: str, since: date | None = None
+) -> DataFrame:
+    """Read the files that aren't loaded, but for those that are unchanged since their quarantine."""
+    unseen = landing.list_folder(warehouse.spark, root, suffix, since)
+    if warehouse.bronze.partitions() or warehouse.archive.partitions():
+        listed, days = materialize_with(unseen, _path_days())
+        unseen = unmatched(listed, _loaded_paths(warehouse, days), ["file_path"])
+    if warehouse.quarantine.partitions():
+        refused = warehouse.quarantine.read().withColumn("size", F.octet_length("content"))
+        unseen = unmatched(unseen, refused, ["file_path", "modified_at", "size"])
+    return files.read_files(unseen, root)
+
+
+def new_among(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """The files that aren't loaded. Of several rows with one path, the last modified counts."""
     # Looking the batch's paths up first spares a small batch the shuffle of all of bronze's.
     paths = as_lookup(landed.select("file_path"))
-    known = _loaded_paths(warehouse).join(paths, "file_path", "left_semi")
+    loaded = _loaded_paths(warehouse, paths.agg(_path_days()).first()[0])
     newest = latest_per_key(landed, ["file_path"], ["modified_at"])
-    _store(warehouse, unmatched(newest, known, ["file_path"]), load_time)
+    return unmatched(newest, loaded.join(paths, "file_path", "left_semi"), ["file_path"])
+
+
+def documents_of(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> DataFrame:
+    """Quarantine the unreadable files and make bronze rows of the others, reading each once."""
+    return with_lineage(landing.scan(landed, warehouse.quarantine), load_time)
 
 
 def latest_load(warehouse: Warehouse) -> datetime | None:
@@ -63,7 +78,8 @@ def latest_load(warehouse: Warehouse) -> datetime | None:
 
 def next_load_time(warehouse: Warehouse, run_time: datetime | None = None) -> Column:
     """The run's time, pushed past the last load if need be: later stages find new rows by it."""
-    last = latest_load(warehouse)
+    # The last load's documents may have been archived or withdrawn since gold took them in.
+    last = max(filter(None, [latest_load(warehouse), warehouse.progress(GOLD_STAGE)]), default=None)
     if last is None:
         return instant(run_time)
     return F.greatest(instant(run_time), instant(last + timedelta(microseconds=1)))
@@ -81,9 +97,12 @@ def contents(warehouse: Warehouse, new_after: datetime | None) -> DataFrame:
     )
 
 
-def _loaded_paths(warehouse: Warehouse) -> DataFrame:
-    return warehouse.bronze.read().select(F.col("source_file").alias("file_path"))
+def _path_days() -> Column:
+    return F.collect_set(fetch_day_of(F.col("file_path")))
 
 
-def _store(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:
-    warehouse.bronze.append(with_lineage(landing.scan(landed, warehouse.quarantine), load_time))
+def _loaded_paths(warehouse: Warehouse, days: Collection[str]) -> DataFrame:
+    """The loaded paths that lie in the folders of some days, for which few files are read."""
+    day = F.col("path_day")
+    of_days = warehouse.documents().where(day.isin(list(days)) | day.isNull())
+    return of_days.select(F.col("source_file").alias("file_path"))

@@ -1,18 +1,20 @@
 """The gold job: replace the daily and the weekly summaries."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
 from vanehouse.layers.bronze import loaded_between
 from vanehouse.layers.gold import daily_measures, daily_summaries, label_days, weekly_summaries
 from vanehouse.layers.series import HOURLY
+from vanehouse.operators.joins import as_lookup
 from vanehouse.plans import silver
-from vanehouse.plans.warehouse import Warehouse
+from vanehouse.plans.warehouse import GOLD_STAGE, Warehouse
 
-STAGE = "gold"
+STAGE = GOLD_STAGE
 
 
 def store_daily(warehouse: Warehouse, days: DataFrame, run_time: datetime | None = None) -> None:
@@ -37,20 +39,51 @@ def revise(warehouse: Warehouse, weeks: Collection[str], run_time: datetime | No
     The other days keep their stored measures, so their hours aren't read. Trends run through a
     location's whole history and are worked out afresh, which makes this equal to :func:`rebuild`.
     """
-    hourly = warehouse.silver_hourly
-    revised = daily_measures(hourly.read(weeks))
-    is_revised = hourly.layout.partitioning.value().cast("string").isin(list(weeks))
-    unchanged = warehouse.gold_daily.read().where(~is_revised).select(*revised.columns)
-    store_daily(warehouse, label_days(unchanged.union(revised)), run_time)
+    days = _revised(warehouse.gold_daily.read(), warehouse.silver_hourly.read(weeks), weeks)
+    store_daily(warehouse, days, run_time)
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def catch_up(warehouse: Warehouse, run_time: datetime | None = None, full: bool = False) -> bool:
+def amend(warehouse: Warehouse, weeks: Collection[str], locations: DataFrame) -> None:
+    """Like :func:`revise`, for changes at only some ``locations``, as in a stream's small batches.
+
+    No other location's days are shuffled, and only partitions in which a row changes are rewritten.
+    """
+    if not weeks:
+        return
+    wanted = as_lookup(locations.distinct())
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows.join(wanted, "location", "left_semi")
+
+    daily, weekly = warehouse.gold_daily, warehouse.gold_weekly
+    stored, hours = affected(daily.rows()), affected(warehouse.silver_hourly.read(weeks))
+    daily.amend(stored, _revised(stored, hours, weeks), gold_processing_timestamp=instant())
+
+    week_ends = (date.fromisoformat(it) + timedelta(days) for it in weeks for days in (0, 6))
+    months = {str(day.replace(day=1)) for day in week_ends}
+    weekly.amend(
+        affected(weekly.rows(months)).where(_in_weeks("week_start_date", weeks)),
+        weekly_summaries(affected(daily.rows(months)).where(_in_weeks("observation_date", weeks))),
+    )
+
+
+def _revised(days: DataFrame, hours: DataFrame, weeks: Collection[str]) -> DataFrame:
+    measures = daily_measures(hours)
+    unchanged = days.where(~_in_weeks("observation_date", weeks)).select(*measures.columns)
+    return label_days(unchanged.union(measures))
+
+
+def _in_weeks(day: str, weeks: Collection[str]) -> Column:
+    return F.trunc(day, "week").cast("string").isin(list(weeks))
+
+
+def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> bool:
     """Bring gold up to the loads that hourly silver has taken in; say whether it was behind.
 
-    Only the weeks in which those loads won an hour are summarised again, or with ``full`` all.
+    Only the weeks in which those loads won an hour are summarised again.
     """
-    done = None if full else warehouse.progress(STAGE)
+    done = warehouse.progress(STAGE)
     due = warehouse.progress(silver.stage_name(HOURLY))
     if due is None or done == due:
         return False

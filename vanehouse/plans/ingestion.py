@@ -1,8 +1,10 @@
 """The ingestion job: from locations or responses to landed documents and audit lines."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
@@ -12,20 +14,65 @@ from vanehouse.sources import audit_log, landing, service
 from vanehouse.sources.tables import Table
 
 
+class NothingLanded(RuntimeError):
+    """A run ended without a single new document."""
+
+
+@dataclass(frozen=True)
+class Outcomes:
+    """How many attempts of a run ended in each way."""
+
+    landed: int = 0
+    fetch_failed: int = 0
+    save_failed: int = 0
+
+    @classmethod
+    def of(cls, attempts: DataFrame) -> "Outcomes":
+        """Count what :func:`ingest` returned."""
+        return cls(**dict(attempts.groupBy(outcome()).count().collect()))
+
+    @property
+    def failures(self) -> int:
+        """The attempts that landed nothing."""
+        return self.fetch_failed + self.save_failed
+
+    @property
+    def succeeded(self) -> bool:
+        """Whether anything landed. Single failures are routine, and are left to monitoring."""
+        return self.landed > 0
+
+    def require_success(self) -> None:
+        """Raise :class:`NothingLanded` unless the run succeeded, so that a scheduler notices."""
+        if not self.succeeded:
+            raise NothingLanded(f"Nothing was landed: {self}")
+
+
+def outcome() -> Column:
+    """How an attempt ended: ``landed``, ``fetch_failed`` or ``save_failed``."""
+    unsaved = F.col("error_message").startswith(service.ERROR_MESSAGES["save"] % "")
+    return F.when(F.col("success"), "landed").when(unsaved, "save_failed").otherwise("fetch_failed")
+
+
 def collect_responses(
     locations: DataFrame,
     collector: str,
     run_time: datetime | None = None,
     service_url: str = service.SERVICE_URL,
     transport: service.Transport = service.http_transport,
+    settings: Mapping[str, str] | None = None,
+    days: int = service.FORECAST_DAYS,
 ) -> DataFrame:
-    """Ask the service once for every location. All attempts of the run share one time."""
+    """Ask the service once for every location. All attempts of the run share one time.
+
+    ``settings`` replace some of the usual variables and units, for this run alone.
+    """
+    settings = {**service.REQUEST_SETTINGS, **(settings or {})}
     requests = (
-        service.forecast_requests(locations, service_url)
+        service.forecast_requests(locations, service_url, settings, days)
         .withColumns({"collector": F.lit(collector), "requested_at": instant(run_time)})
         .withColumn("attempt_id", F.xxhash64("collector", "location", "requested_at"))
     )
-    return service.fetch(requests, transport).select(*RESPONSES.names)
+    return service.fetch(requests, transport).select(*RESPONSES.names, "url")
 
 
 def ingest(

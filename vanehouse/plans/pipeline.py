@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,8 @@ from vanehouse.sources.tables import Table
 
 _LOGGER = logging.getLogger(__name__)
 
-REFRESH_STAGES = ("bronze", silver.stage_name(HOURLY), silver.stage_name(DAILY), gold.STAGE)
+LAYER_STAGES = (silver.stage_name(HOURLY), silver.stage_name(DAILY), gold.STAGE)
+REFRESH_STAGES = ("bronze", *LAYER_STAGES)
 
 Stages = dict[str, Callable[[], object]]
 StageHook = Callable[[str], None]
@@ -39,6 +41,13 @@ class RunStopped(Exception):
     """A :data:`StageHook` ended the run on purpose."""
 
 
+class RunReport(NamedTuple):
+    """The tables that a daily run has brought up to date, and how its requests ended."""
+
+    warehouse: Warehouse
+    outcomes: ingestion.Outcomes
+
+
 def stop_before(stage: str) -> StageHook:
     """A hook that ends the run when it reaches ``stage``."""
 
@@ -56,8 +65,11 @@ def run(
     run_time: datetime | None = None,
     service_url: str = service.SERVICE_URL,
     on_stage: StageHook | None = None,
-) -> Warehouse:
-    """The daily run: take the service's responses all the way to the summary tables."""
+) -> RunReport:
+    """The daily run: take the service's responses all the way to the summary tables.
+
+    It goes on even if every attempt fails, since other collectors' files may be waiting.
+    """
     spark = responses.sparkSession
     run_time = run_time or datetime.now(UTC)
     warehouse = Warehouse(spark, folders.warehouse, names)
@@ -67,8 +79,8 @@ def run(
         "ingestion": lambda: ingestion.ingest(responses, folders.landing, log, service_url),
         "bronze": lambda: bronze.load_folder(warehouse, folders.landing, run_time),
     }
-    _run_stages(stages | _layer_stages(warehouse, run_time), on_stage)
-    return warehouse
+    results = _run_stages(stages | _layer_stages(warehouse, run_time), on_stage)
+    return RunReport(warehouse, ingestion.Outcomes.of(results["ingestion"]))
 
 
 def refresh(
@@ -95,30 +107,41 @@ def refresh(
         elif landed is not None:
             bronze.load_files(warehouse, landed, bronze.next_load_time(warehouse, run_time))
 
-    stages = {"bronze": load} | _layer_stages(warehouse, run_time, full)
+    if full:
+        # Each stage is set back now, so a plain refresh finishes what this one leaves undone.
+        for stage in set(LAYER_STAGES) & set(only):
+            warehouse.record(stage, None)
+    stages = {"bronze": load} | _layer_stages(warehouse, run_time)
     _run_stages({name: stage for name, stage in stages.items() if name in only}, on_stage)
 
 
-def _layer_stages(warehouse: Warehouse, run_time: datetime, full: bool = False) -> Stages:
+def backfill(warehouse: Warehouse, first: date, last: date) -> None:
+    """Rebuild a range of dates in hourly silver from bronze, and gold with it."""
+    with warehouse.revising(gold.STAGE):
+        gold.revise(warehouse, silver.backfill(warehouse, warehouse.bronze.read(), first, last))
+
+
+def _layer_stages(warehouse: Warehouse, run_time: datetime) -> Stages:
     def update(series: Series) -> None:
-        silver.catch_up(warehouse, series, warehouse.bronze.read(), run_time, full)
+        silver.catch_up(warehouse, series, warehouse.bronze.read(), run_time)
 
     return {
         silver.stage_name(HOURLY): lambda: update(HOURLY),
         silver.stage_name(DAILY): lambda: update(DAILY),
-        gold.STAGE: lambda: gold.catch_up(warehouse, run_time, full),
+        gold.STAGE: lambda: gold.catch_up(warehouse, run_time),
     }
 
 
-def _run_stages(stages: Stages, on_stage: StageHook | None) -> None:
-    names = list(stages)
+def _run_stages(stages: Stages, on_stage: StageHook | None) -> dict[str, object]:
+    names, results = list(stages), {}
     for index, name in enumerate(names):
         if on_stage:
             on_stage(name)
         _LOGGER.info("Starting stage %s", name)
         started = time.monotonic()
         try:
-            stages[name]()
+            results[name] = stages[name]()
         except Exception as failure:
             raise StageFailed(name, skipped=names[index + 1 :]) from failure
         _LOGGER.info("Finished stage %s in %.1f s", name, time.monotonic() - started)
+    return results

@@ -4,31 +4,38 @@ None of them changes the folder that it reads. They are the way to try a job, or
 before :mod:`vanehouse.cli` runs the same code on an installation.
 """
 
+import logging
 import uuid
 from contextlib import suppress
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse.data_folder import open_folder
 from vanehouse.layers import spans
-from vanehouse.layers.bronze import last_load, split_at
-from vanehouse.layers.series import DAILY, HOURLY, Series
+from vanehouse.layers.bronze import last_load, loaded_between, split_at
+from vanehouse.layers.series import DAILY, DAY, HOURLY, Series
 from vanehouse.layers.silver import latest, rejects
 from vanehouse.monitoring.coverage import rows_per_location
 from vanehouse.operators.merge import with_actions
-from vanehouse.plans import bronze, gold, ingestion, pipeline, silver
+from vanehouse.plans import adopted, bronze, gold, ingestion, pipeline, silver, upkeep
 from vanehouse.plans.warehouse import Folders, TableNames, Warehouse, work_warehouse
 from vanehouse.schemas import GOLD_DAILY, GOLD_WEEKLY, REJECTS, SILVER_DAILY, SILVER_HOURLY
-from vanehouse.session import work_folder
-from vanehouse.sources import audit_log, landing
+from vanehouse.session import materialize, work_folder
+from vanehouse.sources import audit_log, drift, landing, service
 from vanehouse.sources.tables import Table
 
+_LOGGER = logging.getLogger(__name__)
+
 LAST_MERGE = datetime(2025, 3, 10, tzinfo=UTC)
 SNAPSHOT_MOMENT = datetime(2025, 2, 1, tzinfo=UTC)
 BACKFILL_FIRST = date(2025, 1, 25)
 BACKFILL_LAST = date(2025, 2, 3)
+BAD_LOADS_FIRST = date(2025, 3, 10)
+BAD_LOADS_LAST = date(2025, 3, 12)
+FIRST_RECORDED_RUN = date(2025, 3, 27)
 
 
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +49,104 @@ def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("collector", "log_date")
 
 
+def scheduled_ingestion(
+    spark: SparkSession, data_dir: str, first: date = FIRST_RECORDED_RUN
+) -> DataFrame:
+    """Rehearse three days' runs on recorded answers, and show what a scheduler learns of each.
+
+    The first asks for 16 days, the second finds its landing folder unwritable, and the third is an
+    ordinary run. There is a row per run and request, with its outcome and the run's counts.
+    """
+    data, folders = open_folder(spark, data_dir), Folders.under(work_folder(spark, "ingestion"))
+    log = Table(spark, folders.audit_log, audit_log.LOG)
+
+    def run(day: date, root: str, forecast_days: int = service.FORECAST_DAYS) -> DataFrame:
+        responses = ingestion.collect_responses(
+            service.with_recorded_answers(data.locations, data.responses, day),
+            collector="scheduled",
+            run_time=datetime.combine(day, time(6)),
+            transport=service.recorded_transport,
+            days=forecast_days,
+        )
+        attempts = ingestion.ingest(responses, root, log)
+        outcomes = ingestion.Outcomes.of(attempts)
+        try:
+            outcomes.require_success()
+        except ingestion.NothingLanded as failure:
+            _LOGGER.warning("The run of %s failed. %s", day, failure)
+        was_rejected = ingestion.outcome() == "fetch_failed"
+        return attempts.join(responses.select("location", "url"), "location").select(
+            F.lit(day).alias("run_date"),
+            "location",
+            "url",
+            ingestion.outcome().alias("outcome"),
+            F.when(was_rejected, F.col("error_message")).alias("fetch_error"),
+            F.lit(outcomes.landed).cast("bigint").alias("run_landed"),
+            F.lit(outcomes.failures).cast("bigint").alias("run_failures"),
+            F.lit(outcomes.succeeded).alias("run_succeeded"),
+        )
+
+    # No folder can be made below a file.
+    outage = work_folder(spark, "outage")
+    landing.restore(spark.range(1).selectExpr("'mount' AS file_path", "'' AS content"), outage)
+    runs = [
+        run(first, folders.landing, forecast_days=16),
+        run(first + timedelta(days=1), f"{outage}/mount"),
+        run(first + timedelta(days=2), folders.landing),
+    ]
+    return reduce(DataFrame.union, runs)
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files that bronze doesn't hold yet and outline the table afterwards.
 
     There is a row per stored document, and ``is_new`` marks those of this load.
     """
     data = open_folder(spark, data_dir)
-    warehouse, root = work_warehouse(spark, data.bronze), work_folder(spark, "landing")
-    landing.restore(data.landing_files, root)
-    previous_load = bronze.latest_load(warehouse)
-    bronze.load_folder(warehouse, root, suffix="")
+    warehouse = work_warehouse(spark, data.bronze)
+    previous_load = _load_from_folder(warehouse, data.landing_files)
+    _LOGGER.info("Bronze holds %d documents", warehouse.bronze.read().count())
     return bronze.contents(warehouse, new_after=previous_load)
 
 
+def bronze_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files and read their undeclared fields back from bronze alone.
+
+    Bronze keeps each document whole, so what the service adds outlives the landing folder. There is
+    a row per new document and value, under a path such as ``raw_data.daily.sun_hours[2]``.
+    """
+    data = open_folder(spark, data_dir)
+    warehouse = work_warehouse(spark, data.bronze)
+    previous_load = _load_from_folder(warehouse, data.landing_files)
+    return drift.undeclared_values(loaded_between(warehouse.bronze.read(), after=previous_load))
+
+
+def archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the documents that supply no silver row, load again, and outline both tables.
+
+    The load doesn't bring archived files back. Each document is ``archived``, ``kept`` or ``new``.
+    """
+    data = open_folder(spark, data_dir)
+    warehouse = work_warehouse(spark, data.bronze)
+    pipeline.refresh(warehouse, only=[silver.stage_name(HOURLY), silver.stage_name(DAILY)])
+    upkeep.archive_superseded(warehouse)
+    previous_load = _load_from_folder(warehouse, data.landing_files)
+    archived = warehouse.archive.read().select(
+        "source_file", F.lit("archived").alias("status"), *landing.outline()
+    )
+    status = F.when(F.col("is_new"), "new").otherwise("kept")
+    current = bronze.contents(warehouse, new_after=previous_load).withColumn("status", status)
+    return archived.union(current.select(*archived.columns))
+
+
+def _load_from_folder(warehouse: Warehouse, landed: DataFrame) -> datetime | None:
+    """Put the files in a folder and load that. Returns the time of the load before."""
+    root, previous_load = work_folder(warehouse.spark, "landing"), bronze.latest_load(warehouse)
+    landing.restore(landed, root)
+    bronze.load_folder(warehouse, root, suffix="")
+    return previous_load
+
+
 def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest forecast per location and hour, flagged, and return the stored table.
 
@@ -104,7 +196,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The run creates its folders, its catalog schema and its tables as it goes.
     """
-    warehouse = pipeline.run(
+    warehouse, _ = pipeline.run(
         open_folder(spark, data_dir).responses,
         Folders.under(work_folder(spark, "installation")),
         TableNames(namespace=f"vanehouse_{uuid.uuid4().hex}"),
@@ -139,6 +231,71 @@ def resume_failed_run(spark: SparkSession, data_dir: str, stop: str = "silver_da
     return rows_per_location(reopened)
 
 
+def retract_loads(
+    spark: SparkSession, data_dir: str, first: date = BAD_LOADS_FIRST, last: date = BAD_LOADS_LAST
+) -> DataFrame:
+    """Undo the loads of a range of dates in a built warehouse, and show each day as repaired.
+
+    There is a row per location and day that silver held, with the hours that an earlier or later
+    report took over and those that were left without one. Values of a vanished day are null.
+    """
+    warehouse = work_warehouse(spark, open_folder(spark, data_dir).bronze)
+    pipeline.refresh(warehouse)
+    day_of_forecast = F.to_date(DAILY.time_column).alias("observation_date")
+    before = materialize(
+        warehouse.silver_hourly.read()
+        .select(*DAY, upkeep.was_loaded_on(first, last).alias("is_withdrawn"))
+        .union(warehouse.silver_daily.read().select("location", day_of_forecast, F.lit(None)))
+        .groupBy(*DAY)
+        .agg(F.count("is_withdrawn").alias("hours"), F.count_if("is_withdrawn").alias("withdrawn"))
+    )
+    upkeep.retract_loads(warehouse, first, last)
+
+    high = "max_temperature_fahrenheit"
+    deleted = F.col("hours") - F.coalesce("count", F.lit(0))
+    return (
+        before.join(warehouse.silver_hourly.read().groupBy(*DAY).count(), DAY, "left")
+        .join(warehouse.silver_daily.read().select("location", day_of_forecast, high), DAY, "left")
+        .join(warehouse.gold_daily.read(), DAY, "left")
+        .select(
+            *DAY,
+            (F.col("withdrawn") - deleted).alias("replaced_hours"),
+            deleted.alias("deleted_hours"),
+            high,
+            "day_number",
+            "avg_temperature",
+            "temp_change_from_prev_day",
+            "total_precipitation",
+            "num_observations",
+        )
+    )
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str, since: datetime = LAST_MERGE) -> DataFrame:
+    """Refresh layers that exist only as catalog tables, by name, and return weekly gold.
+
+    Bronze is laid out with the loads since a moment, and silver with the history before it. Each
+    week also counts its rows in the two silver tables, which shows that the history was kept.
+    """
+    earlier, later = split_at(open_folder(spark, data_dir).bronze, since)
+    schema = {"name": f"vanehouse_{uuid.uuid4().hex}", "path": work_folder(spark, "catalog")}
+    spark.sql("CREATE SCHEMA IDENTIFIER(:name) LOCATION :path", schema)
+    names = adopted.qualified(TableNames(schema["name"]))
+    later.write.saveAsTable(names.bronze)
+    silver_tables = {names.silver_hourly: HOURLY, names.silver_daily: DAILY}
+    for (name, series), columns in zip(silver_tables.items(), (SILVER_HOURLY, SILVER_DAILY)):
+        silver.stamped(latest(earlier, series).select(*columns.names)).write.saveAsTable(name)
+
+    adopted.refresh(spark, names)
+    weeks, key = spark.table(names.gold_weekly), ["location", "year", "week_start_date"]
+    for name, series in silver_tables.items():
+        moment, rows = series.time_column, f"silver_{series.name}_rows"
+        by_week = spark.table(name).groupBy("location", F.year(moment), F.date_trunc("week", moment))
+        counted = weeks.join(by_week.count().toDF(*key, rows), key, "left")
+        weeks = counted.select(*weeks.columns, F.coalesce(rows, F.lit(0)).alias(rows))
+    return weeks
+
+
 def hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly forecast ever loaded, with its lead time: the full revision history.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import instant
 from vanehouse.layers import spans
-from vanehouse.layers.bronze import last_load, loaded_between
+from vanehouse.layers.bronze import covering, last_load, loaded_between
 from vanehouse.layers.series import HOURLY, Series
 from vanehouse.layers.silver import latest, sift, winners
-from vanehouse.plans.warehouse import Warehouse
+from vanehouse.plans.warehouse import GOLD_STAGE, Warehouse
 from vanehouse.session import materialize_with
 
 _LOGGER = logging.getLogger(__name__)
@@ -84,18 +84,22 @@ def pending(warehouse: Warehouse, series: Series, bronze: DataFrame) -> DataFram
 
 
 def catch_up(
-    warehouse: Warehouse,
-    series: Series,
-    bronze: DataFrame,
-    run_time: datetime | None = None,
-    full: bool = False,
+    warehouse: Warehouse, series: Series, bronze: DataFrame, run_time: datetime | None = None
 ) -> bool:
-    """Merge the :func:`pending` documents, or with ``full`` all, and say whether there were any."""
-    documents = bronze if full else pending(warehouse, series, bronze)
+    """Merge the :func:`pending` documents and say whether there were any.
+
+    A table without recorded progress takes all documents and restates its rows. Gold can't tell
+    which hours that changes, so it has to start over too.
+    """
+    documents = pending(warehouse, series, bronze)
     loaded_through = last_load(documents)
-    if loaded_through is not None:
-        Update(warehouse, series, documents, run_time, restate=full).commit(loaded_through)
-    return loaded_through is not None
+    if loaded_through is None:
+        return False
+    starts_over = warehouse.progress(stage_name(series)) is None
+    if starts_over and series is HOURLY:
+        warehouse.record(GOLD_STAGE, None)
+    Update(warehouse, series, documents, run_time, restate=starts_over).commit(loaded_through)
+    return True
 
 
 def backfill(
@@ -115,6 +119,13 @@ def backfill(
     weeks = {str(monday + timedelta(days=days)) for days in range(0, (last - monday).days + 1, 7)}
     in_range = F.col("observation_date").between(first, last)
     kept = warehouse.silver_hourly.rows(weeks).where(~in_range)
-    rebuilt = stamped(latest(bronze, HOURLY), run_time).where(in_range).select(*kept.columns)
-    warehouse.silver_hourly.replace(kept.union(rebuilt), weeks)
+    rebuilt = stamped(latest_between(bronze, HOURLY, first, last), run_time)
+    with warehouse.revising(stage_name(HOURLY)):
+        warehouse.silver_hourly.replace(kept.union(rebuilt.select(*kept.columns)), weeks)
     return weeks
+
+
+def latest_between(bronze: DataFrame, series: Series, first: date, last: date) -> DataFrame:
+    """The silver rows of a range of dates. Documents that don't reach into it aren't unpacked."""
+    rows = latest(covering(bronze, series, first, last), series)
+    return rows.where(F.col("observation_date").between(first, last))

@@ -1,24 +1,41 @@
 """The folders and the stored tables of one installation."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanehouse import schemas
+from vanehouse.functions.paths import fetch_day_of
 from vanehouse.functions.times import as_utc
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.schemas import DATE, INT, STRING, TIMESTAMP, record
 from vanehouse.session import use_utc, work_folder
 from vanehouse.sources import folders, landing
-from vanehouse.sources.tables import Layout, Table, by_month, by_week
+from vanehouse.sources.tables import Derived, Layout, Table, by_month, by_week
 
+GOLD_STAGE = "gold"
+
+_UNSETTLED = "unsettled"
 _SILVER_LINEAGE = record(silver_processing_timestamp=TIMESTAMP, source_file=STRING, position=INT)
 
 # A load adds files of its own to one partition, and Parquet's statistics tell them from the rest.
-BRONZE = Layout(schemas.BRONZE, ("source_file",), by_week("load_week", "load_timestamp"))
+BRONZE = Layout(
+    schemas.BRONZE,
+    ("source_file",),
+    by_week("load_week", "load_timestamp"),
+    extras=(
+        # The file's whole text, with the fields that aren't declared. Few jobs read this column.
+        Derived("content", lambda: F.lit(None).cast(STRING), STRING),
+        # These let a search for some paths, or for the forecasts of some dates, skip most files.
+        Derived("path_day", lambda: fetch_day_of(F.col("source_file")), STRING),
+        Derived("first_hour", lambda: F.array_min("raw_data.hourly.time"), STRING),
+        Derived("last_hour", lambda: F.array_max("raw_data.hourly.time"), STRING),
+    ),
+)
 # A day's seven-day forecasts fall into two partitions.
 SILVER_HOURLY = Layout(
     record(schemas.SILVER_HOURLY, _SILVER_LINEAGE, observation_date=DATE),
@@ -88,6 +105,8 @@ class Warehouse:
         self.gold_weekly = self._layer(names.gold_weekly, GOLD_WEEKLY)
         self.quarantine = Table(spark, f"{root}/quarantined_files", landing.QUARANTINE)
         self.rejects = Table(spark, f"{root}/silver_rejects", REJECTS)
+        self.archive = Table(spark, f"{root}/archived_forecasts", BRONZE)
+        self.withdrawn = Table(spark, f"{root}/withdrawn_forecasts", BRONZE)
 
     def _layer(self, name: str, layout: Layout) -> Table:
         catalog_name = self.names.namespace and f"{self.names.namespace}.{name}"
@@ -97,6 +116,11 @@ class Warehouse:
         """The silver table of a series."""
         return self.silver_hourly if series is HOURLY else self.silver_daily
 
+    def documents(self) -> DataFrame:
+        """Every document that counts as loaded, whether it is in bronze or in the archive."""
+        current = self.bronze.read()
+        return current.union(self.archive.read()) if self.archive.partitions() else current
+
     def create(self) -> None:
         """Create the namespace and the layer tables, leaving whatever exists as it is."""
         if self.names.namespace:
@@ -111,25 +135,36 @@ class Warehouse:
     def progress(self, stage: str) -> datetime | None:
         """The time of the last bronze load that a stage has taken in.
 
-        None tells the stage to start from the beginning: either it never ran, or its last write
-        was cut off, perhaps between the swaps of two partitions.
+        None tells the stage to start from the beginning: either it never ran, or its last attempt
+        was cut off.
         """
-        begun, done = (
-            max(folders.subfolders(self.spark, f"{self.root}/progress/{stage}/{it}"), default=None)
-            for it in ("begun", "done")
-        )
-        return datetime.fromisoformat(done) if done and done == begun else None
+        marks = folders.subfolders(self.spark, f"{self.root}/marks/{stage}")
+        return datetime.fromisoformat(min(marks)) if marks and _UNSETTLED not in marks else None
+
+    def record(self, stage: str, loaded_through: datetime | None) -> None:
+        """Set a stage's :meth:`progress`: the name of an empty folder, so never half written."""
+        holder = f"{self.root}/marks/{stage}"
+        mark = f"{as_utc(loaded_through):%Y%m%dT%H%M%S.%fZ}" if loaded_through else _UNSETTLED
+        marks = folders.subfolders(self.spark, holder)
+        if not marks:
+            folders.create(self.spark, f"{holder}/{mark}")
+        elif mark not in marks:
+            folders.rename(self.spark, f"{holder}/{marks[0]}", f"{holder}/{mark}")
 
     @contextmanager
-    def advancing(self, stage: str, loaded_through: datetime) -> Iterator[None]:
-        """Record around a stage's write that it has begun and, if it succeeds, that it is done.
-
-        Each record is an empty folder named by the time, which can't be left half written.
-        """
-        mark = f"{as_utc(loaded_through):%Y%m%dT%H%M%S.%fZ}"
-        folders.create(self.spark, f"{self.root}/progress/{stage}/begun/{mark}")
+    def advancing(self, stage: str, loaded_through: datetime | None) -> Iterator[None]:
+        """Unsettle a stage's progress around its write, and set it once the write has succeeded."""
+        self.record(stage, None)
         yield
-        folders.create(self.spark, f"{self.root}/progress/{stage}/done/{mark}")
+        self.record(stage, loaded_through)
+
+    @contextmanager
+    def revising(self, *stages: str) -> Iterator[None]:
+        """Like :meth:`advancing`, for writes that leave the stages as far on as they were."""
+        with ExitStack() as attempts:
+            for stage in stages:
+                attempts.enter_context(self.advancing(stage, self.progress(stage)))
+            yield
 
 
 def work_warehouse(spark: SparkSession, documents: DataFrame | None = None) -> Warehouse:

@@ -7,27 +7,98 @@ are affected, which hides exactly the drift that is of interest here.
 import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from vanehouse.functions.json_text import is_json
 from vanehouse.schemas import DOCUMENT
+from vanehouse.session import materialize_with, overridden
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+# In the schema of a variant: a field name in quotes, or a type of number.
+_QUOTED_OR_NUMBER = r"(`[^`]*`)|(?<=: |ARRAY<)(?:DECIMAL\(\d+,\d+\)|BIGINT|DOUBLE)"
+_NESTED, _PLAIN_ARRAY = "^(OBJECT|ARRAY)", "^ARRAY<(?!OBJECT|ARRAY|VARIANT)"
 
 
 def field_census(landed: DataFrame, declared: StructType = DOCUMENT) -> DataFrame:
-    """Count the files in which each field path occurs with each JSON type, at any depth."""
-    known = [path for field in declared for path in _declared_paths(field.name, field.dataType)]
+    """Count the files in which each field path occurs with each JSON type, at any depth.
+
+    Files are grouped by shape, and one of each shape is taken apart. Only a file whose shape hides
+    something, through an array of mixed types or a repeated key, has to be taken apart by itself.
+    """
+    schema = F.schema_of_variant(F.try_parse_json("content"))
+    shape = F.when(~F.col("schema").contains("VARIANT"), F.col("schema"))
     return (
-        landed.select(F.col("content").cast("binary"))
+        landed.where(is_json(F.col("content")) & F.is_valid_utf8("content"))
+        .withColumn("schema", F.regexp_replace(schema, _QUOTED_OR_NUMBER, "$1"))
+        .groupBy(F.sha2(F.coalesce(shape, "content"), 256))
+        .agg(F.any_value("content").cast("binary").alias("content"), F.count("*").alias("files"))
         .mapInArrow(_count_fields, "field_path string, json_type string, files bigint")
         .groupBy("field_path", "json_type")
         .agg(F.sum("files").alias("files"))
-        .withColumn("is_declared", F.col("field_path").isin(known))
+        .withColumn("is_declared", _is_declared(F.col("field_path"), declared))
+    )
+
+
+def undeclared_values(bronze: DataFrame, declared: StructType = DOCUMENT) -> DataFrame:
+    """Every string, number and boolean in stored documents whose path isn't declared.
+
+    The documents are opened level by level. Declared arrays of plain values are left shut.
+    """
+    kind, top = F.col("kind"), F.lit(None).cast("string")
+    is_nested, levels, unopened = kind.rlike(_NESTED), [], True
+    with overridden(bronze.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        nodes = bronze.select("source_file", top, top, F.try_parse_json("content"))
+        while unopened:
+            members, unopened = materialize_with(_members(nodes, declared), F.count_if(is_nested))
+            levels.append(members.where(~is_nested))
+            nodes = members.where(is_nested).drop("kind")
+
+    json_type = F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).otherwise("number")
+    typed = (
+        F.when(json_type == name, F.col("value").try_cast(spark_type)).alias(f"{name}_value")
+        for name, spark_type in (("string", "string"), ("number", "double"), ("boolean", "boolean"))
     )
+    return (
+        reduce(DataFrame.union, levels)
+        .select("source_file", "field_path", json_type.alias("json_type"), *typed)
+        .dropDuplicates(["source_file", "field_path"])
+    )
+
+
+def _members(nodes: DataFrame, declared: StructType) -> DataFrame:
+    """Open objects and arrays, and keep the members that are or may hold undeclared values."""
+    kind, key = F.col("kind"), F.col("key")
+    is_known = (
+        F.when(kind.rlike(_PLAIN_ARRAY), _is_declared(F.concat("pattern", F.lit("[]")), declared))
+        .when(kind.rlike(_NESTED), False)
+        .otherwise((kind == "VOID") | _is_declared(F.col("pattern"), declared))
+    )
+
+    def extended(path: str, index: Column) -> Column:
+        in_array = F.concat(path, F.lit("["), index, F.lit("]"))
+        return F.when(key.isNull(), in_array).otherwise(F.concat_ws(".", path, key)).alias(path)
+
+    return (
+        nodes.toDF("source_file", "field_path", "pattern", "node")
+        .lateralJoin(nodes.sparkSession.tvf.variant_explode(F.col("node").outer()))
+        .select(
+            "source_file",
+            extended("field_path", F.col("pos")),
+            extended("pattern", F.lit("")),
+            "value",
+            F.schema_of_variant("value").alias("kind"),
+        )
+        .where(~is_known)
+    )
+
+
+def _is_declared(path: Column, declared: StructType) -> Column:
+    return path.isin([it for top in declared for it in _declared_paths(top.name, top.dataType)])
 
 
 def _declared_paths(path: str, kind: DataType) -> Iterator[str]:
@@ -41,7 +112,9 @@ def _declared_paths(path: str, kind: DataType) -> Iterator[str]:
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter(field for text in batch["content"] for field in _fields(text.as_py()))
+        counts = Counter()
+        for text, files in zip(batch["content"].to_pylist(), batch["files"].to_pylist()):
+            counts.update(dict.fromkeys(_fields(text), files))
         if counts:
             yield pa.RecordBatch.from_pylist(
                 [

@@ -6,6 +6,8 @@ file is a row with a ``file_path`` relative to the root, so paths can be filtere
 is read.
 """
 
+import math
+import os
 import posixpath
 import re
 import uuid
@@ -24,9 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vanehouse.schemas import BINARY, BOOLEAN, LONG, STRING, TIMESTAMP, record
+from vanehouse.session import materialize_with
 from vanehouse.sources.folders import full_path
 
-_LISTED = record(file_path=STRING, modified_at=TIMESTAMP)
+# The most work that a task is given. More files mean more tasks, not longer ones.
+BYTES_PER_TASK = 128 * 2**20
+FILES_PER_TASK = 10_000
+FOLDERS_PER_TASK = 100
+
+_LISTED = record(file_path=STRING, modified_at=TIMESTAMP, size=LONG)
 _FILES_PER_BATCH = 256
 # Shared storage answers slowly but in parallel.
 _REQUESTS_PER_TASK = 16
@@ -55,19 +63,30 @@ class _Root:
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Store each row's ``content`` under its ``file_path``, replacing what is there.
+    """Store each non-null ``content`` under its ``file_path``, from the task that holds the row.
 
-    Returns ``file_path`` and ``write_error``, which is null for a file that was written. The files
-    are written when that result is computed; computing it again writes the same bytes again.
+    Returns the rows with ``write_error`` in place of the content. The files are written when that
+    result is computed; computing it again writes the same bytes again. On a mounted disk, a file
+    gets its row's ``modified_at`` if there is one. Other stores always use the time of writing.
     """
-    contents = _spread(files.select("file_path", F.col("content").cast("binary")))
-    return _visit(contents, root, _write, record(file_path=STRING, write_error=STRING))
+    outcome = record(files.drop("content").schema, write_error=STRING)
+    return _visit(files.withColumn("content", F.col("content").cast(BINARY)), root, _write, outcome)
+
+
+def workload(size: Column) -> Column:
+    """Aggregate: how many tasks' worth of reading or writing files of these sizes are."""
+    return F.greatest(F.count("*") / FILES_PER_TASK, F.sum(size) / BYTES_PER_TASK)
+
+
+def task_count(spark: SparkSession, work: float) -> int:
+    """The tasks for a :func:`workload`. Little work is still shared among all cores."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work))
 
 
 def list_files(
     spark: SparkSession, root: str, suffix: str, spread_at: Iterable[str], where: Column
 ) -> DataFrame:
-    """List ``file_path`` and ``modified_at`` of the files at any depth that end with ``suffix``.
+    """List ``file_path``, ``modified_at`` and ``size`` of all files that end with ``suffix``.
 
     The walk pauses at the folders whose name matches each pattern of ``spread_at`` in turn and
     deals them out afresh, so that one large subtree doesn't stay with one task. It enters them, and
@@ -79,43 +98,21 @@ def list_files(
     schema = record(_LISTED, is_folder=BOOLEAN)
     for pattern in spread_at:
         found = _visit(entries, root, partial(_walk, suffix, pattern), schema)
-        entries = _spread(found.where(where))
+        folders, count = materialize_with(found.where(where), F.count_if("is_folder"))
+        entries = _spread(folders, count / FOLDERS_PER_TASK)
     return _visit(entries, root, partial(_walk, suffix, None), _LISTED).where(where)
 
 
 def read_files(listed: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` of the listed files. A file that has gone since is left out."""
-    spread = _spread(listed.select(*_LISTED.names))
-    files = _visit(spread, root, _read, record(_LISTED, content=BINARY))
-    return files.withColumn("content", F.col("content").cast("string"))
-
-
-def stream_files(spark: SparkSession, root: str, suffix: str, files_per_batch: int) -> DataFrame:
-    """Stream the non-empty files under ``root`` as they appear, however old their times are."""
-    stored = F.substring("path", len(full_path(spark, root)) + 2, F.length("path"))
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY))
-        .options(
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{suffix}",
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge="36500d",
-        )
-        .load(root)
-        .select(
-            F.regexp_replace(stored, _MARK, "").alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string"),
-        )
-    )
+    listed, work = materialize_with(listed.select(*_LISTED.names), workload(F.col("size")))
+    files = _visit(_spread(listed, work), root, _read, record(_LISTED, content=BINARY))
+    return files.select("file_path", "modified_at", F.col("content").cast("string"))
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    # A path is a few bytes that stand for a slow request, so its size says nothing about the work.
-    # Going by its hash keeps Spark from reusing a join's shuffle, which it has coalesced by size.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, F.xxhash64("file_path"))
+def _spread(rows: DataFrame, work: float) -> DataFrame:
+    # A path is a few bytes that stand for a slow request, so Spark can't size these tasks itself.
+    return rows.repartition(task_count(rows.sparkSession, work), F.xxhash64("file_path"))
 
 
 def _visit(
@@ -138,6 +135,9 @@ def _visit(
 
 
 def _write(root: _Root, file: dict) -> Iterator[dict]:
+    if file["content"] is None:
+        yield file
+        return
     target = root.stored_path(file["file_path"])
     folder = posixpath.dirname(target)
     # Object stores show a file only once it is complete. On a disk a rename has that effect.
@@ -148,13 +148,15 @@ def _write(root: _Root, file: dict) -> Iterator[dict]:
         with root.filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(file["content"])
         if draft != target:
+            if modified_at := file.get("modified_at"):
+                os.utime(draft, ns=(pa.scalar(modified_at).value * 1000,) * 2)
             root.filesystem.move(draft, target)
     except (OSError, ValueError) as failure:
         error = str(failure)
         if draft != target:
             with suppress(OSError, ValueError):
                 root.filesystem.delete_file(draft)
-    yield {"file_path": file["file_path"], "write_error": error}
+    yield {**file, "write_error": error}
 
 
 def _walk(suffix: str, pause_at: str | None, root: _Root, entry: dict) -> Iterator[dict]:
@@ -167,6 +169,7 @@ def _walk(suffix: str, pause_at: str | None, root: _Root, entry: dict) -> Iterat
         found = {
             "file_path": root.file_path(child.path),
             "modified_at": child.mtime,
+            "size": child.size,
             "is_folder": is_folder,
         }
         if is_folder and not (pause_at and re.fullmatch(pause_at, name)):

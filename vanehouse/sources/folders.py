@@ -29,6 +29,14 @@ def create(spark: SparkSession, folder: str) -> None:
         raise OSError(f"The folder {folder} could not be created")
 
 
+def rename(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a path that isn't in use, inside a folder that exists."""
+    filesystem, path = resolve(spark, folder)
+    target = resolve(spark, new_name)[1]
+    if filesystem.exists(target) or not filesystem.rename(path, target):
+        raise OSError(f"The folder {folder} could not be renamed to {new_name}")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``; none if it doesn't exist."""
     filesystem, path = resolve(spark, folder)

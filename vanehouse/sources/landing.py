@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vanehouse import schemas
@@ -11,9 +11,8 @@ from vanehouse.functions.json_text import parse_object
 from vanehouse.functions.paths import document_path, is_fetched_since
 from vanehouse.functions.times import instant_text
 from vanehouse.operators.joins import as_lookup
-from vanehouse.operators.versions import latest_per_key
 from vanehouse.session import materialize_with
-from vanehouse.sources import files, folders, service
+from vanehouse.sources import files, service
 from vanehouse.sources.tables import Layout, Table, by_month
 
 _LOGGER = logging.getLogger(__name__)
@@ -33,28 +32,41 @@ def land(responses: DataFrame, root: str, service_url: str = service.SERVICE_URL
     the attempts that led to it count as failed.
     """
     path = document_path(F.col("collector"), F.col("location"), F.col("requested_at"))
-    attempts, (total, good) = materialize_with(
-        service.classify(responses).withColumn("file_path", F.when(F.col("success"), path)),
-        F.struct(F.count("*"), F.count_if("success")),
+    best_first = (F.desc_nulls_last(name) for name in ("success", "requested_at", "attempt_id"))
+    is_last = F.row_number().over(Window.partitionBy("file_path").orderBy(*best_first)) == 1
+    # Bodies are shuffled once. The task that picks a path's document also writes it.
+    documents = (
+        service.classify(_by_path(responses.withColumn("file_path", path), "body"))
+        .withColumn("content", F.when(F.col("success") & is_last, _envelope(service_url)))
+        .select(*schemas.ATTEMPT.names, "success", "error_message", "file_path", "content")
     )
-    _LOGGER.info("%d of %d responses are good", good, total)
-    last = latest_per_key(attempts.where("success"), ["file_path"], ["requested_at", "attempt_id"])
-    written = files.write_files(last.withColumn("content", _envelope(service_url)), root)
-    unsaved = as_lookup(written.where(F.col("write_error").isNotNull()))
+    attempts, (total, good, unwritten) = materialize_with(
+        files.write_files(documents, root),
+        F.struct(F.count("*"), F.count_if("success"), F.count("write_error")),
+    )
+    _LOGGER.info("%d of %d responses are good; %d documents weren't saved", good, total, unwritten)
+    if unwritten:
+        unsaved = as_lookup(attempts.select("file_path", "write_error").dropna())
+        attempts = attempts.drop("write_error").join(unsaved, "file_path", "left")
 
-    saved = F.col("write_error").isNull()
+    saved = F.col("success") & F.col("write_error").isNull()
     save_error = F.format_string(service.ERROR_MESSAGES["save"], "write_error")
-    return attempts.join(unsaved, "file_path", "left").select(
+    return attempts.select(
         "attempt_id",
         "collector",
         instant_text(F.col("requested_at")).alias("timestamp"),
         "location",
-        (F.col("success") & saved).alias("success"),
+        saved.alias("success"),
         F.when(saved, F.col("file_path")).alias("file_path"),
-        F.when(saved, F.col("error_message")).otherwise(save_error).alias("error_message"),
+        F.when(~saved, F.coalesce("error_message", save_error)).alias("error_message"),
     )
 
 
+def _by_path(rows: DataFrame, text: str) -> DataFrame:
+    work = rows.agg(files.workload(F.octet_length(text))).first()[0]
+    return rows.repartition(files.task_count(rows.sparkSession, work), "file_path")
+
+
 def _envelope(service_url: str) -> Column:
     metadata = F.struct(
         instant_text(F.col("requested_at")).alias("ingestion_timestamp"),
@@ -71,7 +83,7 @@ def _envelope(service_url: str) -> Column:
 
 def restore(landed: DataFrame, root: str) -> None:
     """Put files that were kept as rows, such as those of a bundle, back into a landing folder."""
-    failed = files.write_files(landed, root).where(F.col("write_error").isNotNull())
+    failed = files.write_files(_by_path(landed, "content"), root).dropna(subset="write_error")
     count, example = failed.agg(F.count("*"), F.min("write_error")).first()
     if count:
         raise OSError(f"{count} files could not be restored, for example: {example}")
@@ -93,14 +105,19 @@ def read_folder(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFra
     return files.read_files(list_folder(spark, root, suffix), root)
 
 
-def stream_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Stream the landed files, in the shape of :func:`read_folder`."""
-    folders.create(spark, root)
-    return files.stream_files(spark, root, SUFFIX, files_per_batch)
+def stream_folder(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
+    """A stream that names the folder, as ``root`` and ``suffix``, once in every micro-batch.
+
+    Its consumer has the executors list the folder and asks the stored tables what is new. Spark's
+    file source would list it on one machine and remember every path there. It would also skip
+    empty files and folders named with a ``_``, and never look again at a half-written file.
+    """
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(F.lit(root).alias("root"), F.lit(suffix).alias("suffix"))
 
 
 def parse(landed: DataFrame) -> DataFrame:
-    """Add ``is_readable``, ``metadata`` and ``raw_data``; only unreadable files keep their text."""
+    """Add ``is_readable``, and ``metadata`` and ``raw_data``, which are null if it isn't."""
     parsed = landed.withColumn("document", parse_object(F.col("content"), schemas.DOCUMENT))
     is_readable = F.col("document").isNotNull()
     return parsed.select(
@@ -108,7 +125,7 @@ def parse(landed: DataFrame) -> DataFrame:
         "modified_at",
         is_readable.alias("is_readable"),
         "document.*",
-        F.when(~is_readable, F.col("content")).alias("content"),
+        "content",
     )
 
 

@@ -1,15 +1,21 @@
-"""Partitioned tables in plain files, changed by appends and dynamic partition overwrites.
+"""Partitioned tables in plain files, changed by appends and by swapping whole partitions.
 
-Spark stages an overwrite beside the table and swaps the partitions in only after every task has
-succeeded, so a failed write leaves the earlier content readable. A merge reads and rewrites only
-the partitions that its source touches. Each table has one writer at a time.
+New partitions are written beside the table. Only when all are complete are the old ones moved aside
+and the new ones moved in. Until the last rename, the table reads as it did before, and after a
+failure the renames are undone. A merge reads and rewrites only the partitions that its source
+touches. Each table has one writer at a time.
+
+Nothing is deleted. What was replaced stays in the table's ``_history`` folder, which is never read
+and should be given an expiry rule.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from datetime import UTC, datetime
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -21,23 +27,29 @@ from vanehouse.sources import folders
 
 # Parquet keeps no statistics for Spark's default timestamp encoding, so no file could be skipped.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A swap under way. It holds the ``new`` partitions, the ``old`` ones, and names those it ``added``.
+_SWAP = "_swap"
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """A partition column, and the expression that derives it from a row.
-
-    Its values follow the calendar, so a list of them stays short however large the table grows.
-    """
+class Derived:
+    """A stored column that writers needn't supply, and the expression that derives it from a row."""
 
     column: str
     value: Callable[[], Column]
     kind: DataType = DATE
 
     def added_to(self, rows: DataFrame) -> DataFrame:
-        """The rows with the partition column, which is derived unless they have it."""
+        """The rows with the column, which is derived unless they have it."""
         return rows if self.column in rows.columns else rows.withColumn(self.column, self.value())
 
+
+class Partitioning(Derived):
+    """A partition column.
+
+    Its values follow the calendar, so a list of them stays short however large the table grows.
+    """
+
     def values(self, where: Column | bool = True) -> Column:
         """Aggregate: the partitions that the rows, or some of them, fall into, as text."""
         return F.collect_set(F.when(F.lit(where), self.value())).cast("array<string>")
@@ -67,11 +79,17 @@ class Layout:
     partitioning: Partitioning
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    extras: tuple[Derived, ...] = ()
+
+    @property
+    def derived(self) -> tuple[Derived, ...]:
+        """The extra columns and the partition column."""
+        return (*self.extras, self.partitioning)
 
     @property
     def stored_schema(self) -> StructType:
-        """The columns followed by the partition column."""
-        return record(self.schema, **{self.partitioning.column: self.partitioning.kind})
+        """The columns followed by the derived ones."""
+        return record(self.schema, **{it.column: it.kind for it in self.derived})
 
 
 @dataclass(frozen=True)
@@ -89,6 +107,7 @@ class Table:
     def create(self) -> None:
         """Create the folder and the catalog entry, unless they exist."""
         folders.create(self.spark, self.path)
+        self.recover()
         if not self.catalog_name:
             return
         columns = self.layout.stored_schema.toDDL()
@@ -97,73 +116,118 @@ class Table:
             f" PARTITIONED BY ({self._column}) LOCATION :path",
             {"name": self.catalog_name, "path": folders.full_path(self.spark, self.path)},
         )
-        if self.partitions():
-            self._sync_catalog()
+        self._sync_catalog(added=self.partitions())
+
+    def recover(self) -> None:
+        """Undo a swap that was cut off, if there is one."""
+        swap = f"{self.path}/{_SWAP}"
+        if not folders.exists(self.spark, swap):
+            return
+        displaced, present = self._values_in(f"{swap}/old"), self._values_in(self.path)
+        for value in displaced | self._values_in(f"{swap}/added"):
+            if value in present:
+                self._move(value, self.path, f"{swap}/new")
+            if value in displaced:
+                self._move(value, f"{swap}/old", self.path)
+        folders.rename(self.spark, swap, self._history_entry())
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
-        prefix = f"{self._column}="
-        names = folders.subfolders(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return set().union(*self._holders().values())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that ``rows`` fall into, as text."""
         return set(rows.agg(self.layout.partitioning.values()).first()[0])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows with their partition column: all, or only those of some partitions."""
-        if partitions is not None:
-            paths = [self._folder(value) for value in sorted(self.partitions() & set(partitions))]
-        else:
-            paths = [self.path] if folders.exists(self.spark, self.path) else []
-        if not paths:
-            return self._empty()
-        reader = self.spark.read.format(self.layout.format).schema(self.layout.stored_schema)
-        return reader.options(basePath=self.path, **self.layout.options).load(paths)
+        """The stored rows with their derived columns: all, or only those of some partitions."""
+        holders, parts = self._holders(), []
+        for holder, values in holders.items():
+            wanted = values if partitions is None else values & set(partitions)
+            is_all = wanted == values and len(holders) == 1
+            paths = [holder] if is_all else [self._folder(holder, it) for it in sorted(wanted)]
+            if wanted:
+                reader = self.spark.read.format(self.layout.format).options(**self.layout.options)
+                parts.append(reader.load(paths, schema=self.layout.stored_schema, basePath=holder))
+        return reduce(DataFrame.union, parts) if parts else self._empty()
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, but without the partition column."""
-        return self.read(partitions).drop(self._column)
+        """Like :meth:`read`, but without the derived columns."""
+        return self.read(partitions).drop(*(it.column for it in self.layout.derived))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at the stored ones."""
-        self._save(self._arranged(rows), "append")
+        self.recover()
+        before = self.partitions() if self.catalog_name else None
+        self._save(self._arranged(rows), self.path)
+        if self.catalog_name:
+            self._sync_catalog(added=self.partitions() - before)
 
     def overwrite(self, rows: DataFrame, is_clustered: bool = False) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into.
 
         Rows that are clustered, with a short range of time in each task, are written as they lie.
         """
-        self._save(self._arranged(rows, is_clustered), "overwrite")
+        self._swap_in(self._arranged(rows, is_clustered), outdated=set())
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions."""
-        outdated = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if not outdated:
-            self.overwrite(rows)
-            return
-        written = Observation()
-        values = F.collect_set(self._column).cast("array<string>").alias("values")
-        self._save(self._arranged(rows).observe(written, values), "overwrite")
-        # A dynamic overwrite skips the partitions for which it has no rows.
-        for value in outdated - set(written.get["values"]):
-            nothing = self._empty().drop(self._column)
-            nothing.write.format(self.layout.format).mode("overwrite").save(self._folder(value))
-            self._sync_catalog()
+        outdated = self.partitions() if partitions is None else set(partitions)
+        self._swap_in(self._arranged(rows), outdated)
+
+    def amend(self, outdated: DataFrame, current: DataFrame, **stamps: Column) -> None:
+        """Put ``current`` in the place of some stored rows, rewriting only where the two differ.
+
+        ``stamps`` are the columns that ``current`` lacks. They are set on the rows that change.
+        """
+        names = [name for name in self.layout.schema.names if name not in stamps]
+        balance = (
+            current.select(*names, F.lit(1).alias("copies"))
+            .union(outdated.select(*names, F.lit(-1)))
+            .groupBy(*names)
+            .agg(F.sum("copies").alias("surplus"))
+        )
+        partitions = self.layout.partitioning.values()
+        changes, changed = materialize_with(balance.where("surplus != 0"), partitions)
+        if changed:
+            kept = merge.unmatched(self.rows(changed), changes, self.layout.keys)
+            new = changes.where("surplus > 0").drop("surplus").withColumns(stamps)
+            self.replace(kept.unionByName(new), changed)
 
     def merge(self, source: DataFrame, partitions: set[str] | None = None) -> "Merge":
         """Begin to merge ``source`` into the table. A method of the result says how.
 
         A caller that has stored the source itself saves a pass by naming its ``partitions``.
         """
-        return Merge(self, source.select(*self.layout.schema.names), partitions)
+        self.recover()
+        extras = [it.column for it in self.layout.extras if it.column in source.columns]
+        return Merge(self, source.select(*self.layout.schema.names, *extras), partitions)
 
     @property
     def _column(self) -> str:
         return self.layout.partitioning.column
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self._column}={value}"
+    def _folder(self, holder: str, value: str) -> str:
+        return f"{holder}/{self._column}={value}"
+
+    def _values_in(self, holder: str) -> set[str]:
+        prefix, names = f"{self._column}=", folders.subfolders(self.spark, holder)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def _holders(self) -> dict[str, set[str]]:
+        """Which folder holds which partitions. During a swap, those from before it count."""
+        swap, present = f"{self.path}/{_SWAP}", self._values_in(self.path)
+        if not folders.exists(self.spark, swap):
+            return {self.path: present}
+        displaced, added = self._values_in(f"{swap}/old"), self._values_in(f"{swap}/added")
+        return {self.path: present - displaced - added, f"{swap}/old": displaced}
+
+    def _move(self, value: str, holder: str, new_holder: str) -> None:
+        folders.rename(self.spark, self._folder(holder, value), self._folder(new_holder, value))
+
+    def _history_entry(self) -> str:
+        folders.create(self.spark, f"{self.path}/_history")
+        return f"{self.path}/_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
     def _empty(self) -> DataFrame:
         fields = self.layout.stored_schema
@@ -171,22 +235,49 @@ class Table:
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _arranged(self, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
-        rows = self.layout.partitioning.added_to(rows).select(*self.layout.stored_schema.names)
+        for derived in self.layout.derived:
+            rows = derived.added_to(rows)
+        rows = rows.select(*self.layout.stored_schema.names)
         if is_clustered:
             return rows
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         balanced = rows.hint("rebalance", self._column)
         return balanced.sortWithinPartitions(self._column, *self.layout.keys)
 
-    def _save(self, arranged: DataFrame, mode: str) -> None:
-        writer = arranged.write.format(self.layout.format).mode(mode).partitionBy(self._column)
+    def _save(self, arranged: DataFrame, holder: str) -> None:
+        writer = arranged.write.format(self.layout.format).mode("append").partitionBy(self._column)
         with overridden(arranged.sparkSession, _WRITE_SETTINGS):
-            writer.options(partitionOverwriteMode="dynamic", **self.layout.options).save(self.path)
-        self._sync_catalog()
-
-    def _sync_catalog(self) -> None:
-        if self.catalog_name:
-            self.spark.catalog.recoverPartitions(self.catalog_name)
+            writer.options(**self.layout.options).save(holder)
+
+    def _swap_in(self, arranged: DataFrame, outdated: set[str]) -> None:
+        entry, swap = self._history_entry(), f"{self.path}/{_SWAP}"
+        self._save(arranged, f"{entry}/new")
+        self.recover()
+        stored, new = self._values_in(self.path), self._values_in(f"{entry}/new")
+        folders.create(self.spark, f"{entry}/old")
+        folders.rename(self.spark, entry, swap)
+        try:
+            for value in sorted(new | (stored & outdated)):
+                if value in stored:
+                    self._move(value, self.path, f"{swap}/old")
+                else:
+                    folders.create(self.spark, self._folder(f"{swap}/added", value))
+                if value in new:
+                    self._move(value, f"{swap}/new", self.path)
+            folders.rename(self.spark, swap, entry)
+        finally:
+            self.recover()
+        self._sync_catalog(added=new - stored, removed=(stored & outdated) - new)
+
+    def _sync_catalog(self, added: Collection[str], removed: Collection[str] = ()) -> None:
+        if not self.catalog_name:
+            return
+        changes = [("ADD IF NOT EXISTS", " ", added), ("DROP IF EXISTS", ", ", removed)]
+        for change, separator, values in changes:
+            if listed := separator.join(f"PARTITION ({self._column} = '{it}')" for it in values):
+                statement = f"ALTER TABLE IDENTIFIER(:name) {change} {listed}"
+                self.spark.sql(statement, {"name": self.catalog_name})
+        self.spark.catalog.refreshTable(self.catalog_name)
 
 
 class Merge:
@@ -198,34 +289,34 @@ class Merge:
     def __init__(self, table: Table, source: DataFrame, partitions: set[str] | None = None):
         self._table = table
         self._keys = table.layout.keys
-        self._source = source
+        self.source = source
         self._partitions = partitions
 
     def stage(self) -> set[str]:
         """Compute the source now and return its partitions. The merge touches no others."""
         if self._partitions is None:
             aggregate = self._table.layout.partitioning.values()
-            self._source, values = materialize_with(self._source, aggregate)
+            self.source, values = materialize_with(self.source, aggregate)
             self._partitions = set(values)
         return self._partitions
 
     def actions(self, precedence: Sequence[str] = ()) -> DataFrame:
         """Say for each source key whether merging now would insert it, update it or ignore it."""
         stored = self._table.rows(self.stage())
-        return as_lookup(merge.merge_actions(stored, self._source, self._keys, precedence))
+        return as_lookup(merge.merge_actions(stored, self.source, self._keys, precedence))
 
     def insert_new(self) -> None:
         """Add the source rows whose key isn't stored yet. Stored rows never change."""
         if not self._table.partitions():
-            self._table.append(self._source)
+            self._table.append(self.source)
         elif partitions := self.stage():
             stored = self._table.rows(partitions)
-            self._table.append(merge.unmatched(self._source, stored, self._keys))
+            self._table.append(merge.unmatched(self.source, stored, self._keys))
 
     def upsert(self) -> None:
         """Replace matched rows and insert the rest. Repeated or null source keys are refused."""
         self.stage()
-        merge.require_usable_keys(self._source, self._keys)
+        merge.require_usable_keys(self.source, self._keys)
         self.combine(partial(merge.upsert, keys=self._keys))
 
     def keep_newest(self, precedence: Sequence[str]) -> None:
@@ -235,7 +326,7 @@ class Merge:
         """
         partitioning = self._table.layout.partitioning
         contested = self.stage() & self._table.partitions()
-        rows = partitioning.added_to(self._source)
+        rows = partitioning.added_to(self.source)
         if contested:
             keys = [partitioning.column, *self._keys]
             rows = merge.keep_newest(self._table.read(contested), rows, keys, precedence)
@@ -244,9 +335,9 @@ class Merge:
     def combine(self, function: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``function(stored, source)``, for a source that holds one row per key."""
         if not self._table.partitions():
-            self._table.overwrite(self._source)
+            self._table.overwrite(self.source)
         elif partitions := self.stage():
-            self._table.overwrite(function(self._table.rows(partitions), self._source))
+            self._table.overwrite(function(self._table.rows(partitions), self.source))
 
 
 def work_table(spark: SparkSession, layout: Layout) -> Table:

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanehouse.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
+from vanehouse.operators.joins import as_lookup
+from vanehouse.schemas import BINARY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
 from vanehouse.sources import audit_log
-from vanehouse.sources.tables import Layout, Table, by_month
+from vanehouse.sources.tables import Layout, Table, by_day, by_month
 from vanehouse.streaming.runner import Runner
 
+# Equal lines have equal times, so a repeat is found by looking at a single day.
+SEEN_ENTRIES = Layout(
+    record(log_file=STRING, digest=BINARY, collector=STRING, logged_at=TIMESTAMP, success=BOOLEAN),
+    keys=("log_file", "digest"),
+    partitioning=by_day("log_date", "logged_at"),
+)
 COLLECTOR_STATUS = Layout(
     record(
         collector=STRING,
@@ -23,21 +30,32 @@ COLLECTOR_STATUS = Layout(
 )
 
 
-def watch_failures(lines: DataFrame, status: Table, runner: Runner) -> StreamingQuery:
-    """Keep each collector's daily counts in ``status``, flagging days when most fetches fail."""
-    success = F.col("success")
-    counts = (
-        audit_log.parse(lines)
-        .where("is_readable")
-        # The state remembers every line for good, so it holds digests instead of the text.
-        .withColumn("digest", F.unhex(F.sha2("line_text", 256)))
-        .dropDuplicates(["log_file", "digest"])
-        .groupBy("collector", F.to_date("logged_at").alias("log_date"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~success).alias("failures"),
-            F.max(F.when(success, F.col("logged_at"))).alias("last_success_at"),
+def watch_failures(lines: DataFrame, seen: Table, status: Table, runner: Runner) -> StreamingQuery:
+    """Keep each collector's daily counts in ``status``, flagging days when most fetches fail.
+
+    The stream holds no state. Entries are remembered in ``seen``, and each batch counts anew the
+    days of the collectors that it has lines for.
+    """
+    keys, success = list(COLLECTOR_STATUS.keys), F.col("success")
+
+    def write(batch: DataFrame) -> None:
+        arrival = seen.merge(batch.distinct())
+        days = arrival.stage()
+        arrival.insert_new()
+        touched = SEEN_ENTRIES.partitioning.added_to(arrival.source).select(*keys).distinct()
+        counts = (
+            seen.read(days)
+            .join(as_lookup(touched), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if(~success).alias("failures"),
+                F.max(F.when(success, F.col("logged_at"))).alias("last_success_at"),
+            )
+            .withColumn("is_failing", F.col("failures") * 2 > F.col("attempts"))
         )
-        .withColumn("is_failing", F.col("failures") * 2 > F.col("attempts"))
-    )
-    return runner.start(counts, lambda changed: status.merge(changed).upsert())
+        status.merge(counts).upsert()
+
+    entries = audit_log.parse(lines).where("is_readable")
+    entries = entries.withColumn("digest", F.unhex(F.sha2("line_text", 256)))
+    return runner.start(entries.select(*SEEN_ENTRIES.schema.names), write)

@@ -1,14 +1,21 @@
-"""Streams that keep the warehouse's layers current."""
+"""Streams that keep the warehouse's layers current.
 
-from collections.abc import Sequence
+Landed files come from :func:`vanehouse.sources.landing.stream_folder`, or as a stream of rows with
+their content. Either way the stored tables decide what is new, so a replay adds nothing.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vanehouse.layers.bronze import first_load, last_load
 from vanehouse.layers.series import DAILY, HOURLY, Series
-from vanehouse.operators.joins import as_lookup
-from vanehouse.plans import bronze, gold, silver
+from vanehouse.plans import bronze, gold, pipeline, silver
 from vanehouse.plans.warehouse import Warehouse
 from vanehouse.streaming.runner import Runner
 
@@ -17,7 +24,8 @@ def landing_to_bronze(landed: DataFrame, warehouse: Warehouse, runner: Runner) -
     """Load each arriving file into bronze once, stamped with its batch's time."""
 
     def write(batch: DataFrame) -> None:
-        bronze.load_files(warehouse, batch, bronze.next_load_time(warehouse))
+        arrived, load_time = _new_files(warehouse, batch), bronze.next_load_time(warehouse)
+        warehouse.bronze.append(bronze.documents_of(warehouse, arrived, load_time))
 
     return runner.start(landed, write)
 
@@ -38,26 +46,47 @@ def bronze_to_silver(
 
 
 def landing_to_gold(landed: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
-    """Carry each batch of arriving files through all layers.
+    """Carry each batch of arriving files through all layers, touching only what it changes.
 
     A file's load time is the time at which it arrived, so the outcome doesn't depend on batching.
     """
 
+    @cache
+    def finish_earlier_runs() -> None:
+        pipeline.refresh(warehouse)
+
     def write(batch: DataFrame) -> None:
-        bronze.load_files(warehouse, batch, F.col("modified_at"))
-        documents = _stored_documents(warehouse, batch)
-        hourly = silver.Update(warehouse, HOURLY, documents)
-        hourly.apply()
-        silver.Update(warehouse, DAILY, documents).apply()
-        gold.revise(warehouse, hourly.partitions)
+        finish_earlier_runs()
+        arrived = _new_files(warehouse, batch)
+        documents = bronze.documents_of(warehouse, arrived, F.col("modified_at"))
+        if (first := first_load(documents)) is None:
+            return
+        with _taking_in(warehouse, first, last_load(documents)):
+            warehouse.bronze.append(documents)
+            hourly = silver.Update(warehouse, HOURLY, documents)
+            hourly.apply()
+            silver.Update(warehouse, DAILY, documents).apply()
+            gold.amend(warehouse, hourly.partitions, documents.select("metadata.location"))
 
     return runner.start(landed, write)
 
 
-def _stored_documents(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    # Taken from bronze, so that a replayed batch also finds what its first attempt had loaded.
-    loads = batch.select(
-        F.col("file_path").alias("source_file"), F.col("modified_at").alias("load_timestamp")
-    )
-    stored = warehouse.bronze.read(warehouse.bronze.partitions_of(loads))
-    return stored.join(as_lookup(loads), loads.columns, "left_semi")
+def _new_files(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    if "content" in batch.columns:
+        return bronze.new_among(warehouse, batch)
+    return bronze.new_in_folder(warehouse, *batch.first())
+
+
+@contextmanager
+def _taking_in(warehouse: Warehouse, first: datetime, last: datetime) -> Iterator[None]:
+    """Set the stages' progress back to before some loads, and past them once the block succeeds.
+
+    After a failure, the next refresh or stream thus finds those loads pending, however old they are.
+    """
+    just_before = first - timedelta(microseconds=1)
+    progress = {stage: warehouse.progress(stage) or just_before for stage in pipeline.LAYER_STAGES}
+    for stage, done in progress.items():
+        warehouse.record(stage, min(done, just_before))
+    yield
+    for stage, done in progress.items():
+        warehouse.record(stage, max(done, last))

@@ -11,7 +11,7 @@ from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.schemas import GOLD_DAILY, SILVER_DAILY, SILVER_HOURLY
 from vanehouse.sources.tables import work_table
 from vanehouse.streaming import collectors, layers, readings, scores
-from vanehouse.streaming.replay import History, replay
+from vanehouse.streaming.replay import History, replay, replay_landing
 
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = work_warehouse(spark, data.bronze)
     previous_load = bronze.latest_load(warehouse)
     job = partial(layers.landing_to_bronze, warehouse=warehouse)
-    replay(job, History(data.landing_files, "modified_at"))
+    replay_landing(job, data.landing_files)
     return bronze.contents(warehouse, new_after=previous_load)
 
 
@@ -57,7 +57,7 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = work_warehouse(spark)
     job = partial(layers.landing_to_gold, warehouse=warehouse)
-    replay(job, History(open_folder(spark, data_dir).landing_files, "modified_at"))
+    replay_landing(job, open_folder(spark, data_dir).landing_files)
     return warehouse.gold_daily.read().select(*GOLD_DAILY.names)
 
 
@@ -67,7 +67,8 @@ def stream_ingestion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per collector and day. Torn lines are skipped and repeated ones count once.
     """
     status = work_table(spark, collectors.COLLECTOR_STATUS)
-    job = partial(collectors.watch_failures, status=status)
+    seen = work_table(spark, collectors.SEEN_ENTRIES)
+    job = partial(collectors.watch_failures, seen=seen, status=status)
     replay(job, History(open_folder(spark, data_dir).audit_lines, "line_no"))
     return status.rows()
 
@@ -78,7 +79,8 @@ def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     A window starts every six hours. A reading counts once, however late or often it comes.
     """
     windows = work_table(spark, readings.WINDOWS)
-    job = partial(readings.summarise_windows, windows=windows)
+    seen = work_table(spark, readings.SEEN_READINGS)
+    job = partial(readings.summarise_windows, seen=seen, windows=windows)
     replay(job, History(open_folder(spark, data_dir).readings, "received_at"))
     return windows.rows()
 

@@ -1,6 +1,10 @@
-"""Streams over the polled readings, which may come late and more than once."""
+"""Streams over the polled readings, which may come late and more than once.
 
-from pyspark.sql import DataFrame
+They hold no state. What they have seen is in tables partitioned by the readings' own times, so a
+batch reads and rewrites only around its readings, and none is too late.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +14,21 @@ from vanehouse.layers.observations import usable_readings
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.ordering import with_run_number
 from vanehouse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from vanehouse.sources.tables import Layout, Table, by_week
+from vanehouse.session import materialize
+from vanehouse.sources.tables import Layout, Table, by_day, by_week
 from vanehouse.streaming.runner import Runner
 
+SEEN_READINGS = Layout(
+    record(
+        reading_id=LONG,
+        location=STRING,
+        observed_at=TIMESTAMP,
+        temperature_2m=DOUBLE,
+        wind_speed_10m=DOUBLE,
+    ),
+    keys=("reading_id",),
+    partitioning=by_day("observed_date", "observed_at"),
+)
 WINDOWS = Layout(
     record(
         location=STRING,
@@ -46,24 +62,36 @@ HEAT_EPISODES = Layout(
 MAX_GAP_HOURS = 6
 
 
-def summarise_windows(readings: DataFrame, windows: Table, runner: Runner) -> StreamingQuery:
+def summarise_windows(
+    readings: DataFrame, seen: Table, windows: Table, runner: Runner
+) -> StreamingQuery:
     """Keep in ``windows`` each location's summary of the 24 hours that start every six hours."""
-    window = F.window("observed_at", "24 hours", "6 hours")
-    summaries = (
-        usable_readings(readings)
-        .dropDuplicates(["reading_id"])
-        .groupBy("location", window)
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature_2m").alias("avg_temperature"),
-            F.min("temperature_2m").alias("min_temperature"),
-            F.max("temperature_2m").alias("max_temperature"),
-            F.max("wind_speed_10m").alias("max_wind_speed"),
+    keys = list(WINDOWS.keys)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", F.window("observed_at", "24 hours", "6 hours").start)
+
+    def write(batch: DataFrame) -> None:
+        arrival = seen.merge(batch.distinct())
+        arrival.stage()
+        arrival.insert_new()
+        shifts = F.array(*(F.col("observed_at") + hours(shift) for shift in (-24, 0, 24)))
+        days = seen.partitions_of(arrival.source.select(F.explode(shifts).alias("observed_at")))
+        summaries = (
+            in_windows(seen.read(days))
+            .join(as_lookup(in_windows(arrival.source).select(*keys).distinct()), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("temperature_2m").alias("avg_temperature"),
+                F.min("temperature_2m").alias("min_temperature"),
+                F.max("temperature_2m").alias("max_temperature"),
+                F.max("wind_speed_10m").alias("max_wind_speed"),
+            )
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    return runner.start(summaries, lambda changed: windows.merge(changed).upsert())
+        windows.merge(summaries).upsert()
+
+    return runner.start(usable_readings(readings).select(*SEEN_READINGS.schema.names), write)
 
 
 def watch_heat(
@@ -72,41 +100,46 @@ def watch_heat(
     """Keep one row in ``episodes`` per hot stretch, remembering the readings in ``hot_readings``.
 
     A late reading can move an episode's start or unite two episodes. So each batch works out anew
-    the episodes of its locations, from the first one that its readings could have touched.
+    the episodes of its locations, from the first to the last that its readings could have touched.
     """
 
     def write(batch: DataFrame) -> None:
-        hot_readings.merge(batch.distinct()).insert_new()
-        reopened = as_lookup(_reopened_since(batch, episodes.read()))
-        reopened_weeks = episodes.partitions_of(reopened.withColumnRenamed("since", "start_time"))
-        if not reopened_weeks:
+        arrival = hot_readings.merge(batch.distinct())
+        if not arrival.stage():
             return
-        weeks = {week for week in hot_readings.partitions() if week >= min(reopened_weeks)}
+        arrival.insert_new()
+        outdated, reopened = _reopened(arrival.source, episodes.rows())
+        bounds = (F.trunc(it, "week").cast("string") for it in (F.min("since"), F.max("until")))
+        first, last = reopened.agg(*bounds).first()
         affected = (
-            hot_readings.read(weeks)
+            hot_readings.read({week for week in hot_readings.partitions() if first <= week <= last})
             .join(reopened, "location")
-            .where(F.col("observed_at") >= F.col("since"))
+            .where("observed_at BETWEEN since AND until")
         )
-        settled = (
-            episodes.read(weeks)
-            .join(reopened, "location", "left")
-            .where(F.col("since").isNull() | (F.col("start_time") < F.col("since")))
-            .select(*HEAT_EPISODES.schema.names)
-        )
-        episodes.replace(settled.unionByName(heat_episodes(affected)), weeks)
+        episodes.amend(outdated, heat_episodes(affected))
 
     hot = usable_readings(readings).where(is_hot(F.col("temperature_2m")))
     return runner.start(hot.select(*HOT_READINGS.schema.names), write)
 
 
-def _reopened_since(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    earliest = batch.groupBy("location").agg(F.min("observed_at").alias("earliest"))
-    in_reach = F.col("end_time") >= F.col("earliest") - hours(MAX_GAP_HOURS)
-    return (
-        earliest.join(stored, "location", "left")
-        .groupBy("location")
-        .agg(F.min(F.least("earliest", F.when(in_reach, F.col("start_time")))).alias("since"))
+def _reopened(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The episodes in reach of a batch, and per location the time that both together span."""
+    extent = F.min("since").alias("since"), F.max("until").alias("until")
+    moments = batch.selectExpr("location", "observed_at AS since", "observed_at AS until")
+
+    def in_reach(since: Column, until: Column) -> Column:
+        gap = hours(MAX_GAP_HOURS)
+        return (F.col("end_time") >= since - gap) & (F.col("start_time") <= until + gap)
+
+    # The batch's overall extent reaches the scan, which then skips the files of other times.
+    overall = moments.agg(*map(F.unix_micros, extent)).first()
+    outdated = materialize(
+        stored.where(in_reach(*(F.timestamp_micros(F.lit(it)) for it in overall)))
+        .join(as_lookup(moments.groupBy("location").agg(*extent)), "location")
+        .where(in_reach(F.col("since"), F.col("until")))
     )
+    spans = moments.union(outdated.select("location", "start_time", "end_time"))
+    return outdated, as_lookup(spans.groupBy("location").agg(*extent))
 
 
 def heat_episodes(hot: DataFrame) -> DataFrame:

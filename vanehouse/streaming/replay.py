@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanehouse.session import work_folder
+from vanehouse.session import Scratch
+from vanehouse.sources import landing
 from vanehouse.streaming.runner import Runner
 
 
@@ -33,11 +34,22 @@ def replay(job: Callable[..., StreamingQuery], *inputs: History) -> None:
     checkpoint for the second, as it would between two scheduled runs.
     """
     spark = inputs[0].rows.sparkSession
-    folder = work_folder(spark, "replay")
-    inboxes = [f"{folder}/inbox-{number}" for number in range(len(inputs))]
-    for delivery in zip(*(history.halves() for history in inputs)):
-        streams = []
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
-        job(*streams, runner=Runner(f"{folder}/checkpoint")).awaitTermination()
+    with Scratch(spark) as scratch:
+        runner = Runner(scratch.folder("checkpoint"))
+        inboxes = [scratch.folder("inbox") for _ in inputs]
+        for delivery in zip(*(history.halves() for history in inputs)):
+            streams = []
+            for rows, inbox in zip(delivery, inboxes):
+                rows.write.mode("append").parquet(inbox)
+                streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
+            job(*streams, runner=runner).awaitTermination()
+
+
+def replay_landing(job: Callable[..., StreamingQuery], landed: DataFrame) -> None:
+    """Like :func:`replay`, but the rows become JSON files in a folder that the job follows."""
+    spark = landed.sparkSession
+    with Scratch(spark) as scratch:
+        runner, root = Runner(scratch.folder("checkpoint")), scratch.folder("landing")
+        for delivery in History(landed, "modified_at").halves():
+            landing.restore(delivery, root)
+            job(landing.stream_folder(spark, root, suffix=""), runner=runner).awaitTermination()

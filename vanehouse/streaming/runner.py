@@ -6,15 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vanehouse.session import is_single_machine, overridden, use_utc
-
-# State that no watermark ever expires belongs on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from vanehouse.session import overridden, use_utc
 
 
 @dataclass(frozen=True)
@@ -28,25 +20,14 @@ class Runner:
     interval: str | None = None
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand the new or changed rows of each micro-batch to ``write``."""
+        """Hand the rows of each micro-batch to ``write``."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # A stream may turn adaptive execution off, but the merges need it for skewed data.
             with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 write(batch)
 
-        spark = rows.sparkSession
-        use_utc(spark)
+        use_utc(rows.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = dict(_STATE_ON_DISK)
-        if is_single_machine(spark):
-            # State is never coalesced, and one machine gains nothing from 200 stores.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with overridden(spark, {name: spark.conf.get(name, it) for name, it in defaults.items()}):
-            return (
-                rows.writeStream.outputMode("update")
-                .option("checkpointLocation", self.checkpoint)
-                .trigger(**trigger)
-                .foreachBatch(write_batch)
-                .start()
-            )
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(write_batch).start()
