@@ -72,7 +72,7 @@ def write_tables(
     benchmark: Sequence[tuple] = (),
 ) -> str:
     """Write the three input tables. Labels are ids with their quality and toxicity."""
-    described = [(key, text, text and "xx", None, text and len(text)) for key, text in documents]
+    described = [(doc_id, text, None, None, len(text or "")) for doc_id, text in documents]
     columns = {
         "documents": "doc_id int64, text string, lang string, source string, n_chars int64",
         "labels": "doc_id int64, quality int32, toxic int32",

@@ -10,14 +10,17 @@ WITH texts AS (
         SELECT true, item_id, text FROM benchmark
     )
 ),
+places AS (
+    SELECT is_item, id, row_no, n_words, first,
+           list(word) OVER (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT is_item, id, row_no, len(words) AS n_words, unnest(range(len(words))) AS first, unnest(words) AS word FROM texts)
+),
 windows AS (
-    SELECT id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM (SELECT *, least(10, len(words)) AS width FROM texts WHERE is_item AND len(words) > 0)
+    SELECT id, len(ahead) AS width, ahead AS phrase FROM places WHERE is_item AND len(ahead) = least(10, n_words)
 ),
 phrases AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM texts WHERE NOT is_item)
+    SELECT row_no, first, width, ahead[1:width] AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM places WHERE NOT is_item)
 ),
 hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(id::VARCHAR))) AS items
