@@ -72,6 +72,7 @@ def test_a_backfill_skips_files_and_documents_before_it_unpacks_any(spark):
 
 
 def test_python_sees_one_file_of_each_shape_and_no_day_to_smooth(spark, sample_dir):
-    _, below_python = plan_of(QUERIES["infer_landing_schema"](spark, sample_dir)).split("MapInArrow")
-    assert "partial_count" in below_python
-    assert not re.search("Python|Arrow", plan_of(QUERIES["smoothed_temperature"](spark, sample_dir)))
+    census = plan_of(QUERIES["infer_landing_schema"](spark, sample_dir))
+    assert "partial_count" in census.split("MapInArrow")[1]
+    smoothing = plan_of(QUERIES["smoothed_temperature"](spark, sample_dir))
+    assert not re.search("Python|Arrow", smoothing)

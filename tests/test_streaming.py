@@ -116,7 +116,8 @@ def test_a_batch_rewrites_only_the_gold_partitions_that_it_changes(spark, feed_o
     revision = document("2025-03-11T06:00:00", hourly=hourly(["2025-03-12T00:00"], 74.0))
     feed.deliver([landed(revision), landed(forecast("2025-03-10", "Birch"))])
     assert_layers_follow_bronze(warehouse)
-    assert others[0] < files_of(warehouse.gold_daily) and others[1] < files_of(warehouse.gold_weekly)
+    assert others[0] < files_of(warehouse.gold_daily)
+    assert others[1] < files_of(warehouse.gold_weekly)
 
 
 @pytest.mark.parametrize("remedy", ["refresh", "restart"])

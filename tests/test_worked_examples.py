@@ -131,7 +131,7 @@ def test_unlisted_names_are_matched_but_never_counted_as_the_listed_one(ask):
     names = ask("misspelt_locations", "location probably_means", *documents, locations=places)
     assert names == [("Elm", None), ("alder ", "Alder")]
     statuses = ask("location_freshness", "location status", *documents, locations=places)
-    assert [status for _, status in statuses] == ["never_loaded", "fresh", "stale", *["unlisted"] * 2]
+    assert [it for _, it in statuses] == ["never_loaded", "fresh", "stale", "unlisted", "unlisted"]
 
 
 def test_a_gap_lies_strictly_between_two_fetch_dates(ask):
@@ -148,8 +148,8 @@ def test_a_file_is_relanded_only_if_it_changed_after_its_load(ask):
 
 
 def test_restatements_ignore_a_change_that_rounding_hides(ask):
-    documents = noons([1.0, 2.0, 3.0]), noons([1.04, 2.05, None, 4.0], fetched="2025-03-10T00:00:00")
-    found = ask("gold_restatements", "observation_date change", *documents)
+    revision = noons([1.04, 2.05, None, 4.0], fetched="2025-03-10T00:00:00")
+    found = ask("gold_restatements", "observation_date change", noons([1.0, 2.0, 3.0]), revision)
     assert found == [(march(2), "changed"), (march(3), "removed"), (march(4), "added")]
 
 
@@ -213,8 +213,9 @@ def test_a_baseline_needs_seven_days_that_are_not_all_equal(ask):
 def test_smoothing_starts_from_the_first_day_and_follows_a_long_steady_rise(ask):
     days = noons([number / 2 for number in range(200)])
     found = ask("smoothed_temperature", "observation_date expected_temperature level trend", days)
-    assert [row[1:] for row in found[:3]] == [(None, 0.0, 0.0), (0.0, 0.25, 0.05), (0.3, 0.65, 0.12)]
-    assert [row[1:] for row in found[60:]] == [(it / 2, it / 2, 0.5) for it in range(60, 200)]
+    states = [row[1:] for row in found]
+    assert states[:3] == [(None, 0.0, 0.0), (0.0, 0.25, 0.05), (0.3, 0.65, 0.12)]
+    assert states[60:] == [(it / 2, it / 2, 0.5) for it in range(60, 200)]
 
 
 def test_rain_three_hours_apart_is_one_event_and_four_hours_apart_two(ask):

@@ -160,7 +160,9 @@ def _probe(
         yield chunk.take(rows).append_column("pivot", pa.array(visited))
 
 
-def _within_reach(remoteness: np.ndarray, counts: np.ndarray, probes: int) -> tuple[np.ndarray, ...]:
+def _within_reach(
+    remoteness: np.ndarray, counts: np.ndarray, probes: int
+) -> tuple[np.ndarray, ...]:
     # Pivots are a fair sample, so counting only the earlier ones makes a target with few candidates
     # search farther. With too few of them it searches everywhere.
     counted = np.where(counts, remoteness, np.inf)

@@ -1,8 +1,8 @@
 """Documents whose values are all in range and still can't be weather.
 
-Real measures drift from hour to hour, a document's daily figures agree with its hours, and forecasts
-of one day agree with each other. A faulty feed shows in a few statistics of that, and what is normal
-for them is learned from the documents themselves.
+Real measures drift from hour to hour, a document's daily figures agree with its hours, and
+forecasts of one day agree with each other. A faulty feed shows in a few statistics of that, and
+what is normal for them is learned from the documents themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -123,7 +123,7 @@ def _day_statistics(bronze: DataFrame) -> DataFrame:
     # Of two forecasts that disagree, neither can be blamed.
     median = F.when(F.count("level") > 2, F.percentile_approx("level", 0.5))
     consensus = from_hours.groupBy(*DAY).agg(median.alias("usual_level"))
-    high, low = map(_valid_temperature, ("max_temperature_fahrenheit", "min_temperature_fahrenheit"))
+    high, low = (_valid_temperature(f"{it}_temperature_fahrenheit") for it in ("max", "min"))
     gap = F.greatest(F.abs(high - F.col("high")), F.abs(low - F.col("low")), low - high)
     stated_rain = F.col("total_precipitation_inches")
     rain_gap = F.when(stated_rain >= 0, F.abs(stated_rain - F.col("rain")))

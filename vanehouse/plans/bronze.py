@@ -45,7 +45,7 @@ def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> No
 def new_in_folder(
     warehouse: Warehouse, root: str, suffix: str, since: date | None = None
 ) -> DataFrame:
-    """Read the files that aren't loaded, but for those that are unchanged since their quarantine."""
+    """Read the files that aren't loaded, except those unchanged since their quarantine."""
     unseen = landing.list_folder(warehouse.spark, root, suffix, since)
     if warehouse.bronze.partitions() or warehouse.archive.partitions():
         listed, days = materialize_with(unseen, _path_days())

@@ -290,8 +290,8 @@ def catalog_refresh(spark: SparkSession, data_dir: str, since: datetime = LAST_M
     weeks, key = spark.table(names.gold_weekly), ["location", "year", "week_start_date"]
     for name, series in silver_tables.items():
         moment, rows = series.time_column, f"silver_{series.name}_rows"
-        by_week = spark.table(name).groupBy("location", F.year(moment), F.date_trunc("week", moment))
-        counted = weeks.join(by_week.count().toDF(*key, rows), key, "left")
+        groups = spark.table(name).groupBy("location", F.year(moment), F.date_trunc("week", moment))
+        counted = weeks.join(groups.count().toDF(*key, rows), key, "left")
         weeks = counted.select(*weeks.columns, F.coalesce(rows, F.lit(0)).alias(rows))
     return weeks
 

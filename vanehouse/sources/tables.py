@@ -33,7 +33,7 @@ _SWAP = "_swap"
 
 @dataclass(frozen=True)
 class Derived:
-    """A stored column that writers needn't supply, and the expression that derives it from a row."""
+    """A stored column that writers needn't supply, and the expression that derives it."""
 
     column: str
     value: Callable[[], Column]

@@ -81,7 +81,7 @@ def _new_files(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 def _taking_in(warehouse: Warehouse, first: datetime, last: datetime) -> Iterator[None]:
     """Set the stages' progress back to before some loads, and past them once the block succeeds.
 
-    After a failure, the next refresh or stream thus finds those loads pending, however old they are.
+    After a failure, the next refresh or stream thus finds those loads pending, however old.
     """
     just_before = first - timedelta(microseconds=1)
     progress = {stage: warehouse.progress(stage) or just_before for stage in pipeline.LAYER_STAGES}
