@@ -68,7 +68,8 @@ def test_skipping_in_the_index_keeps_just_the_pairs_that_pass_the_filters():
         and other_size <= size
         and min(size - position, other_size - other_position) * 180 >= 80 * (size + other_size)
     }
-    assert {tuple(it.values()) for it in probe_lists(postings, postings, 80).to_pylist()} == expected
+    found = probe_lists(postings, postings, 80).to_pylist()
+    assert {tuple(it.values()) for it in found} == expected
 
 
 def test_overlaps_derived_from_anchors_are_the_true_ones():

@@ -41,13 +41,14 @@ def tagger(spark):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_linear_time_patterns_match_as_the_plain_ones_do(text):
-    matches = [(kind, it) for kind, rule in PLAIN_PATTERNS.items() for it in re.finditer(rule, text)]
-    valid = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    found = [(kind, it) for kind, rule in PLAIN_PATTERNS.items() for it in re.finditer(rule, text)]
+    valid = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
     assert pattern_spans(text) == in_order(valid)
 
 
 def test_failing_matches_are_dropped_without_a_retry():
-    text = "é 255.0.0.0001, 256.1.1.1.1, 4111-1111-1111-1111, 4111111111111112, +12345678, +123456789"
+    text = "é 255.0.0.0001, 256.1.1.1.1, 4111-1111-1111-1111, 4111111111111112"
+    text += ", +12345678, +123456789"
     expected = [("ip", "255.0.0.0001"), ("card", "4111-1111-1111-1111"), ("phone", "+123456789")]
     assert values(text, pattern_spans(text)) == expected
     assert pattern_spans("a" * 10**6 + " @ " + "9" * 10**6 + ".1.1.1") == []
@@ -118,5 +119,6 @@ def test_any_labelled_kind_can_be_learned_from_its_context(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     examples = spark.createDataFrame([*map(example, range(200)), (None, None)], schema)
     learned = personal_data.train(examples)
-    row = personal_data.find_personal_data(table(spark, [(1, "kalo Dr. vomi sura")]), learned).first()
+    unseen = table(spark, [(1, "kalo Dr. vomi sura")])
+    row = personal_data.find_personal_data(unseen, learned).first()
     assert values(row.text, row.spans) == [("name", "vomi")]

@@ -13,15 +13,16 @@ from tests.llm.corpora import ODD_DOCUMENTS, table
 from vanehouse.llm import pieces
 from vanehouse.llm.queries import piece_model_path
 
-TRICKY = list("ab A\t\n\0​ 　▁ﬁ㍿ｶﾞẹ́¨각각𓀀😀İ") + ["  "]
+# Spaces, characters that are dropped or expanded, and characters that combine with a neighbour.
+TRICKY = [*"ab A\t\n\0\u200b\u00a0\u3000▁ﬁ㍿¨İ𓀀😀", "  ", *"ｶﾞe\u0301\u0323\u1100\u1161\u11a8"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY)).map("".join)), min_size=1)
 
 
 def with_character_map(rule: str, tidy: bool) -> bytes:
     """The standard model, with one of the library's compiled maps as its normaliser."""
-    spec = SentencePieceNormalizer(
-        rule_name=rule, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=tidy
-    ).serialized_normalizer_spec()
+    usual = {"add_dummy_prefix": True, "escape_whitespaces": True}
+    normaliser = SentencePieceNormalizer(rule_name=rule, remove_extra_whitespaces=tidy, **usual)
+    spec = normaliser.serialized_normalizer_spec()
     size = bytes([len(spec) & 127 | 128, len(spec) >> 7 & 127 | 128, len(spec) >> 14])
     return Path(piece_model_path()).read_bytes() + b"\x1a" + size + spec
 

@@ -25,7 +25,8 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     machine = FactorisationMachine(0.3, random.normal(size=9), random.normal(size=(9, 4)) / 2)
     features, values = np.array([1, 4, 5, 8]), random.normal(size=4)
     vectors = machine.factors[features] * values[:, None]
-    score = 0.3 + machine.weights[features] @ values + sum(a @ b for a, b in combinations(vectors, 2))
+    pairwise = sum(a @ b for a, b in combinations(vectors, 2))
+    score = 0.3 + machine.weights[features] @ values + pairwise
     found = machine.chances(Packed(features, np.array([0, 0, 4])), values)
     assert found == pytest.approx(sigmoid(np.array([0.3, score])))
 

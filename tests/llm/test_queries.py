@@ -85,7 +85,8 @@ def test_spans_are_listed_by_start_and_then_by_kind(spark, tmp_path):
 def test_models_are_right_about_held_out_documents(
     spark, corpus_dir, report, prediction, table, truth, least_accuracy
 ):
-    rows, truths = report(spark, corpus_dir).collect(), read_rows(corpus_dir, table, "doc_id", truth)
+    rows = report(spark, corpus_dir).collect()
+    truths = read_rows(corpus_dir, table, "doc_id", truth)
     assert bag((row.doc_id,) for row in rows) == bag(read_rows(corpus_dir, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)

@@ -61,7 +61,8 @@ def link_similar_documents(
     with Scratch(documents.sparkSession) as scratch:
         rows = scratch.store(_describe(texts, width))
         sets = scratch.store(_distinct_sets(rows))
-        shared = _shared_shingles(scratch, texts, _unless_isolated(sets, texts, width, percent), width)
+        sociable = _unless_isolated(sets, texts, width, percent)
+        shared = _shared_shingles(scratch, texts, sociable, width)
         shared = scratch.store(shared.where(F.size("shared") >= _share("size", percent)))
         members = scratch.store(_families(shared, percent))
 

@@ -4,7 +4,7 @@ The network reads a text in overlapping windows, hundreds side by side. Each cha
 scores from the window in which it has context on both sides, and one best path is then decoded over
 the whole text, so a span can cross any number of windows.
 
-Tag 0 is outside. For the kind numbered ``k``, tag ``2k + 1`` begins a span and the next continues it.
+Tag 0 is outside. For kind ``k``, tag ``2k + 1`` begins a span and the next continues it.
 """
 
 from collections.abc import Sequence
@@ -58,7 +58,7 @@ class Tagger:
     def fit(
         cls, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = TRAINING_STEPS
     ) -> "Tagger":
-        """Train with Adam on random crops of texts with labelled spans. The result is repeatable."""
+        """Train with Adam on random crops of texts with labelled spans, repeatably."""
         tagger = cls.untrained(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         if not tagger.kinds:
             return tagger

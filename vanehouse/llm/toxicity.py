@@ -1,8 +1,8 @@
 """Score documents by their toxic clauses, so that "you idiot" counts and "he is no idiot" hardly.
 
-A lexicon turns words into classes, and the grammar of :mod:`vanehouse.llm.toxic_grammar` weighs each
-clause. The insults and their strengths are learned from labelled documents, as whole words and as
-stems, which also covers their other inflections. Scoring shuffles nothing.
+A lexicon turns words into classes, and the grammar of :mod:`vanehouse.llm.toxic_grammar` weighs
+each clause. The insults and their strengths are learned from labelled documents, as whole words and
+as stems, which also covers their other inflections. Scoring shuffles nothing.
 """
 
 from collections import Counter

@@ -12,7 +12,7 @@ Arc = tuple[str, float, Hashable]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` lists the moves; state 0 is the start. A final weight of 0 rejects."""
+    """``arcs[state][symbol]`` lists the moves, from state 0 on. A final weight of 0 rejects."""
 
     arcs: list[dict[str, list[Arc]]]
     finals: list[float]
