@@ -1,11 +1,15 @@
 """Connected components of a graph, by repeated contraction."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.operators.joins import as_lookup
 from vanehouse.session import Scratch
 
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on an edge between two different nodes with its ``component``.
@@ -14,22 +18,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the node with the least hash among itself and its neighbours, and nodes with the same name
     merge. That shrinks every component by a constant factor, so even a long chain needs only
     logarithmically many passes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
-    via Local Contractions", 2018).
+    via Local Contractions", 2018). The number of tasks shrinks with the edges.
     """
-    spark, renamings = edges.sparkSession, []
+    spark, passes = edges.sparkSession, []
     with Scratch(spark) as scratch:
         edges = scratch.store(_without_repeats(edges))
-        while not edges.isEmpty():
-            names = as_lookup(_least_neighbours(edges, seed=len(renamings)))
-            renamings.append(names)
+        while tasks := math.ceil(edges.count() / EDGES_PER_TASK):
+            edges = edges.coalesce(tasks)
+            names = as_lookup(_least_neighbours(edges, seed=len(passes)).coalesce(tasks))
+            passes.append((names, tasks))
             renamed = _rename(_rename(edges, "one", names), "other", names)
-            edges = scratch.store(_without_repeats(renamed))
-    if not renamings:
+            edges = scratch.replace(_without_repeats(renamed).coalesce(tasks))
+    if not passes:
         return spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
 
-    labels = renamings.pop()
-    for names in reversed(renamings):
-        labels = _rename(names, "component", labels).hint("merge")
+    labels, _ = passes.pop()
+    for names, tasks in reversed(passes):
+        labels = as_lookup(_rename(names, "component", labels).coalesce(tasks))
     return labels
 
 
@@ -42,12 +47,15 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("one", "other")
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lesser = F.when(rank("one") < rank("other"), F.col("one")).otherwise(F.col("other"))
     return (
-        edges.withColumn("node", F.explode(ends))
-        .withColumn("candidate", F.explode(ends))
+        edges.withColumn("candidate", lesser)
+        .withColumn("node", F.explode(F.array("one", "other")))
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("component"))
+        .agg(F.min_by("candidate", rank("candidate")).alias("component"))
     )
 
 
