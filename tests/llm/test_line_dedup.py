@@ -26,8 +26,9 @@ def corpus():
 
 
 def signature(words):
-    votes = [(xxhash.xxh64_intdigest(it, 42), min(len(it), 8)) for it in map(str.encode, set(words))]
-    balance = (sum(weight * (bits >> bit & 1 or -1) for bits, weight in votes) for bit in range(64))
+    voters = {word.encode() for word in words}
+    votes = [(xxhash.xxh64_intdigest(it, 42), min(len(it), 8)) for it in voters]
+    balance = (sum(weight * (bits >> bit & 1 or -1) for bits, weight in votes) for bit in range(63))
     return sum(1 << bit for bit, total in enumerate(balance) if total > 0)
 
 
@@ -80,6 +81,6 @@ def test_links_that_pivots_miss_are_still_found(spark, as_if_large):
 def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     masks, random = block_masks(signatures, 3), Random(0)
     for _ in range(2000):
-        different = sum(1 << bit for bit in random.sample(range(64), 3))
+        different = sum(1 << bit for bit in random.sample(range(63), 3))
         assert any(different & mask == 0 for mask in masks)
-    assert all(signatures <= 16 * 2 ** (mask % 2**64).bit_count() for mask in masks)
+    assert all(signatures <= 16 * 2 ** mask.bit_count() for mask in masks)

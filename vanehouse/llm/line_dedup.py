@@ -1,6 +1,6 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in the tasks.
 
-Lines travel as 64-bit SimHash signatures. Two that differ in few bits agree on all but a few blocks
+Lines travel as 63-bit SimHash signatures. Two that differ in few bits agree on all but a few blocks
 of their bits, so they meet in an equi-join on some choice of blocks (Manku, Jain and Das Sarma,
 "Detecting Near-Duplicates for Web Crawling", 2007). Texts are fetched only for lines that met.
 
@@ -28,6 +28,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LINE = ["signature", "line_hash"]
 # Words weigh by their length, so that short common ones count little, but no word outvotes a line.
 _HEAVIEST_WORD = 8
+# A bigint holds three counters of 21 bits, so 21 sums count the votes on all bits of a signature.
+_BITS, _LANE = 63, 21
+_LANE_ONES, _MOST_VOTES = 1 + 2**_LANE + 4**_LANE, 2 ** (_LANE - 1) - 1
 _SIGNATURES_PER_KEY = 4
 _STRETCH_CHARACTERS = 500
 
@@ -78,23 +81,24 @@ def remove_repeated_lines(
 def sign_lines(texts: DataFrame) -> DataFrame:
     """For each line with a word: its document's key, ``line_no``, ``line_hash`` and ``signature``.
 
-    Each distinct word votes on all 64 bits. One sum counts two bits, in the halves of a bigint.
+    Each distinct word votes on every bit, by that bit of its hash.
     """
     votes = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(*KEY, "line_no", _words("line").alias("words"))
         .withColumn("line_hash", F.xxhash64("words"))
-        .select(*KEY, "line_no", "line_hash", F.explode(F.array_distinct("words")).alias("word"))
+        .withColumn("cap", F.expr(f"least({_HEAVIEST_WORD}, {_MOST_VOTES} DIV (size(words) + 1))"))
+        .withColumn("word", F.explode(F.array_distinct("words")))
         .withColumn("bits", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(_HEAVIEST_WORD)).cast("long"))
-    )
-    sums = [f"sum((bits >>> {bit} & {2**32 + 1}) * weight) AS pair{bit}" for bit in range(32)]
-    totals = votes.groupBy(*KEY, "line_no", "line_hash").agg(
-        F.expr("sum(weight) DIV 2 AS half"), *map(F.expr, sums)
+        .withColumn("weight", F.least(F.octet_length("word"), "cap", F.lit(_HEAVIEST_WORD)))
     )
+    sums = (f"sum((bits >>> {bit} & {_LANE_ONES}) * weight) AS ayes{bit}" for bit in range(_LANE))
+    # Adding this carries a counter into its top bit just if it has more than half of the votes.
+    bias = F.expr(f"({_MOST_VOTES} - (sum(weight) >> 1)) * {_LANE_ONES} AS bias")
+    totals = votes.groupBy(*KEY, "line_no", "line_hash").agg(bias, *map(F.expr, sums))
     signature = " | ".join(
-        f"(bigint((pair{bit % 32} >>> {bit - bit % 32} & {2**32 - 1}) > half) << {bit})"
-        for bit in range(64)
+        f"(((ayes{bit} + bias) >>> {_LANE - 1 - bit}) & {_LANE_ONES << bit})"
+        for bit in range(_LANE)
     )
     return totals.select(*KEY, "line_no", "line_hash", F.expr(signature).alias("signature"))
 
@@ -104,11 +108,11 @@ def block_masks(signatures: int, max_bits: int) -> list[int]:
 
     More signatures get more and wider masks, so that few of them share a key by chance.
     """
-    for count in range(max_bits + 1, 65):
-        if signatures <= _SIGNATURES_PER_KEY * 2 ** (64 * (count - max_bits) / count):
+    for count in range(max_bits + 1, _BITS + 1):
+        if signatures <= _SIGNATURES_PER_KEY * 2 ** (_BITS * (count - max_bits) / count):
             break
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    return [(sum(it) + 2**63) % 2**64 - 2**63 for it in combinations(blocks, count - max_bits)]
+    blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
+    return [sum(chosen) for chosen in combinations(blocks, count - max_bits)]
 
 
 def _words(line: Column | str) -> Column:
