@@ -83,4 +83,4 @@ def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     for _ in range(2000):
         different = sum(1 << bit for bit in random.sample(range(63), 3))
         assert any(different & mask == 0 for mask in masks)
-    assert all(signatures <= 16 * 2 ** mask.bit_count() for mask in masks)
+    assert all(signatures <= 256 * 2 ** mask.bit_count() for mask in masks)

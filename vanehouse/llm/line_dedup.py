@@ -31,7 +31,8 @@ _HEAVIEST_WORD = 8
 # A bigint holds three counters of 21 bits, so 21 sums count the votes on all bits of a signature.
 _BITS, _LANE = 63, 21
 _LANE_ONES, _MOST_VOTES = 1 + 2**_LANE + 4**_LANE, 2 ** (_LANE - 1) - 1
-_SIGNATURES_PER_KEY = 4
+# Comparing so many signatures costs about as much as shuffling one.
+_SIGNATURES_PER_KEY = 64
 _STRETCH_CHARACTERS = 500
 
 
