@@ -9,8 +9,6 @@ pivot line, and only lines that this leaves in different groups are compared wit
 crowd of near copies thus takes linear work, and the groups are still those of all pairs.
 """
 
-import operator
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +31,7 @@ _BITS, _LANE = 63, 21
 _LANE_ONES, _MOST_VOTES = 1 + 2**_LANE + 4**_LANE, 2 ** (_LANE - 1) - 1
 # Comparing so many signatures costs about as much as shuffling one.
 _SIGNATURES_PER_KEY = 64
-_STRETCH_CHARACTERS = 500
+_LOOKAHEAD_WORDS = 1000
 
 
 def remove_repeated_lines(
@@ -143,20 +141,21 @@ def _near_signatures(scratch: Scratch, lines: DataFrame, max_bits: int) -> DataF
 
 
 def _spell_out(texts: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame:
-    """The lines with a near signature, each with its ``words`` and a ``node`` number."""
+    """The lines with a near signature, each with its ``spelling`` and a ``node`` number."""
     involved = near.select(F.explode(F.array("low", "high")).alias("signature")).distinct()
     wanted = (
         lines.join(as_lookup(involved), "signature", "left_semi")
         .groupBy("first.doc_id", "first.text_hash")
         .agg(F.collect_list(F.struct(*_LINE, "first")).alias("wanted"))
     )
+    words = _words(F.get("lines", "first.line_no"))
     return (
         attach(texts, wanted, "inner")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select(*_LINE, "first", _words(F.get("lines", "first.line_no")).alias("words"))
+        .select(*_LINE, "first", F.concat_ws(" ", words).alias("spelling"))
         .dropDuplicates(_LINE)
-        .withColumn("length", F.length(F.concat_ws(" ", "words")).cast("long"))
+        .withColumn("length", F.length("spelling").cast("long"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -205,48 +204,58 @@ def _merge(nodes: DataFrame, linked_groups: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, variants: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose lines are within the allowed edit distance.
 
-    Words that both begin or end with don't change the distance. For long lines the distances of
-    their stretches add up to an upper bound, which mostly saves the quadratic comparison.
+    The quadratic Levenshtein distance is needed only where no quick way to edit is short enough.
     """
-    spelled = variants.select("node", "words", "length")
-
-    def agreeing(left: Column, right: Column) -> Column:
-        return (F.array_position(F.zip_with(left, right, F.equal_null), False) - 1).cast("int")
-
-    def middle(words: str) -> Column:
-        length = F.size(words) - F.col("head") - F.col("tail")
-        return F.concat_ws(" ", F.slice(words, F.col("head") + 1, length))
-
-    def stretch(text: str, number: Column) -> Column:
-        width = F.ceil(F.length(text) / F.col("stretches"))
-        return F.substring(text, (number * width + 1).cast("int"), width.cast("int"))
-
-    spare = F.least(F.size("a"), F.size("b")) - 1
-    upper_bound = F.aggregate(
-        F.sequence(F.lit(0), F.col("stretches") - 1),
-        F.lit(0),
-        lambda total, number: total + F.levenshtein(stretch("x", number), stretch("y", number)),
-    )
-    longer = F.greatest(F.length("x"), F.length("y"))
-    verdict = (
-        F.when(F.abs(F.col("a_length") - F.col("b_length")) > F.col("allowed"), False)
-        .when(longer <= F.col("allowed"), True)
-        .when(upper_bound <= F.col("allowed"), True)
-        .otherwise(F.expr("stretches > 1 AND levenshtein(x, y, int(allowed)) >= 0"))
+    spelled = variants.select("node", "spelling", "length")
+    within = (
+        (_greedy_edits("x", "y") <= F.col("allowed"))
+        | (_greedy_edits("y", "x") <= F.col("allowed"))
+        | F.expr("levenshtein(a, b, int(allowed)) >= 0")
     )
     # Exploding keeps the optimiser from copying the steps before it into the join's condition.
     return (
         pairs.join(spelled.toDF("one", "a", "a_length"), "one")
         .join(spelled.toDF("other", "b", "b_length"), "other")
         .withColumn("allowed", F.expr(f"greatest(a_length, b_length) * {100 - percent} DIV 100"))
-        .withColumn("head", F.least(agreeing(F.col("a"), F.col("b")), spare))
-        .withColumn("tail", F.least(agreeing(F.reverse("a"), F.reverse("b")), spare - F.col("head")))
-        .withColumns({"x": middle("a"), "y": middle("b")})
-        .withColumn("stretches", F.ceil(longer / _STRETCH_CHARACTERS))
-        .select(F.inline(F.when(verdict, F.array(F.struct(*pairs.columns)))))
+        .where("abs(a_length - b_length) <= allowed")
+        .withColumns({"x": F.split("a", " "), "y": F.split("b", " ")})
+        .select(F.inline(F.when(within, F.array(F.struct(*pairs.columns)))))
     )
 
 
+def _greedy_edits(ours: str, theirs: str) -> Column:
+    """The character edits of one way from an array of words to another, hence an upper bound.
+
+    After a difference the two are picked up again where two words in a row agree, and what lies
+    between is rewritten. The state is their next word, our unmatched characters, and the edits.
+    """
+
+    def edits_up_to(state: Column, place: Column) -> Column:
+        passed = F.slice(theirs, state[0] + 1, place - state[0])
+        return state[2] + F.greatest(state[1], F.length(F.concat_ws("", passed)) + place - state[0])
+
+    def follow(state: Column, own: Column) -> Column:
+        word = F.get(ours, own)
+
+        def resumes(place: Column) -> Column:
+            next_agrees = F.get(theirs, place + 1).eqNullSafe(F.get(ours, own + 1))
+            return (F.get(theirs, place) == word) & next_agrees
+
+        def after(place: Column) -> Column:
+            return F.array(place + 1, F.lit(0), edits_up_to(state, place))
+
+        ahead = F.sequence(state[0], F.least(state[0] + _LOOKAHEAD_WORDS, F.size(theirs)))
+        in_step = F.array(state[0] + 1, F.lit(0), state[1] + state[2])
+        return F.coalesce(
+            F.when(F.get(theirs, state[0]) == word, in_step),
+            F.get(F.transform(F.slice(F.filter(ahead, resumes), 1, 1), after), 0),
+            F.array(state[0], state[1] + F.length(word) + 1, state[2]),
+        )
+
+    places = F.sequence(F.lit(0), F.size(ours) - 1)
+    return F.aggregate(places, F.lit([0, 0, 0]), follow, lambda it: edits_up_to(it, F.size(theirs)))
+
+
 def _without_removed(documents: DataFrame) -> DataFrame:
     lines = F.col("kept_text")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
