@@ -166,9 +166,11 @@ def _group_variants(
     """The ``group`` of each ``node``, from pivots first and then from what they leave apart."""
     nodes = variants.select("signature", "length", "node", F.col("node").alias("group"))
     pivots = as_lookup(nodes.groupBy("signature").agg(F.min("node").alias("one")))
-    between = near.join(pivots.toDF("low", "one"), "low").join(pivots.toDF("high", "node"), "high")
+    between = (
+        _hubs(near).join(pivots.toDF("hub", "one"), "hub").join(pivots.toDF("own", "node"), "own")
+    )
     spokes = nodes.join(pivots, "signature").select("one", "node")
-    tried = scratch.store(_ordered(spokes.union(between.select("one", "node"))))
+    tried = scratch.store(_ordered(spokes.union(between.select("one", "node"))).distinct())
     nodes = scratch.store(_merge(nodes, _similar(tried, variants, percent)))
 
     cells = scratch.store(nodes.select("signature", "group").distinct())
@@ -188,6 +190,14 @@ def _group_variants(
     return scratch.store(_merge(nodes, bridges).select("node", "group"))
 
 
+def _hubs(near: DataFrame) -> DataFrame:
+    """For each signature, the ``hub``: the one with most neighbours among its own neighbours."""
+    both_ways = near.where("low < high").selectExpr("stack(2, low, high, high, low) AS (own, hub)")
+    degrees = as_lookup(both_ways.groupBy("hub").count())
+    rank = F.struct("count", "hub")
+    return both_ways.join(degrees, "hub").groupBy("own").agg(F.max(rank)["hub"].alias("hub"))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Name the first two columns so that ``one`` is less than ``other``."""
     ends, rest = pairs.columns[:2], pairs.columns[2:]
