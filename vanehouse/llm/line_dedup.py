@@ -267,11 +267,17 @@ def _greedy_edits(ours: str, theirs: str) -> Column:
 
 
 def _without_removed(documents: DataFrame) -> DataFrame:
-    lines = F.col("kept_text")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-    return (
-        documents.withColumn("kept_text", F.split(whole_text(), "\n"))
-        .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-        .withColumn("kept_text", F.concat_ws("\n", F.transform(staying, lambda it: lines[it])))
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+        return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
+
+    lines = F.split(whole_text(), "\n")
+    # As the argument of a function, the text is split once and not again for each line.
+    shortened = F.transform(F.array(lines), staying)[0]
+    return documents.withColumns(
+        {
+            "n_lines": F.size(lines).cast("long"),
+            "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
+            "kept_text": F.when(F.isnull("removed_lines"), whole_text()).otherwise(shortened),
+        }
     )
