@@ -4,7 +4,6 @@ from itertools import combinations, product
 from random import Random
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, bag, connected_groups, edited, prose, table
