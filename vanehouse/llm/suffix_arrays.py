@@ -11,7 +11,6 @@ import numpy as np
 from vanehouse.llm.arrays import Packed, bounds_of, changes, ranges
 
 _PENDING = -1
-_COMPARISONS_PER_STEP = 2**18
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -22,26 +21,26 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return _sort_suffixes(closed)[1:]
 
 
-def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each position, the symbols that its suffix shares with the one sorted just before it.
+def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each position, the bytes that its suffix shares with the one sorted just before it.
 
-    Where both suffixes follow the same symbol, that is one less than at the position before. Only
-    the other positions are compared.
+    Where both suffixes follow the same byte, that is one less than at the position before. Only
+    the other positions are compared, eight bytes at a time.
     """
-    size = len(symbols)
-    closed, places = np.append(symbols.astype(np.int32), -1), np.arange(size)
-    neighbours = np.full(size, size)
-    neighbours[order[1:]] = order[:-1]
-    active = np.flatnonzero((closed[places - 1] != closed[neighbours - 1]) & (neighbours < size))
-    ends, depth = places.copy(), 0
-    while len(active):
-        steps = depth + np.arange(max(1, min(depth, _COMPARISONS_PER_STEP // len(active))))
-        own = closed.take(active[:, None] + steps, mode="clip")
-        differs = own != closed.take(neighbours[active, None] + steps, mode="clip")
-        parted = differs.any(axis=1)
-        ends[active[parted]] += steps[differs[parted].argmax(axis=1)]
-        active, depth = active[~parted], depth + len(steps)
-    return np.maximum.accumulate(ends) - places
+    size, padded = len(data), np.append(data, np.zeros(8, np.uint8))
+    words = np.ndarray(size + 1, "<u8", padded, strides=1)
+    own, neighbour, before = order[1:], order[:-1], padded[order - 1]
+    compared = np.flatnonzero((before[1:] != before[:-1]) | (own == 0) | (neighbour == 0))
+    starts = own = own[compared]
+    neighbour, ends = neighbour[compared], np.arange(size)
+    while len(starts):
+        difference = words[own] ^ words[neighbour]
+        equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) // 8
+        advance = np.minimum(equal_bytes, size - np.maximum(own, neighbour))
+        ends[starts] = own + advance
+        going = np.flatnonzero(advance == 8)
+        starts, own, neighbour = starts[going], own[going] + 8, neighbour[going] + 8
+    return np.maximum.accumulate(ends) - np.arange(size)
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
