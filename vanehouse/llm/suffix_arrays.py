@@ -1,9 +1,10 @@
 """Suffix arrays by induced sorting, and their permuted common prefixes.
 
 Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting", 2009, and
-Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009. A suffix is *smaller*
-if it sorts before the next suffix of the text and *larger* otherwise. It is *leftmost smaller* if
-it is smaller and follows a larger one.
+Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009.
+
+A suffix is *smaller* if it sorts before the next suffix of the text and *larger* otherwise. It is
+*leftmost smaller* if it is smaller and follows a larger one.
 """
 
 import numpy as np
@@ -16,7 +17,7 @@ _PENDING = -1
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a string of non-negative integers, in sorted order."""
     if not len(symbols):
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.int64)
     closed = np.append(symbols.astype(np.int64) + 1, 0)
     return _sort_suffixes(closed)[1:]
 
@@ -80,11 +81,11 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     holds_larger = np.arange(len(text)) < np.repeat(middles, np.diff(buckets))
 
     # Suffix 0 has none before it, so it can stand for an empty slot.
-    order = np.where(holds_larger, _PENDING, 0).astype(np.int32)
+    order = holds_larger * _PENDING
     _append_to_buckets(order, middles, text, seeds)
     _sweep(order, buckets[:-1].copy(), text, np.append(False, ~smaller))
-    order[1:][~holds_larger[1:]] = _PENDING
-    backwards = order[::-1].copy()
+    backwards = np.where(holds_larger[::-1], order[::-1], _PENDING)
+    backwards[-1] = order[0]
     _sweep(backwards, len(text) - buckets[1:], text, np.append(False, smaller))
     return backwards[::-1]
 
@@ -100,16 +101,19 @@ def _sweep(order: np.ndarray, heads: np.ndarray, text: np.ndarray, induces: np.n
         first_pending = ahead.argmin()
         final = ahead[:first_pending] if ahead[first_pending] == _PENDING else ahead
         _append_to_buckets(order, heads, text, final[induces[final]] - 1)
-        cursor, reach = cursor + len(final), 4 * len(final) + 1024
+        cursor, reach = cursor + len(final), 2 * len(final) + 512
 
 
 def _append_to_buckets(
     order: np.ndarray, heads: np.ndarray, text: np.ndarray, suffixes: np.ndarray
 ) -> None:
+    symbols = text[suffixes]
+    by_bucket = symbols.argsort(kind="stable")
+    symbols = symbols[by_bucket].astype(np.int64)
+    # Of several values assigned to one head the last stays, so going backwards leaves each head
+    # lowered by the number of suffixes that come before its own.
     places = np.arange(len(suffixes))
-    keys = text[suffixes].astype(np.int64) << 32 | places
-    keys.sort()
-    symbols, firsts = keys >> 32, places.copy()
-    firsts[1:] *= symbols[1:] != symbols[:-1]
-    order[heads[symbols] + places - np.maximum.accumulate(firsts)] = suffixes[keys & 0xFFFFFFFF]
-    np.add.at(heads, symbols, 1)
+    heads.put(symbols[::-1], (heads[symbols] - places)[::-1])
+    places += heads[symbols]
+    order[places] = suffixes[by_bucket]
+    heads.put(symbols, places + 1)
