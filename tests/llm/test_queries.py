@@ -57,6 +57,13 @@ def test_a_report_equals_its_sql(spark, request, folder, report):
     assert bag(found) == bag(expected.fetchall())
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, tmp_path):
+    # The first text is deliberately corrupted.
+    texts = "VALUES (1L, string(X'61ff62')), (1L, 'a\ufffdb') AS documents(doc_id, text)"
+    spark.sql(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert list(bag(queries.piece_round_trip(spark, str(tmp_path))).values()) == [2]
+
+
 def test_piece_digests_are_those_of_the_library(spark, corpus_dir):
     library, expected = SentencePieceProcessor(model_file=queries.piece_model_path()), []
     for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):

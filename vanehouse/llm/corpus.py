@@ -91,10 +91,10 @@ def kept_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
 
     If some of the rows with one id and text are kept and some are not, one of them stays.
     """
-    verdicts = decisions.groupBy(*KEY).agg(
+    outcomes = decisions.groupBy(*KEY).agg(
         F.bool_or("kept").alias("some"), F.bool_and("kept").alias("all")
     )
-    contested = materialize(verdicts.where(~F.col("all")))
+    contested = materialize(outcomes.where(~F.col("all")))
     kept = attach(documents, contested.select(*KEY), "left_anti")
     repeated = contested.where(F.col("some")).select(*KEY)
     if repeated.isEmpty():

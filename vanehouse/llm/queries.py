@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.train(documents, training_labels(spark, data_dir, "toxic"))
     return model.score(documents).select(
-        *_verdict("toxicity", toxicity.THRESHOLD), _count("toxic_clauses").alias("n_clauses")
+        *_prediction("toxicity", toxicity.THRESHOLD), _count("toxic_clauses").alias("n_clauses")
     )
 
 
@@ -146,7 +146,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     size_class = F.floor(F.log2(F.col("n_chars") + 1.0))
     documents = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
     model = quality.train(documents, training_labels(spark, data_dir, "quality"), ["size_class"])
-    return model.score(documents).select(*_verdict("quality", quality.THRESHOLD))
+    return model.score(documents).select(*_prediction("quality", quality.THRESHOLD))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def _verdict(score: str, threshold: float) -> list[Column]:
+def _prediction(score: str, threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),
         _held_out().alias("held_out"),
