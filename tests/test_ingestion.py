@@ -106,6 +106,19 @@ def test_each_location_is_asked_once_however_often_the_answers_are_used(spark, t
     assert [calls.read_text() for calls in tmp_path.iterdir()] == ["called", "called"]
 
 
+def test_request_settings_hold_for_one_run_only(spark):
+    def asked(**options) -> list[list[str]]:
+        places = table(spark, PLACES, [("Alder", 1.5, 2.0, None)])
+        responses = ingestion.collect_responses(
+            places, "north", transport=lambda *_: service.Answer(), **options
+        )
+        sent = parse_qs(urlsplit(responses.first().url).query)
+        return [sent[name] for name in ("forecast_days", "daily", "wind_speed_unit")]
+
+    assert asked(days=16, settings={"daily": "sunrise"}) == [["16"], ["sunrise"], ["mph"]]
+    assert asked() == [["7"], [service.REQUEST_SETTINGS["daily"]], ["mph"]]
+
+
 def test_the_first_rule_that_applies_gives_the_message(spark):
     cases = [
         ({"body": '{"current": null}'}, None),

@@ -197,6 +197,15 @@ def test_a_retracted_load_leaves_the_layers_as_if_it_had_never_run(warehouse):
     assert set(rows(warehouse.gold_daily.read(), "avg_temperature")) == {(10.0,), (30.0,), (40.0,)}
 
 
+def test_an_archived_document_takes_over_from_a_retracted_one(warehouse):
+    revision = landed(forecast("2025-01-06", temperature=77.0, name="revision.json"))
+    refresh(warehouse, [revision], run_time=utc("2025-03-08"))
+    upkeep.archive_superseded(warehouse)
+    upkeep.retract_loads(warehouse, date(2025, 3, 8), date(2025, 3, 8))
+    assert warehouse.bronze.read().count() == warehouse.archive.read().count() == 1
+    assert set(rows(warehouse.gold_daily.read(), "avg_temperature")) == {(10.0,), (30.0,)}
+
+
 def test_undeclared_fields_can_be_read_back_from_bronze(warehouse):
     content = """{
         "Metadata": {"location": "a\\u00e9\\n"}, "twice": 1, "twice": 1, "none": [{}, [], null],

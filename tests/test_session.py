@@ -1,10 +1,11 @@
 """Where intermediate results go, and how settings are borrowed."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from vanehouse.session import overridden, shared_folder, work_folder
+from vanehouse.session import Scratch, overridden, shared_folder, work_folder, write_through
 
 
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
@@ -36,3 +37,16 @@ def test_overridden_settings_come_back_even_after_a_failure(spark):
     with pytest.raises(KeyError), overridden(spark, settings):
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_job_removes_its_own_scratch_folders_even_if_it_fails(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    with pytest.raises(OSError), Scratch(spark) as scratch:
+        first = scratch.store(spark.range(3))
+        second = scratch.replace(first.where("id > 0"))
+        result = write_through(second)
+        assert folder_of(second).exists() and not folder_of(first).exists()
+        raise OSError("the machine was lost")
+    assert result.count() == 2 and not folder_of(second).exists()

@@ -17,7 +17,7 @@ def discrepancies(warehouse: Warehouse) -> DataFrame:
 
     A row with a wrong value counts on both sides. Processing stamps aren't compared.
     """
-    documents, names = warehouse.bronze.read(), warehouse.names
+    documents, names = warehouse.documents(), warehouse.names
     hours, days = warehouse.silver_hourly.read(), warehouse.silver_daily.read()
     summaries, weeks = warehouse.gold_daily.read(), warehouse.gold_weekly.read()
     comparisons = [

@@ -118,12 +118,12 @@ def refresh(
 def backfill(warehouse: Warehouse, first: date, last: date) -> None:
     """Rebuild a range of dates in hourly silver from bronze, and gold with it."""
     with warehouse.revising(gold.STAGE):
-        gold.revise(warehouse, silver.backfill(warehouse, warehouse.bronze.read(), first, last))
+        gold.revise(warehouse, silver.backfill(warehouse, warehouse.documents(), first, last))
 
 
 def _layer_stages(warehouse: Warehouse, run_time: datetime) -> Stages:
     def update(series: Series) -> None:
-        silver.catch_up(warehouse, series, warehouse.bronze.read(), run_time)
+        silver.catch_up(warehouse, series, warehouse.documents(), run_time)
 
     return {
         silver.stage_name(HOURLY): lambda: update(HOURLY),

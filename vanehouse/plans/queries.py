@@ -86,12 +86,11 @@ def scheduled_ingestion(
             F.lit(outcomes.succeeded).alias("run_succeeded"),
         )
 
-    # No folder can be made below a file.
-    outage = work_folder(spark, "outage")
-    landing.restore(spark.range(1).selectExpr("'mount' AS file_path", "'' AS content"), outage)
+    # No file system or object store accepts so long a name.
+    unwritable = f"{folders.landing}/{'x' * 1025}"
     runs = [
         run(first, folders.landing, forecast_days=16),
-        run(first + timedelta(days=1), f"{outage}/mount"),
+        run(first + timedelta(days=1), unwritable),
         run(first + timedelta(days=2), folders.landing),
     ]
     return reduce(DataFrame.union, runs)
