@@ -205,6 +205,9 @@ def _convincing(evidence: list[Row], flukes: dict[int, float]) -> Iterator[tuple
     """
     explained = set().union(*(it.toxic for it in evidence if it.listed and it.hits > it.clean))
     exclusive = [it for it in evidence if not it.clean and not it.stem and it.hits > 2]
+    # Several words with the very same examples are just the vocabulary of one text and its edits.
+    edits = [found for found, words in Counter(it.toxic for it in exclusive).items() if words > 2]
+    exclusive = [it for it in exclusive if not any(it.toxic <= found for found in edits)]
     observed = Counter(it.hits for it in exclusive)
     for it in exclusive:
         belief = 1 - flukes.get(it.hits, 0) / observed[it.hits]
