@@ -2,13 +2,15 @@
 
 No task can sort the suffixes of a whole corpus, so equal windows must meet in one shard. Each
 window has an *anchor*, its substring with the least hash, which depends on its bytes alone.
-Neighbouring windows with one anchor form a *segment*, and segments are sharded by anchor.
+Neighbouring windows with one anchor form a *segment*, and all segments of an anchor share a shard.
 
 1. Only the anchors are counted. A segment whose anchor occurs once holds no repeat and stays put.
-2. Identical segments are merged and counted, so a passage is sorted once however often it occurs.
-3. An anchor that is still in too many segments is replaced by longer anchors. Since those grow to
-   the whole window, no shard is left too large, and no window is lost.
-4. A suffix array of each shard gives the repeated windows, by comparing bytes.
+2. An anchor goes by the name of one place where it occurs. The segments of a copied passage thus
+   get one name and are joined again, and the bytes in which they overlap are sorted only once.
+3. Identical segments are merged and counted, so a passage is sorted once however often it occurs.
+4. Segments of a name that outgrows a shard are cut again, by ever longer anchors. Since those grow
+   to the whole window, no shard is left too large, and no window is lost.
+5. A suffix array of each shard gives the repeated windows, by comparing bytes.
 """
 
 from functools import reduce
@@ -41,6 +43,7 @@ _CUTS = "cuts array<struct<offset: int, length: int, anchor: bigint, recurs: boo
 _SPANS = "array<struct<start: int, end: int>>"
 _CONTENT = ["anchor", "content_hash"]
 _WINDOWS_AT_ONCE = 2**16
+_PLACE_BYTES = 2**13
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -132,16 +135,36 @@ def _shared_segments(scratch: Scratch, texts: DataFrame, window: int) -> DataFra
     cuts = _with_cuts(texts, "text", window, _first_choices(window))
     cuts = scratch.store(cuts.select(*KEY, F.inline("cuts")))
     sightings = F.sum(1 + F.col("recurs").cast("int")).alias("sightings")
-    shared = scratch.store(cuts.groupBy("anchor").agg(sightings).where("sightings > 1"))
+    place = F.min(F.xxhash64("text_hash", F.expr(f"offset DIV {_PLACE_BYTES}"))).alias("place")
+    shared = scratch.store(cuts.groupBy("anchor").agg(sightings, place).where("sightings > 1"))
+    renamed = F.struct("offset", "length", F.col("place").alias("anchor"), "recurs")
     wanted = (
-        cuts.join(shared.hint("shuffle_hash"), "anchor", "left_semi")
+        cuts.join(shared.hint("shuffle_hash"), "anchor")
         .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("offset", "length", "anchor")).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(renamed)).alias("cuts"))
+        .withColumn("cuts", _rejoined("cuts", window))
     )
     return _extract(attach(texts, wanted, "inner").withColumn("offset", F.lit(0)), "text")
 
 
+def _rejoined(cuts: str, window: int) -> Column:
+    """Join sorted cuts that have one anchor and follow each other. Periodic ones stay short."""
+
+    @F.arrow_udf("array<struct<offset: int, length: int, anchor: bigint>>")
+    def rejoined(lists: pa.Array) -> pa.Array:
+        owners = from_lists(lists, "offset").owners()
+        offsets, lengths, anchors, recurs = map(np.asarray, lists.flatten().flatten())
+        ends, opens = offsets + lengths, changes(owners, anchors) | recurs
+        opens[1:] |= recurs[:-1] | (offsets[1:] != ends[:-1] - window + 1)
+        firsts = np.flatnonzero(opens)
+        spanned = np.maximum.reduceat(ends, firsts) - offsets[firsts]
+        joined = records(offset=offsets[firsts], length=spanned, anchor=anchors[firsts])
+        return grouped(owners[firsts], len(lists), joined)
+
+    return rejoined(cuts)
+
+
 def _extract(rows: DataFrame, column: str) -> DataFrame:
     """A row with the ``bytes`` of each of the ``cuts`` of a column that begins at ``offset``."""
 
@@ -166,20 +189,17 @@ def _thin_out(
     scratch: Scratch, segments: DataFrame, window: int, shard_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """Cut segments again until no anchor outgrows a shard: all of them, and the distinct ones."""
-    levels, choices = [], _first_choices(window)
+    levels, choices = [], None
     while True:
-        distinct = scratch.store(segments.groupBy(*_CONTENT, "bytes").count())
-        crowded = as_lookup(
-            distinct.groupBy("anchor")
-            .agg(F.count("*").alias("variants"))
-            .where(F.col("variants") > max(1, shard_bytes // (window + choices)))
-            .select("anchor")
-        )
+        distinct = segments.groupBy(*_CONTENT, "bytes").count()
+        distinct = scratch.store(distinct.withColumn("length", F.octet_length("bytes")))
+        loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
+        crowded = as_lookup(loads.where(F.col("load") > shard_bytes).select("anchor"))
         if choices == 1 or crowded.isEmpty():
             levels.append((segments, distinct))
             return tuple(reduce(DataFrame.unionByName, frames) for frames in zip(*levels))
         levels.append([rows.join(crowded, "anchor", "left_anti") for rows in (segments, distinct)])
-        choices = max(1, choices // 6)
+        choices = max(1, choices // 6) if choices else _first_choices(window)
         recut = _with_cuts(segments.join(crowded, "anchor", "left_semi"), "bytes", window, choices)
         segments = scratch.store(_extract(recut, "bytes"))
 
@@ -202,7 +222,7 @@ def _search_shards(distinct: DataFrame, window: int, shard_bytes: int) -> DataFr
         columns = [*shard.select(_CONTENT).take(owners).columns, *bounds.astype(np.int32)]
         return pa.table(columns, [*_CONTENT, "start", "end"])
 
-    shards = 1 + distinct.count() * (window + _first_choices(window) // 2) // shard_bytes
+    shards = 1 + (distinct.agg(F.sum("length")).first()[0] or 0) // shard_bytes
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     schema = "anchor bigint, content_hash bigint, start int, end int"
     return sharded.groupBy("shard").applyInArrow(repeats, schema)
