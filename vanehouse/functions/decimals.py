@@ -1,8 +1,8 @@
 """Arithmetic on the decimal value of a measurement instead of its binary approximation.
 
-A mean of doubles that should be exactly 59.95 lands on either side of it, depending on the order
-in which partitions are added. So values are counted in whole units, which a double adds exactly,
-and several times faster than Spark's decimal type. Published figures also sum, as decimals, the rare
+A mean of doubles that should be exactly 59.95 lands on either side of it, depending on the order in
+which partitions are added. So values are counted in whole units, which a double adds exactly, and
+several times faster than Spark's decimal type. Published figures also sum, as decimals, the rare
 values that aren't a whole number of units. A nonsense reading beyond what even a decimal holds
 costs precision but doesn't overflow.
 """
