@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, table
 from vanehouse.llm import pieces
 from vanehouse.llm.queries import piece_model_path
 
-# Spaces, characters that are dropped or expanded, and characters that combine with a neighbour.
+# Spaces, characters that are dropped or expanded, and some that combine with a neighbour.
 TRICKY = [*"ab A\t\n\0\u200b\u00a0\u3000▁ﬁ㍿¨İ𓀀😀", "  ", *"ｶﾞe\u0301\u0323\u1100\u1161\u11a8"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY)).map("".join)), min_size=1)
 
