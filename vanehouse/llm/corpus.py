@@ -18,6 +18,8 @@ KEY = ("doc_id", "text_hash")
 """The columns by which a result finds its document again; see :func:`keyed`."""
 
 SLICE_BYTES = 2**18
+# Each task holds several copies of an Arrow batch outside the heap, by default of 64 MB each.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -47,7 +49,10 @@ def annotate(
     ``compute`` gets the ``inputs``, by default the text alone, and returns an array per field.
     It is called on slices that hold about ``slice_bytes`` of the first input, so its working
     memory follows the longest text and not the size of a partition. Other columns stay in the JVM.
+    A session that hasn't chosen a size for Arrow batches is given a small one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
     schema = StructType.fromDDL(fields)
     wanted = list(to_arrow_type(schema))
 
