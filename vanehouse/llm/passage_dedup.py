@@ -145,7 +145,10 @@ def _shared_segments(scratch: Scratch, texts: DataFrame, window: int) -> DataFra
         .agg(F.sort_array(F.collect_list(renamed)).alias("cuts"))
         .withColumn("cuts", _rejoined("cuts", window))
     )
-    return _extract(attach(texts, wanted, "inner").withColumn("offset", F.lit(0)), "text")
+    # The cuts grow with the texts themselves, so they are never broadcast.
+    wanted = scratch.store(wanted.toDF("wanted_id", "wanted_hash", "cuts")).hint("shuffle_hash")
+    holders = texts.join(wanted, F.expr("text_hash = wanted_hash AND doc_id <=> wanted_id"))
+    return _extract(holders.withColumn("offset", F.lit(0)), "text")
 
 
 def _rejoined(cuts: str, window: int) -> Column:
