@@ -165,7 +165,8 @@ def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose forecast switched between rainy and dry at least twice, and so upset plans."""
-    return revisions.rain_flip_flops(revision_intervals(spark, data_dir))
+    history = revisions.states_by_load(open_folder(spark, data_dir).daily_reports)
+    return revisions.rain_flip_flops(history)
 
 
 def forecast_lead_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,44 +1,53 @@
 """How the forecast for one hour or day changed as it drew nearer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vanehouse.functions.weather import is_rainy, is_valid_temperature
 from vanehouse.layers.series import DAILY, HOURLY
 from vanehouse.layers.spans import reports_at
+from vanehouse.operators.timelines import STRETCH, cut, with_carry
 from vanehouse.operators.versions import latest_per_key
 
 
+def states_by_load(daily_reports: DataFrame) -> DataFrame:
+    """What daily silver held for a day after each load that reported it, from ``valid_from`` on."""
+    loads = latest_per_key(daily_reports, [*DAILY.keys, "load_timestamp"], DAILY.precedence)
+    valid_from = F.col("load_timestamp").alias("valid_from")
+    return loads.select(*DAILY.keys, valid_from, *DAILY.measures.values())
+
+
 def versions(daily_reports: DataFrame) -> DataFrame:
     """The change history of daily silver: one row per state, valid from one load until another.
 
-    Each load is first reduced to one report per day, so the window holds a row per load and not one
-    per collector.
+    Under a stream every file is a load of its own, so a day with very many is shared among tasks.
     """
-    measures = list(DAILY.measures.values())
+    measures, states = list(DAILY.measures.values()), states_by_load(daily_reports)
     state = F.struct(*measures)
-    loads = Window.partitionBy(*DAILY.keys).orderBy("load_timestamp")
-    return (
-        latest_per_key(daily_reports, [*DAILY.keys, "load_timestamp"], DAILY.precedence)
-        .withColumn("is_unchanged", state.eqNullSafe(F.lag(state).over(loads)))
-        .where(~F.col("is_unchanged"))
-        .select(
-            *DAILY.keys,
-            F.row_number().over(loads).alias("version"),
-            F.col("load_timestamp").alias("valid_from"),
-            F.lead("load_timestamp").over(loads).alias("valid_to"),
-            *measures,
-        )
+    changes = _with_previous(states, state).where(~state.eqNullSafe(F.col("previous")))
+    changes = with_carry(changes, DAILY.keys, "earlier", F.sum, F.lit(1))
+    changes = with_carry(changes, DAILY.keys, "next", F.min, F.col("valid_from"), from_later=True)
+    return changes.select(
+        *DAILY.keys,
+        (F.zeroifnull("earlier") + F.row_number().over(_in_turn())).cast("int").alias("version"),
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(_in_turn()), "next").alias("valid_to"),
+        *measures,
     )
 
 
 def rain_flip_flops(history: DataFrame, min_flips: int = 2) -> DataFrame:
-    """The days whose :func:`versions` kept switching between rainy and dry."""
-    rainy = is_rainy(F.col("total_precipitation_inches"))
-    was_rainy = F.lag(rainy).over(Window.partitionBy(*DAILY.keys).orderBy("valid_from"))
+    """The days that kept switching between rainy and dry.
+
+    The history is :func:`versions` or, as a repeated state is no flip, :func:`states_by_load`.
+    """
+    rainy = F.col("rainy")
+    states = history.dropna(subset="total_precipitation_inches").select(
+        *DAILY.keys, "valid_from", is_rainy(F.col("total_precipitation_inches")).alias("rainy")
+    )
     return (
-        history.dropna(subset="total_precipitation_inches")
-        .withColumn("flipped_at", F.when(rainy != was_rainy, F.col("valid_from")))
+        _with_previous(states, rainy)
+        .withColumn("flipped_at", F.when(rainy != F.col("previous"), F.col("valid_from")))
         .groupBy(*DAILY.keys)
         .agg(
             F.count("flipped_at").alias("flips"),
@@ -49,6 +58,18 @@ def rain_flip_flops(history: DataFrame, min_flips: int = 2) -> DataFrame:
     )
 
 
+def _in_turn() -> WindowSpec:
+    return Window.partitionBy(*DAILY.keys, STRETCH).orderBy("valid_from")
+
+
+def _with_previous(states: DataFrame, value: Column) -> DataFrame:
+    """Cut the days' states into stretches, and add the ``previous`` state's value to each."""
+    keys, timed = DAILY.keys, F.struct("valid_from", value.alias("value"))
+    stretches = with_carry(cut(states, keys, ["valid_from"]), keys, "last", F.max, timed)
+    previous = F.coalesce(F.lag(value).over(_in_turn()), "last.value")
+    return stretches.withColumn("previous", previous).drop("last")
+
+
 def lead_matrix(daily_reports: DataFrame, max_lead: int = 6) -> DataFrame:
     """Each day's forecast high as of every lead time, one column per lead."""
     lead, freshness = F.col("lead_days"), F.struct(*HOURLY.precedence)

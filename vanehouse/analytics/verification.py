@@ -95,18 +95,15 @@ def forecast_on_hand(readings: DataFrame, spans: DataFrame, notice_hours: int =
     known = reports_at(
         best_of_equals(spans, HOURLY, within=["load_timestamp"]),
         readings.select("location", hour).distinct(),
-    ).withColumns({"known_at": F.col("load_timestamp"), "report": report, "salt": F.lit(0)})
-    # Readings that lack a location or a time match nothing, and mustn't pile up in one timeline.
-    is_incomplete = F.isnull("location") | F.isnull("observed_at")
+    ).withColumns({"known_at": F.col("load_timestamp"), "report": report})
     asked = readings.select(
         "reading_id",
         "location",
         hour,
         F.col("temperature_2m").alias("observed_temperature"),
         (F.col("received_at") - hours(notice_hours)).alias("known_at"),
-        F.when(is_incomplete, F.col("reading_id")).otherwise(0).alias("salt"),
     ).distinct()
-    return with_best_known(asked, known, [*HOURLY.keys, "salt"], "known_at", "report").select(
+    return with_best_known(asked, known, HOURLY.keys, "known_at", "report").select(
         "reading_id",
         "location",
         "observed_temperature",

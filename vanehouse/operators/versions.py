@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vanehouse.operators.timelines import STRETCH, cut, with_carry
+
 
 def _best_first(keys: Sequence[str], precedence: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in precedence))
@@ -48,17 +50,21 @@ def with_best_known(
     """An as-of join: give each row the greatest ``version`` that its key had by the row's ``time``.
 
     Both sides have the keys and the time. They are merged into one timeline per key, so the work
-    grows with their sum, where a join on the key would pair each row with each version.
+    grows with their sum, where a join on the key would pair each row with each version. A hot key's
+    timeline is shared among tasks, even where its rows all have the same time.
     """
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        versions.select(*keys, time, version), allowMissingColumns=True
+    )
+    stretches = cut(merged, keys, [time, "_is_row", F.xxhash64(*merged.columns)])
     so_far = (
-        Window.partitionBy(*keys)
+        Window.partitionBy(*keys, STRETCH)
         .orderBy(time, F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(versions.select(*keys, time, version), allowMissingColumns=True)
-        .withColumn(version, F.max(version).over(so_far))
+        with_carry(stretches, keys, "_earlier", F.max, F.col(version))
+        .withColumn(version, F.greatest(F.max(version).over(so_far), "_earlier"))
         .where("_is_row")
-        .drop("_is_row")
+        .drop("_is_row", "_earlier", STRETCH)
     )
