@@ -23,6 +23,10 @@ from tests.comparison import at, rows
 from vanehouse.catalog import QUERIES
 
 FETCHED = "2025-03-01T06:00:00"
+CODES = [
+    {"weather_code": 1, "label": "Bright", "family": "clear"},
+    {"weather_code": 61, "label": "Wet", "family": "rain"},
+]
 
 
 @pytest.fixture
@@ -51,6 +55,32 @@ def observed(times: list[str], temperatures: list[float]) -> list[dict]:
     return [reading(number, *it) for number, it in enumerate(zip(times, temperatures))]
 
 
+def morning(day: int) -> str:
+    return f"{march(day)}T06:00:00"
+
+
+def rain_forecasts(amounts: list, location: str = "Alder") -> list[dict]:
+    """Documents of consecutive mornings that all forecast the same day."""
+    blocks = [daily(["2025-03-09"], rain=[it]) for it in amounts]
+    return [document(morning(day), location, daily=it) for day, it in enumerate(blocks, 1)]
+
+
+def rain_chances(percents: list[int], fallen: list) -> tuple[dict, list[dict]]:
+    """A document with a chance of rain for each of some hours, and readings of what fell."""
+    times = hours_from("2025-03-01")[: len(percents)]
+    seen = [reading(it, times[it], 50.0, precipitation=rain) for it, rain in enumerate(fallen)]
+    return document(FETCHED, hourly=hourly(times, probability=percents)), seen
+
+
+def place(name: str, longitude: float = 0.0, **fields: object) -> dict:
+    return {"location": name, "latitude": 0.0, "longitude": longitude, "region": "Vale", **fields}
+
+
+def in_a_row(names: str) -> list[dict]:
+    """Places 44 km apart, so that each is a neighbour of only the one before and the one after."""
+    return [place(name, 0.4 * number) for number, name in enumerate(names)]
+
+
 def test_equally_hot_days_go_by_location_and_an_invalid_one_does_not_count(ask):
     documents = noons([95.0, 94.9], "Birch"), noons([130.1, 95.0, 20.0])
     assert ask("hottest_days", "report_order location max_temperature is_hot_day", *documents) == [
@@ -257,3 +287,272 @@ def test_both_temperature_models_learn_from_thirty_earlier_hours_alone(ask):
 def test_a_model_warns_when_it_has_nothing_to_train_on(ask, caplog):
     assert ask("temperature_bias_correction", "location", noons([50.0])) == []
     assert "Nothing to train on" in caplog.text
+
+
+def test_outcomes_go_by_the_exact_start_of_the_message(ask):
+    errors = [None, "HTTP error: 503", "HTTP error: 404", "http error: 500"]
+    lines = [log_line(it, f"2025-03-01T06:0{it}:00", error) for it, error in enumerate(errors)]
+    assert ask("ingestion_health", "outcome attempts locations share", audit_lines=lines) == [
+        ("http", 2, 1, 0.5),
+        ("other", 1, 1, 0.25),
+        ("success", 1, 1, 0.25),
+    ]
+
+
+def test_the_lineage_sample_goes_by_code_point_and_counts_empty_documents(ask):
+    documents = [document(FETCHED, name=name) for name in "éabcZd"]
+    found = ask("bronze_lineage_check", "source_file bronze_row_count", *documents)
+    assert found == [(name, 6) for name in "Zabcd"]
+
+
+def test_the_first_load_is_the_original_and_a_null_array_is_not_an_empty_one(ask):
+    documents = [
+        document(FETCHED, name="a", loaded="2025-03-02", hourly={"time": []}),
+        document(FETCHED, name="b", hourly={"time": []}),
+        document(FETCHED, name="c", hourly={"time": []}),
+        document(FETCHED, name="d", hourly={"time": None}),
+    ]
+    found = ask("duplicate_documents", "source_file original_file group_size", *documents)
+    assert found == [("a", "b", 3), ("c", "b", 3)]
+
+
+def test_bounds_pass_an_expectation_and_a_null_is_only_missing(ask):
+    days = noons(
+        [-50.0, 130.0, 130.1, None],
+        humidity=[0, 100, 101, -1],
+        rain=[0.0, -0.001, 1.0, 9.0],
+        probability=[None, None, None, 100],
+        code=[1, 61, 61, 1],
+    )
+    columns = "expectation checked missing out_of_range pass_rate"
+    assert ask("quality_expectations", columns, days, weather_codes=CODES) == [
+        ("humidity", 4, 0, 2, 0.5),
+        ("precipitation", 4, 0, 1, 0.75),
+        ("probability", 4, 3, 0, 0.25),
+        ("temperature", 4, 1, 1, 0.5),
+        ("weather_code", 4, 0, 0, 1.0),
+    ]
+
+
+def test_a_tenth_of_a_degree_agrees_and_a_difference_outranks_a_gap(ask):
+    highs, lows = [70.1, 70.0, 70.2, 70.2], [70.3, None, None, 70.2]
+    days = document(FETCHED, name="days", daily=daily(dates_from("2025-03-02", 4), highs, lows))
+    columns = "observation_date max_difference status"
+    assert ask("daily_hourly_consistency", columns, noons([70.2] * 4), days) == [
+        (march(1), None, "hourly_only"),
+        (march(2), 0.1, "agrees"),
+        (march(3), 0.2, "differs"),
+        (march(4), 0.0, "incomplete"),
+        (march(5), None, "daily_only"),
+    ]
+
+
+def test_gold_loses_a_day_that_a_revision_leaves_without_a_valid_hour(ask):
+    documents = noons([50.0, 50.0]), noons([999.0], fetched=morning(2)), document(morning(4))
+    columns = "load_date bronze_rows silver_hourly_rows silver_daily_rows gold_daily_rows"
+    assert ask("layer_growth", columns, *documents) == [
+        (march(1), 1, 2, 0, 2),
+        (march(2), 2, 2, 0, 1),
+        (march(4), 3, 2, 0, 1),
+    ]
+
+
+def test_a_late_old_document_still_supplies_days_and_an_empty_one_nothing(ask):
+    series = {"hourly": hourly(["2025-03-09T12:00"]), "daily": daily(["2025-03-09"])}
+    documents = [
+        document(morning(1), name="late", loaded=morning(5), **series),
+        document(morning(2), name="outdone", **series),
+        document(morning(3), name="fresh", **series),
+        document(morning(6), name="empty"),
+    ]
+    columns = "source_file hourly_rows daily_rows is_superseded"
+    assert ask("superseded_documents", columns, *documents) == [
+        ("empty", 0, 0, True),
+        ("fresh", 1, 0, False),
+        ("late", 0, 1, False),
+        ("outdone", 0, 0, True),
+    ]
+
+
+def test_summaries_are_numbered_by_date_and_then_by_code_point(ask):
+    documents = noons([1.0, 2.0], "alder"), noons([None, 3.0], "Birch"), noons([4.0], "Érable")
+    found = ask("sorted_summaries", "report_order avg_temperature", *documents)
+    assert found == [(1, 1.0), (2, 4.0), (3, 3.0), (4, 2.0)]
+
+
+def test_a_missing_day_a_null_code_and_an_unlisted_one_are_all_unknown(ask):
+    days = document(FETCHED, name="d", daily=daily(dates_from("2025-03-01", 3), code=[61, None, 7]))
+    hours = noons([50.0] * 4, rain=[0.2, 0.1, 0.0, 0.2])
+    found = ask("sql_over_views", "family days rainy_days", hours, days, weather_codes=CODES)
+    assert found == [("rain", 1, 1), ("unknown", 3, 1)]
+
+
+def test_current_conditions_come_whole_from_the_last_fetch_that_has_any(ask):
+    documents = [
+        document(morning(1), loaded=morning(9), current={"temperature_2m": 50.0}),
+        document(morning(2), current={"weather_code": 61}),
+        document(morning(3), current={}),
+    ]
+    columns = "ingestion_timestamp temperature_2m label"
+    found = ask("current_conditions", columns, *documents, weather_codes=CODES)
+    assert found == [(morning(2), None, "Wet")]
+
+
+def test_the_iso_week_across_new_year_stays_whole(ask):
+    days = noons([-10.0, None, -10.1], first="2024-12-30")
+    columns = "iso_year week_of_year weekly_avg_temperature num_days_in_week"
+    assert ask("iso_weekly_summary", columns, days) == [(2025, 1, -10.1, 2)]
+
+
+def test_an_invalid_hour_falls_back_on_the_newest_valid_report(ask):
+    temperatures = [[10.0, -50.1], [130.0, None], [None, 131.0]]
+    documents = [noons(it, fetched=morning(day)) for day, it in enumerate(temperatures, 1)]
+    columns = "rejected_temperature valid_reports fallback_temperature"
+    assert ask("last_valid_hourly", columns, *documents) == [(None, 2, 130.0), (131.0, 0, None)]
+
+
+def test_skipped_and_repeated_hours_take_the_offset_from_before_the_change(ask):
+    times = ["2025-03-09T02:00", "2025-03-09T03:00", "2025-11-02T01:00"]
+    documents = document(FETCHED, hourly=hourly(times)), noons([1.0], "Birch")
+    zones = [place("Alder", timezone="America/New_York"), place("Birch", timezone="+01:00")]
+    assert ask("hours_in_utc", "location utc_timestamp", *documents, locations=zones) == [
+        ("Alder", at("2025-03-09T07:00")),
+        ("Alder", at("2025-03-09T07:00")),
+        ("Alder", at("2025-11-02T05:00")),
+        ("Birch", None),
+    ]
+
+
+def test_two_nulls_are_one_version_and_a_value_that_returns_is_a_new_one(ask):
+    columns = "version valid_from valid_to total_precipitation_inches"
+    assert ask("revision_intervals", columns, *rain_forecasts([0.2, 0.2, None, None, 0.2])) == [
+        (1, at(morning(1)), at(morning(3)), 0.2),
+        (2, at(morning(3)), at(morning(5)), None),
+        (3, at(morning(5)), None, 0.2),
+    ]
+
+
+def test_a_null_is_no_flip_and_a_tenth_of_an_inch_is_dry(ask):
+    documents = rain_forecasts([0.2, None, 0.3, 0.1, 0.101, 0.5]) + rain_forecasts([0, 1], "Birch")
+    found = ask("rain_flip_flops", "location flips last_flip_at ends_rainy", *documents)
+    assert found == [("Alder", 2, at(morning(5)), True)]
+
+
+def test_a_lead_shows_its_newest_high_even_if_that_is_null(ask):
+    highs = {morning(1): 1.0, morning(2): 2.0, morning(8): 3.0, "2025-03-08T07:00:00": None}
+    documents = [document(it, daily=daily(["2025-03-08"], [high])) for it, high in highs.items()]
+    found = ask("forecast_lead_matrix", "max_lead_0 max_lead_5 max_lead_6", *documents)
+    assert found == [(None, None, 2.0)]
+
+
+def test_revisions_leave_out_the_winner_and_invalid_temperatures(ask):
+    temperatures = {"01": 47.0, "02": 51.0, "03": 999.0, "04": 50.0}
+    documents = [noons([it], fetched=f"2025-03-01T{hour}:00") for hour, it in temperatures.items()]
+    columns = "lead_days pairs mean_revision mean_abs_revision max_abs_revision"
+    assert ask("revision_size_by_lead", columns, *documents) == [(0, 2, 1.0, 2.0, 3.0)]
+
+
+def test_certain_rain_falls_in_the_last_bin(ask):
+    stated, seen = rain_chances([90, 100, 101, 89, 9], [0.0, 0.001, 1.0, None, 0.0])
+    columns = "probability_bin pairs mean_probability observed_frequency brier_score"
+    found = ask("rain_reliability", columns, stated, current_readings=seen)
+    assert found == [(0, 1, 0.09, 0.0, 0.0081), (90, 2, 0.95, 0.5, 0.405)]
+
+
+def test_calibration_pools_a_fall_by_the_number_of_pairs(ask):
+    stated, seen = rain_chances([0, 10, 20, 20, 20, 100], [0.0, 0.1, 0.0, 0.0, 0.0, 0.1])
+    columns = "stated_percent observed_frequency calibrated_probability"
+    found = ask("rain_probability_calibration", columns, stated, current_readings=seen)
+    assert found == [(0, 0.0, 0.0), (10, 1.0, 0.25), (20, 0.0, 0.25), (100, 1.0, 1.0)]
+
+
+def test_a_forecast_loaded_exactly_a_day_before_was_known(ask):
+    documents = [noons([float(day)], first="2025-03-03", fetched=morning(day)) for day in (1, 2)]
+    arrivals = ["2025-03-02T05:59:59", "2025-03-03T05:59:59", "2025-03-03T06:00:00"]
+    seen = [
+        reading(number, "2025-03-03T12:59", 50.0, received_at=utc(it))
+        for number, it in enumerate(arrivals)
+    ]
+    seen += [seen[-1], reading(3, "2025-03-03T12:00", 50.0, location=None)]
+    columns = "reading_id forecast_temperature lead_days"
+    found = ask("forecast_known_at_reading", columns, *documents, current_readings=seen)
+    assert found == [(0, None, None), (1, 1.0, 2), (2, 2.0, 1), (3, None, None)]
+
+
+def test_confusion_shares_go_by_row_and_by_column_and_count_invalid_hours(ask):
+    times = hours_from("2025-03-01")[:4]
+    stated = document(FETCHED, hourly=hourly(times, 999.0, code=[1, 1, None, 61]))
+    seen = [reading(it, times[it], 50.0, weather_code=code) for it, code in enumerate([1, 61, 61])]
+    columns = "forecast_family observed_family share_of_forecast share_of_observed"
+    tables = {"current_readings": seen, "weather_codes": CODES}
+    assert ask("condition_confusion", columns, stated, **tables) == [
+        ("clear", "clear", 0.5, 1.0),
+        ("clear", "rain", 0.5, 0.5),
+        ("unknown", "rain", 1.0, 0.5),
+    ]
+
+
+def test_a_total_counts_each_location_once_and_each_day_alike(ask):
+    documents = noons([10.0, 20.0], first="2025-02-28"), noons([60.0], "Birch")
+    columns = "level region month locations mean_temperature"
+    found = ask("region_dashboard", columns, *documents, locations=[place("Alder")])
+    assert found[:5] == [
+        ("all", "ALL", "ALL", 2, 30.0),
+        ("month", "ALL", "2025-02", 1, 10.0),
+        ("month", "ALL", "2025-03", 2, 40.0),
+        ("region", "Vale", "ALL", 1, 15.0),
+        ("region", "unknown", "ALL", 1, 60.0),
+    ]
+
+
+def test_equally_warm_peers_share_a_rank_and_a_place_without_a_region_has_none(ask):
+    documents = [noons([it], name) for name, it in zip("abcde", [50.2, 50.2, 50.1, 10.0, 99.0])]
+    places = [*map(place, "abcd"), place("e", region=None)]
+    columns = "location warmth_rank region_median difference"
+    assert ask("location_comparison", columns, *documents, locations=places) == [
+        ("a", 1, 50.15, 0.05),
+        ("b", 1, 50.15, 0.05),
+        ("c", 3, 50.15, -0.05),
+        ("d", 4, 50.15, -40.15),
+    ]
+
+
+def test_neighbours_meet_across_the_date_line_and_tie_by_name(ask):
+    places = [place("a", 179.9), place("b", -179.9), place("c", -179.9), place("d", 180.1)]
+    found = ask("nearby_locations", "location nearness neighbour distance_km", locations=places)
+    assert found[:4] == [
+        ("a", 1, "b", 22.238985),
+        ("a", 2, "c", 22.238985),
+        ("b", 1, "c", 0.0),
+        ("b", 2, "a", 22.238985),
+    ]
+
+
+def test_an_outlier_needs_two_neighbours_and_over_ten_degrees(ask):
+    documents = noons([20.1, 20.1], "a"), noons([40.2, 40.3], "b"), noons([40.3, 40.3], "c")
+    columns = "location neighbours difference is_outlier"
+    assert ask("neighbour_check", columns, *documents, locations=in_a_row("abc"))[:4] == [
+        ("a", 1, -20.2, False),
+        ("a", 1, -20.1, False),
+        ("b", 2, 10.0, False),
+        ("b", 2, 10.1, True),
+    ]
+
+
+def test_gaps_fill_from_both_ends_with_values_of_earlier_hops_only(ask):
+    documents, places = (noons([10.0], "a"), noons([20.0], "e")), in_a_row("abcde")
+    columns = "location avg_temperature fill_round"
+    found = ask("neighbour_gap_fill", columns, *documents, locations=[*places, place("far", 90.0)])
+    assert found == [("a", 10.0, 0), ("b", 10.0, 1), ("c", 15.0, 2), ("d", 20.0, 1), ("e", 20.0, 0)]
+
+
+def test_rain_moves_to_a_neighbour_overnight_but_not_across_a_dry_day(ask):
+    rain = {"a": [0.0, 1.0, 0.0, 1.0], "b": [1.0, 0.0, 0.0, 0.0], "c": [0.0, 0.0, 1.0, 0.0]}
+    documents = [noons([50.0] * 4, name, rain=it) for name, it in rain.items()]
+    columns = "location observation_date system_start system_location system_days"
+    assert ask("rain_systems", columns, *documents, locations=in_a_row("abc")) == [
+        ("a", march(2), march(1), "b", 2),
+        ("a", march(4), march(4), "a", 1),
+        ("b", march(1), march(1), "b", 2),
+        ("c", march(3), march(3), "c", 1),
+    ]
