@@ -34,7 +34,9 @@ def load_folder(
     from growing with the history. A file that comes later still waits for a load without it.
     """
     arrived = new_in_folder(warehouse, root, suffix, since)
-    warehouse.bronze.append(documents_of(warehouse, arrived, next_load_time(warehouse, run_time)))
+    documents = documents_of(warehouse, arrived, next_load_time(warehouse, run_time))
+    # A load falls into one partition and its tasks are already sized, so no document is shuffled.
+    warehouse.bronze.append(documents, is_clustered=True)
 
 
 def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:

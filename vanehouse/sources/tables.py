@@ -155,11 +155,11 @@ class Table:
         """Like :meth:`read`, but without the derived columns."""
         return self.read(partitions).drop(*(it.column for it in self.layout.derived))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at the stored ones."""
+    def append(self, rows: DataFrame, is_clustered: bool = False) -> None:
+        """Add ``rows`` without looking at the stored ones; for clustering see :meth:`overwrite`."""
         self.recover()
         before = self.partitions() if self.catalog_name else None
-        self._save(self._arranged(rows), self.path)
+        self._save(self._arranged(rows, is_clustered), self.path)
         if self.catalog_name:
             self._sync_catalog(added=self.partitions() - before)
 
