@@ -11,10 +11,11 @@ from tests import odd_tables
 from tests.builders import dates_from, forecast, frame, landed, utc
 from tests.comparison import assert_layers_follow_bronze, rows
 from vanehouse import schemas
-from vanehouse.layers.series import HOURLY
+from vanehouse.layers.series import DAILY, HOURLY
 from vanehouse.monitoring.integrity import discrepancies
 from vanehouse.plans import bronze, gold, pipeline, silver, upkeep
-from vanehouse.plans.warehouse import Warehouse
+from vanehouse.plans.warehouse import HOURLY_GRAIN_SETTING, Warehouse
+from vanehouse.session import overridden
 from vanehouse.sources.drift import undeclared_values
 from vanehouse.sources.tables import Merge, Table
 
@@ -234,3 +235,31 @@ def test_a_backfill_changes_its_dates_and_not_the_rest_of_their_weeks(warehouse)
     }
     with pytest.raises(ValueError, match="after its end"):
         silver.backfill(warehouse, warehouse.bronze.read(), date(2025, 3, 2), date(2025, 3, 1))
+
+
+def test_hours_kept_by_day_keep_that_grain_and_a_load_rewrites_only_its_days(spark, tmp_path):
+    with overridden(spark, {HOURLY_GRAIN_SETTING: "day"}):
+        refresh(Warehouse(spark, str(tmp_path)), FIRST_FILES[1:])
+    reopened, friday = Warehouse(spark, str(tmp_path)), "silver_hourly/observation_day=2025-03-07"
+    (untouched,) = data_files(reopened, friday)
+
+    documents = frame(spark, schemas.BRONZE, [forecast("2025-03-08", temperature=40.0)])
+    reopened.bronze.append(documents)
+    update = silver.Update(reopened, HOURLY, documents)
+    update.apply()
+    silver.Update(reopened, DAILY, documents).apply()
+    gold.amend(reopened, update.partitions, documents.select("metadata.location"))
+    assert update.partitions == set(dates_from("2025-03-08", 7))
+    assert_layers_follow_bronze(reopened)
+
+    pipeline.backfill(reopened, date(2025, 3, 9), date(2025, 3, 10))
+    assert data_files(reopened, friday) == {untouched}
+    assert_layers_follow_bronze(reopened)
+
+
+def test_the_grain_setting_leaves_stored_weeks_alone_and_must_be_known(spark, built_once):
+    with overridden(spark, {HOURLY_GRAIN_SETTING: "day"}):
+        stored = Warehouse(spark, built_once).silver_hourly
+    assert stored.partitions() == {"2025-01-06", "2025-03-03"}
+    with overridden(spark, {HOURLY_GRAIN_SETTING: "hour"}), pytest.raises(ValueError):
+        Warehouse(spark, built_once)

@@ -33,23 +33,25 @@ def rebuild(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def revise(warehouse: Warehouse, weeks: Collection[str], run_time: datetime | None = None) -> None:
-    """Replace both tables, given that only the partitions ``weeks`` of hourly silver have changed.
+def revise(
+    warehouse: Warehouse, partitions: Collection[str], run_time: datetime | None = None
+) -> None:
+    """Replace both tables, given that only some ``partitions`` of hourly silver have changed.
 
     The other days keep their stored measures, so their hours aren't read. Trends run through a
     location's whole history and are worked out afresh, which makes this equal to :func:`rebuild`.
     """
-    days = _revised(warehouse.gold_daily.read(), warehouse.silver_hourly.read(weeks), weeks)
-    store_daily(warehouse, days, run_time)
+    stored, hours = warehouse.gold_daily.read(), warehouse.silver_hourly.read(partitions)
+    store_daily(warehouse, _revised(warehouse, stored, hours, partitions), run_time)
     store_weekly(warehouse, warehouse.gold_daily.read())
 
 
-def amend(warehouse: Warehouse, weeks: Collection[str], locations: DataFrame) -> None:
+def amend(warehouse: Warehouse, partitions: Collection[str], locations: DataFrame) -> None:
     """Like :func:`revise`, for changes at only some ``locations``, as in a stream's small batches.
 
     No other location's days are shuffled, and only partitions in which a row changes are rewritten.
     """
-    if not weeks:
+    if not partitions:
         return
     wanted = as_lookup(locations.distinct())
 
@@ -57,20 +59,25 @@ def amend(warehouse: Warehouse, weeks: Collection[str], locations: DataFrame) ->
         return rows.join(wanted, "location", "left_semi")
 
     daily, weekly = warehouse.gold_daily, warehouse.gold_weekly
-    stored, hours = affected(daily.rows()), affected(warehouse.silver_hourly.read(weeks))
-    daily.amend(stored, _revised(stored, hours, weeks), gold_processing_timestamp=instant())
+    stored, hours = affected(daily.rows()), affected(warehouse.silver_hourly.read(partitions))
+    days = _revised(warehouse, stored, hours, partitions)
+    daily.amend(stored, days, gold_processing_timestamp=instant())
 
-    week_ends = (date.fromisoformat(it) + timedelta(days) for it in weeks for days in (0, 6))
-    months = {str(day.replace(day=1)) for day in week_ends}
+    mondays = {day - timedelta(day.weekday()) for day in map(date.fromisoformat, partitions)}
+    weeks = set(map(str, mondays))
+    months = {str((it + timedelta(offset)).replace(day=1)) for it in mondays for offset in (0, 6)}
     weekly.amend(
         affected(weekly.rows(months)).where(_in_weeks("week_start_date", weeks)),
         weekly_summaries(affected(daily.rows(months)).where(_in_weeks("observation_date", weeks))),
     )
 
 
-def _revised(days: DataFrame, hours: DataFrame, weeks: Collection[str]) -> DataFrame:
+def _revised(
+    warehouse: Warehouse, days: DataFrame, hours: DataFrame, partitions: Collection[str]
+) -> DataFrame:
     measures = daily_measures(hours)
-    unchanged = days.where(~_in_weeks("observation_date", weeks)).select(*measures.columns)
+    partition = warehouse.silver_hourly.layout.partitioning.value().cast("string")
+    unchanged = days.where(~partition.isin(list(partitions))).select(*measures.columns)
     return label_days(unchanged.union(measures))
 
 
@@ -81,7 +88,7 @@ def _in_weeks(day: str, weeks: Collection[str]) -> Column:
 def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> bool:
     """Bring gold up to the loads that hourly silver has taken in; say whether it was behind.
 
-    Only the weeks in which those loads won an hour are summarised again.
+    Only the partitions in which those loads won an hour are summarised again.
     """
     done = warehouse.progress(STAGE)
     due = warehouse.progress(silver.stage_name(HOURLY))

@@ -1,7 +1,7 @@
 """The silver jobs: keep the hourly and the daily table current with bronze."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,14 +115,14 @@ def backfill(
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
-    monday = first - timedelta(days=first.weekday())
-    weeks = {str(monday + timedelta(days=days)) for days in range(0, (last - monday).days + 1, 7)}
+    table, dates = warehouse.silver_hourly, F.explode(F.sequence(F.lit(first), F.lit(last)))
+    partitions = table.partitions_of(table.spark.range(1).select(dates.alias("observation_date")))
     in_range = F.col("observation_date").between(first, last)
-    kept = warehouse.silver_hourly.rows(weeks).where(~in_range)
+    kept = table.rows(partitions).where(~in_range)
     rebuilt = stamped(latest_between(bronze, HOURLY, first, last), run_time)
     with warehouse.revising(stage_name(HOURLY)):
-        warehouse.silver_hourly.replace(kept.union(rebuilt.select(*kept.columns)), weeks)
-    return weeks
+        table.replace(kept.union(rebuilt.select(*kept.columns)), partitions)
+    return partitions
 
 
 def latest_between(bronze: DataFrame, series: Series, first: date, last: date) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,10 @@ from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.schemas import DATE, INT, STRING, TIMESTAMP, record
 from vanehouse.session import use_utc, work_folder
 from vanehouse.sources import folders, landing
-from vanehouse.sources.tables import Derived, Layout, Table, by_month, by_week
+from vanehouse.sources.tables import Derived, Layout, Table, by_day, by_month, by_week
 
 GOLD_STAGE = "gold"
+HOURLY_GRAIN_SETTING = "spark.vanehouse.hourlyPartitionGrain"
 
 _UNSETTLED = "unsettled"
 _SILVER_LINEAGE = record(silver_processing_timestamp=TIMESTAMP, source_file=STRING, position=INT)
@@ -42,6 +43,11 @@ SILVER_HOURLY = Layout(
     tuple(HOURLY.keys),
     by_week("observation_week", "observation_date"),
 )
+# By day there are seven times as many files, but a load rewrites only the days that it forecasts.
+_HOURLY_GRAINS = {
+    "week": SILVER_HOURLY,
+    "day": replace(SILVER_HOURLY, partitioning=by_day("observation_day", "observation_date")),
+}
 SILVER_DAILY = Layout(
     record(schemas.SILVER_DAILY, _SILVER_LINEAGE, ingestion_timestamp=STRING),
     tuple(DAILY.keys),
@@ -99,7 +105,7 @@ class Warehouse:
         self.root = root
         self.names = names
         self.bronze = self._layer(names.bronze, BRONZE)
-        self.silver_hourly = self._layer(names.silver_hourly, SILVER_HOURLY)
+        self.silver_hourly = self._hourly_layer(names.silver_hourly)
         self.silver_daily = self._layer(names.silver_daily, SILVER_DAILY)
         self.gold_daily = self._layer(names.gold_daily, GOLD_DAILY)
         self.gold_weekly = self._layer(names.gold_weekly, GOLD_WEEKLY)
@@ -112,6 +118,14 @@ class Warehouse:
         catalog_name = self.names.namespace and f"{self.names.namespace}.{name}"
         return Table(self.spark, f"{self.root}/{name}", layout, catalog_name)
 
+    def _hourly_layer(self, name: str) -> Table:
+        """A table that has rows keeps its grain. Only an empty one takes that of the setting."""
+        grain = self.spark.conf.get(HOURLY_GRAIN_SETTING, "week")
+        tables = {it: self._layer(name, layout) for it, layout in _HOURLY_GRAINS.items()}
+        if grain not in tables:
+            raise ValueError(f"{HOURLY_GRAIN_SETTING} must be one of {list(tables)}, not {grain!r}")
+        return next((table for table in tables.values() if table.partitions()), tables[grain])
+
     def silver(self, series: Series) -> Table:
         """The silver table of a series."""
         return self.silver_hourly if series is HOURLY else self.silver_daily
