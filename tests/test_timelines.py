@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import daily, document, table, write_tables
-from tests.comparison import at, rows
+from tests.comparison import at, plan_of, rows
 from vanehouse.catalog import QUERIES
 from vanehouse.operators import timelines
 from vanehouse.operators.versions import with_best_known
@@ -17,7 +17,8 @@ from vanehouse.session import overridden
 
 
 @pytest.fixture(autouse=True)
-def many_tasks(spark, as_if_large) -> Iterator[None]:
+def many_tasks(spark, as_if_large, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(timelines, "ROWS_PER_TASK", 20)
     with overridden(spark, {"spark.sql.shuffle.partitions": "12"}):
         yield
 
@@ -29,6 +30,12 @@ def test_no_window_holds_much_of_a_hot_key(spark, hot_key):
     assert stretches.groupBy("key", timelines.STRETCH).count().agg(F.max("count")).first()[0] < 150
 
 
+def test_short_timelines_take_one_shuffle_and_no_join(spark):
+    known = table(spark, "key int, at int, version int", [(it, 1, it) for it in range(50)])
+    plan = plan_of(with_best_known(known.drop("version"), known, ["key"], "at", "version"))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_an_as_of_join_carries_the_best_version_across_tasks(spark):
     draw = random.Random(1)
     known = [(draw.choice([1, 2, 2]), draw.randrange(9), draw.randrange(99)) for _ in range(12)]

@@ -9,17 +9,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.session import materialize
+from vanehouse.session import materialize, materialize_with
 
 STRETCH = "_stretch"
+ROWS_PER_TASK = 1_000_000
 
 
 def cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the :data:`STRETCH`, which within a key never falls as ``order`` rises.
 
     Only the last key of a stretch can go on in the next. All other keys get null, so that
-    :func:`with_carry` can leave their rows alone. Nulls in a key count as equal.
+    :func:`with_carry` can leave their rows alone. Nulls in a key count as equal. If every key fits
+    a task, all get null: nothing is shuffled to cut it, and Spark optimises the carries away.
     """
+    rows, total = materialize_with(rows, F.count("*"))
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK)
+    if total <= ROWS_PER_TASK or hot_keys.isEmpty():
+        return rows.withColumn(STRETCH, F.lit(None).cast("int"))
+
     key = F.struct(*keys)
     in_order = rows.repartitionByRange(*keys, *order)
     numbered = materialize(in_order.withColumn(STRETCH, F.spark_partition_id()))
