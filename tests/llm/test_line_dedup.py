@@ -1,12 +1,11 @@
 """Line groups against comparing all pairs of lines."""
 
+from functools import cache
 from itertools import combinations
 from random import Random
 
-import duckdb
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, bag, connected_groups, edited, prose, table
@@ -25,34 +24,36 @@ def corpus():
     return [(it, "\n".join(lines[it::25])) for it in range(25)] + ODD_DOCUMENTS
 
 
-def signature(words):
-    voters = {word.encode() for word in words}
-    votes = [(xxhash.xxh64_intdigest(it, 42), min(len(it), 8)) for it in voters]
-    balance = (sum(weight * (bits >> bit & 1 or -1) for bits, weight in votes) for bit in range(63))
-    return sum(1 << bit for bit, total in enumerate(balance) if total > 0)
+@cache
+def positions(line):
+    return {it: sum(1 << at for at, own in enumerate(line) if own == it) for it in set(line)}
 
 
-def by_brute_force(documents, max_bits, percent):
+@cache
+def levenshtein(a, b):
+    """The edit distance, with a column's rises and falls as the bits of integers (Myers, 1999)."""
+    matches, column = positions(a), (1 << len(a)) - 1
+    rises, falls = column, 0
+    for character in b:
+        equal = matches.get(character, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        up, down = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (down | column ^ (level | up)) & column, up & level & column
+    return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def by_brute_force(documents, percent):
     places = {}
     for doc_id, text in sorted(set(documents), key=lambda it: (it[0] is None, it[0])):
         for number, line in enumerate((text or "").split("\n")):
             if words := regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()):
                 places.setdefault(" ".join(words), []).append((doc_id, text, number))
     lines = list(places)
-    signatures = [signature(line.split()) for line in lines]
 
     def similar(a, b):
-        distance = duckdb.execute("SELECT levenshtein(?, ?)", [plain(a), plain(b)]).fetchone()[0]
-        return 100 * distance <= (100 - percent) * max(len(a), len(b))
-
-    def plain(line):
-        return line.translate({ord("é"): "E", ord("ü"): "U"})
+        return 100 * levenshtein(a, b) <= (100 - percent) * max(len(a), len(b))
 
-    links = (
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if (signatures[a] ^ signatures[b]).bit_count() <= max_bits and similar(lines[a], lines[b])
-    )
+    links = ((a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b]))
     keepers = {places[lines[group]][0] for group in connected_groups(len(lines), links)}
     removed = {place for found in places.values() for place in found} - keepers
     for doc_id, text in documents:
@@ -66,7 +67,7 @@ def assert_exact(spark, max_bits, percent):
     documents = table(spark, corpus()).withColumns({"kept_text": F.lit(1), "line": F.lit(2)})
     cleaned = remove_repeated_lines(documents, max_bits, percent)
     found = cleaned.select("doc_id", "n_lines", "removed_lines", "kept_text")
-    assert bag(found) == bag(by_brute_force(corpus(), max_bits, percent))
+    assert bag(found) == bag(by_brute_force(corpus(), percent))
 
 
 def test_one_occurrence_of_each_connected_group_stays(spark):
@@ -77,6 +78,20 @@ def test_links_that_pivots_miss_are_still_found(spark, as_if_large):
     assert_exact(spark, max_bits=6, percent=97)
 
 
+def test_similar_lines_link_however_far_apart_their_signatures_are(spark):
+    # The misspelt lines are made up for the test.
+    lines = ["abcde", "abxde", "abcdefghij", "abcxefgxij", "z" * 300, "z" * 270 + "y" * 30]
+    lines += ["the quick brown foxes leap off", "the xuickxbrowx foxxs lexp ofx"]
+    for seed, words in enumerate([3, 5, 8, 12, 20, 40, 80] * 5):
+        line = prose(100 + seed, words)
+        misspelt = "".join("x" if at % 20 == 7 else it for at, it in enumerate(line))
+        lines += [line, edited(line, seed, 1 + words // 8), misspelt]
+    documents = list(enumerate(lines))
+    cleaned = remove_repeated_lines(table(spark, documents))
+    found = cleaned.select("doc_id", "n_lines", "removed_lines", "kept_text")
+    assert bag(found) == bag(by_brute_force(documents, 80))
+
+
 @pytest.mark.parametrize("signatures", [0, 10**6, 10**9, 10**12])
 def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     masks, random = block_masks(signatures, 3), Random(0)

@@ -1,17 +1,19 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in the tasks.
 
-Lines travel as 63-bit SimHash signatures. Two that differ in few bits agree on all but a few blocks
-of their bits, so they meet in an equi-join on some choice of blocks (Manku, Jain and Das Sarma,
-"Detecting Near-Duplicates for Web Crawling", 2007). Texts are fetched only for lines that met.
-
-Equal lines are merged first, and equal signatures after that. Each line is then compared with one
-pivot line, and only lines that this leaves in different groups are compared with each other. A
-crowd of near copies thus takes linear work, and the groups are still those of all pairs.
+Lines meet for comparison in two ways. Light edits have close 63-bit SimHash signatures. Those agree
+on all but a few blocks of their bits, so they meet in an equi-join on some choice of blocks (Manku,
+Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Heavier edits move too many
+bits but leave stretches of characters intact, so lines also meet on a shared seed: one of their
+character n-grams with the least hashes.
+
+Equal lines are merged first, and equal signatures after that. Each line is then compared with its
+pivot lines, and only lines that this leaves in different groups are compared with each other. A
+crowd of near copies thus takes linear work, and the groups are still those of all pairs that met.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.llm.corpus import KEY, attach, keyed, whole_text
@@ -32,6 +34,12 @@ _LANE_ONES, _MOST_VOTES = 1 + 2**_LANE + 4**_LANE, 2 ** (_LANE - 1) - 1
 # Comparing so many signatures costs about as much as shuffling one.
 _SIGNATURES_PER_KEY = 64
 _LOOKAHEAD_WORDS = 1000
+# The characters in a seed, by the length that the longer line of a pair has at least. Lines that
+# are 80 % similar always share an n-gram of the first three sizes, and there all n-grams are seeds.
+_SEED_SIZES = {1: 2, 8: 3, 16: 4, 32: 10, 64: 12, 128: 16}
+_SHORT_LINE, _SEEDS = 32, 24
+# Below this length, the edit distance itself is cheaper than looking for a quick way to edit.
+_LONG_LINE = 2000
 
 
 def remove_repeated_lines(
@@ -40,10 +48,14 @@ def remove_repeated_lines(
     """Add ``n_lines``, ``removed_lines`` and ``kept_text`` to each document.
 
     A line is normalised to its lower-cased words of letters and digits, with single spaces. Two
-    lines link if their signatures differ in at most ``max_bits`` and their edit similarity, one
-    less the Levenshtein distance over the longer length, is at least ``percent``. Of each connected
-    group the occurrence in the smallest ``doc_id``, and there the first, stays; null ids come last.
-    ``removed_lines`` numbers the others from 0, and ``kept_text`` is the text without them.
+    lines link if their edit similarity, one less the Levenshtein distance over the longer length,
+    is at least ``percent``. They are compared if they share a seed or if their signatures differ in
+    at most ``max_bits``. From 80 percent up, that finds every link between lines of under 32
+    characters. Longer ones can be missed, mainly if small edits are strewn over their whole length.
+
+    Of each connected group the occurrence in the smallest ``doc_id``, and there the first, stays;
+    null ids come last. ``removed_lines`` numbers the others from 0, and ``kept_text`` is the text
+    without them.
 
     Lines without a word always stay, and a null or empty text is one such line. Rows with the same
     id and text are one document, and all get its result.
@@ -56,8 +68,9 @@ def remove_repeated_lines(
             occurrences.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("n"))
         )
         near = scratch.store(_near_signatures(scratch, lines, max_bits))
-        variants = scratch.store(_spell_out(texts, lines, near))
-        groups = _group_variants(scratch, variants, near, percent)
+        variants = scratch.store(_spell_out(texts, lines))
+        seeds = scratch.store(_shared_seeds(variants, percent))
+        groups = _group_variants(scratch, variants, near, seeds, percent)
 
         grouped = variants.select(*_LINE, "first", "node").join(groups, "node")
         leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
@@ -140,13 +153,10 @@ def _near_signatures(scratch: Scratch, lines: DataFrame, max_bits: int) -> DataF
     return close.select("low", "high").union(crowded)
 
 
-def _spell_out(texts: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame:
-    """The lines with a near signature, each with its ``spelling`` and a ``node`` number."""
-    involved = near.select(F.explode(F.array("low", "high")).alias("signature")).distinct()
-    wanted = (
-        lines.join(as_lookup(involved), "signature", "left_semi")
-        .groupBy("first.doc_id", "first.text_hash")
-        .agg(F.collect_list(F.struct(*_LINE, "first")).alias("wanted"))
+def _spell_out(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct lines, each with its ``spelling`` and a ``node`` number."""
+    wanted = lines.groupBy("first.doc_id", "first.text_hash").agg(
+        F.collect_list(F.struct(*_LINE, "first")).alias("wanted")
     )
     words = _words(F.get("lines", "first.line_no"))
     return (
@@ -160,34 +170,93 @@ def _spell_out(texts: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame
     )
 
 
+def _shared_seeds(variants: DataFrame, percent: int) -> DataFrame:
+    """Each seed that several lines have, as a ``key``, with their ``length`` and ``node``.
+
+    A line has seeds of the size for its own length, and of those for longer lines it may link to.
+    ``span`` holds the first and last place of the seed, in half characters from the line's middle.
+    """
+    length, size, starts = F.col("length"), F.col("size"), list(_SEED_SIZES)
+    sizes = [
+        F.when((length * 100 >= start * percent) & (length < end), _SEED_SIZES[start])
+        for start, end in zip(starts, [*starts[1:], length + 1])
+    ]
+    # At four bytes for every character, an n-gram is cut out without counting from the start.
+    places = F.expr("sequence(1, int(greatest(length - size, 0) * 4 + 1), 4)")
+    hashes = F.transform(places, lambda at: F.xxhash64(F.substring("wide", at, size * 4)))
+    count = F.when(size < _SEED_SIZES[_SHORT_LINE], _SHORT_LINE).otherwise(_SEEDS)
+    least = F.slice(F.sort_array(F.array_distinct("hashes")), 1, count)
+    first = F.array_position("hashes", F.col("key")) - 1
+    last = F.size("hashes") - F.array_position("backwards", F.col("key"))
+    span = F.struct((2 * first - length).alias("first"), (2 * last - length).alias("last"))
+    return (
+        variants.withColumns({"wide": F.encode("spelling", "UTF-32"), "sizes": F.array(*sizes)})
+        .withColumn("size", F.explode(F.array_compact("sizes")))
+        .withColumn("hashes", hashes)
+        .withColumn("backwards", F.reverse("hashes"))
+        .withColumn("key", F.explode(least))
+        .select("key", "length", span.alias("span"), "node")
+        .withColumn("lines", F.count("*").over(Window.partitionBy("key")))
+        .where("lines > 1")
+        .drop("lines")
+    )
+
+
 def _group_variants(
-    scratch: Scratch, variants: DataFrame, near: DataFrame, percent: int
+    scratch: Scratch, variants: DataFrame, near: DataFrame, seeds: DataFrame, percent: int
 ) -> DataFrame:
-    """The ``group`` of each ``node``, from pivots first and then from what they leave apart."""
-    nodes = variants.select("signature", "length", "node", F.col("node").alias("group"))
-    pivots = as_lookup(nodes.groupBy("signature").agg(F.min("node").alias("one")))
+    """The ``group`` of each ``node`` that met one, from pivots and then from what they leave apart.
+
+    A node is listed under each ``key`` by which it meets others: its signature and its seeds.
+    """
+    involved = near.select(F.explode(F.array("low", "high")).alias("key")).distinct()
+    anywhere = "struct(-length AS first, length AS last) AS span"
+    signed = variants.selectExpr("signature AS key", "length", anywhere, "node")
+    signed = scratch.store(signed.join(as_lookup(involved), "key", "left_semi"))
+    nodes = signed.union(seeds).withColumn("group", F.col("node"))
+    pivot = F.min(F.struct("node", "length", "span")).alias("pivot")
+    pivots = nodes.groupBy("key").agg(pivot).select("key", "pivot.*")
+    pivots = as_lookup(pivots.toDF("key", "one", "one_length", "one_span"))
+    named = pivots.select("key", "one")
     between = (
-        _hubs(near).join(pivots.toDF("hub", "one"), "hub").join(pivots.toDF("own", "node"), "own")
+        _hubs(near).join(named.toDF("hub", "one"), "hub").join(named.toDF("own", "node"), "own")
     )
-    spokes = nodes.join(pivots, "signature").select("one", "node")
-    tried = scratch.store(_ordered(spokes.union(between.select("one", "node"))).distinct())
+    spokes = nodes.join(pivots, "key").where(_may_align("", "one_", percent))
+    pairs = spokes.select("one", "node").union(between.select("one", "node"))
+    tried = scratch.store(_ordered(pairs).distinct())
     nodes = scratch.store(_merge(nodes, _similar(tried, variants, percent)))
 
-    cells = scratch.store(nodes.select("signature", "group").distinct())
-    shorter, longer = F.least("low_length", "high_length"), F.greatest("low_length", "high_length")
+    cells = scratch.store(nodes.select("key", "group").distinct())
+    lows = nodes.toDF("low", "low_length", "low_span", "one", "low_group")
+    highs = nodes.toDF("high", "high_length", "high_span", "other", "high_group")
     apart = (
-        near.join(cells.toDF("low", "low_group"), "low")
+        near.union(seeds.select("key").distinct().select("key", "key"))
+        .join(cells.toDF("low", "low_group"), "low")
         .join(cells.toDF("high", "high_group"), "high")
         .where("low_group < high_group OR low_group > high_group AND low != high")
-        .join(nodes.toDF("low", "low_length", "one", "low_group"), ["low", "low_group"])
-        .join(nodes.toDF("high", "high_length", "other", "high_group"), ["high", "high_group"])
-        .where(shorter * 100 >= longer * percent)
+        .join(lows, ["low", "low_group"])
+        .join(highs, ["high", "high_group"])
+        .where(_may_align("low_", "high_", percent))
     )
-    untried = _ordered(apart.select("one", "other", "low_group", "high_group")).join(
-        tried, ["one", "other"], "left_anti"
+    untried = scratch.store(
+        _ordered(apart.select("one", "other", "low_group", "high_group"))
+        .dropDuplicates(["one", "other"])
+        .join(tried, ["one", "other"], "left_anti")
     )
     bridges = _similar(untried, variants, percent).select("low_group", "high_group")
-    return scratch.store(_merge(nodes, bridges).select("node", "group"))
+    return scratch.store(_merge(nodes.select("node", "group").distinct(), bridges))
+
+
+def _may_align(one: str, other: str, percent: int) -> Column:
+    """Whether the allowed edits can even out the lengths before and after two lines' shared key.
+
+    ``one`` and ``other`` are the prefixes of each line's ``length`` and ``span``.
+    """
+    needed = F.expr(
+        f"greatest(abs({one}length - {other}length),"
+        f" {one}span.first - {other}span.last, {other}span.first - {one}span.last)"
+    )
+    return needed * 100 <= F.greatest(f"{one}length", f"{other}length") * (100 - percent)
 
 
 def _hubs(near: DataFrame) -> DataFrame:
@@ -214,14 +283,14 @@ def _merge(nodes: DataFrame, linked_groups: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, variants: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose lines are within the allowed edit distance.
 
-    The quadratic Levenshtein distance is needed only where no quick way to edit is short enough.
+    Long lines need the quadratic Levenshtein distance only if no quick way to edit is short enough.
     """
-    spelled = variants.select("node", "spelling", "length")
-    within = (
-        (_greedy_edits("x", "y") <= F.col("allowed"))
-        | (_greedy_edits("y", "x") <= F.col("allowed"))
-        | F.expr("levenshtein(a, b, int(allowed)) >= 0")
-    )
+    compared = as_lookup(pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct())
+    spelled = variants.join(compared, "node", "left_semi").select("node", "spelling", "length")
+    allowed = F.col("allowed")
+    quick = (_greedy_edits("x", "y") <= allowed) | (_greedy_edits("y", "x") <= allowed)
+    is_long = F.col("a_length") >= _LONG_LINE
+    within = (is_long & quick) | F.expr("levenshtein(a, b, int(allowed)) >= 0")
     # Exploding keeps the optimiser from copying the steps before it into the join's condition.
     return (
         pairs.join(spelled.toDF("one", "a", "a_length"), "one")
