@@ -36,11 +36,15 @@ def model_of(spark, text, max_grams):
     return kneser_ney.estimate(counts, max_grams)["aa"]
 
 
-@pytest.fixture(scope="module")
-def identifier(spark):
+def examples(spark):
     rows = [(prose(it, 5 + it, LANGUAGES[lang]), lang) for lang in LANGUAGES for it in range(150)]
     rows += [(None, "aa"), ("12 !", "zz"), (prose(1, 20), None)]
-    return language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    return spark.createDataFrame(rows, "text string, lang string")
+
+
+@pytest.fixture(scope="module")
+def identifier(spark):
+    return language_id.train(examples(spark))
 
 
 def test_probabilities_are_those_of_interpolated_kneser_ney(spark):
@@ -62,6 +66,19 @@ def test_unseen_texts_are_identified_with_confidence(spark, identifier):
     assert all(row.language == row.lang and row.confidence > 0.9 for row in judged)
 
 
+def test_models_too_large_for_a_task_give_the_same_results(spark, identifier, as_if_large):
+    texts = [prose(900 + it, 12, LANGUAGES[lang]) for lang in LANGUAGES for it in range(5)]
+    documents = table(spark, [*enumerate(texts), *ODD_DOCUMENTS]).withColumn("bits", F.lit("?"))
+    stored = language_id.train(examples(spark), max_grams=50)
+    found, expected = (
+        sorted(it.identify(documents).collect(), key=lambda row: repr(row[:2]))
+        for it in (stored, identifier)
+    )
+    for row, wanted in zip(found, expected, strict=True):
+        close = [pytest.approx(it, rel=1e-9) if isinstance(it, float) else it for it in wanted]
+        assert list(row) == close
+
+
 def test_an_unknown_language_is_rejected(spark, identifier):
     texts = [prose(1, 50, ("qu", "wy", "zz", "ox")), prose(2, 50, "αβγδε")]
     for row in identifier.identify(table(spark, enumerate(texts))).collect():

@@ -1,7 +1,8 @@
 """Character language models with interpolated Kneser-Ney smoothing, counted by Spark.
 
 A text is read as its lower-cased runs of letters, each followed by a space. A model keeps, for each
-length of n-gram, sorted arrays of hashes that are searched by bisection.
+length of n-gram, sorted arrays of hashes that are searched by bisection. Models that are too large
+for a task stay in a table, and give the same probabilities by joins.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.llm.arrays import Packed, bounds_of, code_points, look_up, mix, ranges
@@ -57,6 +58,56 @@ class CharacterModel:
         return chances
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """The models of all languages as a table from :func:`weigh`, which no task holds whole."""
+
+    languages: list[str]
+    weighed: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+    def cross_entropies(self, counts: DataFrame, order: int) -> DataFrame:
+        """``bits`` per character by language, and ``length``, for the groups of n-gram counts."""
+        grams, frequency = counts.select("gram").distinct(), F.col("frequency")
+        chances = [F.col("chances")[place] for place in range(len(self.languages))]
+        totals = [F.sum(-F.log2(chance) * frequency) for chance in chances]
+        return (
+            counts.join(as_lookup(self._chances(grams, order)), "gram")
+            .groupBy(*counts.drop("gram", "frequency").columns)
+            .agg(F.array(*totals).alias("bits"), F.sum(frequency).alias("length"))
+            .withColumn("bits", F.transform("bits", lambda total: total / F.col("length")))
+        )
+
+    def _chances(self, grams: DataFrame, order: int) -> DataFrame:
+        """Add to each ``gram`` the ``chances`` of its last character, by language."""
+
+        def by_language(value: str) -> Column:
+            return F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value)
+
+        def interpolated(chance: Column, lang: Column) -> Column:
+            leftover, mass = (F.try_element_at(it, lang) for it in ("leftover", "mass"))
+            return chance * F.coalesce(leftover, F.lit(1.0)) + F.coalesce(mass, F.lit(0.0))
+
+        grams = grams.withColumn("chances", F.lit([1 / ALPHABET_SIZE] * len(self.languages)))
+        for length in range(1, order + 1):
+            ending = F.right("gram", F.lit(length))
+            keys = {"ending": ending, "context": F.left(ending, F.lit(length - 1))}
+            level = self.weighed.where(F.col("length") == length).withColumns(keys)
+            masses = level.groupBy("ending").agg(by_language("mass"))
+            left = level.groupBy("context", "lang").agg((1 - F.sum("mass")).alias("leftover"))
+            leftovers = left.groupBy("context").agg(by_language("leftover"))
+            chances = F.zip_with("chances", F.lit(self.languages), interpolated)
+            grams = (
+                grams.withColumns(keys)
+                .join(as_lookup(masses), "ending", "left")
+                .join(as_lookup(leftovers), "context", "left")
+                .select("gram", chances.alias("chances"))
+            )
+        return grams
+
+
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Packed]:
     """The distinct n-grams as rows of code points, and each text as a sequence of row numbers."""
     characters = code_points(pc.utf8_lower(texts))
@@ -98,11 +149,11 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy(*names, "gram").agg(F.sum("frequency").alias("frequency"))
 
 
-def estimate(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` in the counts, with at most ``max_grams`` n-grams in all.
+def weigh(counts: DataFrame) -> DataFrame:
+    """The discounted ``mass`` of every ``gram`` of each ``length`` and ``lang``, and its ``share``.
 
     The longest n-grams count their occurrences, and shorter ones the distinct characters that
-    precede them. Those rarest in their language are left out, and their mass goes to shorter ones.
+    precede them. The share is that of the language's characters which end such an n-gram.
     """
     order, length = F.length("gram"), F.col("length")
     adjusted = (
@@ -118,15 +169,27 @@ def estimate(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
         (once / (once + 2 * twice)).alias("discount"), F.sum("frequency").alias("characters")
     )
     in_context = F.sum("n").over(Window.partitionBy("lang", F.left("gram", length - 1)))
-    kept = (
+    share = F.col("frequency") / F.col("characters")
+    return (
         adjusted.join(as_lookup(levels), ["lang", "length"])
         .withColumn("mass", (F.col("n") - F.col("discount")) / in_context)
-        .orderBy((F.col("frequency") / F.col("characters")).desc(), "length", "gram", "lang")
-        .limit(max_grams)
-        .select("lang", "length", "gram", "mass")
+        .select("lang", "length", "gram", "mass", share.alias("share"))
     )
+
+
+def estimate(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
+    """Pruned models of at most ``max_grams`` n-grams in all, for callers who want small ones.
+
+    Those rarest in their language are left out, and their mass goes to shorter ones.
+    """
+    return load(weigh(counts).orderBy(F.desc("share"), "length", "gram", "lang").limit(max_grams))
+
+
+def load(weighed: DataFrame) -> dict[str, CharacterModel]:
+    """A model in memory for each ``lang`` in a table from :func:`weigh`."""
+    entries = weighed.select("lang", "length", "gram", "mass").toArrow().to_pandas()
     models = {}
-    for (lang, size), rows in kept.toArrow().to_pandas().groupby(["lang", "length"]):
+    for (lang, size), rows in entries.groupby(["lang", "length"]):
         grams = rows["gram"].to_numpy(f"U{size}").view(np.uint32).reshape(-1, size)
         level = Level.of(grams, rows["mass"].to_numpy())
         models.setdefault(lang, CharacterModel({})).levels[int(size)] = level

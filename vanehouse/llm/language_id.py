@@ -4,17 +4,28 @@ How likely that choice is right is calibrated on texts that the models haven't s
 is also judged without its own language's model, which shows what an unknown language looks like.
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vanehouse.llm.arrays import sigmoid
+from vanehouse.llm.arrays import from_lists, sigmoid
 from vanehouse.llm.corpus import annotate, valid_text
-from vanehouse.llm.kneser_ney import CharacterModel, character_grams, count_grams, estimate
-from vanehouse.session import Scratch
+from vanehouse.llm.kneser_ney import (
+    CharacterModel,
+    StoredModels,
+    character_grams,
+    count_grams,
+    load,
+    weigh,
+)
+from vanehouse.operators.joins import as_lookup
+from vanehouse.session import Scratch, write_through
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -30,13 +41,15 @@ _PRIOR = np.array([1.0, 2.0, -2.0, 1.0])
 _WIDEST_MARGIN = 2.0
 _SLICE_BYTES = 2**20
 
+Models = dict[str, CharacterModel] | StoredModels
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Character models by language, their usual bits per character, and the evidence's weights."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: Models
     usual_bits: np.ndarray
     weights: np.ndarray
 
@@ -48,22 +61,11 @@ class LanguageIdentifier:
         no language was learned. Ties go to the first language by name. Only the text is read.
         """
         fields = "closest_language string, cross_entropy double, confidence double"
-        judged = annotate(documents, self._judge, fields, slice_bytes=_SLICE_BYTES)
+        judge = partial(_judge, list(self.models), self.usual_bits, self.weights)
+        judged = _annotate_by_bits(documents, self.models, self.order, judge, fields)
         accepted = F.when(F.col("confidence") >= min_confidence, F.col("closest_language"))
         return judged.withColumn("language", accepted.otherwise(UNDETERMINED))
 
-    def _judge(self, texts: pa.Array) -> list:
-        if not self.models:
-            return [[UNDETERMINED] * len(texts), [None] * len(texts), np.zeros(len(texts))]
-        bits, lengths = _cross_entropies(self.models, self.order, texts)
-        confidence = sigmoid(_evidence(bits, lengths, self.usual_bits) @ self.weights)
-        closest = np.array(list(self.models), object)[bits.argmin(axis=1)]
-        return [
-            np.where(lengths > 0, closest, UNDETERMINED),
-            pa.array(bits.min(axis=1), mask=lengths == 0),
-            confidence * (lengths > 0),
-        ]
-
 
 def train(
     examples: DataFrame,
@@ -73,8 +75,9 @@ def train(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all examples in which neither is null.
 
-    All of them are counted. ``max_grams`` bounds the size of the models, and at most
-    ``calibration_documents`` texts, judged by models made without them, set the confidence.
+    All of them are counted and every n-gram is kept. Tasks hold models of up to ``max_grams``
+    n-grams in all; larger ones stay in the shared folder and are joined, with the same results.
+    At most ``calibration_documents`` texts, judged by models made without them, set the confidence.
     """
     labelled = examples.where(F.col("lang").isNotNull()).select(
         valid_text().alias("text"),
@@ -83,29 +86,86 @@ def train(
     )
     with Scratch(examples.sparkSession) as scratch:
         counts = scratch.store(count_grams(labelled, order))
-        models = estimate(counts, max_grams)
-        blind_models = models | estimate(counts.where("NOT calibrates"), max_grams)
-    blind_models = {lang: blind_models[lang] for lang in models}
+        weighed = scratch.store(weigh(counts))
+        sizes = dict(weighed.groupBy("lang").count().collect())
+        blind = scratch.store(weigh(counts.where("NOT calibrates")))
+        covered = [row.lang for row in blind.select("lang").distinct().collect()]
+        blind = blind.union(weighed.where(~F.col("lang").isin(covered)))
+        if sum(sizes.values()) <= max_grams:
+            models, blind_models = load(weighed), load(blind)
+        else:
+            models = StoredModels(sorted(sizes), write_through(weighed))
+            blind_models = StoredModels(sorted(sizes), blind)
+        trials = _trials(labelled, blind_models, order, calibration_documents)
+    if not trials:
+        return LanguageIdentifier(order, models, np.full(len(sizes), np.inf), _PRIOR)
+    _, langs, bits, lengths = zip(*trials)
+    truths = np.array([list(models).index(lang) for lang in langs])
+    return LanguageIdentifier(order, models, *_calibrate(np.array(bits), np.array(lengths), truths))
+
 
-    def trial(texts: pa.Array) -> list:
-        bits, lengths = _cross_entropies(blind_models, order, texts)
+def _trials(labelled: DataFrame, models: Models, order: int, count: int) -> list[Row]:
+    def trial(bits: np.ndarray, lengths: np.ndarray) -> list:
         return [bits.tolist(), lengths]
 
     unseen = labelled.where(F.col("calibrates") & F.col("lang").isin(list(models)))
-    trials = (
-        annotate(unseen, trial, "bits array<double>, length long", slice_bytes=_SLICE_BYTES)
+    return (
+        _annotate_by_bits(unseen, models, order, trial, "bits array<double>, length long")
         .where("length > 0")
         .select(F.xxhash64("text", "lang").alias("draw"), "lang", "bits", "length")
         .distinct()
         .orderBy("draw")
-        .limit(calibration_documents)
+        .limit(count)
         .collect()
     )
-    if not trials:
-        return LanguageIdentifier(order, models, np.full(len(models), np.inf), _PRIOR)
-    _, langs, bits, lengths = zip(*trials)
-    truths = np.array([list(models).index(lang) for lang in langs])
-    return LanguageIdentifier(order, models, *_calibrate(np.array(bits), np.array(lengths), truths))
+
+
+def _annotate_by_bits(
+    rows: DataFrame, models: Models, order: int, compute: Callable[..., list], fields: str
+) -> DataFrame:
+    """Add the ``fields`` that ``compute`` derives from the texts' cross-entropies and lengths."""
+    width = len(list(models))
+
+    def from_texts(texts: pa.Array) -> list:
+        return compute(*_cross_entropies(models, order, texts))
+
+    def from_sums(_digests: pa.Array, bits: pa.Array, lengths: pa.Array) -> list:
+        return compute(from_lists(bits).values.reshape(-1, width), lengths.to_numpy())
+
+    if not isinstance(models, StoredModels):
+        return annotate(rows, from_texts, fields, slice_bytes=_SLICE_BYTES)
+
+    digest, holder = F.sha2(valid_text(), 256), f"sums_{uuid.uuid4().hex}"
+    texts = rows.select(digest.alias("digest"), valid_text().alias("text")).distinct()
+    with Scratch(rows.sparkSession) as scratch:
+        counts = scratch.store(count_grams(texts, order))
+        sums = as_lookup(models.cross_entropies(counts, order).select(F.struct("*").alias(holder)))
+    found = F.col(holder)
+    inputs = [
+        digest.alias("digest"),
+        F.coalesce(found["bits"], F.lit([0.0] * width)).alias("bits"),
+        F.coalesce(found["length"], F.lit(0)).alias("length"),
+    ]
+    joined = rows.join(sums, digest == found["digest"], "left")
+    return annotate(joined, from_sums, fields, inputs).drop(holder)
+
+
+def _judge(
+    languages: list[str],
+    usual_bits: np.ndarray,
+    weights: np.ndarray,
+    bits: np.ndarray,
+    lengths: np.ndarray,
+) -> list:
+    if not languages:
+        return [[UNDETERMINED] * len(bits), [None] * len(bits), np.zeros(len(bits))]
+    confidence = sigmoid(_evidence(bits, lengths, usual_bits) @ weights)
+    closest = np.array(languages, object)[bits.argmin(axis=1)]
+    return [
+        np.where(lengths > 0, closest, UNDETERMINED),
+        pa.array(bits.min(axis=1), mask=lengths == 0),
+        confidence * (lengths > 0),
+    ]
 
 
 def _cross_entropies(
