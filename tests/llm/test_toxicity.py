@@ -79,3 +79,15 @@ def test_labels_teach_words_and_stems_and_overrule_the_vocabulary(spark):
     expected |= {prose(600 + seed, 200): False for seed in range(20)}
     scored = model.score(table(spark, enumerate(expected)))
     assert {row.text: row.toxicity >= toxicity.THRESHOLD for row in scored.collect()} == expected
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    insults = [f"{number:04x}zorb" for number in range(2100)]
+    # A character of its own keeps each document from counting as a copy.
+    toxic = [f"{insult} {chr(0x4E00 + at)}" for at, insult in enumerate(insults * 3)]
+    clean = [prose(seed, 20) for seed in range(200)]
+    rows = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))]
+    model = toxicity.train(table(spark, enumerate(clean + toxic)), labels(spark, rows))
+
+    scored = model.score(table(spark, enumerate(insults + clean))).collect()
+    assert {row.text for row in scored if row.toxicity >= toxicity.THRESHOLD} == set(insults)

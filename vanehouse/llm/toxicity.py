@@ -5,7 +5,8 @@ each clause. The insults and their strengths are learned from labelled documents
 as stems, which also covers their other inflections. Scoring shuffles nothing.
 """
 
-from collections import Counter
+import heapq
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,18 +14,18 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vanehouse.llm import toxic_grammar as grammar
 from vanehouse.llm.arrays import Packed, code_points, look_up
 from vanehouse.llm.corpus import annotate, labelled_sample, whole_text
 from vanehouse.llm.transducers import Transducer
+from vanehouse.operators.joins import as_lookup
 from vanehouse.session import Scratch
 
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 20_000
-LEXICON_TERMS = 2_000
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LISTED_STRENGTH = 0.9
@@ -112,12 +113,9 @@ class ToxicityModel:
 
 
 def train(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = TRAINING_DOCUMENTS,
-    max_terms: int = LEXICON_TERMS,
+    documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` insults from the documents of at most ``max_documents`` ids.
+    """Learn insults from all the words of the documents of at most ``max_documents`` ids.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for clean; nulls are ignored. Copies
     and most near copies count once. Without labels the model has just the built-in vocabulary.
@@ -134,7 +132,7 @@ def train(
         base_rate = (n_toxic + 1) / (n_examples + 10)
         uses = _term_uses(examples)
         counts = scratch.store(_term_counts(uses))
-        evidence, flukes = _evidence(uses, counts, max_terms), _expected_flukes(counts, base_rate)
+        evidence, flukes = _evidence(uses, counts), _expected_flukes(counts, base_rate)
 
     for it in evidence:
         if it.listed:
@@ -180,14 +178,25 @@ def _term_counts(uses: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(uses: DataFrame, counts: DataFrame, max_terms: int) -> list[Row]:
-    """The counts of the listed and the most promising terms, with their ``toxic`` examples."""
+def _evidence(uses: DataFrame, counts: DataFrame) -> list[Row]:
+    """The counts of the listed terms and of all that could be learned, with ``toxic`` examples.
+
+    A stem is never chosen over a word or a longer stem with the same evidence, so it isn't fetched.
+    """
     gain = F.col("hits") - _CLEAN_DOCUMENT_COST * F.col("clean")
-    ranked = counts.where(F.col("listed") | (gain >= 2)).orderBy(F.desc("listed"), -gain, "term")
-    promising = ranked.limit(max_terms).collect()
-    shown = uses.where("toxic").join(F.broadcast(ranked.limit(max_terms)), "term")
-    seen_in = dict(shown.groupBy("term").agg(F.collect_list("example")).collect())
-    return [Row(**it.asDict(), toxic=frozenset(seen_in.get(it.term, ()))) for it in promising]
+    promising = counts.where(F.col("listed") | (gain >= 2))
+    shown = uses.where("toxic").join(as_lookup(promising.select("term")), "term")
+    seen_in = shown.groupBy("term").agg(F.sort_array(F.collect_list("example")).alias("toxic"))
+    alike = Window.partitionBy("toxic", "clean").orderBy("stem", -F.length("term"), "term")
+    needed = (
+        promising.join(seen_in, "term", "left")
+        .withColumn("choice", F.row_number().over(alike))
+        .where("choice = 1 OR NOT stem")
+        .drop("choice")
+        .orderBy(F.desc("listed"), -gain, "term")
+    )
+    rows = needed.toLocalIterator(prefetchPartitions=True)
+    return [Row(**it.asDict() | {"toxic": frozenset(it.toxic or ())}) for it in rows]
 
 
 def _expected_flukes(counts: DataFrame, base_rate: float) -> dict[int, float]:
@@ -206,8 +215,12 @@ def _convincing(evidence: list[Row], flukes: dict[int, float]) -> Iterator[tuple
     explained = set().union(*(it.toxic for it in evidence if it.listed and it.hits > it.clean))
     exclusive = [it for it in evidence if not it.clean and not it.stem and it.hits > 2]
     # Several words with the very same examples are just the vocabulary of one text and its edits.
-    edits = [found for found, words in Counter(it.toxic for it in exclusive).items() if words > 2]
-    exclusive = [it for it in exclusive if not any(it.toxic <= found for found in edits)]
+    edits = defaultdict(list)
+    for found, words in Counter(it.toxic for it in exclusive).items():
+        if words > 2:
+            for example in found:
+                edits[example].append(found)
+    exclusive = [it for it in exclusive if not any(map(it.toxic.issubset, edits[min(it.toxic)]))]
     observed = Counter(it.hits for it in exclusive)
     for it in exclusive:
         belief = 1 - flukes.get(it.hits, 0) / observed[it.hits]
@@ -218,7 +231,18 @@ def _convincing(evidence: list[Row], flukes: dict[int, float]) -> Iterator[tuple
     def gain(it: Row) -> int:
         return len(it.toxic - explained) - _CLEAN_DOCUMENT_COST * it.clean
 
-    while evidence := [it for it in evidence if gain(it) >= 2]:
-        best = max(evidence, key=lambda it: (gain(it), it.hits, not it.stem, len(it.term)))
-        explained |= best.toxic
-        yield best, 1.0
+    def rank(it: Row, place: int) -> tuple:
+        return -gain(it), -it.hits, it.stem, -len(it.term), place
+
+    # Gains only fall, so the head of the queue is the best term unless its rank is out of date.
+    queue = sorted(rank(it, place) for place, it in enumerate(evidence))
+    while queue:
+        queued = heapq.heappop(queue)
+        best = evidence[queued[-1]]
+        if gain(best) < 2:
+            continue
+        if (current := rank(best, queued[-1])) != queued:
+            heapq.heappush(queue, current)
+        else:
+            explained |= best.toxic
+            yield best, 1.0
