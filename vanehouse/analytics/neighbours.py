@@ -108,7 +108,8 @@ def fill_from_neighbours(
     known = materialize(gold_daily.select(*DAY, "avg_temperature"))
     placed = sites(locations)
     spots = placed.groupBy("spot").agg(F.count("*").alias("names"))
-    links = as_lookup(pairs_within(spots, radius_km).select("spot", "near"))
+    # A broadcast of the links would be collected and sent out again for every wave.
+    links = materialize(pairs_within(spots, radius_km).select("spot", "near")).hint("merge")
     front = (
         known.join(placed, "location")
         .groupBy("spot", "observation_date")
