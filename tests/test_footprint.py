@@ -1,10 +1,39 @@
 """What the jobs shuffle, sort, broadcast and hold in memory. All rows are made up for the tests."""
 
+import re
+from typing import NamedTuple
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import builders
+from tests.builders import bronze, forecast
 from tests.comparison import plan_of, rows
 from vanehouse.analytics import neighbours
+from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
+from vanehouse.plans import pipeline, upkeep
+from vanehouse.plans.warehouse import work_warehouse
+from vanehouse.session import overridden
+
+
+class Write(NamedTuple):
+    path: str
+    plan: str
+    sorts: bool
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """Look up the writes to a table, each with its plan and whether the writer sorts the rows."""
+    save, noted = DataFrameWriter.save, []
+
+    def noting(writer, path):
+        open_files = writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        noted.append(Write(path, plan_of(writer._df), sorts=open_files == "0"))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    return lambda table: [it for it in noted if re.search(f"/{table}(/|$)", it.path)]
 
 
 def test_no_wave_of_a_gap_fill_broadcasts_the_links(spark, monkeypatch):
@@ -22,3 +51,20 @@ def test_no_wave_of_a_gap_fill_broadcasts_the_links(spark, monkeypatch):
     assert rows(filled, "location", "fill_round") == [("a", 0), ("b", 1), ("c", 2)]
     assert rows(filled, "avg_temperature") == [(pytest.approx(7),)] * 3
     assert len(waves) > 2 and not any("Broadcast" in it for it in waves[1:])
+
+
+@pytest.mark.parametrize(("limit", "parts"), [(10_000, 1), (80, 2), (0, 2)])
+def test_archiving_shuffles_no_document_while_a_weeks_paths_fit(spark, writes, limit, parts):
+    days = ["2025-01-01", "2025-03-05"]
+    documents = [forecast(day, name=f"{copy}_{day}.json") for copy in "ab" for day in days]
+    warehouse = work_warehouse(spark, bronze(spark, *documents))
+    pipeline.refresh(warehouse, only=["silver_hourly", "silver_daily"])
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        upkeep.archive_superseded(warehouse)
+    assert rows(warehouse.archive.read(), "source_file") == [(f"a_{it}.json",) for it in days]
+    assert rows(warehouse.bronze.read(), "source_file") == [(f"b_{it}.json",) for it in days]
+    moves = writes("archived_forecasts") + writes("bronze_forecasts")[1:]
+    assert len(moves) == 2 * parts
+    for move in moves:
+        assert not move.sorts
+        assert ("hashpartitioning" in move.plan) == (limit == 0)

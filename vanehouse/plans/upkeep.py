@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.layers.bronze import loaded_between
 from vanehouse.layers.series import DAILY, HOURLY, Series
+from vanehouse.operators.joins import lookups_by
 from vanehouse.operators.merge import unmatched
 from vanehouse.plans import gold, silver
 from vanehouse.plans.pipeline import LAYER_STAGES, refresh
@@ -28,11 +29,18 @@ def archive_superseded(warehouse: Warehouse) -> None:
         return
     hours, days = (warehouse.silver(it).read().select("source_file") for it in (HOURLY, DAILY))
     judged = loaded_between(warehouse.bronze.read(), through=min(seen_through))
-    move = warehouse.archive.merge(unmatched(judged, hours.union(days).distinct(), ["source_file"]))
-    if weeks := move.stage():
-        move.insert_new()
-        current, archived = warehouse.bronze.read(weeks), warehouse.archive.read(weeks)
-        warehouse.bronze.replace(unmatched(current, archived, ["source_file"]), weeks)
+    paths = judged.select("load_week", "source_file")
+    superseded = unmatched(paths, hours.union(days).distinct(), ["source_file"])
+    # Documents stay where they are read, or are all of one week. Either way they are clustered.
+    for weeks, moving in lookups_by(superseded, "load_week"):
+        current = warehouse.bronze.read(weeks)
+        uncopied = current.join(moving, "source_file", "left_semi")
+        has_copies = not warehouse.archive.partitions().isdisjoint(weeks)
+        if has_copies:
+            uncopied = unmatched(uncopied, warehouse.archive.read(weeks), ["source_file"])
+        warehouse.archive.append(uncopied, is_clustered=not has_copies)
+        staying = current.join(moving, "source_file", "left_anti")
+        warehouse.bronze.replace(staying, weeks, is_clustered=True)
 
 
 def retract_loads(
