@@ -14,6 +14,7 @@ from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.plans import pipeline, upkeep
 from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.session import overridden
+from vanehouse.sources import files
 
 
 class Write(NamedTuple):
@@ -68,3 +69,21 @@ def test_archiving_shuffles_no_document_while_a_weeks_paths_fit(spark, writes, l
     for move in moves:
         assert not move.sorts
         assert ("hashpartitioning" in move.plan) == (limit == 0)
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    numbers = spark.newSession().range(200, numPartitions=1)
+    map_in_arrow = type(numbers).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def checking(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(numbers), "mapInArrow", checking)
+    landed = numbers.selectExpr("string(id) AS file_path", "repeat('x', 100000) AS content")
+    assert rows(files.write_files(landed, str(tmp_path)), "write_error") == [(None,)] * 200
+    assert [it.stat().st_size for it in tmp_path.iterdir()] == [100_000] * 200

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vanehouse.schemas import BINARY, BOOLEAN, LONG, STRING, TIMESTAMP, record
-from vanehouse.session import materialize_with
+from vanehouse.session import materialize_with, use_small_batches
 from vanehouse.sources.folders import full_path
 
 # The most work that a task is given. More files mean more tasks, not longer ones.
@@ -121,6 +121,7 @@ def _visit(
     location = re.sub(r"^s3[an]:", "s3:", full_path(rows.sparkSession, root))
     uri = quote(location, safe=":/@")
     arrow_schema = to_arrow_schema(schema)
+    use_small_batches(rows.sparkSession)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = _Root(uri)
