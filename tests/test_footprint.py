@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort, broadcast and hold in memory. All rows are made up for the tests."""
 
 import re
+from datetime import date
 from typing import NamedTuple
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests import builders
 from tests.builders import bronze, forecast
-from tests.comparison import plan_of, rows
+from tests.comparison import assert_layers_follow_bronze, plan_of, rows
 from vanehouse.analytics import neighbours
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.plans import pipeline, upkeep
@@ -87,3 +88,15 @@ def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypat
     landed = numbers.selectExpr("string(id) AS file_path", "repeat('x', 100000) AS content")
     assert rows(files.write_files(landed, str(tmp_path)), "write_error") == [(None,)] * 200
     assert [it.stat().st_size for it in tmp_path.iterdir()] == [100_000] * 200
+
+
+def test_a_retraction_neither_shuffles_nor_sorts_the_rows_that_stay(spark, writes):
+    warehouse = work_warehouse(spark, bronze(spark, forecast("2025-03-10"), forecast("2025-03-11")))
+    pipeline.refresh(warehouse)
+    upkeep.retract_loads(warehouse, date(2025, 3, 11), date(2025, 3, 11))
+    assert warehouse.bronze.read().count() == 1
+    assert_layers_follow_bronze(warehouse)
+    for table in ("silver_hourly", "silver_daily", "bronze_forecasts"):
+        repair = writes(table)[-1]
+        assert not repair.sorts
+        assert "FileScan" in repair.plan.split("Exchange")[0]

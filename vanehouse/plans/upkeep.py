@@ -63,7 +63,7 @@ def retract_loads(
                 stored = table.read(partitions)
                 if table is not warehouse.rejects:
                     warehouse.withdrawn.merge(stored.where(is_withdrawn), partitions).insert_new()
-                table.replace(stored.where(~is_withdrawn), partitions)
+                table.replace(stored.where(~is_withdrawn), partitions, is_clustered=True)
     # This finds work only if an earlier attempt was cut off.
     refresh(warehouse, run_time=run_time)
 
@@ -86,5 +86,6 @@ def _repair(
         vacated = stored.where(is_withdrawn).select(*series.keys).hint("merge")
         best = silver.latest_between(remaining, series, first, last)
         successors = silver.stamped(best.join(vacated, series.keys, "left_semi"), run_time)
-        table.replace(stored.where(~is_withdrawn).union(successors[stored.columns]), partitions)
+        by_time = successors[stored.columns].repartitionByRange(day, "location")
+        table.replace(stored.where(~is_withdrawn).union(by_time), partitions, is_clustered=True)
     return set(partitions)
