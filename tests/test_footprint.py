@@ -11,8 +11,9 @@ from tests import builders
 from tests.builders import bronze, forecast
 from tests.comparison import assert_layers_follow_bronze, plan_of, rows
 from vanehouse.analytics import neighbours
+from vanehouse.operators import merge
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
-from vanehouse.plans import pipeline, upkeep
+from vanehouse.plans import pipeline, queries, upkeep
 from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.session import overridden
 from vanehouse.sources import files
@@ -38,6 +39,20 @@ def writes(spark, monkeypatch):
     return lambda table: [it for it in noted if re.search(f"/{table}(/|$)", it.path)]
 
 
+@pytest.fixture
+def loads_dir(spark, tmp_path):
+    """Three weekly forecasts: an old one, and two that share two days."""
+    documents = bronze(spark, *map(forecast, ["2025-01-06", "2025-03-05", "2025-03-10"]))
+    documents.write.parquet(str(tmp_path / "bronze_forecasts.parquet"))
+    return str(tmp_path)
+
+
+def assert_only_touched_weeks_are_joined(labelled):
+    counts = dict(rows(labelled.groupBy("action").count()))
+    assert counts == {"inserted": 5 * 24, "updated": 2 * 24, "untouched": 12 * 24}
+    assert re.search(r"untouched AS action.*\n.*FileScan", plan_of(labelled))
+
+
 def test_no_wave_of_a_gap_fill_broadcasts_the_links(spark, monkeypatch):
     store, waves = neighbours.materialize_with, []
 
@@ -100,3 +115,9 @@ def test_a_retraction_neither_shuffles_nor_sorts_the_rows_that_stay(spark, write
         repair = writes(table)[-1]
         assert not repair.sorts
         assert "FileScan" in repair.plan.split("Exchange")[0]
+
+
+def test_a_guarded_merge_gets_more_tasks_for_more_rows(spark, loads_dir, writes, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 24, raising=False)
+    assert_only_touched_weeks_are_joined(queries.merge_hourly_guarded(spark, loads_dir))
+    assert re.search(r"rangepartitioning\(observation_week.*, 9\)", writes("silver_hourly")[1].plan)

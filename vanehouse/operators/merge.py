@@ -4,6 +4,7 @@ The joins ask for a sort-merge: their inputs often come from exploded arrays, wh
 underestimates enough to broadcast them.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -13,11 +14,19 @@ from pyspark.sql import functions as F
 
 from vanehouse.operators.versions import latest_per_key
 
+# Spark sizes tasks by their compressed bytes, and silver rows take ten times as many to sort.
+ROWS_PER_TASK = 500_000
+
 
 class BadMergeKey(ValueError):
     """A merge source holds a key that is repeated or null, so the outcome would be ambiguous."""
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks share the sorting of so many rows. More rows never mean larger tasks."""
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
 def require_usable_keys(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`BadMergeKey` unless every key is complete and occurs once."""
     has_null = reduce(or_, (F.col(key).isNull() for key in keys))
@@ -37,7 +46,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def keep_newest(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Upsert, but replace a target row only by one that outranks it.
 
@@ -47,7 +60,7 @@ def keep_newest(
     both = target.withColumn("_stored", F.lit(True)).unionByName(
         source.withColumn("_stored", F.lit(False))
     )
-    in_order = both.repartitionByRange(*keys)
+    in_order = both.repartitionByRange(tasks, *keys) if tasks else both.repartitionByRange(*keys)
     return latest_per_key(in_order, keys, [*precedence, "_stored"]).drop("_stored")
 
 

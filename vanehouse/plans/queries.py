@@ -369,10 +369,16 @@ def merge_hourly_guarded(
     actions = update.actions()
     if loaded_through := last_load(batch):
         update.commit(loaded_through)
-    merged = with_actions(warehouse.silver_hourly.read(), actions, HOURLY.keys)
+    merged = _labelled(warehouse.silver_hourly, actions, update.partitions)
     return merged.select(*SILVER_HOURLY.names, "action")
 
 
+def _labelled(table: Table, actions: DataFrame, touched: set[str]) -> DataFrame:
+    """All stored rows with their ``action``. Only the partitions of the merge need a join."""
+    others = table.read(table.partitions() - touched).withColumn("action", F.lit("untouched"))
+    return with_actions(table.read(touched), actions, table.layout.keys).unionByName(others)
+
+
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,

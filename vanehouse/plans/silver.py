@@ -54,12 +54,14 @@ class Update:
             F.struct(
                 table.layout.partitioning.values().alias("partitions"),
                 rejects.layout.partitioning.values(F.isnull("start")).alias("reject_partitions"),
+                F.sum("length").alias("reports"),
             ),
         )
         self.partitions = set(found.partitions)
         # Reports are put in date order for the write while they are still packed.
         by_date = spans.usable(sifted).repartitionByRange("observation_date", "location")
-        self._rows = table.merge(stamped(winners(by_date, series), run_time), self.partitions)
+        rows = stamped(winners(by_date, series), run_time)
+        self._rows = table.merge(rows, self.partitions, found.reports)
         self._rejects = rejects.merge(spans.rejected(sifted, series), set(found.reject_partitions))
 
     def actions(self) -> DataFrame:
