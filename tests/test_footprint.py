@@ -11,6 +11,7 @@ from tests import builders
 from tests.builders import bronze, forecast
 from tests.comparison import assert_layers_follow_bronze, plan_of, rows
 from vanehouse.analytics import neighbours
+from vanehouse.data_folder import DataFolder
 from vanehouse.operators import merge
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.plans import pipeline, queries, upkeep
@@ -121,3 +122,20 @@ def test_a_guarded_merge_gets_more_tasks_for_more_rows(spark, loads_dir, writes,
     monkeypatch.setattr(merge, "ROWS_PER_TASK", 24, raising=False)
     assert_only_touched_weeks_are_joined(queries.merge_hourly_guarded(spark, loads_dir))
     assert re.search(r"rangepartitioning\(observation_week.*, 9\)", writes("silver_hourly")[1].plan)
+
+
+def test_forecasts_are_sorted_in_small_splits_unless_the_session_says_otherwise(spark, loads_dir):
+    fresh, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    assert DataFolder(fresh, loads_dir).silver_hourly.count() == 19 * 24
+    assert fresh.conf.get(setting) == "16m"
+    fresh.conf.set(setting, "64m")
+    assert DataFolder(fresh, loads_dir).silver_daily.count() == 19
+    assert fresh.conf.get(setting) == "64m"
+
+
+def test_hours_are_unpacked_in_bounded_tasks_and_not_sorted(spark, loads_dir, writes, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 72, raising=False)
+    assert queries.silver_hourly(spark, loads_dir).count() == 19 * 24
+    (write,) = writes("silver_hourly")
+    assert not write.sorts and "Sort" not in write.plan.split("Generate")[0]
+    assert re.search(r"rangepartitioning\(observation_date.*, 7\)", write.plan)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vanehouse.layers.series import DAILY, DAY, HOURLY, Series, documents
 from vanehouse.operators.joins import as_lookup
 from vanehouse.operators.versions import better_rows, latest_per_key
+from vanehouse.session import use_small_splits
 
 HOURS_PER_DAY = 24
 _SECONDS_PER_HOUR = 3600
@@ -100,8 +101,10 @@ def best_of_equals(spans: DataFrame, series: Series, within: Sequence[str] = ())
     """Of spans that cover exactly the same times and agree in ``within``, keep only the best.
 
     That happens on both sides of the shuffle. A day is left with at most one whole span and one
-    single span per time, however often its location was fetched.
+    single span per time, however often its location was fetched. Each task sorts all that it reads,
+    so a session that hasn't chosen a size for input splits is given a small one.
     """
+    use_small_splits(spans.sparkSession)
     return latest_per_key(spans, [*DAY, "start", "length", *within], series.precedence)
 
 

@@ -11,6 +11,7 @@ from vanehouse.layers import spans
 from vanehouse.layers.bronze import covering, last_load, loaded_between
 from vanehouse.layers.series import HOURLY, Series
 from vanehouse.layers.silver import latest, sift, winners
+from vanehouse.operators.merge import tasks_for
 from vanehouse.plans.warehouse import GOLD_STAGE, Warehouse
 from vanehouse.session import materialize_with
 
@@ -59,7 +60,8 @@ class Update:
         )
         self.partitions = set(found.partitions)
         # Reports are put in date order for the write while they are still packed.
-        by_date = spans.usable(sifted).repartitionByRange("observation_date", "location")
+        tasks = tasks_for(found.reports or 0)
+        by_date = spans.usable(sifted).repartitionByRange(tasks, "observation_date", "location")
         rows = stamped(winners(by_date, series), run_time)
         self._rows = table.merge(rows, self.partitions, found.reports)
         self._rejects = rejects.merge(spans.rejected(sifted, series), set(found.reject_partitions))
