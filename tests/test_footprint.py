@@ -139,3 +139,13 @@ def test_hours_are_unpacked_in_bounded_tasks_and_not_sorted(spark, loads_dir, wr
     (write,) = writes("silver_hourly")
     assert not write.sorts and "Sort" not in write.plan.split("Generate")[0]
     assert re.search(r"rangepartitioning\(observation_date.*, 7\)", write.plan)
+
+
+def test_a_warehouse_takes_its_first_documents_in_any_order_without_a_shuffle(spark, writes):
+    mondays = builders.dates_from("2024-01-01", 280)[::7]
+    documents = bronze(spark, *map(forecast, mondays[::2] + mondays[1::2])).coalesce(1)
+    stored = work_warehouse(spark, documents).bronze
+    assert stored.partitions() == set(mondays)
+    assert rows(stored.read(), "source_file") == rows(documents, "source_file")
+    (write,) = writes("bronze_forecasts")
+    assert "Exchange" not in write.plan
