@@ -16,6 +16,7 @@ from vanehouse.operators import merge
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.plans import pipeline, queries, upkeep
 from vanehouse.plans.warehouse import work_warehouse
+from vanehouse.schemas import LANDING_FILES
 from vanehouse.session import overridden
 from vanehouse.sources import files
 
@@ -149,3 +150,12 @@ def test_a_warehouse_takes_its_first_documents_in_any_order_without_a_shuffle(sp
     assert rows(stored.read(), "source_file") == rows(documents, "source_file")
     (write,) = writes("bronze_forecasts")
     assert "Exchange" not in write.plan
+
+
+def test_a_refresh_stores_parsed_files_without_shuffling_them_again(spark, writes):
+    warehouse = work_warehouse(spark)
+    landed = spark.createDataFrame([builders.landed(forecast("2025-03-10"))], LANDING_FILES)
+    pipeline.refresh(warehouse, landed, only=["bronze"])
+    assert rows(warehouse.bronze.read(), "source_file") == rows(landed, "file_path")
+    (write,) = writes("bronze_forecasts")
+    assert not write.sorts and "Exchange" not in write.plan

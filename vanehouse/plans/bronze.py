@@ -41,7 +41,8 @@ def load_folder(
 
 def load_files(warehouse: Warehouse, landed: DataFrame, load_time: Column) -> None:
     """Load the new ones among landing files that are given as rows, such as those of a bundle."""
-    warehouse.bronze.append(documents_of(warehouse, new_among(warehouse, landed), load_time))
+    documents = documents_of(warehouse, new_among(warehouse, landed), load_time)
+    warehouse.bronze.append(documents, is_clustered=True)
 
 
 def new_in_folder(
