@@ -159,3 +159,11 @@ def test_a_refresh_stores_parsed_files_without_shuffling_them_again(spark, write
     assert rows(warehouse.bronze.read(), "source_file") == rows(landed, "file_path")
     (write,) = writes("bronze_forecasts")
     assert not write.sorts and "Exchange" not in write.plan
+
+
+@pytest.mark.parametrize(("size", "counts"), [(10, [256, 2]), (2**20, [4] * 64 + [2])])
+def test_large_files_are_read_a_few_at_a_time(size, counts):
+    listed = [{"file_path": str(it), "size": size} for it in range(258)]
+    chunks = list(files._chunks(listed))
+    assert [len(it) for it in chunks] == counts
+    assert [file for chunk in chunks for file in chunk] == listed

@@ -35,7 +35,7 @@ FILES_PER_TASK = 10_000
 FOLDERS_PER_TASK = 100
 
 _LISTED = record(file_path=STRING, modified_at=TIMESTAMP, size=LONG)
-_FILES_PER_BATCH = 256
+_FILES_PER_BATCH, _BYTES_PER_BATCH = 256, 4 * 2**20
 # Shared storage answers slowly but in parallel.
 _REQUESTS_PER_TASK = 16
 # A file that is still being written, or that a lost task left behind.
@@ -127,7 +127,7 @@ def _visit(
         folder = _Root(uri)
         waiting = (row for batch in batches for row in batch.to_pylist())
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-            for chunk in batched(waiting, _FILES_PER_BATCH):
+            for chunk in _chunks(waiting):
                 found = chain.from_iterable(pool.map(lambda it: list(visit(folder, it)), chunk))
                 for files in batched(found, _FILES_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(list(files), schema=arrow_schema)
@@ -135,6 +135,19 @@ def _visit(
     return rows.mapInArrow(visit_all, schema)
 
 
+def _chunks(files: Iterable[dict]) -> Iterator[list[dict]]:
+    """The files to have in hand at once: the larger they are listed, the fewer."""
+    chunk, size = [], 0
+    for file in files:
+        chunk.append(file)
+        size += file.get("size") or 0
+        if len(chunk) == _FILES_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _write(root: _Root, file: dict) -> Iterator[dict]:
     if file["content"] is None:
         yield file
