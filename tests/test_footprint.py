@@ -1,9 +1,11 @@
 """What the jobs shuffle, sort, broadcast and hold in memory. All rows are made up for the tests."""
 
 import re
+import tracemalloc
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -167,3 +169,14 @@ def test_large_files_are_read_a_few_at_a_time(size, counts):
     chunks = list(files._chunks(listed))
     assert [len(it) for it in chunks] == counts
     assert [file for chunk in chunks for file in chunk] == listed
+
+
+def test_a_large_batch_of_files_is_never_copied_whole():
+    batch = pa.record_batch({"content": [b"x" * 4000] * 5000})
+    tracemalloc.start()
+    try:
+        assert sum(len(it["content"]) for it in files._records([batch])) == 20_000_000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 5

@@ -125,9 +125,8 @@ def _visit(
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = _Root(uri)
-        waiting = (row for batch in batches for row in batch.to_pylist())
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-            for chunk in _chunks(waiting):
+            for chunk in _chunks(_records(batches)):
                 found = chain.from_iterable(pool.map(lambda it: list(visit(folder, it)), chunk))
                 for files in batched(found, _FILES_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(list(files), schema=arrow_schema)
@@ -135,6 +134,13 @@ def _visit(
     return rows.mapInArrow(visit_all, schema)
 
 
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows, copied out a few at a time, since a session may have chosen large batches."""
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            yield from batch.slice(start, _FILES_PER_BATCH).to_pylist()
+
+
 def _chunks(files: Iterable[dict]) -> Iterator[list[dict]]:
     """The files to have in hand at once: the larger they are listed, the fewer."""
     chunk, size = [], 0
