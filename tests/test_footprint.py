@@ -180,3 +180,9 @@ def test_a_large_batch_of_files_is_never_copied_whole():
     finally:
         tracemalloc.stop()
     assert peak < batch.nbytes / 5
+
+
+def test_an_upsert_shuffles_no_single_hour_of_the_weeks_it_leaves_alone(spark, loads_dir, writes):
+    assert_only_touched_weeks_are_joined(queries.merge_upsert_hourly(spark, loads_dir))
+    target = writes("silver_hourly")[0]
+    assert not target.sorts and "Exchange" not in target.plan.split("Generate")[0]

@@ -19,6 +19,12 @@ def latest(bronze: DataFrame, series: Series) -> DataFrame:
     return winners(spans.best_of_equals(spans.cut(bronze, series), series), series)
 
 
+def latest_by_date(bronze: DataFrame, series: Series) -> DataFrame:
+    """The :func:`latest` reports, clustered for a write while they are still packed."""
+    best = spans.best_of_equals(spans.cut(bronze, series), series)
+    return winners(best.repartitionByRange("observation_date", "location"), series)
+
+
 def rejects(bronze: DataFrame, series: Series) -> DataFrame:
     """The series and positions in bronze that can't become silver rows, each with the reason."""
     return spans.rejected(spans.cut_all(bronze, series), series)

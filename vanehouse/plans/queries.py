@@ -17,7 +17,7 @@ from vanehouse.data_folder import open_folder
 from vanehouse.layers import spans
 from vanehouse.layers.bronze import last_load, loaded_between, split_at
 from vanehouse.layers.series import DAILY, DAY, HOURLY, Series
-from vanehouse.layers.silver import latest, rejects
+from vanehouse.layers.silver import latest, latest_by_date, rejects
 from vanehouse.monitoring.coverage import rows_per_location
 from vanehouse.operators.merge import with_actions
 from vanehouse.plans import adopted, bronze, gold, ingestion, pipeline, silver, upkeep
@@ -346,11 +346,11 @@ def merge_upsert_daily(
 def _upsert_since(spark: SparkSession, data_dir: str, series: Series, since: datetime) -> DataFrame:
     earlier, later = split_at(open_folder(spark, data_dir).bronze, since)
     table = work_warehouse(spark).silver(series)
-    table.replace(silver.stamped(latest(earlier, series)))
+    table.replace(silver.stamped(latest_by_date(earlier, series)), is_clustered=True)
     merge = table.merge(silver.stamped(latest(later, series)))
     actions = merge.actions()
     merge.upsert()
-    return with_actions(table.read(), actions, series.keys)
+    return _labelled(table, actions, merge.stage())
 
 
 def merge_hourly_guarded(
