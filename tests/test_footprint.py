@@ -21,6 +21,7 @@ from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.schemas import LANDING_FILES
 from vanehouse.session import overridden
 from vanehouse.sources import files
+from vanehouse.streaming.queries import stream_landing_to_gold
 
 
 class Write(NamedTuple):
@@ -186,3 +187,11 @@ def test_an_upsert_shuffles_no_single_hour_of_the_weeks_it_leaves_alone(spark, l
     assert_only_touched_weeks_are_joined(queries.merge_upsert_hourly(spark, loads_dir))
     target = writes("silver_hourly")[0]
     assert not target.sorts and "Exchange" not in target.plan.split("Generate")[0]
+
+
+def test_a_stream_to_gold_stores_its_documents_as_they_were_read(spark, tmp_path, writes):
+    landed = spark.createDataFrame([builders.landed(forecast("2025-03-10"))], LANDING_FILES)
+    landed.write.parquet(str(tmp_path / "landing_files.parquet"))
+    assert stream_landing_to_gold(spark, str(tmp_path)).count() == 7
+    (write,) = writes("bronze_forecasts")
+    assert not write.sorts and "Exchange" not in write.plan

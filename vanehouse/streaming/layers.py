@@ -17,6 +17,7 @@ from vanehouse.layers.bronze import first_load, last_load
 from vanehouse.layers.series import DAILY, HOURLY, Series
 from vanehouse.plans import bronze, gold, pipeline, silver
 from vanehouse.plans.warehouse import Warehouse
+from vanehouse.session import materialize
 from vanehouse.streaming.runner import Runner
 
 
@@ -59,14 +60,16 @@ def landing_to_gold(landed: DataFrame, warehouse: Warehouse, runner: Runner) ->
         finish_earlier_runs()
         arrived = _new_files(warehouse, batch)
         documents = bronze.documents_of(warehouse, arrived, F.col("modified_at"))
-        if (first := first_load(documents)) is None:
+        # Whole documents are slow to read back, and three steps need only these two columns.
+        arrivals = materialize(documents.select("metadata.location", "load_timestamp"))
+        if (first := first_load(arrivals)) is None:
             return
-        with _taking_in(warehouse, first, last_load(documents)):
-            warehouse.bronze.append(documents)
+        with _taking_in(warehouse, first, last_load(arrivals)):
+            warehouse.bronze.append(documents, is_clustered=True)
             hourly = silver.Update(warehouse, HOURLY, documents)
             hourly.apply()
             silver.Update(warehouse, DAILY, documents).apply()
-            gold.amend(warehouse, hourly.partitions, documents.select("metadata.location"))
+            gold.amend(warehouse, hourly.partitions, arrivals.select("location"))
 
     return runner.start(landed, write)
 
