@@ -32,15 +32,16 @@ def archive_superseded(warehouse: Warehouse) -> None:
     paths = judged.select("load_week", "source_file")
     superseded = unmatched(paths, hours.union(days).distinct(), ["source_file"])
     # Documents stay where they are read, or are all of one week. Either way they are clustered.
+    is_clustered = True
     for weeks, moving in lookups_by(superseded, "load_week"):
         current = warehouse.bronze.read(weeks)
         uncopied = current.join(moving, "source_file", "left_semi")
         has_copies = not warehouse.archive.partitions().isdisjoint(weeks)
         if has_copies:
             uncopied = unmatched(uncopied, warehouse.archive.read(weeks), ["source_file"])
-        warehouse.archive.append(uncopied, is_clustered=not has_copies)
+        warehouse.archive.append(uncopied, is_clustered and not has_copies)
         staying = current.join(moving, "source_file", "left_anti")
-        warehouse.bronze.replace(staying, weeks, is_clustered=True)
+        warehouse.bronze.replace(staying, weeks, is_clustered)
 
 
 def retract_loads(
