@@ -16,7 +16,7 @@ from vanehouse.analytics import neighbours
 from vanehouse.data_folder import DataFolder
 from vanehouse.operators import merge
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
-from vanehouse.plans import pipeline, queries, upkeep
+from vanehouse.plans import adopted, pipeline, queries, upkeep
 from vanehouse.plans.warehouse import work_warehouse
 from vanehouse.schemas import LANDING_FILES
 from vanehouse.session import overridden
@@ -195,3 +195,18 @@ def test_a_stream_to_gold_stores_its_documents_as_they_were_read(spark, tmp_path
     assert stream_landing_to_gold(spark, str(tmp_path)).count() == 7
     (write,) = writes("bronze_forecasts")
     assert not write.sorts and "Exchange" not in write.plan
+
+
+def test_a_larger_catalog_table_is_upserted_by_more_tasks(spark, loads_dir, monkeypatch):
+    rewrite, plans = adopted._rewrite, []
+
+    def noting(name, merged):
+        plans.append(plan_of(merged))
+        rewrite(name, merged)
+
+    monkeypatch.setattr(adopted, "_rewrite", noting)
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 48, raising=False)
+    weeks = queries.catalog_refresh(spark, loads_dir)
+    assert rows(weeks, "silver_hourly_rows") == [(120,), (168,), (168,)]
+    _, inputs = plans[0].split("SortMergeJoin")
+    assert re.findall(r"hashpartitioning\(\S+ observation_timestamp\S+ (\d+)", inputs) == ["7", "7"]

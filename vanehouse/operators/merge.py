@@ -40,9 +40,11 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(others.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], tasks: int = 1) -> DataFrame:
     """Replace matched target rows whole, insert the other source rows and keep the rest."""
-    return unmatched(target, source, keys).unionByName(source)
+    # The target follows the source's keys. A repartition of its own would be moved behind the join.
+    offered = source.select(*keys).repartition(tasks, *keys) if tasks > 1 else source
+    return unmatched(target, offered, keys).unionByName(source)
 
 
 def keep_newest(

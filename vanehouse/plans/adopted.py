@@ -15,7 +15,7 @@ from vanehouse.functions.times import instant
 from vanehouse.layers.gold import daily_summaries, weekly_summaries
 from vanehouse.layers.series import DAILY, HOURLY
 from vanehouse.layers.silver import latest
-from vanehouse.operators.merge import upsert
+from vanehouse.operators.merge import tasks_for, upsert
 from vanehouse.plans.silver import stamped
 from vanehouse.plans.warehouse import TableNames
 from vanehouse.session import use_utc
@@ -34,7 +34,8 @@ def refresh(spark: SparkSession, names: TableNames, run_time: datetime | None =
     for name, series in ((names.silver_hourly, HOURLY), (names.silver_daily, DAILY)):
         stored = spark.table(name)
         source = stamped(latest(spark.table(names.bronze), series), run_time)
-        _rewrite(name, upsert(stored, source[stored.columns], series.keys)[stored.columns])
+        merged = upsert(stored, source[stored.columns], series.keys, tasks_for(stored.count()))
+        _rewrite(name, merged[stored.columns])
 
     hours = spark.table(names.silver_hourly)
     days = daily_summaries(hours.withColumn("observation_date", F.to_date(HOURLY.time_column)))
