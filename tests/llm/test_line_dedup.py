@@ -8,8 +8,11 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, bag, connected_groups, edited, prose, table
+from vanehouse.llm import line_dedup
 from vanehouse.llm.line_dedup import block_masks, remove_repeated_lines
+from vanehouse.session import Scratch
 
 
 def corpus():
@@ -92,6 +95,21 @@ def test_similar_lines_link_however_far_apart_their_signatures_are(spark):
     assert bag(found) == bag(by_brute_force(documents, 80))
 
 
+def test_seeds_are_shuffled_in_parts_and_spelling_adds_no_shuffle(spark, monkeypatch):
+    store, plans = Scratch.store, []
+
+    def noting(scratch, rows):
+        plans.append(plan_of(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", noting)
+    monkeypatch.setattr(line_dedup, "LINES_PER_PART", 50, raising=False)
+    assert_exact(spark, max_bits=3, percent=80)
+    (spelling,) = (it for it in plans if "AS spelling" in it)
+    assert "AS spelling" in spelling.split("Exchange")[0]
+    assert sum("Window [count" in it and "pmod(key" in it for it in plans) > 1
+
+
 @pytest.mark.parametrize("signatures", [0, 10**6, 10**9, 10**12])
 def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     masks, random = block_masks(signatures, 3), Random(0)
