@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
@@ -110,6 +111,58 @@ def test_seeds_are_shuffled_in_parts_and_spelling_adds_no_shuffle(spark, monkeyp
     assert sum("Window [count" in it and "pmod(key" in it for it in plans) > 1
 
 
+def spelled(spark, lines):
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "node bigint, spelling string, length bigint").coalesce(2)
+
+
+def test_seeds_are_the_least_hashes_even_where_few_lie_under_the_bound(spark):
+    lines = [prose(seed, 30 + seed) for seed in range(100)]
+    lines += [prose(seed, 1 + seed) * 50 for seed in range(20)] + ["z" * 5000]
+    expected = []
+    for node, line in enumerate(lines):
+        places = {}
+        for at in range(len(line) - 15):
+            digest = xxhash.xxh64_digest(line[at : at + 16].encode("utf-32-be"), seed=42)
+            places.setdefault(int.from_bytes(digest, signed=True), []).append(2 * at - len(line))
+        least = sorted(places.items())[:24]
+        expected += [(key, len(line), (own[0], own[-1]), node) for key, own in least]
+    with Scratch(spark) as scratch:
+        assert bag(line_dedup._seeds(scratch, spelled(spark, lines), 80, parts=2)) == bag(expected)
+
+
+def test_lines_that_only_share_a_quotation_are_told_apart_without_their_edit_distance(spark):
+    lines = [f"{prose(seed, 40)} {prose(0, 8)} {prose(50 + seed, 40)}" for seed in range(1, 11)]
+    rows = [(a, b, len(a), len(b), max(len(a), len(b)) // 5) for a, b in combinations(lines, 2)]
+    schema = "a string, b string, a_length bigint, b_length bigint, allowed bigint"
+    bounded = line_dedup._with_fewest_edits(spark.createDataFrame(rows, schema))
+    assert bounded.where("fewest_edits > allowed").count() == len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_bounds_and_parts_change_no_verdict_near_the_allowed_distance(spark, monkeypatch, percent):
+    # The garbled lines are made up for the test.
+    random, lines = Random(percent), []
+    for alphabet in ["ab ", "abcdefghijklmnopqrstuvwxyz ", "aéĩжщ語言𓀀𓁀 "] * 150:
+        line = random.choices(alphabet, k=random.choice([1, 2, 5, 12, 40, 150, 300]))
+        other, kinds = line.copy(), random.choices([(0, 1), (1, 0), (1, 1)], k=2)
+        edits = min(len(line), max(0, len(line) * (100 - percent) // 100 + random.randint(-1, 2)))
+        for at in sorted(random.sample(range(len(line)), edits), reverse=True):
+            dropped, added = kinds[2 * at // len(line)]
+            other[at : at + dropped] = "0" * added
+        lines += random.sample(["".join(line), "".join(other) or "0"], 2)
+    pairs = [(node, node + 1) for node in range(0, len(lines), 2)]
+
+    def similar(a, b):
+        return 100 * levenshtein(a, b) <= (100 - percent) * max(len(a), len(b))
+
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_PART", 200)
+    compared = spark.createDataFrame(pairs, "one bigint, other bigint").coalesce(2)
+    with Scratch(spark) as scratch:
+        found = bag(line_dedup._links(scratch, compared, spelled(spark, lines), percent))
+    assert found == bag(it for it in pairs if similar(lines[it[0]], lines[it[1]]))
+
+
 @pytest.mark.parametrize("signatures", [0, 10**6, 10**9, 10**12])
 def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     masks, random = block_masks(signatures, 3), Random(0)
