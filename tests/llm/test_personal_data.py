@@ -4,6 +4,7 @@ import re
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, prose, table
 from vanehouse.llm import crf, personal_data
-from vanehouse.llm.arrays import Packed
+from vanehouse.llm.arrays import Packed, code_points
 from vanehouse.llm.personal_patterns import in_order, is_valid, pattern_spans
-from vanehouse.llm.tagger import MARGIN, WINDOW, Tagger
+from vanehouse.llm.tagger import HIDDEN, MARGIN, WINDOW, Tagger
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,6 +86,28 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((slopes * nudge).sum(), rel=1e-3)
 
 
+def test_tagging_scores_as_training_does_but_stops_short_of_the_far_margins(monkeypatch):
+    network, core = Tagger.untrained(["kind", "other"]), WINDOW - 2 * MARGIN
+    texts = [prose(it, 200, ["ka", "lo", "mi", "@"])[:it] for it in (core, 0, 1, 2 * core + 5)]
+    expected = []
+    for text in texts:
+        padded = np.frombuffer(("\n" * MARGIN + text + "\n" * WINDOW).encode(), np.uint8)
+        for start in range(0, len(text), core):
+            scores = network.scores(padded[start : start + WINDOW, None])
+            expected.append(scores[MARGIN:-MARGIN, :, 0][: len(text) - start])
+
+    tanh, activations = np.tanh, []
+
+    def counting(numbers, **options):
+        activations.append(numbers.size)
+        return tanh(numbers, **options)
+
+    monkeypatch.setattr(np, "tanh", counting)
+    found = network._stitched_scores(code_points(pa.array(texts)))
+    assert found.T == pytest.approx(np.concatenate(expected), abs=1e-5)
+    assert sum(activations) == len(expected) * 2 * (WINDOW - MARGIN) * 5 * HIDDEN
+
+
 def test_the_tagger_adds_what_the_patterns_miss_across_window_borders(spark, tagger):
     missed = [("email", "jo [at] example [dot] org"), ("phone", "(212) 555-0142")]
     missed += [("card", "4111.1111.1111.1111"), ("ip", "192[.]0[.]2[.]17")]
