@@ -139,6 +139,77 @@ def test_lines_that_only_share_a_quotation_are_told_apart_without_their_edit_dis
     assert bounded.where("fewest_edits > allowed").count() == len(rows)
 
 
+def test_a_stricter_bound_decides_pairs_that_a_long_quotation_leaves_open(spark):
+    # The lines are made up for the test: 100 characters, of which the first 20 or 21 differ.
+    pairs = [[it * edits + prose(0, 60)[edits:100] for it in "01"] for edits in (20, 21)]
+    rows = [(a, b, 100, 100, 20, levenshtein(a, b)) for a, b in pairs]
+    schema = "a string, b string, a_length bigint, b_length bigint, allowed bigint, edits int"
+    bounded = line_dedup._with_fewest_edits(spark.createDataFrame(rows, schema))
+    verdicts = bounded.where("fewest_edits <= allowed").select("edits", line_dedup._may_reach_end())
+    assert bag(verdicts) == bag([(20, True), (21, False)])
+
+
+def keyed_nodes(spark, rows):
+    schema = "key bigint, length bigint, span struct<first: bigint, last: bigint>, node bigint"
+    return spark.createDataFrame(rows, schema).coalesce(2)
+
+
+def shuffled_rows(frame):
+    """Compute a frame, and count the rows that went through its shuffles."""
+
+    def below(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(inputs.apply(it)) for it in range(inputs.size()))
+
+    frame = frame.select("*")
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_lines_with_a_common_seed_at_distant_places_are_not_shuffled_in_pairs(spark, monkeypatch):
+    store, shuffled, count = Scratch.store, [], 500
+
+    def noting(scratch, rows):
+        shuffled.append(shuffled_rows(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", noting)
+    # The lines are made up for the test. Only two of them have the seed at any one place.
+    lines = [(it * at + "b" * 16).ljust(count, it) for at in range(count // 2) for it in "ac"]
+    spans = [(2 * line.index("b") - count,) * 2 for line in lines]
+    seeds = keyed_nodes(spark, [(7, count, span, node) for node, span in enumerate(spans)])
+    variants = spelled(spark, lines).withColumn("signature", F.col("node"))
+    near = spark.createDataFrame([], "low bigint, high bigint")
+    with Scratch(spark) as scratch:
+        assert line_dedup._group_variants(scratch, variants, near, [seeds], 100).isEmpty()
+    assert count <= max(shuffled) <= 20 * count
+
+
+def test_all_nodes_of_different_groups_meet_under_a_key_if_they_may_align(spark, as_if_large):
+    random = Random(0)
+    groups = {node: node % 3 for node in range(45)}
+    places = {
+        key: {node: random.randint(-40, 40) for node in sorted(random.sample(range(60), size))}
+        for key, size in enumerate([1, 2, 2, 3, 4, 10, 30, 60])
+    }
+    expected = {
+        (one, other, *sorted(both))
+        for own in places.values()
+        for one, other in combinations(own, 2)
+        if len(both := {groups.get(one, one), groups.get(other, other)}) == 2
+        and abs(own[one] - own[other]) <= 20
+    }
+    rows = [(key, 100, (at, at), node) for key, own in places.items() for node, at in own.items()]
+    grouped = spark.createDataFrame(list(groups.items()), "node bigint, group bigint")
+    found = line_dedup._apart_under_one_key(keyed_nodes(spark, rows), grouped, 80)
+    assert bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_bounds_and_parts_change_no_verdict_near_the_allowed_distance(spark, monkeypatch, percent):
     # The garbled lines are made up for the test.
