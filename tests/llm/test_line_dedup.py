@@ -234,6 +234,55 @@ def test_bounds_and_parts_change_no_verdict_near_the_allowed_distance(spark, mon
     assert found == bag(it for it in pairs if similar(lines[it[0]], lines[it[1]]))
 
 
+def test_unlike_lines_under_a_common_seed_are_not_compared_text_by_text(spark, monkeypatch):
+    similar, compared = line_dedup._similar, []
+
+    def noting(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", noting)
+    monkeypatch.setattr(line_dedup, "PAIRS_TO_SCREEN", 1000, raising=False)
+    lines = [f"{prose(seed, 40)} {prose(0, 4)} {prose(100 + seed, 40)}" for seed in range(1, 61)]
+    lines.append(edited(lines[30], 0, 3))
+    seeds = keyed_nodes(spark, [(7, len(line), (0, 0), node) for node, line in enumerate(lines)])
+    variants = spelled(spark, lines).withColumn("signature", F.col("node"))
+    near = spark.createDataFrame([], "low bigint, high bigint")
+    with Scratch(spark) as scratch:
+        groups = dict(line_dedup._group_variants(scratch, variants, near, [seeds], 80).collect())
+    assert groups == {30: groups[60], 60: groups[30]}
+    assert sum(compared) <= 2 * len(lines)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_screen_keeps_pairs_with_just_the_allowed_edits(spark, monkeypatch, percent):
+    # The garbled lines are made up for the test.
+    random, lines = Random(percent), []
+    for alphabet in ["ab ", "abcdefghijklmnopqrstuvwxyz ", "aéĩжщ語言𓀀𓁀 "]:
+        for length in [1, 2, 5, 30, 31, 32, 61, 62, 63, 100, 155, 310, 311, 700, 1500]:
+            line = "".join(random.choices(alphabet, k=length))
+            allowed = length * (100 - percent) // 100
+            half, rest = allowed // 2, length - allowed // 2
+            others = [line[allowed:], line[: length - allowed]]
+            others += ["~" * half + line[:rest], line[half:] + "~" * half]
+            for _ in range(10):
+                other, kinds = list(line), random.choices([(0, 1), (1, 0), (1, 1)], k=2)
+                for at in sorted(random.sample(range(length), allowed), reverse=True):
+                    dropped, added = kinds[2 * at // length]
+                    other[at : at + dropped] = "~" * added
+                others.append("".join(other))
+            lines += [it for other in others for it in (line, other, other, line)]
+    pairs = [(node, node + 1) for node in range(0, len(lines), 2)]
+    unlike = (len(lines), len(lines) + 1)
+    variants = spelled(spark, [*lines, "abc" * 100, "xyz" * 100])
+
+    monkeypatch.setattr(line_dedup, "PAIRS_TO_SCREEN", 1000)
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_PART", 500)
+    compared = spark.createDataFrame([*pairs, unlike], "one bigint, other bigint").coalesce(2)
+    with Scratch(spark) as scratch:
+        assert bag(line_dedup._screened(scratch, compared, variants, percent)) == bag(pairs)
+
+
 @pytest.mark.parametrize("signatures", [0, 10**6, 10**9, 10**12])
 def test_close_signatures_agree_on_a_mask_at_every_size(signatures):
     masks, random = block_masks(signatures, 3), Random(0)
