merge_hourly_guarded: shuffle only the stored days a batch meets

Symptom: Merging a batch into hourly silver shuffled 322 MB for 0.07 GB of input.
Evidence: One late file put every stored hour of its weeks through the action join (68 MB) and the merge (89 MB with the batch): 2,038,170 rows, of which 227,858 had a match.
Fix: Split stored rows at the scan by the batch's dates and location buckets, a broadcast of at most 250,000 numbers; rows outside them are copied and labelled without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 1168 s, shuffle 5.27 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 5105 -> 4110 s, shuffle 33.78 -> 19.67 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 9.85 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 443 MB; with hot keys, at 1 GB of input CPU 1341 -> 1018 s, shuffle 5.27 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.49 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -20,6 +20,7 @@ from vanehouse.layers.series import DAILY, DAY, HOURLY, Series
 from vanehouse.layers.silver import latest, latest_by_date, rejects
 from vanehouse.monitoring.coverage import rows_per_location
 from vanehouse.operators.merge import with_actions
+from vanehouse.operators.reach import Reach
 from vanehouse.plans import adopted, bronze, gold, ingestion, pipeline, silver, upkeep
 from vanehouse.plans.warehouse import Folders, TableNames, Warehouse, work_warehouse
 from vanehouse.schemas import GOLD_DAILY, GOLD_WEEKLY, REJECTS, SILVER_DAILY, SILVER_HOURLY
@@ -369,14 +370,19 @@ def merge_hourly_guarded(
     actions = update.actions()
     if loaded_through := last_load(batch):
         update.commit(loaded_through)
-    merged = _labelled(warehouse.silver_hourly, actions, update.partitions)
+    merged = _labelled(warehouse.silver_hourly, actions, update.partitions, update.reach)
     return merged.select(*SILVER_HOURLY.names, "action")
 
 
-def _labelled(table: Table, actions: DataFrame, touched: set[str]) -> DataFrame:
-    """All stored rows with their ``action``. Only the partitions of the merge need a join."""
-    others = table.read(table.partitions() - touched).withColumn("action", F.lit("untouched"))
-    return with_actions(table.read(touched), actions, table.layout.keys).unionByName(others)
+def _labelled(
+    table: Table, actions: DataFrame, touched: set[str], reach: Reach | None = None
+) -> DataFrame:
+    """All stored rows with their ``action``. Only those that the merge could meet need a join."""
+    met, others = table.read(touched), table.read(table.partitions() - touched)
+    if reach:
+        met, others = reach.inside(met), others.union(reach.outside(met))
+    untouched = others.withColumn("action", F.lit("untouched"))
+    return with_actions(met, actions, table.layout.keys).unionByName(untouched)
 
 
 def backfill_date_range(

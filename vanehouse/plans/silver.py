@@ -12,6 +12,7 @@ from vanehouse.layers.bronze import covering, last_load, loaded_between
 from vanehouse.layers.series import HOURLY, Series
 from vanehouse.layers.silver import latest, sift, winners
 from vanehouse.operators.merge import tasks_for
+from vanehouse.operators.reach import Reach
 from vanehouse.plans.warehouse import GOLD_STAGE, Warehouse
 from vanehouse.session import materialize_with
 
@@ -35,7 +36,8 @@ class Update:
 
     Documents may come in any order and more than once: an hour or a day only ever moves on to a
     report that outranks the stored one. With ``restate``, a report also replaces its own stored
-    row, which applies changed rules to it. ``partitions`` are those that the update will touch.
+    row, which applies changed rules to it. ``partitions`` are those that the update will touch,
+    and ``reach`` narrows them down, except for a restatement, which meets nearly every row.
     """
 
     def __init__(
@@ -56,14 +58,18 @@ class Update:
                 table.layout.partitioning.values().alias("partitions"),
                 rejects.layout.partitioning.values(F.isnull("start")).alias("reject_partitions"),
                 F.sum("length").alias("reports"),
+                F.size(F.collect_set("observation_date")).alias("dates"),
             ),
         )
         self.partitions = set(found.partitions)
+        best = spans.usable(sifted)
+        # A span lies within one date, so its start stands for all of its reports.
+        self.reach = None if restate else Reach(best, *series.keys, found.dates)
         # Reports are put in date order for the write while they are still packed.
         tasks = tasks_for(found.reports or 0)
-        by_date = spans.usable(sifted).repartitionByRange(tasks, "observation_date", "location")
+        by_date = best.repartitionByRange(tasks, "observation_date", "location")
         rows = stamped(winners(by_date, series), run_time)
-        self._rows = table.merge(rows, self.partitions, found.reports)
+        self._rows = table.merge(rows, self.partitions, found.reports, self.reach)
         self._rejects = rejects.merge(spans.rejected(sifted, series), set(found.reject_partitions))
 
     def actions(self) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, StructType
 
 from vanehouse.operators import merge
 from vanehouse.operators.joins import as_lookup
+from vanehouse.operators.reach import Reach
 from vanehouse.schemas import DATE, record
 from vanehouse.session import materialize_with, overridden, work_folder
 from vanehouse.sources import folders
@@ -201,16 +202,22 @@ class Table:
             self.replace(kept.unionByName(new), changed)
 
     def merge(
-        self, source: DataFrame, partitions: set[str] | None = None, size: int | None = None
+        self,
+        source: DataFrame,
+        partitions: set[str] | None = None,
+        size: int | None = None,
+        reach: Reach | None = None,
     ) -> "Merge":
         """Begin to merge ``source`` into the table. A method of the result says how.
 
         A caller that has stored the source itself saves a pass by naming its ``partitions``,
-        and another by giving its rough number of rows as ``size``.
+        and another by giving its rough number of rows as ``size``. Given its ``reach``, the stored
+        rows outside it aren't shuffled to be compared.
         """
         self.recover()
         extras = [it.column for it in self.layout.extras if it.column in source.columns]
-        return Merge(self, source.select(*self.layout.schema.names, *extras), partitions, size)
+        rows = source.select(*self.layout.schema.names, *extras)
+        return Merge(self, rows, partitions, size, reach)
 
     @property
     def _column(self) -> str:
@@ -304,12 +311,14 @@ class Merge:
         source: DataFrame,
         partitions: set[str] | None = None,
         size: int | None = None,
+        reach: Reach | None = None,
     ):
         self._table = table
         self._keys = table.layout.keys
         self.source = source
         self._partitions = partitions
         self._size = size
+        self._reach = reach
 
     def stage(self) -> set[str]:
         """Compute the source now and return its partitions. The merge touches no others."""
@@ -321,7 +330,7 @@ class Merge:
 
     def actions(self, precedence: Sequence[str] = ()) -> DataFrame:
         """Say for each source key whether merging now would insert it, update it or ignore it."""
-        stored = self._table.rows(self.stage())
+        stored = self._within_reach(self._table.rows(self.stage()))
         return as_lookup(merge.merge_actions(stored, self.source, self._keys, precedence))
 
     def insert_new(self) -> None:
@@ -349,7 +358,10 @@ class Merge:
         if contested:
             keys, stored = [partitioning.column, *self._keys], self._table.read(contested)
             tasks = merge.tasks_for(stored.count() + (self._size or self.source.count()))
-            rows = merge.keep_newest(stored, rows, keys, precedence, tasks)
+            rows = merge.keep_newest(self._within_reach(stored), rows, keys, precedence, tasks)
+            if self._reach:
+                # With a task for each stored file, every merge would leave more and smaller ones.
+                rows = self._reach.outside(stored).coalesce(tasks).unionByName(rows)
         self._table.overwrite(rows, is_clustered=True)
 
     def combine(self, function: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -359,6 +371,9 @@ class Merge:
         elif partitions := self.stage():
             self._table.overwrite(function(self._table.rows(partitions), self.source))
 
+    def _within_reach(self, stored: DataFrame) -> DataFrame:
+        return self._reach.inside(stored) if self._reach else stored
+
 
 def work_table(spark: SparkSession, layout: Layout) -> Table:
     """A new, empty table in a work folder."""
