@@ -8,7 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import document, forecast, frame, hourly, landed, log_line, reading
+from tests.builders import (
+    document,
+    forecast,
+    frame,
+    hourly,
+    hours_from,
+    landed,
+    log_line,
+    reading,
+    utc,
+)
 from tests.comparison import assert_layers_follow_bronze, at, rows
 from vanehouse import schemas
 from vanehouse.layers.series import HOURLY
@@ -231,3 +241,73 @@ def test_a_better_report_or_reading_takes_back_an_earlier_score(spark, feed_of):
     feed.deliver([invalid], [reading(3, f"{DAY}T10:00", 54.0)])
     feed.replay_last_batch()
     assert rows(scored.rows()) == [("Alder", at(DAY).date(), 1, -4.0, 4.0)]
+
+
+@pytest.fixture
+def scoring(spark, feed_of):
+    """The feed of a scoring job, its table of the best per hour, and its scores."""
+    best, scored = work_table(spark, scores.BEST_PER_HOUR), work_table(spark, scores.DAILY_SCORES)
+    job = partial(scores.score_forecasts, best=best, scores=scored)
+    return feed_of(job, schemas.BRONZE, schemas.READINGS), best, scored
+
+
+def day_ahead(clock, temperature, location="Alder", times=None):
+    """A made-up document, fetched on the day before, by default with all of the day's hours."""
+    series = hourly(hours_from(DAY) if times is None else times, temperature)
+    return document(f"2025-03-01T{clock}:00", location, hourly=series)
+
+
+def test_scoring_stores_a_days_best_forecast_as_one_row(scoring):
+    feed, best, scored = scoring
+    feed.deliver([day_ahead("06:00", 10.0), day_ahead("07:00", 20.0)], [])
+    assert best.read().count() == 1
+    revised = day_ahead("08:00", [50.0 + hour for hour in range(24)])
+    observed = [reading(1, f"{DAY}T00:10", 52.0), reading(2, f"{DAY}T23:50", 69.0)]
+    feed.deliver([revised, revised, day_ahead("05:00", 30.0)], observed * 2)
+    feed.replay_last_batch()
+    assert best.read().count() == 1 + len(observed)
+    assert rows(scored.rows(), "hours", "bias", "mae") == [(2, 1.0, 3.0)]
+
+
+def test_odd_and_repeated_forecasts_compete_hour_by_hour(scoring):
+    feed, _, scored = scoring
+    first_hours = hours_from(DAY)[:2]
+    # Each made-up place is named after what is odd about its forecasts.
+    places = ["Single", "Short", "Twice", "Tied", "Unnamed", "Empty", None]
+    earlier = [
+        day_ahead("05:00", 90.0, "Single", first_hours[:1]),
+        day_ahead("07:00", 54.0, "Single", first_hours[1:]),
+        day_ahead("07:00", [51.0], "Short"),
+        day_ahead("06:00", [90.0] * 25 + [52.0] * 24, "Twice", [*hours_from(DAY), None] * 2),
+        day_ahead("06:00", [56.0, None], "Tied"),
+        day_ahead("06:00", [56.0, 50.0], "Unnamed") | {"source_file": None},
+        day_ahead("06:00", [50.0, 60.0], "Unnamed") | {"source_file": None},
+    ]
+    later = [
+        day_ahead("06:00", 52.0, "Single"),
+        day_ahead("06:00", 90.0, "Short"),
+        day_ahead("06:00", [50.0, 58.0], "Tied"),
+        day_ahead("06:00", 90.0, "Empty", []),
+        day_ahead("06:00", 90.0, None),
+    ]
+    observed = [reading(1, time, 50.0, location=it) for it in places for time in first_hours]
+    feed.deliver(earlier, observed)
+    feed.deliver(later, observed)
+    assert rows(scored.rows(), "location", "hours", "bias") == [
+        ("Short", 1, 1.0),
+        ("Single", 2, 3.0),
+        ("Tied", 2, 7.0),
+        ("Twice", 2, 2.0),
+        ("Unnamed", 2, 8.0),
+    ]
+
+
+def test_scoring_goes_on_from_a_table_that_holds_only_single_hours(spark, scoring):
+    feed, best, scored = scoring
+    report = {"ingestion_timestamp": "2025-03-01T07:00:00", "temperature_fahrenheit": 56.0}
+    hour = {"location": "Alder", "observation_timestamp": utc(f"{DAY}T10:00"), "forecast": report}
+    stored = frame(spark, best.layout.schema, [hour]).drop("whole_day")
+    stored.write.parquet(f"{best.path}/observation_week=2025-02-24")
+    observed = [reading(1, f"{DAY}T10:00", 50.0), reading(2, f"{DAY}T11:00", 50.0)]
+    feed.deliver([day_ahead("06:00", 52.0)], observed)
+    assert rows(scored.rows(), "hours", "bias") == [(2, 4.0)]

stream_forecast_errors: keep a day's forecast as one row

Symptom: Scoring 1.2 million documents and readings read 9.8 million rows and shuffled 471 MB.
Evidence: Each day's forecast became 24 rows with their own lineage, and every batch read them for the merge and again for the scores: 4.8 million rows from the table of best hours.
Fix: Store a whole day as one row and let each reading pick its hour when it is scored; single hours and ties compete as before, existing tables stay valid, and an empty one is filled without staging.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1144 -> 1050 s, shuffle 7.06 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.91 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 5421 -> 3983 s, shuffle 43.94 -> 19.15 GB, spill 1.62 -> 0.00 GB, read 20.59 -> 17.87 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 1383 -> 977 s, shuffle 6.85 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.88 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -2,11 +2,15 @@
 
 A stream-to-stream join can't take back a pair when a better report or reading turns up. Instead a
 table holds the best of each for every hour, and the days that a batch touches are scored again.
+
+The forecast of a whole day stays one row of that table: its report for midnight, with all the
+temperatures in ``whole_day``. A reading picks its hour from there when it is scored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from vanehouse.functions.weather import is_valid_temperature
 from vanehouse.layers import spans
@@ -31,8 +35,9 @@ BEST_PER_HOUR = Layout(
         reading=record(
             earliness=LONG, received_at=TIMESTAMP, reading_id=LONG, temperature_2m=DOUBLE
         ),
+        whole_day=ArrayType(DOUBLE),
     ),
-    keys=tuple(HOURLY.keys),
+    keys=(*HOURLY.keys, "whole_day"),
     partitioning=by_week("observation_week", HOURLY.time_column),
 )
 DAILY_SCORES = Layout(
@@ -53,32 +58,77 @@ def score_forecasts(
     """Keep in ``scores`` each location's daily bias and mean absolute error at one lead time."""
     forecast = F.struct(*HOURLY.precedence, "temperature_fahrenheit")
     at_lead = spans.cut(documents).where(F.col("lead_days") == lead_days)
-    forecasts = spans.reports(at_lead).select(*HOURLY.keys, forecast.alias("forecast"))
+    whole_day = F.when(F.col("length") > 1, F.col("temperature_fahrenheit"))
+    firsts = spans.reports(at_lead.withColumns({"whole_day": whole_day, "length": F.lit(1)}))
+    forecasts = firsts.select(*HOURLY.keys, forecast.alias("forecast"), "whole_day")
     observed = usable_readings(readings).select(
         *HOURLY.keys, ranked_reading("temperature_2m").alias("reading")
     )
 
     def write(batch: DataFrame) -> None:
-        merge = best.merge(_best_per_hour(batch))
-        weeks = merge.stage()
-        merge.combine(lambda stored, arrived: _best_per_hour(stored.union(arrived)))
-        scores.replace(_daily_scores(best.read(weeks)), weeks)
+        arrived = _best_per_hour(batch)
+        if best.partitions():
+            merge = best.merge(arrived)
+            weeks = merge.stage()
+            merge.combine(lambda stored, new: _winners(stored.union(new)))
+        else:
+            best.overwrite(_winners(arrived))
+            weeks = best.partitions()
+        scores.replace(_daily_scores(_paired(best.read(weeks))), weeks)
 
     return runner.start(forecasts.unionByName(observed, allowMissingColumns=True), write)
 
 
 def _best_per_hour(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*HOURLY.keys).agg(
+    """A row with each hour's best single report and reading, and one per distinct whole day."""
+    return rows.groupBy(*HOURLY.keys, "whole_day").agg(
         F.max("forecast").alias("forecast"), F.max("reading").alias("reading")
     )
 
 
-def _daily_scores(best: DataFrame) -> DataFrame:
+def _winners(rows: DataFrame) -> DataFrame:
+    """Leave one row per hour and one per whole day. Days of equal rank are settled hour by hour."""
+    lineage = F.when(F.col("is_day"), F.col("forecast").dropFields("temperature_fahrenheit"))
+    best_first = Window.partitionBy(*HOURLY.keys, "is_day").orderBy(lineage.desc())
+    hours = F.array(*(F.max(F.get("whole_day", hour)) for hour in range(spans.HOURS_PER_DAY)))
+    # The groups are those of the window, so one shuffle and one sort serve both.
+    return (
+        rows.withColumn("is_day", F.isnotnull("whole_day"))
+        .withColumn("place", F.rank().over(best_first))
+        .where("place = 1")
+        .groupBy(*HOURLY.keys, "is_day")
+        .agg(
+            F.max("forecast").alias("forecast"),
+            F.max("reading").alias("reading"),
+            F.when(F.col("is_day"), hours).alias("whole_day"),
+        )
+    )
+
+
+def _paired(best: DataFrame) -> DataFrame:
+    """Each ``observed`` temperature with its hour's best forecast, single or from a whole day."""
+    day = F.when(F.isnotnull("whole_day"), F.struct("forecast", "whole_day"))
+    hour = F.hour(HOURLY.time_column)
+    from_day = (
+        F.col("day.forecast")
+        .withField("position", F.col("day.forecast.position") + hour)
+        .withField("temperature_fahrenheit", F.get("day.whole_day", hour))
+    )
+    return (
+        best.withColumn("observation_date", F.to_date(HOURLY.time_column))
+        .withColumn("observed", F.col("reading.temperature_2m"))
+        .withColumn("day", F.max(day).over(Window.partitionBy(*DAY)))
+        .where("observed IS NOT NULL")
+        .select(*DAY, "observed", F.greatest("forecast", from_day).alias("forecast"))
+    )
+
+
+def _daily_scores(pairs: DataFrame) -> DataFrame:
     forecast = F.col("forecast.temperature_fahrenheit")
-    error = forecast - F.col("reading.temperature_2m")
+    error = forecast - F.col("observed")
     return (
-        best.where(is_valid_temperature(forecast) & error.isNotNull())
-        .groupBy("location", F.to_date(HOURLY.time_column).alias("observation_date"))
+        pairs.where(is_valid_temperature(forecast) & error.isNotNull())
+        .groupBy(*DAY)
         .agg(
             F.count("*").alias("hours"),
             F.avg(error).alias("bias"),
