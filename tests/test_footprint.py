@@ -14,6 +14,7 @@ from tests.builders import bronze, forecast
 from tests.comparison import assert_layers_follow_bronze, plan_of, rows
 from vanehouse.analytics import neighbours
 from vanehouse.data_folder import DataFolder
+from vanehouse.layers import bronze as bronze_layer
 from vanehouse.operators import merge
 from vanehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from vanehouse.plans import adopted, pipeline, queries, upkeep
@@ -210,3 +211,33 @@ def test_a_larger_catalog_table_is_upserted_by_more_tasks(spark, loads_dir, monk
     assert rows(weeks, "silver_hourly_rows") == [(120,), (168,), (168,)]
     _, inputs = plans[0].split("SortMergeJoin")
     assert re.findall(r"hashpartitioning\(\S+ observation_timestamp\S+ (\d+)", inputs) == ["7", "7"]
+
+
+def test_a_refresh_looks_for_the_last_load_once_and_in_the_newest_week(spark, monkeypatch):
+    find, searched = bronze_layer._moment, []
+
+    def noting(documents, aggregate):
+        searched.append(documents.count())
+        return find(documents, aggregate)
+
+    monkeypatch.setattr(bronze_layer, "_moment", noting)
+    documents = bronze(spark, *map(forecast, ["2025-01-06", "2025-03-05", "2025-03-10"]))
+    warehouse, stages = work_warehouse(spark, documents), ["silver_hourly", "silver_daily"]
+    pipeline.refresh(warehouse, only=stages)
+    assert [warehouse.progress(it) for it in stages] == [builders.utc("2025-03-10T06:00")] * 2
+    assert searched == [1]
+
+
+def test_the_last_load_counts_even_if_archived_repeated_or_beside_undated_ones(spark, writes):
+    warehouse, stage = work_warehouse(spark), "silver_daily"
+    pipeline.refresh(warehouse, only=[stage])
+    warehouse.bronze.append(bronze(spark, forecast("2025-04-01") | {"load_timestamp": None}))
+    pipeline.refresh(warehouse, only=[stage])
+    assert warehouse.progress(stage) is None
+    warehouse.bronze.append(bronze(spark, forecast("2025-01-06")))
+    warehouse.archive.append(bronze(spark, *[forecast("2025-03-10")] * 2))
+    for _ in range(2):
+        pipeline.refresh(warehouse, only=[stage])
+        assert warehouse.progress(stage) == builders.utc("2025-03-10T06:00")
+    assert warehouse.silver_daily.read().count() == 3 * 7
+    assert len(writes(stage)) == 1

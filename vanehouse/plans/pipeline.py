@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -122,8 +123,11 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> None:
 
 
 def _layer_stages(warehouse: Warehouse, run_time: datetime) -> Stages:
+    # Looked up once the bronze stage is over, and only once for both silver tables.
+    loaded_through = cache(warehouse.loaded_through)
+
     def update(series: Series) -> None:
-        silver.catch_up(warehouse, series, warehouse.documents(), run_time)
+        silver.catch_up(warehouse, series, warehouse.documents(), run_time, loaded_through())
 
     return {
         silver.stage_name(HOURLY): lambda: update(HOURLY),

@@ -94,18 +94,23 @@ def pending(warehouse: Warehouse, series: Series, bronze: DataFrame) -> DataFram
 
 
 def catch_up(
-    warehouse: Warehouse, series: Series, bronze: DataFrame, run_time: datetime | None = None
+    warehouse: Warehouse,
+    series: Series,
+    bronze: DataFrame,
+    run_time: datetime | None = None,
+    loaded_through: datetime | None = None,
 ) -> bool:
     """Merge the :func:`pending` documents and say whether there were any.
 
     A table without recorded progress takes all documents and restates its rows. Gold can't tell
-    which hours that changes, so it has to start over too.
+    which hours that changes, so it has to start over too. A caller that knows the last load time
+    in ``bronze`` saves a pass by giving it as ``loaded_through``.
     """
-    documents = pending(warehouse, series, bronze)
-    loaded_through = last_load(documents)
-    if loaded_through is None:
+    documents, done = pending(warehouse, series, bronze), warehouse.progress(stage_name(series))
+    loaded_through = loaded_through or last_load(documents)
+    if loaded_through is None or (done and done >= loaded_through):
         return False
-    starts_over = warehouse.progress(stage_name(series)) is None
+    starts_over = done is None
     if starts_over and series is HOURLY:
         warehouse.record(GOLD_STAGE, None)
     Update(warehouse, series, documents, run_time, restate=starts_over).commit(loaded_through)
